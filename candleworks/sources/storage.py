@@ -1,0 +1,77 @@
+"""The cluster's shared folder, reliable checkpoints and the few file-system calls that jobs need."""
+
+import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="candleworks-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/candleworks/{name}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs and return their results once all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern, sorted."""
+    file_system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def set_modified_at(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time, and fail on a file system that ignores the request."""
+    file_system, location = _resolve(spark, path)
+    file_system.setTimes(location, epoch_millis, -1)
+    if file_system.getFileStatus(location).getModificationTime() != epoch_millis:
+        raise RuntimeError(f"the file system of {path} does not keep modification times")
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
