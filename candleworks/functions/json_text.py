@@ -6,12 +6,15 @@ second element, the seal, holds the text's own hash. The seal is read back only
 the entire text, and a text cannot bring its own.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_KIND_BY_START = {"{": "object", "[": "array", '"': "string", "s": "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def utf8_text(payload: Column | str) -> Column:
@@ -28,29 +31,33 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def parse_whole(rows: DataFrame, name: str, text: Column, schema: str, seal_shape: str) -> DataFrame:
-    """Add ``text`` parsed as ``schema``, or null unless it is one whole JSON value of that shape.
+def parse_whole(text: Column, schema: str, seal_shape: str) -> Column:
+    """``text`` parsed as ``schema``, or null unless it is one whole JSON value of that shape.
 
     ``seal_shape`` is JSON of the same schema with one string, ``"%s"``, that will hold the seal.
     """
-    parsed = computed_once(rows, name, _parse_sealed(text, schema, seal_shape))
-    return parsed.withColumn(name, F.when(_seal_intact(F.col(name), text), F.get(name, 0)))
-
+    before, after = seal_shape.split("%s")
+    seal = F.hex(F.xxhash64(text))
+    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
 
-def is_whole(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value; never null."""
-    intact = F.exists(F.array(_parse_sealed(text, "string", '"%s"')), lambda pair: _seal_intact(pair, text))
-    return F.coalesce(intact, F.lit(False))
+    def unseal(pair: Column) -> Column:
+        return F.when((F.array_size(pair) == 2) & F.contains(F.get(pair, 1).cast("string"), seal), F.get(pair, 0))
 
-
-def json_kind(text: Column) -> Column:
-    """object, array, string, number, boolean or null; SQL null unless ``text`` is one whole value."""
-    return F.when(is_whole(text), _kind_by_first_character(F.regexp_extract(text, r"\S", 0)))
+    return _with_value(F.from_json(sealed, f"array<{schema}>", STRICT), unseal)
 
 
 def is_object(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON object; never null."""
-    return json_kind(text).eqNullSafe("object")
+    return F.isnotnull(parse_whole(text, "struct<__seal: string>", '{"__seal":"%s"}'))
+
+
+def json_kind(text: Column) -> Column:
+    """object, array, string, number, boolean or null; SQL null unless ``text`` is one whole value."""
+    return (
+        F.when(is_object(text), "object")
+        .when(text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z"), "null")
+        .when(F.isnotnull(parse_whole(text, "string", '"%s"')), _kind_by_start(F.regexp_extract(text, r"\S", 0)))
+    )
 
 
 def key_count(json_object: Column) -> Column:
@@ -62,18 +69,18 @@ def top_level_fields(json_object: Column) -> Column:
     """A JSON object's fields as ``array<struct<field_name, json_kind, text>>``; ``text`` only for strings.
 
     The last value of a repeated key counts. Parsed as text, ``"1"`` and ``1`` would look alike, so every
-    string first gains a quotation mark as its first character. Variants would keep the types, but they
+    string first gains an ``s`` as its first character. Variants would keep the types, but they
     refuse objects that repeat a key.
     """
-    marked = F.regexp_replace(json_object, _STRING_LITERAL, r'"\\"$1"')
+    marked = F.regexp_replace(json_object, _STRING_LITERAL, '"s$1"')
     entries = F.map_entries(F.from_json(marked, "map<string, string>", STRICT))
 
     def describe(entry: Column) -> Column:
         first = F.coalesce(F.substring(entry["value"], 1, 1), F.lit("n"))
         return F.struct(
             F.substr(entry["key"], F.lit(2)).alias("field_name"),
-            _kind_by_first_character(first).alias("json_kind"),
-            F.when(first == '"', F.substr(entry["value"], F.lit(2))).alias("text"),
+            _kind_by_start(first).alias("json_kind"),
+            F.when(first == "s", F.substr(entry["value"], F.lit(2))).alias("text"),
         )
 
     def last_of_each_key(backwards: Column) -> Column:
@@ -82,25 +89,14 @@ def top_level_fields(json_object: Column) -> Column:
             F.filter(backwards, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
         )
 
-    return F.transform(F.flatten(F.transform(F.array(F.reverse(entries)), last_of_each_key)), describe)
-
-
-def _parse_sealed(text: Column, schema: str, seal_shape: str) -> Column:
-    before, after = seal_shape.split("%s")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), _seal(text), F.lit(f"{after}]"))
-    return F.from_json(sealed, f"array<{schema}>", STRICT)
-
+    return F.transform(_with_value(F.reverse(entries), last_of_each_key), describe)
 
-def _seal(text: Column) -> Column:
-    return F.hex(F.xxhash64(text))
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-def _seal_intact(pair: Column, text: Column) -> Column:
-    return (F.array_size(pair) == 2) & F.contains(F.get(pair, 1).cast("string"), _seal(text))
 
-
-def _kind_by_first_character(first: Column) -> Column:
-    kinds = F.expr(
-        """map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
-    )
+def _kind_by_start(first: Column) -> Column:
+    kinds = F.create_map(*(F.lit(part) for pair in _KIND_BY_START.items() for part in pair))
     return F.coalesce(F.try_element_at(kinds, first), F.lit("number"))

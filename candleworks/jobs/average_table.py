@@ -67,11 +67,12 @@ class AverageTable:
                 "affected": F.max(fresh).over(window.rowsBetween(1 - self.window_size, 0)),
             }
 
-        changes = (
-            series.trailing(self.window_size - 1, recomputed)
-            .rows.where("affected")
-            .withColumn("change_kind", F.when(F.isnull("old_revision"), "insert").otherwise("update"))
-        )
+        if self.window_size == 1:
+            averaged = series.with_columns(moving_average=F.col("close_price"), affected=fresh)
+        else:
+            averaged = series.trailing(self.window_size - 1, recomputed)
+        change_kind = F.when(F.isnull("old_revision"), "insert").otherwise("update")
+        changes = averaged.rows.where("affected").withColumn("change_kind", change_kind)
         summaries = series.rows.groupBy(*self.keys, self._block).agg(
             F.count("*").alias("candles"),
             F.count("close_price").alias("priced"),

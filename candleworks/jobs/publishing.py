@@ -7,16 +7,16 @@ from candleworks.functions.json_text import is_object
 from candleworks.functions.names import DEFAULT_PREFIX, stream_id
 from candleworks.operators.payloads import candle_payload
 from candleworks.sources.outputs import save
-from candleworks.sources.storage import together
-from candleworks.sources.topics import Topics
+from candleworks.sources.storage import checkpoint, together
+from candleworks.sources.topics import Outbox, Topics
 
 
 def publish_candles(
     copies: DataFrame, topics: Topics, token: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> None:
     """Append every copy to its series' topic in revision order, with its ``revision`` as a header."""
-    records = copies.withColumns({"topic": stream_id(prefix=prefix), "payload": candle_payload()})
-    topics.publish(records, ["revision"], token, headers=["revision"])
+    addressed = copies.withColumn("topic", stream_id(prefix=prefix))
+    topics.publish(Outbox(addressed, candle_payload(), order=["revision"], headers=["revision"]), token)
 
 
 def publish_messages(
@@ -24,9 +24,10 @@ def publish_messages(
 ) -> None:
     """Append the messages that are JSON objects to their topics, as sent, and quarantine the others."""
     content = F.col("content_json")
-    valid = messages.where(is_object(content)).withColumn("payload", content.cast("binary"))
+    checked = checkpoint(messages.withColumn("valid", is_object(content)))
+    outbox = Outbox(checked.where("valid"), content.cast("binary"), ["sent_at", "message_id"], headers=["message_id"])
     together(
         messages.sparkSession,
-        lambda: topics.publish(valid, ["sent_at", "message_id"], token, headers=["message_id"]),
-        lambda: save(messages.where(~is_object(content)), quarantine_dir, token),
+        lambda: topics.publish(outbox, token),
+        lambda: save(checked.where("not valid").drop("valid"), quarantine_dir, token),
     )

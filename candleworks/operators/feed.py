@@ -34,7 +34,7 @@ _NUMBER = r"\A[\d.eE+-]+\z"
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``failure``, the reason why a whole response is unusable, or else its ``entries`` as text."""
     succeeded = F.col("http_status").between(200, 299).eqNullSafe(True)
-    parsed = parse_whole(responses, "entries", F.col("body"), "array<array<string>>", '[["%s"]]')
+    parsed = computed_once(responses, "entries", parse_whole(F.col("body"), "array<array<string>>", '[["%s"]]'))
     all_arrays = F.forall("entries", lambda entry: entry.isNotNull()).eqNullSafe(True)
     judged = parsed.withColumn("failure", F.when(~succeeded, HTTP_ERROR).when(~all_arrays, NOT_AN_ARRAY))
     usable = F.isnull("failure")
@@ -57,26 +57,29 @@ def explode_entries(parsed: DataFrame, keep_last: Column | None = None) -> DataF
 
 def decode(responses: DataFrame, keep_last: Column | None = None) -> DataFrame:
     """Entries and failed responses with the typed candle fields, and a ``reason`` unless they are sound."""
-    fields = (
-        _typed(F.get("entry", index), kind).alias(name) for index, (name, kind) in enumerate(CANDLE_TYPES.items())
-    )
-    entries = explode_entries(parse_responses(responses), keep_last)
-    typed = computed_once(entries, "candle", F.struct(*fields)).select(*entries.columns, "candle.*")
+    entries = typed = explode_entries(parse_responses(responses), keep_last)
+    # One step per type keeps each generated method small enough for the JVM to compile it.
+    for kind in dict.fromkeys(CANDLE_TYPES.values()):
+        names = [name for name in CANDLE_FIELDS if CANDLE_TYPES[name] == kind]
+        fields = (_typed(F.get("entry", CANDLE_FIELDS.index(name)), kind).alias(name) for name in names)
+        typed = computed_once(typed, f"_{kind}", F.struct(*fields))
+    typed = typed.select(*entries.columns, *(f"_{kind}.{name}" for name, kind in CANDLE_TYPES.items()))
     long_enough = F.array_size("entry") >= len(CANDLE_FIELDS)
     first_null = F.coalesce(*(F.when(F.isnull(name), index) for index, name in enumerate(CANDLE_FIELDS)))
     reason = F.coalesce("failure", F.when(~long_enough, "too_short").when(first_null.isNotNull(), "bad_number"))
-    return typed.withColumns({"reason": reason, "bad_position": F.when(long_enough, first_null)})
+    judged = typed.withColumns({"reason": reason, "bad_position": F.when(long_enough, first_null)})
+    raw_text = F.when(F.isnotnull("reason"), F.coalesce(F.to_json("entry"), "body"))
+    return judged.withColumn("raw_text", raw_text).drop("body", "entry", "failure")
 
 
 def sound(decoded: DataFrame) -> DataFrame:
     """The candles among :func:`decode`'s rows."""
-    return decoded.where(F.isnull("reason")).drop("body", "entry", "failure", "reason", "bad_position")
+    return decoded.where(F.isnull("reason")).drop("reason", "bad_position", "raw_text")
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
     """The failed responses and unsound entries among :func:`decode`'s rows, with their text."""
-    raw_text = F.coalesce(F.to_json("entry"), "body").alias("raw_text")
-    return decoded.where(F.isnotnull("reason")).select(*ENTRY_ORDER, *SERIES, "reason", "bad_position", raw_text)
+    return decoded.where(F.isnotnull("reason")).select(*ENTRY_ORDER, *SERIES, "reason", "bad_position", "raw_text")
 
 
 def read_integer(text: Column) -> Column:

@@ -1,17 +1,30 @@
 """Candles and other rows as the UTF-8 JSON payloads that topics carry."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.functions.json_text import computed_once, is_whole, json_kind, key_count, parse_whole, utf8_text
+from candleworks.functions.json_text import STRICT, computed_once, is_object, json_kind, key_count, utf8_text
 from candleworks.functions.names import DEFAULT_PREFIX, series_of
 from candleworks.functions.times import UTC_JSON, parse_iso_time
 from candleworks.operators.revisions import newest
-from candleworks.schemas import APPEND_ORDER, CANDLE_FIELDS, CANDLE_TYPES
+from candleworks.schemas import APPEND_ORDER, CANDLE_FIELDS, CANDLE_TYPES, CANDLE_VALUES
 
 # In a payload the four prices are called open, high, low and close; the other fields keep their names.
 PAYLOAD_KEYS = {name: name.removesuffix("_price") for name in CANDLE_FIELDS}
 
+# Producers write all fields, in order and plainly. One pattern recognises and cuts up such a payload several
+# times faster than the JSON parser, which is left with the rest.
+_USUAL_VALUES = {
+    "timestamp": r'"([-+:.0-9TZ]++)"',
+    "double": r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+)",
+    "bigint": r"(0|-?+[1-9][0-9]{0,17}+)",
+}
+_USUAL_PAYLOAD = r"\{{{}\}}".format(
+    ", ?+".join(f'"{PAYLOAD_KEYS[name]}": ?+{_USUAL_VALUES[kind]}' for name, kind in CANDLE_TYPES.items())
+)
+
 
 def json_payload(*columns: Column | str) -> Column:
     """The columns as one JSON object, nulls included and times in UTC."""
@@ -29,24 +42,23 @@ def read_json_payload(records: DataFrame, schema: str) -> DataFrame:
     return records.select("*", F.inline_outer(F.array(fields)))
 
 
-def parse_candles(records: DataFrame, values: tuple[str, ...] = CANDLE_FIELDS[1:]) -> DataFrame:
+def parse_candles(records: DataFrame, values: Sequence[str] = CANDLE_VALUES) -> DataFrame:
     """Add ``open_time`` and the given other candle fields of each record's payload.
 
     A missing or mistyped field is null and leaves the others intact. All are null unless the payload is one
-    whole JSON object. Asking for fewer fields lets the parser skip the rest.
+    whole JSON object. Asking for fewer fields saves converting the rest.
     """
     names = ("open_time", *values)
-    times = {name for name in names if CANDLE_TYPES[name] == "timestamp"}
-    schema = ", ".join(f"{PAYLOAD_KEYS[name]}: {'string' if name in times else CANDLE_TYPES[name]}" for name in names)
-    text = F.col("_text")
-    parsed = parse_whole(
-        records.withColumn("_text", utf8_text("payload")), "_raw", text, f"struct<{schema}>", '{"open_time":"%s"}'
+    times = [name for name in names if CANDLE_TYPES[name] == "timestamp"]
+    raw_types = {name: "string" if name in times else CANDLE_TYPES[name] for name in names}
+    texts = F.col("_texts")
+    usual = F.struct(*(F.get(texts, place).try_cast(raw_types[name]).alias(name) for place, name in enumerate(names)))
+    raw = records.withColumn("_texts", _usual_field_texts(names)).withColumn(
+        "_raw", F.when(F.get(texts, 0) != "", usual).otherwise(_parse_any_payload(raw_types))
     )
-    raw = {name: F.col(f"_raw.{PAYLOAD_KEYS[name]}") for name in names}
-    # The parser takes a broken string for a mistyped field and reads on, so payloads with holes are checked again.
-    whole = F.least(F.lit(True), *map(F.isnotnull, raw.values())) | is_whole(text)
-    fields = F.struct(*((parse_iso_time(raw[name]) if name in times else raw[name]).alias(name) for name in names))
-    return computed_once(parsed, "_candle", F.when(whole, fields)).select(*records.columns, "_candle.*")
+    instants = F.struct(*(parse_iso_time(F.col(f"_raw.{name}")).alias(name) for name in times))
+    fields = (f"_instants.{name}" if name in times else f"_raw.{name}" for name in names)
+    return computed_once(raw, "_instants", instants).select(*records.columns, *fields)
 
 
 def series_candles(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -89,3 +101,17 @@ def parse_values(records: DataFrame) -> DataFrame:
     return computed_once(records, "json_kind", json_kind(text)).withColumns(
         {"key_count": F.when(kind == "object", key_count(text)), "value_json": F.when(kind.isNotNull(), text)}
     )
+
+
+def _usual_field_texts(names: Sequence[str]) -> Column:
+    """The text of the named fields if the payload has the usual layout, and otherwise empty texts."""
+    groups = ",".join(f"${CANDLE_FIELDS.index(name) + 1}" for name in names)
+    return F.split(F.regexp_replace(F.col("payload").cast("string"), rf"(?s)\A(?:{_USUAL_PAYLOAD}\z|.*+)", groups), ",")
+
+
+def _parse_any_payload(raw_types: Mapping[str, str]) -> Column:
+    """The JSON parser takes a broken string for a mistyped field and reads on, hence the separate check."""
+    text = utf8_text("payload")
+    by_key = ", ".join(f"{PAYLOAD_KEYS[name]}: {kind}" for name, kind in raw_types.items())
+    by_name = ", ".join(f"{name}: {kind}" for name, kind in raw_types.items())
+    return F.when(is_object(text), F.from_json(text, f"struct<{by_key}>", STRICT).cast(f"struct<{by_name}>"))

@@ -11,10 +11,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from candleworks.functions.intervals import nominal_length
-from candleworks.functions.times import MINUTE, floor_div
-from candleworks.operators.skew import lookup_join, most_shares, share_sample, share_size
+from candleworks.functions.times import MINUTE, UTC_JSON, floor_div
+from candleworks.operators.skew import share_sample, share_size
 from candleworks.schemas import SERIES
 from candleworks.settings import BLOCK_CANDLES
 from candleworks.sources.storage import checkpoint
@@ -30,8 +31,8 @@ class Fold:
 
     # The value at each row, from the rows of its own block.
     within: Callable[[WindowSpec], Column]
-    # The aggregate that sums a block up; it is given the rows' sort key.
-    summary: Callable[[Column], Column]
+    # The aggregate that sums a block of the given timeline up.
+    summary: Callable[["Timeline"], Column]
     # What a block receives from the summaries of its key's other blocks.
     across: Callable[[Column, WindowSpec], Column]
     # The final value, from the row's value within its block and the one its block received.
@@ -72,7 +73,7 @@ def latest(value: Column | str) -> Fold:
     """The last non-null value up to and including this row."""
     return Fold(
         lambda window: F.last(value, ignorenulls=True).over(_through(window)),
-        lambda order: F.max_by(value, F.when(F.isnotnull(value), order)),
+        lambda timeline: timeline.last_value(value),
         lambda lasts, window: F.last(lasts, ignorenulls=True).over(_before(window)),
         F.coalesce,
     )
@@ -87,7 +88,7 @@ def following(value: Column | str) -> Fold:
     """The next row's value, which must never be null."""
     return Fold(
         lambda window: F.lead(value).over(window),
-        lambda order: F.min_by(value, order),
+        lambda timeline: timeline.reversed().last_value(value),
         lambda firsts, window: F.lead(firsts).over(window),
         F.coalesce,
     )
@@ -117,7 +118,8 @@ class Timeline:
         size = share_size(rows, keys)
         if size is None:
             return cls(rows.withColumn(BLOCK, F.lit(0)), keys, order, None)
-        return cls(_cut_at_quantiles(rows, keys, order, size), keys, order, F.col(BLOCK) > 0, few_blocks=True)
+        is_hot, block = _blocks_at_quantiles(rows, keys, order, size)
+        return cls(rows.withColumn(BLOCK, F.when(is_hot, block).otherwise(0)), keys, order, is_hot, few_blocks=True)
 
     @classmethod
     def of_candles(
@@ -144,6 +146,12 @@ class Timeline:
     def with_columns(self, **columns: Column) -> "Timeline":
         return replace(self, blocked=self.blocked.withColumns(columns))
 
+    def last_value(self, value: Column | str) -> Column:
+        """An aggregate that picks the last non-null value in this timeline's direction."""
+        pick = F.min_by if self.descending else F.max_by
+        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        return pick(value, F.when(F.isnotnull(value), place))
+
     def running(self, **folds: Fold) -> "Timeline":
         """Add one column per fold."""
         window = self._window_in_block()
@@ -154,7 +162,7 @@ class Timeline:
         received = (
             self.blocked.where(self.in_split_key)
             .groupBy(*self.keys, BLOCK)
-            .agg(*(fold.summary(F.struct(*self.order)).alias(carry[name]) for name, fold in folds.items()))
+            .agg(*(fold.summary(self).alias(carry[name]) for name, fold in folds.items()))
             .withColumns(
                 {
                     carry[name]: fold.across(F.col(carry[name]), self._window_over_blocks())
@@ -162,7 +170,7 @@ class Timeline:
                 }
             )
         )
-        received = F.broadcast(received) if self.few_blocks else received
+        received = F.broadcast(checkpoint(received)) if self.few_blocks else received
         merged = {name: fold.merge(F.col(name), F.col(carry[name])) for name, fold in folds.items()}
         joined = self.blocked.join(received, [*self.keys, BLOCK], "left")
         return replace(self, blocked=joined.withColumns(within).withColumns(merged).drop(*carry.values()))
@@ -216,23 +224,30 @@ def candle_block(keys: Sequence[str], buckets: int, time: str = "open_time") ->
     return floor_div(F.unix_micros(time), length * buckets)
 
 
-def _cut_at_quantiles(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], size: int) -> DataFrame:
-    """Number the blocks of hot keys from 1, by a binary search among the key's cuts; others get block 0."""
-    sample, per_block = share_sample(rows.select(*keys, F.struct(*order).alias("cut")), size)
-    cuts = (
+def _blocks_at_quantiles(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> tuple[Column, Column]:
+    """Whether a row's key has more than ``size`` rows, and if so, the number of cuts at or before the row.
+
+    There is one cut per ``size`` rows of such keys, so their number is bounded by the cluster's size and not
+    by the data's. They become a constant that each row searches, so a row always lands in the same block.
+    """
+    place = F.struct(*keys, *order)
+    sample, per_block = share_sample(rows.select(*keys, place.alias("cut")), size)
+    found = (
         sample.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("cut")))
         .groupBy(*keys, F.ceil(F.col("rank") / per_block).alias(BLOCK))
         .agg(F.min("cut").alias("cut"))
         .where(F.col(BLOCK) > 1)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("cut")).alias(_CUTS))
+        .agg(F.count("*"), F.collect_set(F.xxhash64(*keys)), F.to_json(F.collect_list("cut"), UTC_JSON))
+    )
+    count, hot_keys, cuts_json = found.first()
+    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(sample.schema["cut"].dataType), UTC_JSON))
+    halving_steps = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
+    cuts_passed = F.aggregate(
+        halving_steps,
+        F.lit(0),
+        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed),
     )
-    blocked = lookup_join(rows, cuts, keys, "left").withColumn(BLOCK, F.isnotnull(_CUTS).cast("int"))
-    for bit in reversed(range(most_shares(rows).bit_length())):
-        further = F.col(BLOCK) + (1 << bit)
-        reached = F.get(_CUTS, further - 2) <= F.struct(*order)
-        blocked = blocked.withColumn(BLOCK, F.when(reached, further).otherwise(F.col(BLOCK)))
-    return blocked.drop(_CUTS)
+    return F.xxhash64(*keys).isin(hot_keys), cuts_passed
 
 
 def _before(window: WindowSpec) -> WindowSpec:

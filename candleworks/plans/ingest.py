@@ -89,13 +89,13 @@ def feed_to_rsi_topic(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feed_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candle by candle, whether the topics hold the close that the exchange last returned."""
-    topic_closes = payloads.current_closes(read_table(spark, data_dir, "topic_records"))
-    return feed.reconcile(read_table(spark, data_dir, "feed_responses"), topic_closes)
+    topic_closes = payloads.current_closes(read_table(spark, data_dir, "topic_records", spread=True))
+    return feed.reconcile(read_table(spark, data_dir, "feed_responses", spread=True), topic_closes)
 
 
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' runs of failed polls, how long they lasted and when the feed came back."""
-    return feed.outages(read_table(spark, data_dir, "feed_responses"))
+    return feed.outages(read_table(spark, data_dir, "feed_responses", spread=True))
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of stream topics as typed candles, with symbol and interval taken from the topic name."""
-    return payloads.series_candles(_records(spark, data_dir)).select(*RECORD_KEY, *SERIES, *CANDLE_FIELDS)
+    return payloads.series_candles(_records(spark, data_dir, spread=True)).select(*RECORD_KEY, *SERIES, *CANDLE_FIELDS)
 
 
 def candle_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def message_publish(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Publish the messages that are JSON objects, in the order sent, and return the records."""
     folder = out_dir or new_folder(spark, "message-publish")
     topics = FolderTopics(spark, f"{folder}/topics")
-    messages = read_table(spark, data_dir, "outbound_messages")
+    messages = read_table(spark, data_dir, "outbound_messages", spread=True)
     publish_messages(messages, topics, f"{folder}/quarantine", token=data_dir)
     text = F.col("payload").cast("string")
     return topics.read().select(
@@ -80,13 +80,13 @@ def topic_tail(
 ) -> DataFrame:
     """Follow all topics from ``since`` and return each record's JSON value, read without a schema."""
     job = TopicTail(spark, out_dir or new_folder(spark, TopicTail.name))
-    job.run(select_records(replay_table(spark, data_dir, "topic_records", job.folder), since=since))
+    job.run(select_records(replay_table(spark, data_dir, "topic_records", job.folder, spread=True), since=since))
     return job.values.read()
 
 
 def topic_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the complete candles and the failing records of stream topics apart; return why each fails."""
-    _, rejects = screen_records(_records(spark, data_dir), out_dir or new_folder(spark, "topic-quarantine"))
+    _, rejects = screen_records(_records(spark, data_dir, spread=True), out_dir or new_folder(spark, "topic-quarantine"))
     return rejects.select(*RECORD_KEY, "reason", "readable_fields")
 
 
@@ -106,18 +106,18 @@ def ordered_replay(
 
 def topic_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a new generation of the topics without superseded copies, and return its records."""
-    survivors = records.compact(_records(spark, data_dir))
+    survivors = records.compact(_records(spark, data_dir, spread=True))
     written = save(survivors, out_dir or new_folder(spark, "topic-compaction"))
     return written.select(*RECORD_KEY, "open_time", "superseded")
 
 
 def message_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and value types each topic's free-form messages carry, and when, to spot schema drift."""
-    return records.schema_profile(read_table(spark, data_dir, "outbound_messages"))
+    return records.schema_profile(read_table(spark, data_dir, "outbound_messages", spread=True))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_records")
+def _records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "topic_records", spread)
 
 
 def _payload_bytes() -> Column:

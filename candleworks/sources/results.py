@@ -8,7 +8,7 @@ from candleworks.functions.names import result_topic
 from candleworks.operators.payloads import json_payload, read_json_payload
 from candleworks.operators.revisions import newest
 from candleworks.sources.outputs import save
-from candleworks.sources.topics import Topics
+from candleworks.sources.topics import Outbox, Topics
 
 ResultSink = Callable[[DataFrame, str | None], object]
 
@@ -28,9 +28,9 @@ def topic_sink(topics: Topics, analysis_type: str) -> ResultSink:
 
     def publish(results: DataFrame, token: str | None) -> None:
         fields = [name for name in results.columns if name != "topic"]
-        addressed = {"topic": result_topic(analysis_type), "payload": json_payload(*fields)}
-        order = ["open_time" if "open_time" in fields else "payload"]
-        topics.publish(results.withColumns(addressed), order, token)
+        order = ["open_time"] if "open_time" in fields else fields
+        addressed = results.withColumn("topic", result_topic(analysis_type))
+        topics.publish(Outbox(addressed, json_payload(*fields), order), token)
 
     return publish
 

@@ -1,6 +1,7 @@
 """The input tables, ``<data_dir>/<name>.parquet``, read as tables or replayed as streams."""
 
 import math
+import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,17 @@ ARRIVAL_ORDER = {
     "feed_responses": ("poll_id",),
     "subscriber_events": ("happened_at", "event_id"),
     "api_requests": ("requested_at", "request_id"),
+    "outbound_messages": ("sent_at", "message_id"),
     "log_entries": ("received_at", "log_id"),
 }
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(_path(data_dir, name))
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A table with its declared schema. Ask to ``spread`` it if every row is going to be parsed."""
+    rows = spark.read.schema(TABLES[name]).parquet(_path(data_dir, name))
+    return _spread(rows, data_dir, name) if spread else rows
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,7 +37,8 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # As a pattern, the path may name a single file, which the file source otherwise refuses.
+    return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", path))
 
 
 def fits_one_batch(spark: SparkSession, data_dir: str, *names: str) -> bool:
@@ -40,7 +47,7 @@ def fits_one_batch(spark: SparkSession, data_dir: str, *names: str) -> bool:
     return all(storage.stored_bytes(spark, _path(data_dir, name)) <= limit for name in names)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, staging_dir: str) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, name: str, staging_dir: str, spread: bool = False) -> DataFrame:
     """An archived table as a stream whose micro-batches follow one another in arrival order.
 
     Its files may be in any order. A table too large for one micro-batch is therefore first sorted into
@@ -48,8 +55,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, staging_dir: str
     live. A job that restarts with the same ``staging_dir`` finds the same files.
     """
     if fits_one_batch(spark, data_dir, name):
-        # As a pattern, the path may name a single file, which the file source otherwise refuses.
-        return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+        rows = stream_files(spark, _path(data_dir, name), TABLES[name])
+        return _spread(rows, data_dir, name) if spread else rows
     files_per_batch = int(spark.conf.get("spark.sql.shuffle.partitions"))
     batches = math.ceil(storage.stored_bytes(spark, _path(data_dir, name)) / REPLAY_BATCH_BYTES.of(spark))
     table = read_table(spark, data_dir, name)
@@ -63,5 +70,13 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, staging_dir: str
     return stream_files(spark, staged, TABLES[name], files_per_batch)
 
 
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """JSON compresses so well that a table can be long to parse and yet too small to give each core a split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if storage.stored_bytes(rows.sparkSession, _path(data_dir, name)) >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, *ARRIVAL_ORDER[name])
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

@@ -4,6 +4,7 @@ A record has ``topic, partition_no, msg_offset, appended_at, msg_key, payload``
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
@@ -28,11 +29,26 @@ PRODUCER_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class Outbox:
+    """Rows to append to their ``topic`` in ``order``, with the named columns as ``headers``.
+
+    The payload is an expression, so that it is built after the rows have been shuffled in their smaller form.
+    """
+
+    rows: DataFrame
+    payload: Column
+    order: Sequence[str]
+    headers: Sequence[str] = ()
+
+    def header_map(self) -> Column:
+        pairs = (part for name in self.headers for part in (F.lit(name), F.col(name).cast("string")))
+        return F.create_map(*pairs).cast("map<string, string>")
+
+
 class Topics(Protocol):
-    def publish(
-        self, rows: DataFrame, order: Sequence[str], token: str | None = None, headers: Sequence[str] = ()
-    ) -> None:
-        """Append each row's ``payload`` to its ``topic`` in ``order``, with the named columns as headers."""
+    def publish(self, outbox: Outbox, token: str | None = None) -> None:
+        """Append the outbox to its topics. The token names it, should it have to be published again."""
 
     def read(self, names: Sequence[str] = ()) -> DataFrame:
         """All records of the named topics, or of every topic."""
@@ -42,10 +58,10 @@ class Topics(Protocol):
 
 
 def open_topics(spark: SparkSession, address: str) -> Topics:
-    """The topics at ``kafka://host:port[,host:port]``, or in the folder that any other address names."""
+    """The topics at ``kafka://host:port[,host:port]``, in an archive ``*.parquet`` or in any other folder."""
     if address.startswith(BROKER_SCHEME):
         return BrokerTopics(spark, address.removeprefix(BROKER_SCHEME))
-    return FolderTopics(spark, address)
+    return ArchivedTopics(spark, address) if address.endswith(".parquet") else FolderTopics(spark, address)
 
 
 def header(name: str, kind: str) -> Column:
@@ -71,13 +87,10 @@ class FolderTopics:
         self.records = BatchFolder(spark, f"{path}/records", RECORDS)
         self._ends = BatchFolder(spark, f"{path}/offsets", "topic string, next_offset bigint")
 
-    def publish(
-        self, rows: DataFrame, order: Sequence[str], token: str | None = None, headers: Sequence[str] = ()
-    ) -> None:
+    def publish(self, outbox: Outbox, token: str | None = None) -> None:
         if self.records.find(token):
             return
-        rows = rows.select(*dict.fromkeys(["topic", "payload", *order, *headers]))
-        numbered = Timeline.of(rows, ["topic"], order).running(msg_offset=position()).rows
+        numbered = Timeline.of(outbox.rows, ["topic"], outbox.order).running(msg_offset=position()).rows
         offset = F.col("msg_offset") - 1
         if self.records.batches():
             numbered = lookup_join(numbered, self._next_offsets(), ["topic"], "left")
@@ -87,7 +100,8 @@ class FolderTopics:
             "msg_offset": offset,
             "appended_at": F.current_timestamp(),
             "msg_key": F.lit(None).cast("binary"),
-            "headers": _header_map(headers),
+            "payload": outbox.payload,
+            "headers": outbox.header_map(),
         }
         self.records.append(numbered.withColumns(envelope), token)
 
@@ -107,6 +121,23 @@ class FolderTopics:
         return self._ends.read([self._ends.append(ends, token=str(len(self.records.batches())))])
 
 
+@dataclass(frozen=True)
+class ArchivedTopics:
+    """A plain Parquet table of records, which can only be read."""
+
+    spark: SparkSession
+    path: str
+
+    def publish(self, outbox: Outbox, token: str | None = None) -> None:
+        raise ValueError(f"{self.path} is an archive and takes no new records")
+
+    def read(self, names: Sequence[str] = ()) -> DataFrame:
+        return select_records(self.spark.read.schema(RECORDS).parquet(self.path), names)
+
+    def stream(self, names: Sequence[str] = (), since: datetime | None = None) -> DataFrame:
+        return select_records(stream_files(self.spark, self.path, RECORDS), names, since)
+
+
 class BrokerTopics:
     """Topics on Kafka, through Spark's ``spark-sql-kafka`` connector. Delivery is at least once."""
 
@@ -114,11 +145,8 @@ class BrokerTopics:
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": servers}
 
-    def publish(
-        self, rows: DataFrame, order: Sequence[str], token: str | None = None, headers: Sequence[str] = ()
-    ) -> None:
-        messages = to_kafka(rows, order, headers)
-        messages.write.format("kafka").options(**self.options, **PRODUCER_OPTIONS).save()
+    def publish(self, outbox: Outbox, token: str | None = None) -> None:
+        to_kafka(outbox).write.format("kafka").options(**self.options, **PRODUCER_OPTIONS).save()
 
     def read(self, names: Sequence[str] = ()) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.consumer_options(names)).load())
@@ -138,11 +166,11 @@ class BrokerTopics:
         return {**self.options, **topics, **start, "includeHeaders": "true"}
 
 
-def to_kafka(rows: DataFrame, order: Sequence[str], headers: Sequence[str]) -> DataFrame:
+def to_kafka(outbox: Outbox) -> DataFrame:
     """Rows in the connector's layout. A broker keeps only one producer's order, so one task sends a topic."""
-    entries = F.map_entries(_header_map(headers)).cast("array<struct<key: string, value: binary>>")
-    in_order = rows.repartition("topic").sortWithinPartitions("topic", *order)
-    return in_order.select("topic", F.col("payload").alias("value"), entries.alias("headers"))
+    entries = F.map_entries(outbox.header_map()).cast("array<struct<key: string, value: binary>>")
+    in_order = outbox.rows.repartition("topic").sortWithinPartitions("topic", *outbox.order)
+    return in_order.select("topic", outbox.payload.alias("value"), entries.alias("headers"))
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -159,8 +187,3 @@ def from_kafka(messages: DataFrame) -> DataFrame:
         F.col("value").alias("payload"),
         F.map_from_entries(firsts).alias("headers"),
     )
-
-
-def _header_map(headers: Sequence[str]) -> Column:
-    pairs = (part for name in headers for part in (F.lit(name), F.col(name).cast("string")))
-    return F.create_map(*pairs).cast("map<string, string>")

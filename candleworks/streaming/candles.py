@@ -16,7 +16,7 @@ from candleworks.schemas import CANDLE, CANDLE_KEY, CANDLE_REVISIONS, CANDLE_VAL
 from candleworks.sources.outputs import BatchFolder, KeyedTable
 from candleworks.sources.results import ResultSink
 from candleworks.sources.storage import checkpoint, together
-from candleworks.sources.topics import FolderTopics, Topics
+from candleworks.sources.topics import FolderTopics, Outbox, Topics
 from candleworks.streaming.job import DeadlineJob, StreamJob, at_deadline
 
 _CLOSES = "symbol string, interval_code string, open_time timestamp, close_price double"
@@ -58,7 +58,8 @@ class LiveAnalysis(FinalCandles):
         self.analysis, self.sink, self.parameters = analysis, sink, parameters
 
     def emit(self, final: DataFrame) -> DataStreamWriter:
-        return self.each_batch(final.transform(self.analysis, **self.parameters), self.sink)
+        results = final.transform(self.analysis, **self.parameters)
+        return self.each_batch(results, lambda batch, token: self.sink(checkpoint(batch), token))
 
 
 class LiveIndicators(FinalCandles):
@@ -86,7 +87,8 @@ class LiveIndicators(FinalCandles):
     def emit(self, final: DataFrame) -> DataStreamWriter:
         return self.each_batch(final.select(*CANDLE_KEY, "close_price"), self._extend)
 
-    def _extend(self, candles: DataFrame, token: str) -> None:
+    def _extend(self, batch: DataFrame, token: str) -> None:
+        candles = checkpoint(batch)
         if candles.isEmpty():
             return
         is_new = F.isnull("recency")
@@ -132,14 +134,12 @@ class CandleChanges(StreamJob):
             candles = copies.select(*CANDLE_KEY).distinct()
             seen = within_open_times(seen, copies).join(candles, list(CANDLE_KEY), "left_semi")
         both = copies.withColumn("arriving", F.lit(True)).unionByName(seen, allowMissingColumns=True)
-        record = {
-            "topic": stream_id(prefix=f"changes-{self.prefix}"),
-            "payload": candle_payload("revision", *SERIES, "change_kind"),
-        }
 
         def publish_changes() -> None:
             changes = checkpoint(changed_copies(both).where("arriving"))
-            self.topics.publish(changes.withColumns(record), ["received_at", "revision"], token)
+            addressed = changes.withColumn("topic", stream_id(prefix=f"changes-{self.prefix}"))
+            payload = candle_payload("revision", *SERIES, "change_kind")
+            self.topics.publish(Outbox(addressed, payload, ["received_at", "revision"]), token)
 
         greatest = newest(both, CANDLE_KEY, ["revision"]).where("arriving")
         together(self.spark, publish_changes, lambda: self._greatest.upsert(greatest, token))

@@ -1,6 +1,6 @@
 """From landed exchange responses to candle topics, and on to relative strength topics."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from candleworks.schemas import SERIES
 from candleworks.sources.outputs import BatchFolder, save
 from candleworks.sources.results import last_published, topic_sink
 from candleworks.sources.storage import checkpoint, together
-from candleworks.sources.topics import FolderTopics, Topics, header
+from candleworks.sources.topics import FolderTopics, Outbox, Topics, header
 from candleworks.streaming.job import StreamJob
 
 RSI = "rsi"
@@ -49,22 +49,23 @@ class CandleIngest(StreamJob):
         self.quarantine = BatchFolder(spark, f"{folder}/quarantine", feed.REJECTS)
 
     def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"publish": self.each_batch(self._each_poll_once(responses), self._publish, feed.decode)}
+        return {"publish": self._writer(responses, feed.decode)}
 
-    def _each_poll_once(self, responses: DataFrame) -> DataFrame:
-        """A response can land again at any later time, so the ids seen never expire."""
-        return responses.dropDuplicates(["poll_id"])
-
-    def _publish(self, decoded: DataFrame, token: str) -> None:
+    def _writer(self, responses: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
         labels = {name: F.lit(value) for name, value in self.labels.items()}
-        records = feed.sound(decoded).withColumns(
-            {"topic": stream_id(prefix=self.prefix), "payload": candle_payload(), **labels}
-        )
-        together(
-            self.spark,
-            lambda: self.topics.publish(records, feed.ENTRY_ORDER, token, [*self.headers, *labels]),
-            lambda: self.quarantine.append(feed.rejects(decoded), token),
-        )
+
+        def publish(batch: DataFrame, token: str) -> None:
+            decoded = checkpoint(decode(batch))
+            addressed = feed.sound(decoded).withColumns({"topic": stream_id(prefix=self.prefix), **labels})
+            outbox = Outbox(addressed, candle_payload(), feed.ENTRY_ORDER, headers=[*self.headers, *labels])
+            together(
+                self.spark,
+                lambda: self.topics.publish(outbox, token),
+                lambda: self.quarantine.append(feed.rejects(decoded), token),
+            )
+
+        # A response can land again at any later time, so the ids seen never expire.
+        return self.each_batch(responses.dropDuplicates(["poll_id"]), publish)
 
 
 class SubscribedIngest(CandleIngest):
@@ -89,7 +90,7 @@ class SubscribedIngest(CandleIngest):
             subscribed = started.join(batch).where(F.col("polled_at") >= F.col("requested_at"))
             return feed.decode(subscribed, keep_last=F.col("candle_limit"))
 
-        return {"publish": self.each_batch(self._each_poll_once(responses), self._publish, decode)}
+        return {"publish": self._writer(responses, decode)}
 
 
 def feed_to_rsi(

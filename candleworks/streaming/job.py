@@ -52,21 +52,16 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def each_batch(
-        self,
-        stream: DataFrame,
-        write: Callable[[DataFrame, str], object],
-        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    ) -> DataStreamWriter:
-        """Call ``write(prepare(batch), token)`` per micro-batch. A repeated batch gets the same token.
-
-        The prepared batch is computed exactly once, however many outputs read it, even if none does. Spark
-        needs that to commit the state of the operators before it.
+    def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+        """Call ``write(batch, token)`` per micro-batch. A batch that is run again gets the same token.
+
+        After a stateful operator, ``write`` must read the whole batch even if its outputs are already written,
+        or Spark cannot commit the state. Checkpointing the batch first does that, and only once.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.folder
-            write(storage.checkpoint(prepare(batch)), f"{query_id}/{batch_id}")
+            write(batch, f"{query_id}/{batch_id}")
 
         return stream.writeStream.foreachBatch(handle)
 

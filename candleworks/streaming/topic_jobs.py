@@ -13,7 +13,7 @@ from candleworks.operators.subscribers import connected_periods
 from candleworks.schemas import TOPIC_RECORDS
 from candleworks.sources.outputs import BatchFolder
 from candleworks.sources.results import ResultSink
-from candleworks.sources.storage import together
+from candleworks.sources.storage import checkpoint, together
 from candleworks.streaming.job import StreamJob
 
 _APPEND_POSITION = "struct<appended_at: timestamp, partition_no: int, msg_offset: bigint>"
@@ -86,7 +86,8 @@ class TopicTail(StreamJob):
         parsed = parse_values(records).withColumn("payload", F.when(F.isnull("json_kind"), F.col("payload")))
         return {"tail": self.each_batch(parsed, self._split)}
 
-    def _split(self, parsed: DataFrame, token: str) -> None:
+    def _split(self, batch: DataFrame, token: str) -> None:
+        parsed = checkpoint(batch)
         together(
             self.spark,
             lambda: self.values.append(parsed.where(F.isnotnull("json_kind")), token),

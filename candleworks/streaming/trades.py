@@ -9,6 +9,7 @@ from candleworks.operators.bars import tick_aggregates, usable_tick
 from candleworks.operators.skew import lookup_join
 from candleworks.schemas import CANDLE, TRADE_TICKS
 from candleworks.sources.outputs import BatchFolder
+from candleworks.sources.storage import checkpoint
 from candleworks.streaming.job import ARRIVAL, DeadlineJob, at_deadline
 
 
@@ -85,7 +86,8 @@ class TradeCheck(TradeJob):
 
     Its sources are the streams of ticks and of candle revisions. A plain stream join would answer with every
     copy of a candle. Here a minute's ticks and its newest finished copy all wait until both streams have
-    passed their common deadline, so they are released in one batch and joined there.
+    passed their common deadline, so they are released in one batch and joined there. After a restart, each
+    stream has to bring a new row, or the clock a tick, before time moves on.
     """
 
     name = "trade-check"
@@ -116,7 +118,8 @@ class TradeCheck(TradeJob):
         )
         return {"check": self.each_batch(released, self._check)}
 
-    def _check(self, released: DataFrame, token: str) -> None:
+    def _check(self, batch: DataFrame, token: str) -> None:
+        released = checkpoint(batch)
         if released.isEmpty():
             return
         trades = released.where(F.isnotnull("trade_id")).drop("low_price", "high_price")

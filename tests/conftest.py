@@ -1,10 +1,10 @@
 import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import AwkwardTables
 from tests.support import SPLIT_EVERYTHING, configured, local_session
 
 
@@ -14,8 +14,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return AwkwardTables(1).write(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture

@@ -32,6 +32,8 @@ def local_session(scratch: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tests run each piece of generated code once, so only the quick compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -10,13 +10,13 @@ STATED = [pytest.param(query, id=name) for name, query in all_queries().items()
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_with_default_sizes(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_same_table(query(spark, data_dir), run_sql(sql_of(query), data_dir))
+def test_on_the_sample_tables(spark, sample_dir, query):
+    assert_same_table(query(spark, sample_dir), run_sql(sql_of(query), sample_dir))
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_with_split_keys_salted_joins_and_several_batches(spark, data_root, split, query):
-    data_dir = str(data_root / "sf0.001")
-    with configured(spark, {settings.REPLAY_BATCH_BYTES.key: 18_000}):
-        assert_same_table(query(spark, data_dir), run_sql(sql_of(query), data_dir))
+def test_on_awkward_tables_with_split_keys_salted_joins_and_several_batches(spark, awkward_dir, split, query):
+    expected = run_sql(sql_of(query), awkward_dir)
+    assert expected.num_rows > 0
+    with configured(spark, {settings.REPLAY_BATCH_BYTES.key: 12_000}):
+        assert_same_table(query(spark, awkward_dir), expected)
