@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_KIND_BY_START = {"{": "object", "[": "array", '"': "string", "s": "string", "t": "boolean", "f": "boolean", "n": "null"}
+_KIND_BY_START = {"{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def utf8_text(payload: Column | str) -> Column:
@@ -56,7 +56,7 @@ def json_kind(text: Column) -> Column:
     return (
         F.when(is_object(text), "object")
         .when(text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z"), "null")
-        .when(F.isnotnull(parse_whole(text, "string", '"%s"')), _kind_by_start(F.regexp_extract(text, r"\S", 0)))
+        .when(F.isnotnull(parse_whole(text, "string", '"%s"')), _kind_by_start(F.regexp_extract(text, r"\S", 0), '"'))
     )
 
 
@@ -79,7 +79,7 @@ def top_level_fields(json_object: Column) -> Column:
         first = F.coalesce(F.substring(entry["value"], 1, 1), F.lit("n"))
         return F.struct(
             F.substr(entry["key"], F.lit(2)).alias("field_name"),
-            _kind_by_start(first).alias("json_kind"),
+            _kind_by_start(first, "s").alias("json_kind"),
             F.when(first == "s", F.substr(entry["value"], F.lit(2))).alias("text"),
         )
 
@@ -97,6 +97,6 @@ def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _kind_by_start(first: Column) -> Column:
-    kinds = F.create_map(*(F.lit(part) for pair in _KIND_BY_START.items() for part in pair))
+def _kind_by_start(first: Column, string_start: str) -> Column:
+    kinds = F.create_map(*(F.lit(part) for pair in {**_KIND_BY_START, string_start: "string"}.items() for part in pair))
     return F.coalesce(F.try_element_at(kinds, first), F.lit("number"))

@@ -21,6 +21,14 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a local disk Hadoop starts a process for every file that it creates or renames; these settings avoid most.
+ON_ONE_MACHINE = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(app_name: str = "candleworks", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` override the recommended ones."""

@@ -1,7 +1,8 @@
 """Building small tables, and comparing results with DuckDB."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from candleworks import settings
 from candleworks.schemas import CANDLE_REVISIONS, TABLES
-from candleworks.session import build_session
+from candleworks.session import ON_ONE_MACHINE, build_session
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -30,6 +31,7 @@ def local_session(scratch: Path) -> SparkSession:
     spark = build_session(
         "candleworks-tests",
         {
+            **ON_ONE_MACHINE,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Tests run each piece of generated code once, so only the quick compiler pays off.
@@ -58,6 +60,24 @@ def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def running_together(
+    spark: SparkSession, queries: Iterable[Callable], data_dir: str, values: Mapping[str, object]
+) -> Iterator[dict[Callable, Future]]:
+    """The future results of the queries, each in a session of its own. One small query cannot fill the cores."""
+
+    def run(query: Callable) -> pa.Table:
+        session = spark.newSession()
+        with configured(session, values):
+            return query(session, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {query: pool.submit(run, query) for query in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def at(minutes: float = 0, seconds: float = 0, days: float = 0) -> datetime:
     return START + timedelta(days=days, minutes=minutes, seconds=seconds)
 

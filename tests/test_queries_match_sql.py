@@ -4,19 +4,37 @@ import pytest
 
 from candleworks import settings
 from candleworks.plans.catalog import all_queries, sql_of
-from tests.support import assert_same_table, configured, run_sql
+from tests.support import SPLIT_EVERYTHING, assert_same_table, run_sql, running_together
 
 STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
 
 
+def selected_queries(request):
+    """The queries of the tests in this run that use the requesting fixture."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return [item.callspec.params["query"] for item in users]
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    with running_together(spark, selected_queries(request), sample_dir, {}) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    sizes = {**SPLIT_EVERYTHING, settings.REPLAY_BATCH_BYTES.key: 12_000}
+    with running_together(spark, selected_queries(request), awkward_dir, sizes) as results:
+        yield results
+
+
 @pytest.mark.parametrize("query", STATED)
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_same_table(query(spark, sample_dir), run_sql(sql_of(query), sample_dir))
+def test_on_the_sample_tables(sample_results, sample_dir, query):
+    assert_same_table(sample_results[query].result(), run_sql(sql_of(query), sample_dir))
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_on_awkward_tables_with_split_keys_salted_joins_and_several_batches(spark, awkward_dir, split, query):
+def test_on_awkward_tables_with_everything_split(awkward_results, awkward_dir, query):
     expected = run_sql(sql_of(query), awkward_dir)
     assert expected.num_rows > 0
-    with configured(spark, {settings.REPLAY_BATCH_BYTES.key: 12_000}):
-        assert_same_table(query(spark, awkward_dir), expected)
+    assert_same_table(awkward_results[query].result(), expected)

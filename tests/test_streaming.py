@@ -19,7 +19,7 @@ from candleworks.streaming.ingest import CandleIngest, feed_to_rsi
 from candleworks.streaming.logs import ErrorAlerts, LogSink
 from candleworks.streaming.topic_jobs import TopicAnalysis
 from candleworks.streaming.trades import LiveBars, TradeCheck
-from tests.support import arrow_table, assert_same_table, at, copy_of, plan_of, rows_of, table, values_of
+from tests.support import arrow_table, assert_same_table, at, configured, copy_of, plan_of, rows_of, table, values_of
 
 
 class Inbox:
@@ -36,6 +36,12 @@ class Inbox:
         return stream_files(self.spark, str(self.folder), self.schema)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return lambda schema, name="inbox": Inbox(spark, tmp_path / name, schema)
