@@ -1,3 +1 @@
 """Market candle ingest, stream control, logging and analysis on Apache Spark."""
-
-__version__ = "0.1.0"

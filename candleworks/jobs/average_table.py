@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from candleworks.functions.intervals import nominal_length
+from candleworks.functions.times import MINUTE, floor_div
 from candleworks.jobs.candle_table import within_open_times
 from candleworks.operators.averages import DEFAULT_WINDOW_SIZE, full_window_mean, require_window_size
 from candleworks.operators.revisions import newest
 from candleworks.operators.skew import lookup_join
-from candleworks.operators.timeline import Timeline, candle_block
+from candleworks.operators.timeline import Timeline
 from candleworks.schemas import SERIES
 from candleworks.sources.outputs import KeyedTable
 from candleworks.sources.storage import checkpoint, together
@@ -35,7 +37,7 @@ class AverageTable:
         require_window_size(window_size)
         self.spark, self.window_size, self.keys = spark, window_size, list(keys)
         self._candle_key, self._block_key = [*keys, "open_time"], [*keys, "block"]
-        self._block = candle_block(keys, block_candles).alias("block")
+        self._block = _block_number(keys, block_candles).alias("block")
         self._revision_type = revision_type
         key_types = ", ".join(f"{key} string" for key in keys)
         self._candles = KeyedTable(
@@ -140,3 +142,9 @@ class AverageTable:
             blocks = blocks.withColumn(f"near_{side}", between < self.window_size - 1)
             needed |= F.col(f"near_{side}")
         return blocks.where(needed)
+
+
+def _block_number(keys: Sequence[str], block_candles: int) -> Column:
+    """Numbers stretches of ``block_candles`` intervals. The last key ends in the code, or else a minute is assumed."""
+    length = F.coalesce(nominal_length(F.substring_index(keys[-1], "-", -1)), F.lit(MINUTE))
+    return floor_div(F.unix_micros("open_time"), length * block_candles)

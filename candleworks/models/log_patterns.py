@@ -17,8 +17,8 @@ def learn_patterns(entries: DataFrame, min_variants: int = 4, passes: int = 2) -
     """Per service and ``template``: its entries and errors, when it was first and last seen, and an example.
 
     Obvious values are masked first, which folds most of the log before anything is shuffled. Then a word
-    becomes a wildcard if at least ``min_variants`` different words stand in its place in templates that are
-    otherwise equal. Each further pass can find a word that the previous one's wildcards have exposed.
+    becomes a wildcard if otherwise equal templates have a wildcard, or at least ``min_variants`` different words,
+    in its place. Each further pass can find a word that the previous one's wildcards have exposed.
     """
     masked = F.regexp_replace("message", _OBVIOUS_VALUE, WILDCARD)
     singles = entries.dropna(subset=["service", "message"]).select(
@@ -37,7 +37,7 @@ def learn_patterns(entries: DataFrame, min_variants: int = 4, passes: int = 2) -
 
 
 def _generalise(patterns: DataFrame, min_variants: int) -> DataFrame:
-    """Open each template's most varied place.
+    """Open each template's most varied place, unless that holds its last word.
 
     A template's fingerprint is the XOR of its words' hashes. Taking one word's hash out again names that
     word's context, so long messages cost no more per word than short ones.
@@ -46,17 +46,20 @@ def _generalise(patterns: DataFrame, min_variants: int) -> DataFrame:
     hashes = F.transform(words, lambda word, index: F.xxhash64("service", index, word))
     fingerprint = F.aggregate("hashes", F.lit(0).cast("long"), lambda mixed, added: mixed.bitwiseXOR(added))
     printed = patterns.withColumn("hashes", hashes).withColumn("fingerprint", fingerprint)
-    keeps_a_word = F.size(F.array_remove(words, WILDCARD)) > 1
-    places = (
-        printed.where(keeps_a_word)
-        .select("fingerprint", F.posexplode("hashes").alias("place", "hash"))
-        .withColumn("context", F.col("fingerprint").bitwiseXOR(F.col("hash")))
+    counted = printed.withColumn("fixed_words", F.size(F.array_remove(words, WILDCARD)))
+    places = counted.select("service", "fingerprint", "fixed_words", F.posexplode(words).alias("place", "word")).select(
+        "fingerprint",
+        "fixed_words",
+        "place",
+        F.col("fingerprint").bitwiseXOR(F.xxhash64("service", "place", "word")).alias("context"),
+        (F.col("word") == WILDCARD).alias("is_open"),
     )
-    varying = places.groupBy("context", "place").count().where(F.col("count") >= min_variants)
+    contexts = places.groupBy("context").agg(F.count("*").alias("variants"), F.bool_or("is_open").alias("any_open"))
+    varying = contexts.where(F.col("variants") >= F.when(F.col("any_open"), 2).otherwise(min_variants))
     open_places = (
-        lookup_join(places, varying, ["context", "place"])
+        lookup_join(places.where(~F.col("is_open") & (F.col("fixed_words") > 1)), varying, ["context"])
         .groupBy("fingerprint")
-        .agg(F.max_by("place", F.struct("count", "place")).alias("place"))
+        .agg(F.max_by("place", F.struct("variants", "place")).alias("place"))
     )
     opened = F.transform(words, lambda word, index: F.when(index == F.col("place"), WILDCARD).otherwise(word))
     return printed.join(open_places, "fingerprint", "left").withColumn("template", F.array_join(opened, " "))

@@ -39,7 +39,7 @@ def label_regimes(candles: DataFrame, regimes: int = 4, seed: int = 7) -> DataFr
         return shapes.withColumn("regime", F.lit(0))
     scaled = F.array(*(F.col(name) / (spread or 1.0) for name, spread in zip(FEATURES, spreads)))
     points = shapes.withColumn("features", array_to_vector(scaled))
-    model = KMeans(k=regimes, predictionCol="regime", seed=seed, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=regimes, predictionCol="regime", seed=seed, initSteps=regimes, maxIter=50, tol=0.01).fit(points)
     return model.transform(points).drop("features")
 
 

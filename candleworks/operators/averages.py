@@ -81,13 +81,16 @@ def crossovers(candles: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
         }
 
     priced = candles.select(*CANDLE_KEY, "close_price").dropna(subset="close_price")
-    averages = Timeline.of_candles(priced).trailing(max(fast, slow) - 1, both_averages).rows
     lead = F.col("fast_average") - F.col("slow_average")
-    sided = averages.where(F.abs(lead) > _LEVEL_TOLERANCE * F.abs("slow_average")).select(
-        *CANDLE_KEY, F.when(lead > 0, "up").otherwise("down").alias("direction"), "fast_average", "slow_average"
+    compared = (
+        Timeline.of_candles(priced)
+        .trailing(max(fast, slow) - 1, both_averages)
+        .where(F.abs(lead) > _LEVEL_TOLERANCE * F.abs("slow_average"))
+        .with_columns(direction=F.when(lead > 0, "up").otherwise("down"))
+        .running(side_before=previous("direction"))
     )
-    compared = Timeline.of_candles(sided).running(side_before=previous("direction")).rows
-    return compared.where(F.col("direction") != F.col("side_before")).drop("side_before")
+    turned = compared.rows.where(F.col("direction") != F.col("side_before"))
+    return turned.select(*CANDLE_KEY, "direction", "fast_average", "slow_average")
 
 
 def window_size_errors(candles: DataFrame, sizes: Sequence[int] = (2, 3, 5, 10, 20)) -> DataFrame:

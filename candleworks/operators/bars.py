@@ -91,7 +91,7 @@ def _roll_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.max_by("close_price", time_if_set("close_price")).alias("close_price"),
-        *(F.sum(name).alias(name) for name in AMOUNTS),
+        *(F.try_sum(name).alias(name) for name in AMOUNTS),
         F.count("*").alias("source_candles"),
     )
     return merged.withColumns(

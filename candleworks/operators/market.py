@@ -9,7 +9,8 @@ from candleworks.operators.bars import on_grid
 from candleworks.operators.skew import lookup_join
 from candleworks.operators.subscriptions import DEFAULT_LIMIT, MAX_LIMIT
 from candleworks.operators.timeline import Timeline, highest_before, latest
-from candleworks.schemas import CANDLE_KEY, SERIES
+from candleworks.schemas import CANDLE_KEY, PRICES, SERIES
+from candleworks.sources.storage import checkpoint
 
 
 def newest_candles(candles: DataFrame, limits: DataFrame) -> DataFrame:
@@ -52,13 +53,13 @@ def with_last_ended(candles: DataFrame, fine: str = "1m", coarse: str = "1h") ->
         "symbol", "open_time", "close_price", known_at.alias("known_at"), is_fine.alias("is_fine")
     )
     partner = F.when(~F.col("is_fine"), F.struct("open_time", "close_price"))
-    carried = Timeline.of_candles(merged, ["symbol"], ["known_at", "is_fine"]).running(partner=latest(partner))
+    carried = Timeline.of(checkpoint(merged), ["symbol"], ["known_at", "is_fine"]).running(partner=latest(partner))
     return carried.rows.where("is_fine").drop("known_at", "is_fine")
 
 
 def snapshot(candles: DataFrame) -> DataFrame:
     """Each series' last price, with its range, volume and change over the 24 hours up to its last candle."""
-    priced = candles.where(F.isnotnull("close_price"))
+    priced = checkpoint(candles.where(F.isnotnull("close_price")).select(*CANDLE_KEY, *PRICES, "volume"))
     ends = priced.groupBy(*SERIES).agg(F.max("open_time").alias("last_open_time"))
     last_day = lookup_join(priced, ends, SERIES).where(F.col("open_time") > shifted("last_open_time", -DAY))
     last_price, first_open = F.max_by("close_price", "open_time"), F.min_by("open_price", "open_time")

@@ -10,6 +10,9 @@ from candleworks.sources.storage import checkpoint
 _GRID = ("_origin", "_horizon", "_width")
 _CELL = "_cell"
 
+# Cells per key, and thus the most entries that one period can turn into.
+_MOST_CELLS = 1 << 20
+
 
 class PeriodIndex:
     """Periods ``[valid_from, valid_to)`` per key, where a null end means that the period is still open.
@@ -28,7 +31,7 @@ class PeriodIndex:
         grids = periods.groupBy(key).agg(
             F.min(start).alias("_origin"),
             horizon.alias("_horizon"),
-            F.greatest(F.ceil(mean_end - F.avg(start)), F.lit(1)).alias("_width"),
+            F.ceil(F.greatest(mean_end - F.avg(start), (horizon - F.min(start) + 1) / _MOST_CELLS)).alias("_width"),
         )
         self._grids = Lookup(grids, [key])
         cells = F.explode(F.sequence(_cell(start), _cell(end - 1)))

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.settings import BROADCAST_BYTES, HOT_KEY_ROWS
@@ -15,6 +15,7 @@ SAMPLES_PER_SHARE = 100
 # Shares per shuffle partition, so that a few shares hashing to one partition do no harm.
 SHARES_PER_PARTITION = 4
 
+_KEY_HASH = "_key_hash"
 _SALT = "_salt"
 _SHARES = "_shares"
 _ROW_OVERHEAD_BYTES = 32
@@ -26,11 +27,11 @@ def most_shares(rows: DataFrame) -> int:
 
 
 def share_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """How many rows of one key a task should get, or None if no key has more than that."""
+    """How many rows of one key a task should get; None if no key alone overfills a shuffle partition."""
     least = HOT_KEY_ROWS.of(rows.sparkSession)
     total, largest = _estimated_counts(rows, keys, least).agg(F.sum("count"), F.max("count")).first()
-    size = max(least, math.ceil((total or 0) / most_shares(rows)))
-    return size if (largest or 0) > size else None
+    even_share = math.ceil((total or 0) / most_shares(rows))
+    return max(least, even_share) if (largest or 0) > max(least, even_share * SHARES_PER_PARTITION) else None
 
 
 def share_sample(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
@@ -66,17 +67,20 @@ class Lookup:
         return self._salted_join(facts, size, how)
 
     def _salted_join(self, facts: DataFrame, size: int, how: str) -> DataFrame:
+        # Hot keys are known by their hash, so that a null key can be one. Each holds more than one share of the
+        # facts, so there are fewer of them than most_shares().
+        key_hash = F.xxhash64(*self.keys).alias(_KEY_HASH)
         counts = _estimated_counts(facts, self.keys, size).where(F.col("count") > size)
-        # Each hot key holds more than one share, so there are fewer of them than most_shares().
-        hot = F.broadcast(checkpoint(counts.select(*self.keys, F.ceil(F.col("count") / size).alias(_SHARES))))
+        hot = F.broadcast(checkpoint(counts.groupBy(key_hash).agg(F.ceil(F.sum("count") / size).alias(_SHARES))))
+
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            return rows.select("*", key_hash).join(hot, _KEY_HASH, "left").select(*rows.columns, salt.alias(_SALT))
+
         shares = F.coalesce(_SHARES, F.lit(1))
-        # The salt comes from the row's content, so a task that is run again sends it to the same place.
-        salted = facts.join(hot, self.keys, "left").withColumn(_SALT, F.pmod(F.xxhash64(*facts.columns), shares))
-        repeated = self.table.join(hot, self.keys, "left").withColumn(
-            _SALT, F.explode(F.sequence(F.lit(0), shares - 1))
-        )
-        joined = salted.drop(_SHARES).join(repeated.drop(_SHARES).hint("merge"), [*self.keys, _SALT], how)
-        return joined.drop(_SALT)
+        # A fact's salt comes from its content, so a task that is run again sends it to the same place.
+        content = F.xxhash64(*(name for name, kind in facts.dtypes if "map<" not in kind and kind != "binary"))
+        repeated = salted(self.table, F.explode(F.sequence(F.lit(0), shares - 1))).hint("merge")
+        return salted(facts, F.pmod(content, shares)).join(repeated, [*self.keys, _SALT], how).drop(_SALT)
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import floor_div
-from candleworks.settings import BLOCK_CANDLES
 
 POSITION = "position"
 
+_LONGEST_CHUNK = 4096
+
 # Powers of ten: how far weights may fall within a chunk, and the whole range of a double.
 _CHUNK_DECADES = 100
 _DOUBLE_DECADES = 632
@@ -57,7 +58,7 @@ def smooth(rows: DataFrame, keys: Sequence[str], smoothers: Mapping[str, Smoothe
     decays = {name: smoother.decay for name, smoother in smoothers.items() if smoother.decay > 0}
     if not decays:
         return rows.withColumns(impulses)
-    length = min(BLOCK_CANDLES.of(rows.sparkSession), int(_CHUNK_DECADES / -math.log10(min(decays.values()))))
+    length = min(_LONGEST_CHUNK, int(_CHUNK_DECADES / -math.log10(min(decays.values()))))
     step = F.pmod(F.col(POSITION), F.lit(length)) + 1
     weights = {name: F.pow(F.lit(decay), length - step) for name, decay in decays.items()}
     chunked = rows.withColumns(

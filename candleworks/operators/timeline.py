@@ -1,9 +1,9 @@
-"""Ordered computations per key that never put a long key into one task.
+"""Ordered computations per key that never put a hot key into one task.
 
-``Window.partitionBy(key).orderBy(...)`` sorts a whole key in a single task. A :class:`Timeline` cuts each
-key into consecutive blocks, runs the window within each block, and passes on only what the next block
-needs: one summary row for running values, or the last few rows for moving windows. Results are the same as
-with one window per key.
+``Window.partitionBy(key).orderBy(...)`` sorts a whole key in a single task. A :class:`Timeline` first finds the
+keys that are too large for that and cuts each into consecutive blocks of equal size, wherever its rows crowd. It
+runs the window within each block, and passes on only what the next block needs: one summary row for running
+values, or the last few rows for moving windows. Results are the same as with one window per key.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,15 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from candleworks.functions.intervals import nominal_length
-from candleworks.functions.times import MINUTE, UTC_JSON, floor_div
+from candleworks.functions.times import UTC_JSON
 from candleworks.operators.skew import share_sample, share_size
 from candleworks.schemas import SERIES
-from candleworks.settings import BLOCK_CANDLES
 from candleworks.sources.storage import checkpoint
 
 BLOCK = "_block"
-_CUTS = "_cuts"
 _BORROWED = "_borrowed"
 
 
@@ -101,37 +98,23 @@ class Timeline:
     blocked: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    # True for the rows of keys that may have several blocks; None if there are no such keys.
-    in_split_key: Column | None
-    # Whether the number of those keys' blocks is bounded by the number of shuffle partitions.
-    few_blocks: bool = False
+    # True for the rows of keys that have several blocks; None if there are no such keys.
+    is_hot: Column | None = None
     descending: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Split the hot keys, if there are any, at quantiles of their own order.
-
-        This suits events, which can pile up on a single instant. ``rows`` is read more than once, so
-        checkpoint it first if it is costly.
-        """
-        keys, order = tuple(keys), tuple(order)
+        """``rows`` is read more than once, so checkpoint it first if it is costly."""
         size = share_size(rows, keys)
         if size is None:
-            return cls(rows.withColumn(BLOCK, F.lit(0)), keys, order, None)
+            return cls(rows.withColumn(BLOCK, F.lit(0)), tuple(keys), tuple(order))
         is_hot, block = _blocks_at_quantiles(rows, keys, order, size)
-        return cls(rows.withColumn(BLOCK, F.when(is_hot, block).otherwise(0)), keys, order, is_hot, few_blocks=True)
+        return cls(rows.withColumn(BLOCK, F.when(is_hot, block).otherwise(0)), tuple(keys), tuple(order), is_hot)
 
     @classmethod
-    def of_candles(
-        cls,
-        candles: DataFrame,
-        keys: Sequence[str] = SERIES,
-        order: Sequence[str] = ("open_time",),
-    ) -> "Timeline":
-        """Split every series by time. A series has one candle per bucket, so this needs no sample."""
-        block = candle_block(keys, BLOCK_CANDLES.of(candles.sparkSession), order[0])
-        blocked = checkpoint(candles).withColumn(BLOCK, block)
-        return cls(blocked, tuple(keys), tuple(order), F.lit(True))
+    def of_candles(cls, candles: DataFrame, keys: Sequence[str] = SERIES) -> "Timeline":
+        """Series by open time. The candles are checkpointed, so their copies are resolved only once."""
+        return cls.of(checkpoint(candles), keys, ["open_time"])
 
     @property
     def rows(self) -> DataFrame:
@@ -154,52 +137,65 @@ class Timeline:
 
     def running(self, **folds: Fold) -> "Timeline":
         """Add one column per fold."""
-        window = self._window_in_block()
-        within = {name: fold.within(window) for name, fold in folds.items()}
-        if self.in_split_key is None:
+        within = {name: fold.within(self._window_in_block()) for name, fold in folds.items()}
+        if self.is_hot is None:
             return self.with_columns(**within)
         carry = {name: f"_carry_{name}" for name in folds}
-        received = (
-            self.blocked.where(self.in_split_key)
-            .groupBy(*self.keys, BLOCK)
-            .agg(*(fold.summary(self).alias(carry[name]) for name, fold in folds.items()))
-            .withColumns(
-                {
-                    carry[name]: fold.across(F.col(carry[name]), self._window_over_blocks())
-                    for name, fold in folds.items()
-                }
-            )
+        summaries = self._hot_blocks(*(fold.summary(self).alias(carry[name]) for name, fold in folds.items()))
+        received = summaries.withColumns(
+            {carry[name]: fold.across(F.col(carry[name]), self._window_over_blocks()) for name, fold in folds.items()}
         )
-        received = F.broadcast(checkpoint(received)) if self.few_blocks else received
         merged = {name: fold.merge(F.col(name), F.col(carry[name])) for name, fold in folds.items()}
-        joined = self.blocked.join(received, [*self.keys, BLOCK], "left")
-        return replace(self, blocked=joined.withColumns(within).withColumns(merged).drop(*carry.values()))
+        joined = self._join_per_block(self.blocked.withColumns(within), received, "left")
+        return replace(self, blocked=joined.withColumns(merged).drop(*carry.values()))
 
     def trailing(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> "Timeline":
         """Add window columns that look back at most ``reach`` rows.
 
-        ``columns`` gets an ordered window without a frame. Each block borrows the ``reach`` rows before it
-        for the computation, from as many earlier blocks as that takes.
+        ``columns`` gets an ordered window without a frame. Each block borrows the ``reach`` rows before it for
+        the computation, from as many earlier blocks as that takes.
         """
         added = dict(columns(self._window_in_block()))
-        if self.in_split_key is None or reach == 0:
+        if self.is_hot is None or reach == 0:
             return self.with_columns(**added)
         own = self.blocked.withColumn(_BORROWED, F.lit(False))
         padded = own.unionByName(self._rows_before_each_block(reach).withColumn(_BORROWED, F.lit(True)))
         return replace(self, blocked=padded.withColumns(added).where(~F.col(_BORROWED)).drop(_BORROWED))
 
     def _rows_before_each_block(self, reach: int) -> DataFrame:
-        others = [name for name in self.blocked.columns if name not in (*self.keys, *self.order, BLOCK)]
+        blocks = self._window_over_blocks()
+        ends = self._hot_blocks(F.count("*").alias("rows")).select(
+            *self.keys, BLOCK, F.sum("rows").over(blocks).alias("end"), F.lead(BLOCK).over(blocks).alias("next")
+        )
+        # A block lends to the successor of every block that ends less than ``reach`` rows after itself.
+        close_behind = Window.partitionBy(*self.keys).orderBy("end").rangeBetween(0, reach - 1)
+        loans = (
+            ends.withColumn("behind", F.collect_list(F.struct("next", "end")).over(close_behind))
+            .withColumn("behind", F.explode("behind"))
+            .where(F.isnotnull("behind.next"))
+            .select(
+                *self.keys,
+                BLOCK,
+                F.col("behind.next").alias("_borrower"),
+                (reach - (F.col("behind.end") - F.col("end"))).alias("_rows_lent"),
+            )
+        )
+        from_end = F.col("_from_end")
         tails = (
-            self.blocked.where(self.in_split_key)
+            self.blocked.where(self.is_hot)
             .withColumn("_from_end", F.row_number().over(self.reversed()._window_in_block()))
-            .where(F.col("_from_end") <= reach)
-            .groupBy(*self.keys, BLOCK)
-            .agg(F.sort_array(F.collect_list(F.struct(*self.order, *others)), not self.descending).alias("tail"))
+            .where(from_end <= reach)
         )
-        earlier = F.flatten(F.collect_list("tail").over(self._window_over_blocks().rowsBetween(-reach, -1)))
-        borrowed = tails.select(*self.keys, BLOCK, F.slice(F.reverse(earlier), 1, reach).alias("rows"))
-        return borrowed.select(*self.keys, BLOCK, F.inline("rows"))
+        lent = self._join_per_block(tails, loans, "inner").where(from_end <= F.col("_rows_lent"))
+        return lent.withColumn(BLOCK, F.col("_borrower")).select(*self.blocked.columns)
+
+    def _hot_blocks(self, *aggregates: Column) -> DataFrame:
+        return self.blocked.where(self.is_hot).groupBy(*self.keys, BLOCK).agg(*aggregates)
+
+    def _join_per_block(self, rows: DataFrame, per_block: DataFrame, how: str) -> DataFrame:
+        """Hot keys have a few blocks per shuffle partition in all, however large the data, so this broadcasts."""
+        joined = rows.join(F.broadcast(checkpoint(per_block)), [*self.keys, BLOCK], how)
+        return joined.select(*dict.fromkeys(rows.columns + per_block.columns))
 
     def _window_in_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*map(self._directed, self.order))
@@ -211,24 +207,13 @@ class Timeline:
         return F.desc(name) if self.descending else F.asc(name)
 
 
-def candle_block(keys: Sequence[str], buckets: int, time: str = "open_time") -> Column:
-    """Numbers stretches of time that span ``buckets`` intervals of the series with these key columns.
-
-    The interval comes from ``interval_code`` or from the end of ``topic``; it is a minute if neither says.
-    """
-    length = F.lit(MINUTE).cast("long")
-    if "interval_code" in keys:
-        length = F.coalesce(nominal_length(F.col("interval_code")), length)
-    elif "topic" in keys:
-        length = F.coalesce(nominal_length(F.substring_index("topic", "-", -1)), length)
-    return floor_div(F.unix_micros(time), length * buckets)
-
-
-def _blocks_at_quantiles(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> tuple[Column, Column]:
+def _blocks_at_quantiles(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int
+) -> tuple[Column, Column]:
     """Whether a row's key has more than ``size`` rows, and if so, the number of cuts at or before the row.
 
-    There is one cut per ``size`` rows of such keys, so their number is bounded by the cluster's size and not
-    by the data's. They become a constant that each row searches, so a row always lands in the same block.
+    There is one cut per ``size`` rows of such keys, so their number is bounded by the cluster's size and not by
+    the data's. They become a constant that each row searches, so a row always lands in the same block.
     """
     place = F.struct(*keys, *order)
     sample, per_block = share_sample(rows.select(*keys, place.alias("cut")), size)

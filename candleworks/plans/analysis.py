@@ -15,7 +15,7 @@ from candleworks.schemas import CANDLE_KEY
 from candleworks.sources import results
 from candleworks.sources.outputs import KeyedTable
 from candleworks.sources.storage import checkpoint, new_folder
-from candleworks.sources.tables import read_table, replay_table
+from candleworks.sources.tables import read_table, stream_table
 from candleworks.sources.topics import FolderTopics
 from candleworks.streaming.topic_jobs import TopicAnalysis
 
@@ -60,7 +60,7 @@ def running_average(spark: SparkSession, data_dir: str, out_dir: str | None = No
     schema = "topic string, candles bigint, priced bigint, average double"
     table = KeyedTable(spark, f"{folder}/averages", schema, ["topic"])
     job = TopicAnalysis(spark, folder, "closes", table.upsert)
-    job.run(replay_table(spark, data_dir, "topic_records", folder, spread=True))
+    job.run(stream_table(spark, data_dir, "topic_records", spread=True))
     return table.read()
 
 
@@ -72,7 +72,7 @@ def topic_moving_average(
     topics = FolderTopics(spark, f"{folder}/results")
     sink = results.topic_sink(topics, analyses.MOVING_AVERAGE)
     job = TopicAnalysis(spark, folder, "closes", sink, analyses.MOVING_AVERAGE, window_size)
-    job.run(replay_table(spark, data_dir, "topic_records", folder, spread=True))
+    job.run(stream_table(spark, data_dir, "topic_records", spread=True))
     fields = "open_time timestamp, close_price double, moving_average double"
     return results.last_published(topics.read(), fields, ["open_time"])
 
@@ -80,7 +80,8 @@ def topic_moving_average(
 def result_topic_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each topic's mean close to its ``analysis-simple-`` topic and return the results, read back."""
     topics = FolderTopics(spark, out_dir or new_folder(spark, "result-topics"))
-    means = averages.simple_average(current_closes(read_table(spark, data_dir, "topic_records", spread=True)), ["topic"])
+    closes = current_closes(read_table(spark, data_dir, "topic_records", spread=True))
+    means = averages.simple_average(closes, ["topic"])
     results.topic_sink(topics, analyses.SIMPLE)(checkpoint(means), data_dir)
     return results.last_published(topics.read(), "average double")
 

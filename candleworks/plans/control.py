@@ -8,7 +8,7 @@ from candleworks.operators import control, registry, subscribers, subscriptions,
 from candleworks.schemas import RECORD_KEY
 from candleworks.sources.outputs import save
 from candleworks.sources.storage import new_folder
-from candleworks.sources.tables import read_table, replay_table
+from candleworks.sources.tables import read_table, replay_table, stream_table
 from candleworks.streaming.clients import LiveRateLimit, SubscriberSessions
 from candleworks.streaming.topic_jobs import LiveBroadcast
 
@@ -77,7 +77,7 @@ def subscriber_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str
 def live_broadcast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the topics to whoever was connected while the stream was active; return the deliveries."""
     job = LiveBroadcast(spark, out_dir or new_folder(spark, LiveBroadcast.name))
-    records = replay_table(spark, data_dir, "topic_records", job.folder)
+    records = stream_table(spark, data_dir, "topic_records")
     job.run(records, _commands(spark, data_dir), _events(spark, data_dir))
     return job.deliveries.read().select(*RECORD_KEY, "subscriber_id", "appended_at")
 

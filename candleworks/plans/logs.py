@@ -7,7 +7,7 @@ from candleworks.operators import logs
 from candleworks.operators.registry import registered_ids
 from candleworks.sources.log_store import LogStore
 from candleworks.sources.storage import new_folder
-from candleworks.sources.tables import read_table, replay_table
+from candleworks.sources.tables import read_table, stream_table
 from candleworks.streaming.logs import ErrorAlerts, LogSink
 
 
@@ -69,7 +69,7 @@ def log_error_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def _fill_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> LogStore:
     job = LogSink(spark, out_dir or new_folder(spark, LogSink.name))
-    job.run(replay_table(spark, data_dir, "log_entries", job.folder))
+    job.run(stream_table(spark, data_dir, "log_entries"))
     return job.store
 
 

@@ -14,7 +14,7 @@ from candleworks.operators.revisions import current_candles
 from candleworks.schemas import CANDLE_FIELDS, RECORD_KEY, SERIES
 from candleworks.sources.outputs import save
 from candleworks.sources.storage import checkpoint, new_folder
-from candleworks.sources.tables import read_table, replay_table
+from candleworks.sources.tables import read_table, stream_table
 from candleworks.sources.topics import FolderTopics, header, select_records
 from candleworks.streaming.topic_jobs import TopicArchive, TopicTail
 
@@ -71,7 +71,7 @@ def message_publish(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def topic_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read all topics as a stream into an archive and return each archived record's position and size."""
     job = TopicArchive(spark, out_dir or new_folder(spark, TopicArchive.name))
-    job.run(replay_table(spark, data_dir, "topic_records", job.folder))
+    job.run(stream_table(spark, data_dir, "topic_records"))
     return job.records().select(*RECORD_KEY, "appended_at", _payload_bytes())
 
 
@@ -80,13 +80,14 @@ def topic_tail(
 ) -> DataFrame:
     """Follow all topics from ``since`` and return each record's JSON value, read without a schema."""
     job = TopicTail(spark, out_dir or new_folder(spark, TopicTail.name))
-    job.run(select_records(replay_table(spark, data_dir, "topic_records", job.folder, spread=True), since=since))
+    job.run(select_records(stream_table(spark, data_dir, "topic_records", spread=True), since=since))
     return job.values.read()
 
 
 def topic_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the complete candles and the failing records of stream topics apart; return why each fails."""
-    _, rejects = screen_records(_records(spark, data_dir, spread=True), out_dir or new_folder(spark, "topic-quarantine"))
+    stored = _records(spark, data_dir, spread=True)
+    _, rejects = screen_records(stored, out_dir or new_folder(spark, "topic-quarantine"))
     return rejects.select(*RECORD_KEY, "reason", "readable_fields")
 
 

@@ -20,9 +20,6 @@ class Size:
 # A key with no more rows than this is never split across tasks.
 HOT_KEY_ROWS = Size("spark.candleworks.hotKeyRows", 50_000)
 
-# Buckets of its own interval that one block of a candle series spans.
-BLOCK_CANDLES = Size("spark.candleworks.blockCandles", 2048)
-
 # Largest measured size of a lookup table that is broadcast.
 BROADCAST_BYTES = Size("spark.candleworks.broadcastBytes", 64 << 20)
 

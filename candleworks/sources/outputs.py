@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candleworks.sources import storage
 
@@ -30,32 +31,32 @@ class BatchFolder:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
+        self._known: dict[int, Batch] = {}
 
     def batches(self, before: str | None = None) -> list[Batch]:
         """The complete batches, oldest first; with a token, only those written before that one."""
-        found = []
-        for marker in storage.glob(self.spark, f"{self.path}/batch-*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            _, number, token_digest, _ = path.rsplit("-", 3)
-            found.append(Batch(int(number), token_digest, path))
+        # After the first listing only the next number is looked for, so a long-running job does not slow down.
+        while found := self._list(f"{max(self._known) + 1:010d}" if self._known else "*"):
+            self._remember(found)
         stop_at = None if before is None else _digest(before)
-        return list(takewhile(lambda batch: batch.token_digest != stop_at, found))
+        return list(takewhile(lambda batch: batch.token_digest != stop_at, sorted(self._known.values())))
 
     def find(self, token: str | None) -> Batch | None:
-        if token is None:
-            return None
-        return next((batch for batch in self.batches() if batch.token_digest == _digest(token)), None)
+        wanted = None if token is None else _digest(token)
+        return next((batch for batch in self.batches() if batch.token_digest == wanted), None)
 
     def append(self, rows: DataFrame, token: str | None = None, number: int | None = None) -> Batch:
+        """Write the folder's columns of ``rows``. A ``number`` must exceed all earlier ones."""
         if written := self.find(token):
             return written
         attempt = uuid.uuid4().hex
-        number = len(self.batches()) if number is None else number
+        number = len(self._known) if number is None else number
         token_digest = _digest(attempt if token is None else token)
-        path = f"{self.path}/batch-{number:010d}-{token_digest}-{attempt[:8]}"
-        writer = rows.select(*self.read([]).columns).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return Batch(number, token_digest, path)
+        batch = Batch(number, token_digest, f"{self.path}/batch-{number:010d}-{token_digest}-{attempt[:8]}")
+        writer = rows.select(*StructType.fromDDL(self.schema).names).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(batch.path)
+        self._remember([batch])
+        return batch
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
@@ -68,6 +69,18 @@ class BatchFolder:
         """The rows of the last batch, for folders in which each batch replaces the one before."""
         return self.read(self.batches(before)[-1:])
 
+    def _remember(self, batches: Sequence[Batch]) -> None:
+        """Builds a new mapping, because another thread may be reading the folder while a stream writes to it."""
+        self._known = self._known | {batch.number: batch for batch in batches}
+
+    def _list(self, number_pattern: str) -> list[Batch]:
+        found = []
+        for marker in storage.glob(self.spark, f"{self.path}/batch-{number_pattern}-*/_SUCCESS"):
+            path = marker.removesuffix("/_SUCCESS")
+            _, number, token_digest, _ = path.rsplit("-", 3)
+            found.append(Batch(int(number), token_digest, path))
+        return found
+
 
 class KeyedTable:
     """A table with one row per key that stores only the rows that change.

@@ -32,31 +32,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return _spread(rows, data_dir, name) if spread else rows
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files as they land in a folder or below it, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_files(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
+    """Parquet files as they land in a folder or below it, oldest first, with any file source ``options``."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     # As a pattern, the path may name a single file, which the file source otherwise refuses.
     return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", path))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """An archived table as a stream of bounded micro-batches, for jobs to which their order does not matter."""
+    rows = stream_files(spark, _path(data_dir, name), TABLES[name], maxBytesPerTrigger=REPLAY_BATCH_BYTES.of(spark))
+    return _spread(rows, data_dir, name) if spread else rows
+
+
 def fits_one_batch(spark: SparkSession, data_dir: str, *names: str) -> bool:
     """Whether :func:`replay_table` delivers each of these tables in a single micro-batch."""
     limit = REPLAY_BATCH_BYTES.of(spark)
     return all(storage.stored_bytes(spark, _path(data_dir, name)) <= limit for name in names)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, staging_dir: str, spread: bool = False) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, name: str, staging_dir: str) -> DataFrame:
     """An archived table as a stream whose micro-batches follow one another in arrival order.
 
     Its files may be in any order. A table too large for one micro-batch is therefore first sorted into
-    ``staging_dir`` and fed from there a few files at a time, which keeps the jobs' state as small as it is
-    live. A job that restarts with the same ``staging_dir`` finds the same files.
+    ``staging_dir`` and fed from there a few files at a time, which bounds the jobs' state. A job that restarts
+    with the same ``staging_dir`` finds the same files.
     """
     if fits_one_batch(spark, data_dir, name):
-        rows = stream_files(spark, _path(data_dir, name), TABLES[name])
-        return _spread(rows, data_dir, name) if spread else rows
+        return stream_files(spark, _path(data_dir, name), TABLES[name])
     files_per_batch = int(spark.conf.get("spark.sql.shuffle.partitions"))
     batches = math.ceil(storage.stored_bytes(spark, _path(data_dir, name)) / REPLAY_BATCH_BYTES.of(spark))
     table = read_table(spark, data_dir, name)
@@ -67,7 +70,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, staging_dir: str
     first_second = int(time.time()) - len(files)
     for place, file in enumerate(files):
         storage.set_modified_at(spark, file, (first_second + place) * 1000)
-    return stream_files(spark, staged, TABLES[name], files_per_batch)
+    return stream_files(spark, staged, TABLES[name], maxFilesPerTrigger=files_per_batch)
 
 
 def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:

@@ -93,11 +93,11 @@ class LiveIndicators(FinalCandles):
             return
         is_new = F.isnull("recency")
         past = self._tails.latest(token)
-        averaged = Timeline.of_candles(past.unionByName(candles, allowMissingColumns=True)).trailing(
+        averaged = Timeline.of(past.unionByName(candles, allowMissingColumns=True), SERIES, ["open_time"]).trailing(
             self.window_size - 1,
             lambda window: {"moving_average": full_window_mean("close_price", window, self.window_size)},
         )
-        resumed = Timeline.of_candles(averaged.rows.where(is_new | (F.col("recency") == 1)))
+        resumed = averaged.where(is_new | (F.col("recency") == 1))
         results = checkpoint(continue_rsi(resumed, self.period).where(is_new))
 
         newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("open_time"))

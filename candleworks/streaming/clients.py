@@ -99,4 +99,4 @@ class SubscriberSessions(StreamJob):
         past = Lookup(newest(last_changes, PAIR, ["change"]), PAIR)
         unseen = F.isnull("change") | (F.struct(*EVENT_ORDER) > F.col("change"))
         reopened = past.table.where("is_open").select(*PAIR, "change.*", F.lit(JOIN).alias("kind"))
-        return reopened.unionByName(past.join(events, "left").where(unseen).select(*reopened.columns))
+        return reopened.unionByName(past.join(events.distinct(), "left").where(unseen).select(*reopened.columns))

@@ -1,7 +1,9 @@
 """What all streaming jobs share: a folder for progress and outputs, and a clock for deadlines."""
 
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,9 @@ ARRIVAL = "arrival"
 # Later than any deadline, and still far from overflowing a timestamp.
 _END_OF_TIME_MICROS = 2**62
 
+# The most that an interval can hold, some 30,000 years.
+_LONGEST_WAIT_SECONDS = 10**12 - 1
+
 
 class StreamJob(ABC):
     """One or more streaming queries that keep their progress in ``folder``.
@@ -28,18 +33,23 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        # Spark refuses two running queries of one name, and a session may run this job on several folders.
+        self.query_name = f"{self.name}-{zlib.crc32(folder.encode()):08x}"
 
     @abstractmethod
     def writers(self, *sources: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by step name. The first is the main one and runs under the job's name."""
+        """The job's queries by step name. The first is the main one and runs as ``query_name``."""
 
     def start(self, *sources: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start with a batch ``every`` so often, such as ``"1 minute"``; by default stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         queries = []
-        for step, writer in self.writers(*sources).items():
-            writer = writer.queryName(f"{self.name}-{step}" if queries else self.name).trigger(**trigger)
-            queries.append(writer.option("checkpointLocation", f"{self.folder}/progress/{step}").start())
+        with ExitStack() as on_failure:
+            for step, writer in self.writers(*sources).items():
+                writer.queryName(f"{self.query_name}-{step}" if queries else self.query_name).trigger(**trigger)
+                queries.append(writer.start(checkpointLocation=f"{self.folder}/progress/{step}"))
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
         return queries
 
     def run(self, *sources: DataFrame, every: str | None = None) -> None:
@@ -123,5 +133,5 @@ def at_deadline(clocked: DataFrame, keys: Sequence[str], deadline: Column, *aggr
     ticks, open none. Rows of one key and second are combined before the shuffle.
     """
     seconds_left = F.greatest(F.unix_seconds(deadline) - F.unix_seconds(ARRIVAL), F.lit(0))
-    until_deadline = F.session_window(ARRIVAL, F.make_interval(secs=seconds_left))
-    return clocked.groupBy(*keys, until_deadline).agg(*aggregates).drop("session_window")
+    wait = F.make_interval(secs=F.least(seconds_left, F.lit(_LONGEST_WAIT_SECONDS)))
+    return clocked.groupBy(*keys, F.session_window(ARRIVAL, wait)).agg(*aggregates).drop("session_window")

@@ -27,6 +27,8 @@ class TopicAnalysis(StreamJob):
     replace a candle however late it comes, so candles are kept in a table and not in streaming state.
     """
 
+    name = "topic-analysis"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -38,7 +40,7 @@ class TopicAnalysis(StreamJob):
     ):
         super().__init__(spark, folder)
         analysis_named(analysis_type)
-        self.name, self.sink = f"{job_name}-{analysis_type}", sink
+        self.query_name, self.sink = f"{job_name}-{analysis_type}", sink
         self._moving = analysis_type == MOVING_AVERAGE
         self.table = AverageTable(
             spark, f"{folder}/state", window_size if self._moving else 1, ["topic"], _APPEND_POSITION

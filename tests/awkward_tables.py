@@ -131,7 +131,7 @@ class AwkwardTables(random.Random):
         for trade_id in self.ids(200):
             traded_at = self.moment(30, seconds=30)
             received_at = traded_at + timedelta(seconds=self.choice([0, 0, 1, 120, 120.000001, 150, 180, 9000]))
-            traded_at = self.choices([traded_at, traded_at.replace(year=1969), traded_at.replace(year=2030)], [20, 1, 1])[0]
+            traded_at = traded_at.replace(year=self.choices([2024, 1969, 2030], [20, 1, 1])[0])
             price, qty = self.choice([1.0, 9.0, 10.5, 1e9, 0.0, None]), self.choice([1.0, 0.25, 3.0, 0.0, None])
             side = self.choice([True, False, None])
             rows.append((trade_id, self.choice(["AAA", "AAA", "aaa"]), traded_at, price, qty, side, received_at))
@@ -139,7 +139,8 @@ class AwkwardTables(random.Random):
 
     def entry(self) -> list:
         millis = int(ORIGIN.timestamp() + 60 * self.randrange(40)) * 1000
-        entry = [millis, "1.5", 2, "1e-3", f"{self.randrange(5, 9)}.25", 0.5, str(millis + 59999), "7", 3, "1", "2", "0"]
+        close = f"{self.randrange(5, 9)}.25"
+        entry = [millis, "1.5", 2, "1e-3", close, 0.5, str(millis + 59999), "7", 3, "1", "2", "0"]
         if self.random() < 0.25:
             odd = [None, "", "NaN", "1e999", "1d", 1.0, "1.0", True, [1], 2**63, -(10**15), -1000]
             entry[self.randrange(len(entry))] = self.choice(odd)
@@ -149,14 +150,16 @@ class AwkwardTables(random.Random):
         rows = []
         for poll_id in self.ids(80):
             body = json.dumps([self.entry() for _ in range(self.randrange(12))])
-            body = self.choices([body, self.choice([body[:-1], body + "]", "[[1], 2]", "[null]", *JSON_TEXTS])], [4, 1])[0]
+            broken = self.choice([body[:-1], body + "]", "[[1], 2]", "[null]", *JSON_TEXTS])
+            body = self.choices([body, broken], [4, 1])[0]
             status = self.choices([200, 299, 199, 300, None], [15, 2, 1, 1, 1])[0]
             symbol, code = self.choice([("AAA", "1m"), ("AAA", "1m"), ("aaa", "1m"), ("É币", "1h"), ("AAA", "2m")])
             rows.append((poll_id, symbol, code, self.moment(), status, body))
         return self.with_repeats(rows)
 
     def config(self) -> dict:
-        return {"symbol": self.choice(SYMBOLS), "interval_code": self.choice(CODES), "candle_limit": self.choice(LIMITS)}
+        pools = {"symbol": SYMBOLS, "interval_code": CODES, "candle_limit": LIMITS}
+        return {name: self.choice(pool) for name, pool in pools.items()}
 
     def subscriptions(self) -> list[dict]:
         return [{"subscription_id": key, "requested_at": self.moment(20), **self.config()} for key in self.ids(120)]
@@ -170,7 +173,7 @@ class AwkwardTables(random.Random):
 
     def subscriber_events(self) -> list[tuple]:
         kinds = ["join", "join", "join", "leave", "fail", "JOIN"]
-        rows = [(key, self.moment(), self.choice(STREAMS), self.choice("aabA"), self.choice(kinds)) for key in self.ids(150)]
+        rows = [(key, self.moment(), *map(self.choice, (STREAMS, "aabA", kinds))) for key in self.ids(150)]
         return self.with_repeats(rows)
 
     def api_requests(self) -> list[tuple]:
@@ -193,13 +196,12 @@ class AwkwardTables(random.Random):
     def analysis_jobs(self) -> list[tuple]:
         kinds = [None, "simple", "moving_average", "moving_average", "Simple"]
         sizes = [None, 1, 2, 7, 0, -1, 2**31 - 1]
-        return [
-            (key, ORIGIN, self.choice(["a", "a", "", None]), self.choice([*STREAMS, "x", None]), *map(self.choice, (kinds, sizes)))
-            for key in self.ids(150)
-        ]
+        pools = (["a", "a", "", None], [*STREAMS, "x", None], kinds, sizes)
+        return [(key, ORIGIN, *map(self.choice, pools)) for key in self.ids(150)]
 
     def log_entries(self) -> list[tuple]:
-        services = ["ingest-service"] * 8 + ["Ingest-Service", "../up", "007", "é" * 300, "__HIVE_DEFAULT_PARTITION__", "", None]
+        services = ["ingest-service"] * 8
+        services += ["Ingest-Service", "../up", "007", "é" * 300, "__HIVE_DEFAULT_PARTITION__", "", None]
         levels = ["ERROR", "ERROR", "error", "Critical", "warn", "INFO", "debug", "NOTSET", " ERROR", "", None]
         return [
             (

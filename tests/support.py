@@ -19,11 +19,10 @@ from candleworks.session import ON_ONE_MACHINE, build_session
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
-SPLIT_EVERYTHING = {
-    settings.HOT_KEY_ROWS.key: 2,
-    settings.BLOCK_CANDLES.key: 3,
-    settings.BROADCAST_BYTES.key: 1,
-}
+SPLIT_EVERYTHING = {settings.HOT_KEY_ROWS.key: 2, settings.BROADCAST_BYTES.key: 1}
+
+# Tests run each piece of generated code once, so only the quick compiler pays off.
+_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def local_session(scratch: Path) -> SparkSession:
@@ -34,8 +33,7 @@ def local_session(scratch: Path) -> SparkSession:
             **ON_ONE_MACHINE,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests run each piece of generated code once, so only the quick compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _SHORT_RUN_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -28,8 +28,14 @@ def test_from_polling_to_a_result_topic(spark, tmp_path, run, store):
     store("subscriptions", [(1, at(), "abc", None, 3)])
 
     run("poll --subscriptions ~/subscriptions.parquet --url file://~/{symbol} --destination ~/landed --tasks 1")
-    run("ingest --source ~/landed --destination ~/topics --prefix desk --job-dir ~/a --subscriptions ~/subscriptions.parquet")
-    run("analyse --name x --source ~/topics --type moving_average --window-size 2 --sink topics:~/results --job-dir ~/b")
+    run(
+        "ingest --source ~/landed --destination ~/topics --prefix desk --job-dir ~/a "
+        "--subscriptions ~/subscriptions.parquet"
+    )
+    run(
+        "analyse --name x --source ~/topics --type moving_average --window-size 2 --sink topics:~/results "
+        "--job-dir ~/b"
+    )
     run("replay --source ~/topics --first 2 --output ~/replayed")
 
     records = FolderTopics(spark, f"{tmp_path}/results").read(["analysis-moving_average-desk-abc-1m"])
@@ -47,7 +53,8 @@ def test_published_messages_can_be_tailed(run, store, capsys):
 
 
 def test_logs_are_written_and_read(run, store, capsys):
-    store("log_entries", [(1, at(), "api", "INFO", "first day", None, None), (2, at(days=1), "api", "", "next", None, None)])
+    messages = enumerate(["first day", "next"])
+    store("log_entries", [(day, at(days=day), "api", "INFO", text, None, None) for day, text in messages])
     run("write-logs --source ~/log_entries.parquet --job-dir ~/job")
     run("read-logs --job-dir ~/job --service api --day 20240101")
     printed = capsys.readouterr().out

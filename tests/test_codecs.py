@@ -21,7 +21,8 @@ PAYLOAD = {
 
 def records_of(spark, texts):
     encoded = [text.encode() if isinstance(text, str) else text for text in texts]
-    return table(spark, TOPIC_RECORDS, [("venue-a-1m", 0, offset, at(), None, raw) for offset, raw in enumerate(encoded)])
+    records = [("venue-a-1m", 0, offset, at(), None, raw) for offset, raw in enumerate(encoded)]
+    return table(spark, TOPIC_RECORDS, records)
 
 
 def test_bad_entries_are_set_aside_with_their_text_and_spare_their_neighbours(spark, tmp_path):

@@ -43,7 +43,8 @@ def test_subscriptions_are_completed_checked_and_refused(spark):
 
 def test_only_commands_between_the_first_start_and_its_stop_count(spark):
     words = {0: "stop", 10: "start", 20: "pause", 25: "start", 30: "resume", 31: "resume", 40: "stop", 50: "resume"}
-    commands = table(spark, STREAM_COMMANDS, [(second, at(0, second), "s", word, None) for second, word in words.items()])
+    log = [(second, at(0, second), "s", word, None) for second, word in words.items()]
+    commands = table(spark, STREAM_COMMANDS, log)
     seconds = (5, 10, 20, 27, 35, 40, 55)
     records = table(spark, "topic string, appended_at timestamp", [("s", at(0, second)) for second in seconds])
 
@@ -69,11 +70,11 @@ def test_searching_for_admissions_in_two_packs_equals_deciding_one_by_one(second
 
 def test_a_client_that_never_pauses_is_decided_exactly_across_blocks_and_packs(spark, split):
     rate = RateLimit(7, 10)
-    seconds = {client: sorted(random.Random(client).choices(range(200), k=count)) for client, count in (("a", 900), ("b", 60))}
-    calls = [(second, client) for client, own in seconds.items() for second in own]
+    busy, calm = (sorted(random.Random(count).choices(range(200), k=count)) for count in (900, 60))
+    calls = [(second, "busy") for second in busy] + [(second, "calm") for second in calm]
     requests = table(spark, API_REQUESTS, [request(number, *call) for number, call in enumerate(calls)])
     decided = throttle.decide(requests, rate, pack_requests=5)
-    assert values_of(decided, "in_window", "request_id") == one_by_one(seconds["a"], rate) + one_by_one(seconds["b"], rate)
+    assert values_of(decided, "in_window", "request_id") == one_by_one(busy, rate) + one_by_one(calm, rate)
 
 
 def test_a_rate_limit_must_admit_something():

@@ -50,7 +50,8 @@ def plain_kind(text):
 
 
 def test_buckets_of_every_code_at_calendar_edges(spark):
-    edges = [EPOCH, *(datetime(*day, tzinfo=UTC) for day in [(1500, 3, 1), (2024, 1, 1), (2024, 3, 1), (2024, 3, 10, 6)])]
+    days = [(1500, 3, 1), (1970, 1, 1), (2024, 1, 1), (2024, 3, 1), (2024, 3, 10, 6)]
+    edges = [datetime(*day, tzinfo=UTC) for day in days]
     cases = [
         (edge + timedelta(microseconds=nudge), code) for edge in edges for nudge in (-1, 0) for code in intervals.CODES
     ]
@@ -63,7 +64,8 @@ def test_buckets_of_every_code_at_calendar_edges(spark):
 
 
 def test_unknown_codes_have_no_deadline(spark):
-    deadlines = applied(spark, lambda code: intervals.waiting_deadline(F.lit(EPOCH), code), "string", ["1H", "", None, "1M"])
+    codes = ["1H", "", None, "1M"]
+    deadlines = applied(spark, lambda code: intervals.waiting_deadline(F.lit(EPOCH), code), "string", codes)
     assert deadlines == [None, None, None, datetime(1970, 4, 1, tzinfo=UTC)]
 
 
@@ -122,7 +124,8 @@ def test_whole_values_and_their_damaged_forms_get_pythons_verdict(spark, values)
 
 def test_fields_resolve_escapes_and_keep_the_last_value_of_a_key(spark):
     long_text = 'say \\"\n' * 20_000
-    text = '{"a": "x", "\\u0061": 1e999, "b": {"c": 1, "c": 2}, "n": null, "q": "1", "long": %s}' % json.dumps(long_text)
+    text = '{"a": "x", "\\u0061": 1e999, "b": {"c": 1, "c": 2}, "n": null, "q": "1", "long": '
+    text += json.dumps(long_text) + "}"
     (fields,) = applied(spark, json_text.top_level_fields, "string", [text])
     assert sorted(tuple(field.values()) for field in fields) == [
         ("a", "number", None),

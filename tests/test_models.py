@@ -33,7 +33,8 @@ EXAMPLES = "body double, taker_share double, went_up boolean"
 
 
 def shaped(minute, body, share):
-    return copy_of(minute, max(body, 0), open_price=max(-body, 0), low_price=0, high_price=1, volume=1, taker_buy_base=share)
+    unit_candle = {"low_price": 0, "high_price": 1, "volume": 1}
+    return copy_of(minute, max(body, 0), open_price=max(-body, 0), taker_buy_base=share, **unit_candle)
 
 
 def scatter(points, groups):
@@ -68,7 +69,8 @@ def test_direction_probabilities_equal_mllibs_fit_on_the_earlier_candles(spark,
         {"features": array_to_vector("shape"), "label": F.col("went_up").cast("double")}
     )
     model = LogisticRegression(tol=1e-14).fit(examples.where("not held_out"))
-    expected = model.transform(examples.where("held_out")).select(*examples.columns[:4], vector_to_array("probability")[1])
+    scored = model.transform(examples.where("held_out"))
+    expected = scored.select(*examples.columns[:4], vector_to_array("probability")[1])
     found = learning.direction_classifier(spark, sample_dir)
     assert rows_of(found) == [(*row[:4], pytest.approx(row[4], abs=1e-7)) for row in rows_of(expected)]
 
@@ -91,7 +93,8 @@ def test_the_volume_forecast_beats_the_naive_one_on_held_out_candles(spark, samp
     expected = f"""
         with {CURRENT_CANDLES}
         select symbol, interval_code, open_time, ln(volume) as actual, lag(ln(volume)) over series as naive
-        from candles where volume > 0 window series as ({BY_SERIES}) qualify row_number() over series > 5 and {HELD_OUT}"""
+        from candles where volume > 0 window series as ({BY_SERIES})
+        qualify row_number() over series > 5 and {HELD_OUT}"""
     assert_same_table(found.drop_columns("forecast"), run_sql(expected, sample_dir))
     actual, naive, forecast = (np.array(found[name]) for name in ("actual", "naive", "forecast"))
     assert np.mean((forecast - actual) ** 2) <= 0.9 * np.mean((naive - actual) ** 2)
@@ -100,7 +103,8 @@ def test_the_volume_forecast_beats_the_naive_one_on_held_out_candles(spark, samp
 @pytest.mark.parametrize("cut", [0, 6, 40])
 def test_a_forecast_is_finite_and_never_sees_its_own_or_later_volumes(spark, cut):
     def forecasts(volumes):
-        candles = table(spark, CANDLE_REVISIONS, [copy_of(minute, 1.0, volume=size) for minute, size in enumerate(volumes)])
+        copies = [copy_of(minute, 1.0, volume=size) for minute, size in enumerate(volumes)]
+        candles = table(spark, CANDLE_REVISIONS, copies)
         return values_of(volume.forecast_volume(candles, at(cut)).where(F.col("open_time") <= at(50)), "forecast")
 
     volumes = np.random.default_rng(1).lognormal(size=60).tolist()
@@ -135,12 +139,12 @@ def test_log_patterns_open_the_words_that_vary_and_keep_the_rest(spark):
     names = ["amber", "brisk", "cedar", "drift", "ember"]
     long_message = "stack " * 3000
     messages = [f"User {user} opened {panel} in {len(user)}ms" for user in names for panel in names]
-    messages += ["Cache hit", "Cache miss", "Saved 'two words'", "Saved\n'x'", "", None, *names]
+    messages += ["Cache hit", "Cache miss", "Saved 'two words'", "Saved\n'x'", "Saved all", "", None, *names]
     messages += [long_message + name for name in names]
     entries = [{"log_id": number, "service": "api", "message": text} for number, text in enumerate(messages)]
     assert dict(rows_of(learn_patterns(table(spark, LOG_ENTRIES, entries)), "template", "entries")) == {
         "User <*> opened <*> in <*>": 25,
-        "Saved <*>": 2,
+        "Saved <*>": 3,
         long_message + "<*>": 5,
         **dict.fromkeys(["Cache hit", "Cache miss", "", *names], 1),
     }
@@ -164,7 +168,7 @@ def test_client_sketches_are_exact_for_few_clients(spark, sample_dir):
 
 def test_client_sketches_stay_close_for_many_clients_and_ignore_repeats(spark):
     def calls(day, first_client):
-        clients = spark.range(first_client, first_client + 100_000).select(F.col("id").cast("string").alias("client_id"))
+        clients = spark.range(first_client, first_client + 100_000).selectExpr("string(id) as client_id")
         return clients.withColumn("requested_at", F.lit(at(days=day)))
 
     def estimates(requests):
@@ -187,7 +191,8 @@ def test_return_quantiles_lie_within_a_thousandth_in_rank(spark, sample_dir):
     for code, change in rows_of(run_sql(changes, sample_dir)):
         ranked[code].append(change)
     found = rows_of(return_quantiles(spark, sample_dir))
-    assert [row[:3] for row in found] == [(code, percent, len(ranked[code])) for code in ranked for percent in (1, 5, 50, 95, 99)]
+    expected = [(code, percent, len(ranked[code])) for code in ranked for percent in (1, 5, 50, 95, 99)]
+    assert [row[:3] for row in found] == expected
     for code, percent, count, estimate in found:
         lowest = max(math.floor(count * (percent - 0.1) / 100), 1)
         highest = min(math.ceil(count * (percent + 0.1) / 100 + 1), count)

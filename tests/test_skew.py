@@ -12,7 +12,7 @@ from candleworks.operators.components import connected_components
 from candleworks.operators.periods import PeriodIndex
 from candleworks.operators.skew import Lookup, lookup_join
 from candleworks.operators.timeline import BLOCK, Timeline
-from tests.support import at, configured, plan_of, rows_of, series, table
+from tests.support import at, configured, plan_of, rows_of, table
 
 
 @pytest.fixture
@@ -70,11 +70,6 @@ def test_a_key_with_a_third_of_the_rows_on_one_instant_is_cut_into_even_blocks(s
     assert blocked.groupBy("key", BLOCK).count().agg(F.max("count")).first()[0] < 2500
 
 
-def test_a_block_of_candles_is_bounded_by_its_span(spark, split):
-    blocked = Timeline.of_candles(series(spark, [1.0] * 30)).blocked
-    assert rows_of(blocked.groupBy(BLOCK).count().select("count").distinct()) == [(3,)]
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, events, split, how):
     facts = events.withColumn("key", F.nullif(F.col("key"), F.lit("lone")))
@@ -99,7 +94,8 @@ def test_events_meet_exactly_the_periods_that_hold_them(spark):
     periods.append(("open", 80, at(100), None))
     events = [(key, at(minute)) for key in ("a", "b", "open", "unknown") for minute in (-10**6, *range(-1, 360), 10**6)]
 
-    index = PeriodIndex(table(spark, "key string, number int, valid_from timestamp, valid_to timestamp", periods), "key")
+    schema = "key string, number int, valid_from timestamp, valid_to timestamp"
+    index = PeriodIndex(table(spark, schema, periods), "key")
     matched = index.match(table(spark, "key string, time timestamp", events), "time")
 
     assert rows_of(matched) == sorted(

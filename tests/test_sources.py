@@ -68,7 +68,8 @@ def test_the_candle_table_survives_a_failed_merge_and_ignores_a_repeated_load(sp
 
     stored.merge(second, 2)
     assert rows_of(stored.merge(first, 1)) == []
-    assert rows_of(stored.read(), "inserted_load", "kept_load", "close_price") == [(1, 1, 1.0), (1, 2, None), (2, 2, 3.0)]
+    candles = rows_of(stored.read(), "inserted_load", "kept_load", "close_price")
+    assert candles == [(1, 1, 1.0), (1, 2, None), (2, 2, 3.0)]
     assert rows_of(stored.quarantine.read(), "revision") == [(7,)]
 
 
@@ -148,8 +149,9 @@ def test_an_error_reply_keeps_its_status_and_body(monkeypatch):
 def test_polls_land_failures_too_skip_paused_streams_and_get_rising_ids(spark, tmp_path):
     (tmp_path / "A-1m-100").write_text("[[1]]")
     live = HttpExchange(Endpoint(tmp_path.as_uri() + "/{symbol}-{interval}-{limit}", pause_seconds=0), tasks=2)
-    requested = table(spark, SUBSCRIPTIONS, [(number, at(), symbol, None, None) for number, symbol in enumerate("aAb-")])
-    commands = table(spark, STREAM_COMMANDS, [(1, at(), "venue-b-1m", "start", None), (2, at(), "venue-b-1m", "pause", None)])
+    requested = table(spark, SUBSCRIPTIONS, [(key, at(), symbol, None, None) for key, symbol in enumerate("aAb-")])
+    log = [(1, at(), "venue-b-1m", "start", None), (2, at(), "venue-b-1m", "pause", None)]
+    commands = table(spark, STREAM_COMMANDS, log)
 
     first = poll_once(requested, live, f"{tmp_path}/landed")
     second = poll_once(requested, live, f"{tmp_path}/landed", commands)

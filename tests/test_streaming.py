@@ -92,7 +92,8 @@ def test_ingest_publishes_each_entry_once_through_a_crash_and_a_repeated_poll(sp
     crash_and_restart(job, landed.after(response(2, [1, "oops", 3]), response(3, [4, None])))
     job.run(landed.after(response(3, [4, None])))
 
-    published = job.topics.read(["desk-aaa-1m"]).select("msg_offset", header("poll_id", "int"), header("entry_index", "int"))
+    records = job.topics.read(["desk-aaa-1m"])
+    published = records.select("msg_offset", header("poll_id", "int"), header("entry_index", "int"))
     assert rows_of(published) == [(0, 1, 0), (1, 2, 0), (2, 2, 2), (3, 3, 0)]
     assert rows_of(job.quarantine.read(), "poll_id", "entry_index") == [(2, 1), (3, 1)]
 
