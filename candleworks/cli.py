@@ -20,17 +20,37 @@ from candleworks.session import build_session
 from candleworks.sources import results
 from candleworks.sources.exchange import CANDLE_ENDPOINT, Endpoint, HttpExchange
 from candleworks.sources.outputs import save
-from candleworks.sources.tables import stream_files
+from candleworks.sources.tables import read_table, stream_files, stream_table
 from candleworks.sources.topics import BROKER_SCHEME, open_topics
+from candleworks.streaming.candles import CandleChanges, FinalCandles, LiveIndicators
+from candleworks.streaming.clients import LiveRateLimit, SubscriberSessions
 from candleworks.streaming.ingest import CandleIngest, SubscribedIngest, feed_to_rsi
-from candleworks.streaming.logs import LogSink
-from candleworks.streaming.topic_jobs import TopicAnalysis, TopicTail
+from candleworks.streaming.logs import ErrorAlerts, LogSink
+from candleworks.streaming.topic_jobs import LiveBroadcast, TopicAnalysis, TopicTail
+from candleworks.streaming.trades import LiveBars, SlidingAverage, TradeCheck
 
 Arguments = argparse.Namespace
 
 _TOPICS_HELP = "kafka://host:port, a topic folder, or an archive *.parquet to read"
 _TOPIC_SINK_SCHEME = "topics:"
 
+# Each live job with the tables that it reads as streams, and those that it reads whole.
+LIVE_JOBS = {
+    job[0].name: job
+    for job in (
+        (FinalCandles, ["candle_revisions"], []),
+        (LiveIndicators, ["candle_revisions"], []),
+        (CandleChanges, ["candle_revisions"], []),
+        (LiveBars, ["trade_ticks"], []),
+        (SlidingAverage, ["trade_ticks"], []),
+        (TradeCheck, ["trade_ticks", "candle_revisions"], []),
+        (LiveRateLimit, ["api_requests"], []),
+        (SubscriberSessions, ["subscriber_events"], []),
+        (LiveBroadcast, ["topic_records"], ["stream_commands", "subscriber_events"]),
+        (ErrorAlerts, ["log_entries"], []),
+    )
+}
+
 
 def list_queries() -> None:
     """List the ready-made queries."""
@@ -51,7 +71,8 @@ def poll(spark: SparkSession, arguments: Arguments) -> DataFrame:
     commands = arguments.commands and spark.read.schema(schemas.STREAM_COMMANDS).parquet(arguments.commands)
     template = arguments.url if "{symbol}" in arguments.url else arguments.url + CANDLE_ENDPOINT
     exchange = HttpExchange(Endpoint(template, attempts=arguments.attempts), arguments.tasks)
-    return poll_once(subscriptions, exchange, arguments.destination, commands).groupBy("http_status").count()
+    landed = poll_once(subscriptions, exchange, arguments.destination, commands, arguments.only_due, arguments.prefix)
+    return landed.groupBy("http_status").count()
 
 
 def ingest(spark: SparkSession, arguments: Arguments) -> None:
@@ -102,6 +123,14 @@ def compact(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return records.compact(open_topics(spark, arguments.source).read(arguments.topics))
 
 
+def live(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a live job on the tables of a folder as files land in them."""
+    job_type, streams, tables = LIVE_JOBS[arguments.job]
+    sources = [stream_table(spark, arguments.data_dir, name) for name in streams]
+    sources += [read_table(spark, arguments.data_dir, name) for name in tables]
+    job_type(spark, arguments.job_dir).run(*sources, every=arguments.every)
+
+
 def merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Merge a load of candle copies into the stored table of current candles, and give the changes."""
     load = spark.read.schema(schemas.CANDLE_REVISIONS).parquet(arguments.source)
@@ -148,12 +177,14 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(
         "poll",
         poll,
+        "--prefix",
         "--output",
         subscriptions="table of subscriptions",
         url="the exchange's base URL, or a template with {symbol}, {interval} and {limit}",
         destination="folder to land the responses in",
     )
     option("--commands", help="command log; the streams that it paused or stopped are not polled")
+    option("--only-due", action="store_true", help="skip the series that were polled less than an interval ago")
     option("--attempts", type=_positive, default=Endpoint.attempts, help="calls per series at most")
     option("--tasks", type=_positive, default=HttpExchange.tasks, help="tasks that poll at the same time")
 
@@ -173,13 +204,16 @@ def build_parser() -> argparse.ArgumentParser:
     option("--token", help="names this delivery, so that a folder takes it only once")
 
     option = command("tail", tail, "--job-dir", "--topics", "--every", "--output", source=_TOPICS_HELP)
-    option("--since", type=_instant, help="ISO time to start from, UTC unless it has a zone (default: the beginning)")
+    option("--since", type=_instant, help="'now' or an ISO time, UTC unless it has a zone (default: the beginning)")
 
     option = command("replay", replay, "--topics", "--output", source=_TOPICS_HELP)
     option("--first", type=_positive, help="only this many records of each topic")
 
     command("compact", compact, "--topics", "--output", source=_TOPICS_HELP)
 
+    option = command("live", live, "--job-dir", "--every", data_dir="folder of the input tables")
+    option("job", choices=LIVE_JOBS)
+
     option = command("merge", merge, "--output", source="table of candle copies", table="folder of the candle table")
     option("--load-no", type=_positive, required=True, help="the number of this load")
 
@@ -217,5 +251,5 @@ def _positive(text: str) -> int:
 
 
 def _instant(text: str) -> datetime:
-    parsed = datetime.fromisoformat(text)
+    parsed = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.intervals import nominal_length
 from candleworks.functions.times import MINUTE, floor_div
-from candleworks.jobs.candle_table import within_open_times
 from candleworks.operators.averages import DEFAULT_WINDOW_SIZE, full_window_mean, require_window_size
 from candleworks.operators.revisions import newest
 from candleworks.operators.skew import lookup_join
@@ -115,7 +114,7 @@ class AverageTable:
         arriving = checkpoint(arriving)
         blocks = checkpoint(self._blocks_in_reach(arriving, token))
         span = blocks.select(F.explode("span").alias("open_time"))
-        candidates = within_open_times(self._candles.read(token), span).select("*", self._block)
+        candidates = self._candles.read_around(span, "open_time", before=token).select("*", self._block)
         near = lookup_join(candidates, blocks.select(*self._block_key), self._block_key, "left_semi")
         stored = near.withColumns({"old_revision": F.col("revision"), "old_average": F.col("moving_average")})
         return (

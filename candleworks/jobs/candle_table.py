@@ -14,13 +14,6 @@ _STORED = (
 )
 
 
-def within_open_times(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """``stored`` cut to the open times that ``arriving`` spans, as a filter that lets the scan skip files."""
-    micros = F.unix_micros("open_time")
-    bounds = arriving.agg(F.min(micros), F.max(micros)).first()
-    return stored.where(F.col("open_time").between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds)))
-
-
 class CandleTable:
     """One row per candle: its greatest revision so far, the load that inserted it and the load it came in."""
 
@@ -45,9 +38,7 @@ class CandleTable:
         return self._candles.read().drop("replaced_revision")
 
     def _changes(self, copies: DataFrame, load_no: int) -> DataFrame:
-        stored = self._candles.read()
-        if not self._candles.is_new():
-            stored = within_open_times(stored, copies)
+        stored = self._candles.read_around(copies, "open_time")
         held = stored.select(*CANDLE_KEY, "inserted_load", F.col("revision").alias("replaced_revision"))
         load = F.lit(load_no)
         return (

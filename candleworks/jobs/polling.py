@@ -1,25 +1,38 @@
 """Polling the exchange for every subscribed series and landing what it answers."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.functions.names import DEFAULT_PREFIX
+from candleworks.operators.feed import poll_schedule
 from candleworks.operators.registry import ACTIVE, registry
 from candleworks.operators.subscriptions import first_per_series
 from candleworks.schemas import FEED_RESPONSES
 from candleworks.sources.exchange import Exchange
 from candleworks.sources.outputs import BatchFolder
+from candleworks.sources.storage import checkpoint
 
 
 def poll_once(
-    subscriptions: DataFrame, exchange: Exchange, landing_dir: str, commands: DataFrame | None = None
+    subscriptions: DataFrame,
+    exchange: Exchange,
+    landing_dir: str,
+    commands: DataFrame | None = None,
+    only_due: bool = False,
+    prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
     """Land one raw response per subscribed series, failures included, and return them.
 
-    With a command log, streams that it has paused or stopped are left out. The ingest jobs read
-    ``landing_dir`` as their stream of responses.
+    With a command log, streams that it has paused or stopped are left out. With ``only_due``, so are the series
+    whose last landed poll is still fresh. The ingest jobs read ``landing_dir`` as their stream of responses.
     """
-    wanted = first_per_series(subscriptions)
+    landing = BatchFolder(subscriptions.sparkSession, landing_dir, FEED_RESPONSES)
+    wanted = first_per_series(subscriptions, prefix)
     if commands is not None:
         wanted = wanted.join(registry(commands).where(F.col("status") != ACTIVE), "stream_id", "left_anti")
-    landing = BatchFolder(subscriptions.sparkSession, landing_dir, FEED_RESPONSES)
+    if only_due:
+        due = poll_schedule(wanted, landing.read()).where(F.col("due_at") <= datetime.now(UTC))
+        wanted = checkpoint(due.select(*wanted.columns))
     return landing.read([landing.append(exchange.answers(wanted).where(F.isnotnull("poll_id")))])

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.functions.intervals import nominal_length
 from candleworks.functions.json_text import computed_once, parse_whole
 from candleworks.functions.names import DEFAULT_PREFIX, stream_id
-from candleworks.functions.times import seconds_between
+from candleworks.functions.times import SECOND, seconds_between, shifted
 from candleworks.operators.revisions import newest
 from candleworks.operators.skew import lookup_join
 from candleworks.operators.timeline import Timeline, latest
@@ -17,6 +18,9 @@ NOT_AN_ARRAY = "not_an_array"
 WHOLE_RESPONSE = -1
 ENTRY_ORDER = ("poll_id", "entry_index")
 
+# The pause after a failed poll.
+RETRY_SECONDS = 5
+
 REJECTS = (
     "poll_id bigint, entry_index int, symbol string, interval_code string, reason string, bad_position int, "
     "raw_text string"
@@ -31,6 +35,10 @@ _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[\d.eE+-]+\z"
 
 
+def each_poll_once(responses: DataFrame) -> DataFrame:
+    return responses.dropDuplicates(["poll_id"])
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``failure``, the reason why a whole response is unusable, or else its ``entries`` as text."""
     succeeded = F.col("http_status").between(200, 299).eqNullSafe(True)
@@ -101,6 +109,19 @@ def fetched_entries(answers: DataFrame) -> DataFrame:
     )
 
 
+def poll_schedule(subscribed: DataFrame, responses: DataFrame, retry_seconds: int = RETRY_SECONDS) -> DataFrame:
+    """Add to each subscribed series when its next poll is due.
+
+    That is one interval after a good poll, ``retry_seconds`` after a failed one, and never before the request.
+    """
+    last_polls = parse_responses(newest(responses, SERIES, ["poll_id"])).select(
+        *SERIES, F.col("polled_at").alias("last_polled_at"), F.isnotnull("failure").alias("last_failed")
+    )
+    wait = F.when(F.col("last_failed"), retry_seconds * SECOND).otherwise(nominal_length(F.col("interval_code")))
+    due_at = F.greatest("requested_at", shifted("last_polled_at", wait))
+    return subscribed.join(last_polls, list(SERIES), "left").withColumn("due_at", due_at)
+
+
 def outages(responses: DataFrame) -> DataFrame:
     """Each series' runs of failed polls. A run is all failures that share the next successful poll."""
     order = ("polled_at", "poll_id")

@@ -8,7 +8,7 @@ from candleworks.functions.times import DAY, shifted, utc_day
 from candleworks.operators.bars import on_grid
 from candleworks.operators.skew import lookup_join
 from candleworks.operators.subscriptions import DEFAULT_LIMIT, MAX_LIMIT
-from candleworks.operators.timeline import Timeline, highest_before, latest
+from candleworks.operators.timeline import Timeline, highest_before, latest, total
 from candleworks.schemas import CANDLE_KEY, PRICES, SERIES
 from candleworks.sources.storage import checkpoint
 
@@ -31,12 +31,17 @@ def newest_candles(candles: DataFrame, limits: DataFrame) -> DataFrame:
 def daily_vwap(candles: DataFrame, code: str = "1m") -> DataFrame:
     """At every traded candle, the volume-weighted average price since midnight UTC."""
     traded = _of_code(candles, code).where((F.col("volume") > 0) & (F.col("quote_volume") > 0))
-    day_so_far = Window.partitionBy("symbol", "trade_day").orderBy("open_time")
-    day_volume = F.sum("volume").over(day_so_far)
-    vwap = F.sum("quote_volume").over(day_so_far) / day_volume
-    summed = traded.withColumn("trade_day", utc_day("open_time")).withColumns({"day_volume": day_volume, "vwap": vwap})
-    return summed.select(
-        "symbol", "open_time", "day_volume", "vwap", F.try_divide("close_price", "vwap").alias("close_to_vwap")
+    dated = traded.select("symbol", "open_time", "close_price", "volume", "quote_volume").withColumn(
+        "trade_day", utc_day("open_time")
+    )
+    days = Timeline.of_candles(dated, ["symbol", "trade_day"])
+    vwap = F.col("day_money") / F.col("day_volume")
+    return days.running(day_volume=total("volume"), day_money=total("quote_volume")).rows.select(
+        "symbol",
+        "open_time",
+        "day_volume",
+        vwap.alias("vwap"),
+        F.try_divide("close_price", vwap).alias("close_to_vwap"),
     )
 
 

@@ -36,6 +36,14 @@ def calls_to_known_streams(requests: DataFrame, commands: DataFrame) -> DataFram
     return lookup_join(follow_ups, registered_ids(commands), ["stream_id"], "left_semi").select(*requests.columns)
 
 
+def joins_to_unknown_streams(joins: DataFrame, commands: DataFrame) -> DataFrame:
+    """The connection attempts made before their stream was started, with the ``reason`` too_early or unknown."""
+    starts = commands.where(F.col("command") == START).groupBy("stream_id").agg(F.min("issued_at").alias("started_at"))
+    reason = F.when(F.isnull("started_at"), "unknown").when(F.col("happened_at") < F.col("started_at"), "too_early")
+    judged = lookup_join(joins, starts, ["stream_id"], "left").select(*joins.columns, reason.alias("reason"))
+    return judged.where(F.isnotnull("reason"))
+
+
 def registry(commands: DataFrame) -> DataFrame:
     """Each started stream's status, its first config and the times of its start and last applied command.
 

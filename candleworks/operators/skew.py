@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from candleworks.settings import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions
 from candleworks.sources.storage import checkpoint
 
 # Sampled rows per task-sized share of a key; sizes estimated from them are off by about a tenth.
@@ -23,7 +23,7 @@ _ROW_OVERHEAD_BYTES = 32
 
 def most_shares(rows: DataFrame) -> int:
     """How many shares a table is cut into at most. It depends on the cluster and not on the data."""
-    return SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
 def share_size(rows: DataFrame, keys: Sequence[str]) -> int | None:

@@ -8,7 +8,7 @@ from candleworks.operators import control, registry, subscribers, subscriptions,
 from candleworks.schemas import RECORD_KEY
 from candleworks.sources.outputs import save
 from candleworks.sources.storage import new_folder
-from candleworks.sources.tables import read_table, replay_table, stream_table
+from candleworks.sources.tables import read_table, stream_table
 from candleworks.streaming.clients import LiveRateLimit, SubscriberSessions
 from candleworks.streaming.topic_jobs import LiveBroadcast
 
@@ -30,6 +30,12 @@ def known_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.calls_to_known_streams(calls, _commands(spark, data_dir))
 
 
+def refused_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts to connect to a stream that was not registered at the time, which a gateway turns away."""
+    joins = _events(spark, data_dir).where(F.col("kind") == subscribers.JOIN).drop("kind").distinct()
+    return registry.joins_to_unknown_streams(joins, _commands(spark, data_dir))
+
+
 def stream_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each started stream's current status, config and times."""
     return registry.registry(_commands(spark, data_dir))
@@ -70,7 +76,7 @@ def peak_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the connection events into a session table and return it."""
     job = SubscriberSessions(spark, out_dir or new_folder(spark, SubscriberSessions.name))
-    job.run(replay_table(spark, data_dir, "subscriber_events", job.folder))
+    job.replay(data_dir, "subscriber_events")
     return job.sessions.read().drop("end_event_id")
 
 
@@ -90,7 +96,7 @@ def rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_limit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the request limit to the stream of calls; return admitted and rejected per client and minute."""
     job = LiveRateLimit(spark, out_dir or new_folder(spark, LiveRateLimit.name))
-    job.run(replay_table(spark, data_dir, "api_requests", job.folder))
+    job.replay(data_dir, "api_requests")
     return job.by_minute()
 
 

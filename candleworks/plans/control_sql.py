@@ -42,6 +42,13 @@ KNOWN_STREAMS = f"""
 select request_id, requested_at, route, stream_id from api_requests
 where route in ('pause', 'resume', 'stop') and stream_id in {_REGISTERED}"""
 
+REFUSED_CONNECTIONS = f"""
+select distinct event_id, happened_at, stream_id, subscriber_id,
+    if(stream_id in {_REGISTERED}, 'too_early', 'unknown') as reason
+from subscriber_events e
+where kind = 'join' and not exists (
+    from stream_commands c where c.stream_id = e.stream_id and command = 'start' and issued_at <= happened_at)"""
+
 STREAM_REGISTRY = f"""
 with {_APPLIED_COMMANDS}
 select stream_id, last(status order by n) as status, unnest(first(config order by n)),

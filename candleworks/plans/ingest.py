@@ -9,7 +9,7 @@ from candleworks.schemas import CANDLE_FIELDS, SERIES
 from candleworks.sources.exchange import Exchange, LandedExchange
 from candleworks.sources.outputs import save
 from candleworks.sources.storage import new_folder
-from candleworks.sources.tables import read_table, replay_table
+from candleworks.sources.tables import read_table, stream_table
 from candleworks.sources.topics import header
 from candleworks.streaming.ingest import CandleIngest, SubscribedIngest, feed_to_rsi
 
@@ -60,7 +60,7 @@ def feed_scan(
 def candle_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the responses to one topic per series and return the published candles, read back."""
     job = CandleIngest(spark, out_dir or new_folder(spark, CandleIngest.name))
-    job.run(replay_table(spark, data_dir, "feed_responses", job.folder))
+    job.replay(data_dir, "feed_responses")
     return payloads.parse_candles(job.topics.read()).select(
         header("poll_id", "bigint"), header("entry_index", "int"), "topic", *CANDLE_FIELDS
     )
@@ -69,8 +69,7 @@ def candle_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def subscribed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start a stream for each subscribed series and return the candles that the streams published."""
     job = SubscribedIngest(spark, out_dir or new_folder(spark, SubscribedIngest.name))
-    responses = replay_table(spark, data_dir, "feed_responses", job.folder)
-    job.run(responses, read_table(spark, data_dir, "subscriptions"))
+    job.replay(data_dir, "feed_responses", tables=[read_table(spark, data_dir, "subscriptions")])
     return payloads.parse_candles(job.topics.read(), ("close_price",)).select(
         header("poll_id", "bigint"),
         header("entry_index", "int"),
@@ -83,8 +82,7 @@ def subscribed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feed_to_rsi_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole path from responses over candle topics to relative strength topics, read back."""
-    folder = out_dir or new_folder(spark, "feed-to-rsi")
-    return feed_to_rsi(replay_table(spark, data_dir, "feed_responses", folder), folder)
+    return feed_to_rsi(stream_table(spark, data_dir, "feed_responses"), out_dir or new_folder(spark, "feed-to-rsi"))
 
 
 def feed_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +91,17 @@ def feed_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.reconcile(read_table(spark, data_dir, "feed_responses", spread=True), topic_closes)
 
 
+def poll_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each subscribed series is next due: an interval after a good poll, five seconds after a failed one."""
+    subscribed = subscriptions.first_per_series(read_table(spark, data_dir, "subscriptions"))
+    schedule = feed.poll_schedule(subscribed, read_table(spark, data_dir, "feed_responses"))
+    return schedule.select(*SERIES, "last_polled_at", "last_failed", "due_at")
+
+
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' runs of failed polls, how long they lasted and when the feed came back."""
     return feed.outages(read_table(spark, data_dir, "feed_responses", spread=True))
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_responses").dropDuplicates(["poll_id"])
+    return feed.each_poll_once(read_table(spark, data_dir, "feed_responses"))

@@ -6,9 +6,12 @@ from candleworks.plans.shared_sql import (
     PARSED_RECORDS,
     VALID_SUBSCRIPTIONS,
     seconds,
+    step,
     strengths,
 )
 
+LAST_POLLS = "answers as (from polls qualify poll_id = max(poll_id) over (partition by symbol, interval_code))"
+
 RESPONSE_EXPLODE = f"""
 with {FEED_ENTRIES}
 select poll_id, entry_index, symbol, interval_code, json_array_length(entry)::int as positions, open_ms
@@ -32,8 +35,7 @@ from (from ({CANDLE_DECODE}) union all by name from ({FEED_QUARANTINE}))
 group by all"""
 
 FEED_SCAN = f"""
-with {FEED_ENTRIES}, {VALID_SUBSCRIPTIONS},
-answers as (from polls qualify poll_id = max(poll_id) over (partition by symbol, interval_code))
+with {FEED_ENTRIES}, {VALID_SUBSCRIPTIONS}, {LAST_POLLS}
 select s.symbol, s.interval_code, subscription_id, a.poll_id,
     case when a.poll_id is null then 'no_response' when failure = 'not_an_array' then 'bad_body'
         else coalesce(failure, 'ok') end as outcome,
@@ -63,6 +65,14 @@ select topic, open_time, f.close_price as feed_close, t.close_price as topic_clo
 from feed_candles f full join topic_candles t using (topic, open_time)
 where topic in (select topic from feed_candles)"""
 
+POLL_SCHEDULE = f"""
+with {FEED_ENTRIES}, {VALID_SUBSCRIPTIONS}, {LAST_POLLS}
+select symbol, interval_code, polled_at as last_polled_at,
+    if(poll_id is null, null, failure is not null) as last_failed,
+    greatest(requested_at, polled_at + to_seconds(
+        case when last_failed then 5 when interval_code = '1M' then 31 * 86400 else epoch({step()}) end)) as due_at
+from started left join answers using (symbol, interval_code)"""
+
 POLL_OUTAGES = f"""
 with {FEED_ENTRIES},
 ordered as (

@@ -7,7 +7,6 @@ from candleworks.operators.payloads import read_json_payload
 from candleworks.plans.analysis import BUYER_LED_SHARE
 from candleworks.sources.outputs import BatchFolder
 from candleworks.sources.storage import new_folder
-from candleworks.sources.tables import replay_table
 from candleworks.streaming.candles import CandleChanges, FinalCandles, LiveAnalysis, LiveIndicators
 from candleworks.streaming.trades import LiveBars, SlidingAverage, TradeCheck
 
@@ -15,7 +14,7 @@ from candleworks.streaming.trades import LiveBars, SlidingAverage, TradeCheck
 def final_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each candle exactly once, as it stood two intervals after its end."""
     job = FinalCandles(spark, out_dir or new_folder(spark, FinalCandles.name))
-    job.drain_tables(data_dir, "candle_revisions")
+    job.replay(data_dir, "candle_revisions")
     return job.candles()
 
 
@@ -29,21 +28,21 @@ def result_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "taker_share double, buyer_led boolean",
     )
     job = LiveAnalysis(spark, folder, buying_pressure, sink.append, threshold=BUYER_LED_SHARE)
-    job.drain_tables(data_dir, "candle_revisions")
+    job.replay(data_dir, "candle_revisions")
     return sink.read()
 
 
 def streaming_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The moving average and relative strength index, computed live on final candles."""
     job = LiveIndicators(spark, out_dir or new_folder(spark, LiveIndicators.name))
-    job.drain_tables(data_dir, "candle_revisions")
+    job.replay(data_dir, "candle_revisions")
     return job.results.read()
 
 
 def candle_change_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The copies that brought a new candle or a real change, read back from the change topics."""
     job = CandleChanges(spark, out_dir or new_folder(spark, CandleChanges.name))
-    job.run(replay_table(spark, data_dir, "candle_revisions", job.folder))
+    job.replay(data_dir, "candle_revisions")
     fields = (
         "revision bigint, symbol string, interval_code string, open_time timestamp, change_kind string, "
         "close double, volume double"
@@ -55,19 +54,19 @@ def candle_change_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def streaming_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One-minute candles built live from the trades that came within two minutes of the minute's end."""
     job = LiveBars(spark, out_dir or new_folder(spark, LiveBars.name))
-    job.drain_tables(data_dir, "trade_ticks")
+    job.replay(data_dir, "trade_ticks")
     return job.bars()
 
 
 def sliding_average_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each symbol's five-minute average trade price, advancing every minute."""
     job = SlidingAverage(spark, out_dir or new_folder(spark, SlidingAverage.name))
-    job.drain_tables(data_dir, "trade_ticks")
+    job.replay(data_dir, "trade_ticks")
     return job.windows()
 
 
 def tick_candle_stream_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each live trade placed against the range of the published one-minute candle that covers it."""
     job = TradeCheck(spark, out_dir or new_folder(spark, TradeCheck.name))
-    job.drain_tables(data_dir, "trade_ticks", "candle_revisions")
+    job.replay(data_dir, "trade_ticks", "candle_revisions")
     return job.checked.read()

@@ -63,7 +63,7 @@ def log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_error_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live alerts for five or more errors of one service within a five-minute window."""
     job = ErrorAlerts(spark, out_dir or new_folder(spark, ErrorAlerts.name))
-    job.drain_tables(data_dir, "log_entries")
+    job.replay(data_dir, "log_entries")
     return job.alerts()
 
 

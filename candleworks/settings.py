@@ -23,5 +23,9 @@ HOT_KEY_ROWS = Size("spark.candleworks.hotKeyRows", 50_000)
 # Largest measured size of a lookup table that is broadcast.
 BROADCAST_BYTES = Size("spark.candleworks.broadcastBytes", 64 << 20)
 
-# Stored bytes per micro-batch when an archived table is replayed as a stream.
-REPLAY_BATCH_BYTES = Size("spark.candleworks.replayBatchBytes", 16 << 30)
+# Stored bytes per shuffle partition and micro-batch when an archived table is read as a stream.
+REPLAY_PARTITION_BYTES = Size("spark.candleworks.replayPartitionBytes", 128 << 20)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.operators.feed import RETRY_SECONDS
 from candleworks.operators.revisions import newest
 from candleworks.operators.timeline import Timeline, position
 from candleworks.schemas import SERIES
@@ -69,7 +70,7 @@ class Endpoint:
 
     url_template: str
     attempts: int = 3
-    pause_seconds: float = 5.0
+    pause_seconds: float = RETRY_SECONDS
     timeout_seconds: float = 10.0
     connections: int = 4
     transport: Transport = fetch_url

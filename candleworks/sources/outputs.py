@@ -13,8 +13,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from candleworks.functions.times import UTC_JSON
 from candleworks.sources import storage
 
 _VERSION = "_version"
@@ -29,8 +30,8 @@ class Batch(NamedTuple):
 class BatchFolder:
     """Rows appended in batches. A ``token`` names a batch, and a second write under it does nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, list(partition_by)
         self._known: dict[int, Batch] = {}
 
     def batches(self, before: str | None = None) -> list[Batch]:
@@ -53,7 +54,7 @@ class BatchFolder:
         number = len(self._known) if number is None else number
         token_digest = _digest(attempt if token is None else token)
         batch = Batch(number, token_digest, f"{self.path}/batch-{number:010d}-{token_digest}-{attempt[:8]}")
-        writer = rows.select(*StructType.fromDDL(self.schema).names).write
+        writer = rows.select(*StructType.fromDDL(self.schema).names).write.partitionBy(self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(batch.path)
         self._remember([batch])
         return batch
@@ -112,6 +113,16 @@ class KeyedTable:
         """The current rows; with a token, the rows as they were before that upsert, for repeating it."""
         return self._resolve(len(self._changes.batches(before))).drop(_VERSION)
 
+    def read_around(self, arriving: DataFrame, key: str, before: str | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the range of ``key`` that ``arriving`` spans, so the scan skips most files."""
+        rows = self.read(before)
+        if self.is_new(before):
+            return rows
+        # JSON carries any instant to Python and back, whatever its year and the time zone.
+        as_json = arriving.agg(F.to_json(F.array(F.min(key), F.max(key)), UTC_JSON)).first()[0]
+        bounds = F.from_json(F.lit(as_json), ArrayType(rows.schema[key].dataType), UTC_JSON)
+        return rows.where(F.col(key).between(bounds[0], bounds[1]))
+
     def _resolve(self, versions: int) -> DataFrame:
         snapshot = [batch for batch in self._snapshots.batches() if batch.number < versions][-1:]
         first_change = snapshot[0].number + 1 if snapshot else 0

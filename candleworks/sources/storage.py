@@ -64,12 +64,11 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def set_modified_at(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time, and fail on a file system that ignores the request."""
-    file_system, location = _resolve(spark, path)
-    file_system.setTimes(location, epoch_millis, -1)
-    if file_system.getFileStatus(location).getModificationTime() != epoch_millis:
-        raise RuntimeError(f"the file system of {path} does not keep modification times")
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    file_system, source = _resolve(spark, path)
+    _, target = _resolve(spark, f"{folder}/{source.getName()}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"could not move {path} into {folder}")
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -2,12 +2,12 @@
 
 import math
 import re
-import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candleworks.schemas import TABLES
-from candleworks.settings import REPLAY_BATCH_BYTES
+from candleworks.settings import REPLAY_PARTITION_BYTES, shuffle_partitions
 from candleworks.sources import storage
 from candleworks.sources.outputs import BatchFolder
 
@@ -41,36 +41,38 @@ def stream_files(spark: SparkSession, path: str, schema: str, **options: int) ->
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """An archived table as a stream of bounded micro-batches, for jobs to which their order does not matter."""
-    rows = stream_files(spark, _path(data_dir, name), TABLES[name], maxBytesPerTrigger=REPLAY_BATCH_BYTES.of(spark))
+    rows = stream_files(spark, _path(data_dir, name), TABLES[name], maxBytesPerTrigger=_batch_bytes(spark))
     return _spread(rows, data_dir, name) if spread else rows
 
 
-def fits_one_batch(spark: SparkSession, data_dir: str, *names: str) -> bool:
-    """Whether :func:`replay_table` delivers each of these tables in a single micro-batch."""
-    limit = REPLAY_BATCH_BYTES.of(spark)
-    return all(storage.stored_bytes(spark, _path(data_dir, name)) <= limit for name in names)
+class Replay:
+    """An archived table as a ``stream`` that receives it in ``slices`` which follow one another in arrival order.
 
-
-def replay_table(spark: SparkSession, data_dir: str, name: str, staging_dir: str) -> DataFrame:
-    """An archived table as a stream whose micro-batches follow one another in arrival order.
-
-    Its files may be in any order. A table too large for one micro-batch is therefore first sorted into
-    ``staging_dir`` and fed from there a few files at a time, which bounds the jobs' state. A job that restarts
-    with the same ``staging_dir`` finds the same files.
+    The table's files may be in any order. If it is too large for one micro-batch, a sorted copy is therefore
+    made in ``staging_dir`` and landed from there slice by slice, which bounds the state of the job that reads
+    it. A replay with the same ``staging_dir`` goes on with the slices that are left.
     """
-    if fits_one_batch(spark, data_dir, name):
-        return stream_files(spark, _path(data_dir, name), TABLES[name])
-    files_per_batch = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batches = math.ceil(storage.stored_bytes(spark, _path(data_dir, name)) / REPLAY_BATCH_BYTES.of(spark))
-    table = read_table(spark, data_dir, name)
-    in_order = table.repartitionByRange(batches * files_per_batch, *ARRIVAL_ORDER[name])
-    staged = BatchFolder(spark, f"{staging_dir}/replay/{name}", TABLES[name]).append(in_order, data_dir).path
-    files = storage.glob(spark, f"{staged}/part-*")
-    files.sort(key=lambda file: int(file.rsplit("/part-", 1)[1].split("-")[0]))
-    first_second = int(time.time()) - len(files)
-    for place, file in enumerate(files):
-        storage.set_modified_at(spark, file, (first_second + place) * 1000)
-    return stream_files(spark, staged, TABLES[name], maxFilesPerTrigger=files_per_batch)
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, staging_dir: str):
+        self.spark, self._landed = spark, _path(data_dir, name)
+        self.slices: list[str] = []
+        count = math.ceil(storage.stored_bytes(spark, self._landed) / _batch_bytes(spark))
+        if count > 1:
+            self._landed = f"{staging_dir}/replay/{name}/landed"
+            files = shuffle_partitions(spark)
+            in_order = read_table(spark, data_dir, name).repartitionByRange(count * files, *ARRIVAL_ORDER[name])
+            sliced = in_order.withColumn("slice", F.format_string("%010d", F.floor(F.spark_partition_id() / files)))
+            copies = BatchFolder(spark, f"{staging_dir}/replay/{name}", f"{TABLES[name]}, slice string", ["slice"])
+            self.slices = storage.glob(spark, f"{copies.append(sliced, token=data_dir).path}/slice=*")
+        self.stream = stream_files(spark, f"{self._landed}/*" if count > 1 else self._landed, TABLES[name])
+
+    def land_next(self) -> None:
+        if self.slices:
+            storage.move_into(self.spark, self.slices.pop(0), self._landed)
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return REPLAY_PARTITION_BYTES.of(spark) * shuffle_partitions(spark)
 
 
 def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:

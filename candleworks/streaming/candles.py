@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candleworks.functions.names import DEFAULT_PREFIX, stream_id
-from candleworks.jobs.candle_table import within_open_times
 from candleworks.operators.analyses import Analysis
 from candleworks.operators.averages import DEFAULT_WINDOW_SIZE, full_window_mean, require_window_size
 from candleworks.operators.indicators import DEFAULT_PERIOD, RSI_STATE, continue_rsi
@@ -129,10 +128,8 @@ class CandleChanges(StreamJob):
         return {"publish": self.each_batch(copies.where(F.isnotnull("open_time")), self._publish)}
 
     def _publish(self, copies: DataFrame, token: str) -> None:
-        seen = self._greatest.read(token)
-        if not self._greatest.is_new(token):
-            candles = copies.select(*CANDLE_KEY).distinct()
-            seen = within_open_times(seen, copies).join(candles, list(CANDLE_KEY), "left_semi")
+        stored = self._greatest.read_around(copies, "open_time", before=token)
+        seen = checkpoint(stored.join(copies.select(*CANDLE_KEY).distinct(), list(CANDLE_KEY), "left_semi"))
         both = copies.withColumn("arriving", F.lit(True)).unionByName(seen, allowMissingColumns=True)
 
         def publish_changes() -> None:

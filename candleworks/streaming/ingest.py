@@ -13,7 +13,7 @@ from candleworks.operators.payloads import candle_payload, parse_candles
 from candleworks.operators.revisions import newest
 from candleworks.operators.skew import Lookup
 from candleworks.schemas import SERIES
-from candleworks.sources.outputs import BatchFolder, save
+from candleworks.sources.outputs import BatchFolder, KeyedTable, save
 from candleworks.sources.results import last_published, topic_sink
 from candleworks.sources.storage import checkpoint, together
 from candleworks.sources.topics import FolderTopics, Outbox, Topics, header
@@ -47,6 +47,7 @@ class CandleIngest(StreamJob):
         self.topics = topics or FolderTopics(spark, f"{folder}/topics")
         self.prefix, self.labels = prefix, dict(labels or {})
         self.quarantine = BatchFolder(spark, f"{folder}/quarantine", feed.REJECTS)
+        self._seen = KeyedTable(spark, f"{folder}/state", "poll_id bigint", ["poll_id"])
 
     def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
         return {"publish": self._writer(responses, feed.decode)}
@@ -55,17 +56,23 @@ class CandleIngest(StreamJob):
         labels = {name: F.lit(value) for name, value in self.labels.items()}
 
         def publish(batch: DataFrame, token: str) -> None:
-            decoded = checkpoint(decode(batch))
+            polls = self._new_polls(batch, token)
+            decoded = checkpoint(decode(polls))
             addressed = feed.sound(decoded).withColumns({"topic": stream_id(prefix=self.prefix), **labels})
             outbox = Outbox(addressed, candle_payload(), feed.ENTRY_ORDER, headers=[*self.headers, *labels])
             together(
                 self.spark,
                 lambda: self.topics.publish(outbox, token),
                 lambda: self.quarantine.append(feed.rejects(decoded), token),
+                lambda: self._seen.upsert(polls, token),
             )
 
-        # A response can land again at any later time, so the ids seen never expire.
-        return self.each_batch(responses.dropDuplicates(["poll_id"]), publish)
+        return self.each_batch(responses, publish)
+
+    def _new_polls(self, responses: DataFrame, token: str) -> DataFrame:
+        """A response can land again at any later time, so the ids seen are kept in a table and never expire."""
+        seen = self._seen.read_around(responses, "poll_id", before=token)
+        return feed.each_poll_once(responses).join(seen, "poll_id", "left_anti")
 
 
 class SubscribedIngest(CandleIngest):

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candleworks.functions.times import SECOND, floor_time
 from candleworks.sources import storage
-from candleworks.sources.tables import fits_one_batch, replay_table
+from candleworks.sources.tables import Replay
 
 ARRIVAL = "arrival"
 
@@ -62,6 +62,20 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def replay(self, data_dir: str, *names: str, tables: Sequence[DataFrame] = ()) -> None:
+        """Run on the named archived tables in arrival order, to their end. ``tables`` are further sources."""
+        replays = [Replay(self.spark, data_dir, name, self.folder) for name in names]
+        sources = [*(replay.stream for replay in replays), *tables]
+        while True:
+            for replay in replays:
+                replay.land_next()
+            if not any(replay.slices for replay in replays):
+                return self._run_last_batch(*sources)
+            self.run(*sources)
+
+    def _run_last_batch(self, *sources: DataFrame) -> None:
+        self.run(*sources)
+
     def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], object]) -> DataStreamWriter:
         """Call ``write(batch, token)`` per micro-batch. A batch that is run again gets the same token.
 
@@ -109,21 +123,16 @@ class DeadlineJob(StreamJob):
         tick = self.spark.range(1, numPartitions=1).select(F.lit(to).alias(ARRIVAL))
         tick.write.mode("append").parquet(f"{self.folder}/clock")
 
-    def drain(self, *sources: DataFrame, one_batch: bool = False) -> None:
-        """Read an input that has ended and emit everything still waiting. The job cannot go on afterwards.
+    def drain(self, *sources: DataFrame) -> None:
+        """Read an input that has ended and emit everything still waiting. The job cannot go on afterwards."""
+        self.run(*sources)
+        self._run_last_batch(*sources)
 
-        Say ``one_batch`` only if the sources have no rate limit; the clock then needs no run of its own.
-        """
-        if not one_batch:
-            self.run(*sources)
+    def _run_last_batch(self, *sources: DataFrame) -> None:
+        """The watermark moves only after a batch, so time can end together with the last rows."""
         self.advance_clock(F.timestamp_micros(F.lit(_END_OF_TIME_MICROS)))
         self.run(*sources)
 
-    def drain_tables(self, data_dir: str, *names: str) -> None:
-        """Replay archived input tables as the job's sources, to their end."""
-        sources = (replay_table(self.spark, data_dir, name, self.folder) for name in names)
-        self.drain(*sources, one_batch=fits_one_batch(self.spark, data_dir, *names))
-
 
 def at_deadline(clocked: DataFrame, keys: Sequence[str], deadline: Column, *aggregates: Column) -> DataFrame:
     """Aggregate each key's rows that arrive before its ``deadline``, a whole second, and emit the key then.

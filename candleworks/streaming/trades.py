@@ -10,7 +10,7 @@ from candleworks.operators.skew import lookup_join
 from candleworks.schemas import CANDLE, TRADE_TICKS
 from candleworks.sources.outputs import BatchFolder
 from candleworks.sources.storage import checkpoint
-from candleworks.streaming.job import ARRIVAL, DeadlineJob, at_deadline
+from candleworks.streaming.job import DeadlineJob, at_deadline
 
 
 class TradeJob(DeadlineJob):
@@ -21,8 +21,12 @@ class TradeJob(DeadlineJob):
         self.wait = wait_minutes * MINUTE
 
     def each_trade_once(self, ticks: DataFrame) -> DataFrame:
-        """The clocked ticks without repeats. A repeat has its original's arrival time, so state expires."""
-        return self.clocked(ticks).dropDuplicates(["trade_id", ARRIVAL])
+        """The clocked ticks without repeats. A repeat has its original's arrival time, so state soon expires.
+
+        Unlike ``dropDuplicates`` on a stream, an aggregation combines repeats before the shuffle.
+        """
+        clocked = self.clocked(ticks)
+        return clocked.groupBy(*clocked.columns).count().drop("count")
 
     def minute_deadline(self) -> Column:
         """When the waiting ends for the minute that starts at ``open_time``."""

@@ -51,7 +51,11 @@ class AwkwardTables(random.Random):
         for name, schema in TABLES.items():
             rows = getattr(self, name)()
             self.shuffle(rows)
-            pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
+            # Narrow tables get more files, so that one batch size replays every table in a few batches.
+            files = 2 if name in ("candle_revisions", "topic_records") else 8
+            (folder / f"{name}.parquet").mkdir()
+            for part in range(files):
+                pq.write_table(arrow_table(schema, rows[part::files]), folder / f"{name}.parquet/{part}.parquet")
         return str(folder)
 
     def moment(self, steps: int = 60, seconds: int = 60) -> datetime:
@@ -80,11 +84,11 @@ class AwkwardTables(random.Random):
 
     def candle_revisions(self) -> list[dict]:
         hours = [ORIGIN + timedelta(hours=step - 30.5) for step in range(45)]
-        minutes = [ORIGIN + timedelta(minutes=step) for step in (*range(60), 160, 262, 1500)]
+        minutes = [ORIGIN + timedelta(minutes=step) for step in (*range(200), 300, 402, 1500)]
         days = [datetime(1969, 12, 20, tzinfo=UTC) + timedelta(days=step) for step in range(45)]
         months = [datetime(year, month, 1, tzinfo=UTC) for year in (1969, 2023, 2024, 2100) for month in (1, 2, 3, 12)]
         all_series = [
-            ("AAA", "1m", minutes + [ORIGIN] * 60 + [ORIGIN + timedelta(seconds=30 + 60 * step) for step in range(3)]),
+            ("AAA", "1m", minutes + [ORIGIN] * 200 + [minute + timedelta(seconds=30) for minute in minutes[:3]]),
             ("aaa", "1m", minutes[:25] + [None] * 3),
             ("AAA", "1M", months),
             ("AAA", "1w", days),
@@ -173,7 +177,7 @@ class AwkwardTables(random.Random):
 
     def subscriber_events(self) -> list[tuple]:
         kinds = ["join", "join", "join", "leave", "fail", "JOIN"]
-        rows = [(key, self.moment(), *map(self.choice, (STREAMS, "aabA", kinds))) for key in self.ids(150)]
+        rows = [(key, self.moment(), *map(self.choice, (STREAMS, "aaaaaabA", kinds))) for key in self.ids(200)]
         return self.with_repeats(rows)
 
     def api_requests(self) -> list[tuple]:

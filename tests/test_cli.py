@@ -52,6 +52,12 @@ def test_published_messages_can_be_tailed(run, store, capsys):
     assert '{"kept": 1}' in printed and "[2]" not in printed and "other" not in printed
 
 
+def test_a_live_job_emits_what_is_due_and_keeps_the_rest(spark, tmp_path, run, store):
+    store("candle_revisions", [copy_of(0, 1.0, 1), copy_of(9, 2.0, 2)])
+    run("live final-candles --data-dir ~ --job-dir ~/job")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/job/candles"), "revision") == [(1,)]
+
+
 def test_logs_are_written_and_read(run, store, capsys):
     messages = enumerate(["first day", "next"])
     store("log_entries", [(day, at(days=day), "api", "INFO", text, None, None) for day, text in messages])

@@ -8,6 +8,20 @@ from candleworks.plans import analysis, candles, control, ingest, market, topics
 from tests.support import configured, plan_of
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The plans of the steps that were checkpointed on the way, which a query's own plan no longer shows."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return plans
+
+
 @pytest.fixture
 def plan(spark, sample_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
@@ -24,8 +38,9 @@ def test_copies_shrink_before_the_shuffle_and_only_needed_columns_are_read(plan)
     assert columns_read(found) == [["revision", "symbol", "interval_code", "open_time", "close_price"]]
 
 
-def test_an_interval_filter_reaches_the_scan(plan):
-    assert "EqualTo(interval_code,1m)" in plan(market.daily_vwap)
+def test_an_interval_filter_reaches_the_scan(plan, checkpointed):
+    steps = "".join([plan(market.daily_vwap), *checkpointed])
+    assert "EqualTo(interval_code,1m)" in steps
 
 
 @pytest.mark.parametrize("query", [candles.latest_candles, market.top_movers])
@@ -45,5 +60,7 @@ def test_each_text_is_parsed_once_however_many_conditions_use_it(plan):
 
 
 @pytest.mark.parametrize("query", [analysis.rsi, analysis.macd, analysis.average_true_range])
-def test_smoothing_stays_in_the_jvm_and_uses_only_equi_joins(plan, query):
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan(query))
+def test_smoothing_scans_once_stays_in_the_jvm_and_uses_only_equi_joins(plan, checkpointed, query):
+    steps = "".join([plan(query), *checkpointed])
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", steps)
+    assert len(columns_read(steps)) == 1

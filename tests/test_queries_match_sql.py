@@ -23,7 +23,7 @@ def sample_results(request, spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def awkward_results(request, spark, awkward_dir):
-    sizes = {**SPLIT_EVERYTHING, settings.REPLAY_BATCH_BYTES.key: 12_000}
+    sizes = {**SPLIT_EVERYTHING, settings.REPLAY_PARTITION_BYTES.key: 1500}
     with running_together(spark, selected_queries(request), awkward_dir, sizes) as results:
         yield results
 

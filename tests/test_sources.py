@@ -14,12 +14,13 @@ from candleworks.jobs.polling import poll_once
 from candleworks.operators import averages, records
 from candleworks.operators.revisions import current_candles
 from candleworks.schemas import CANDLE_REVISIONS, STREAM_COMMANDS, SUBSCRIPTIONS
+from candleworks.settings import REPLAY_PARTITION_BYTES
 from candleworks.sources import exchange, storage
 from candleworks.sources.exchange import Endpoint, HttpExchange
 from candleworks.sources.outputs import BatchFolder, KeyedTable
-from candleworks.sources.tables import read_table
+from candleworks.sources.tables import Replay, read_table
 from candleworks.sources.topics import FolderTopics, Outbox, from_kafka, header, open_topics, to_kafka
-from tests.support import assert_same_table, at, copy_of, rows_of, table, values_of
+from tests.support import assert_same_table, at, configured, copy_of, plan_of, rows_of, table, values_of
 
 
 def failing(rows, column):
@@ -57,6 +58,28 @@ def test_a_keyed_table_reads_the_same_through_snapshots(spark, tmp_path):
     assert len({path.rsplit("/", 1)[0] for path in stored.read().inputFiles()}) == 2
 
 
+def test_a_range_read_is_pushed_into_the_scan(spark, tmp_path):
+    schema = "time timestamp, value int"
+    stored = KeyedTable(spark, str(tmp_path), schema, ["time"])
+    for value in (1, 2):
+        stored.upsert(table(spark, schema, [(at(minute), value) for minute in range(5)]))
+    near = stored.read_around(table(spark, schema, [(at(1, 1e-6), 0), (at(3), 0)]), "time")
+    assert rows_of(near) == [(at(2), 2), (at(3), 2)]
+    assert "GreaterThanOrEqual(time" in plan_of(near)
+
+
+def test_a_replay_lands_every_row_once_and_in_order_across_a_restart(spark, awkward_dir, tmp_path):
+    order = ("requested_at", "request_id")
+    expected, sizes = rows_of(read_table(spark, awkward_dir, "api_requests"), *order), [0]
+    with configured(spark, {REPLAY_PARTITION_BYTES.key: 400}):
+        while (replay := Replay(spark, awkward_dir, "api_requests", str(tmp_path))).slices:
+            replay.land_next()
+            landed = rows_of(spark.read.parquet(f"{tmp_path}/replay/api_requests/landed"), *order)
+            assert landed == expected[: len(landed)]
+            sizes.append(len(landed))
+    assert len(set(sizes)) > 2 and sizes[-1] == len(expected)
+
+
 def test_the_candle_table_survives_a_failed_merge_and_ignores_a_repeated_load(spark, tmp_path):
     stored = CandleTable(spark, str(tmp_path))
     first = table(spark, CANDLE_REVISIONS, [copy_of(0, 1.0, 5), copy_of(1, 2.0, 6), copy_of(0, 0.0, 7, open_time=None)])
@@ -158,3 +181,4 @@ def test_polls_land_failures_too_skip_paused_streams_and_get_rising_ids(spark, t
 
     assert rows_of(first, "symbol", "http_status", "body") == [("A", 200, "[[1]]"), ("B", None, None)]
     assert values_of(first.union(second), "symbol", "poll_id") == ["A", "B", "A"]
+    assert rows_of(poll_once(requested, live, f"{tmp_path}/landed", commands, only_due=True)) == []

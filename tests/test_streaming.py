@@ -141,7 +141,7 @@ def test_live_indicators_go_on_exactly_where_they_stopped(spark, inbox, folder):
     copies, job = inbox(schemas.CANDLE_REVISIONS), LiveIndicators(spark, folder, window_size=3, period=3)
     job.run(copies.after(*history[:7]))
     job.run(copies.after(*history[7:]))
-    job.drain(copies.after(), one_batch=True)
+    job.drain(copies.after())
 
     whole, results = table(spark, schemas.CANDLE_REVISIONS, history), job.results.read()
     assert len(job.results.batches()) == 3
@@ -161,7 +161,7 @@ def test_changes_are_judged_against_earlier_runs(spark, inbox, folder):
 def test_bars_count_a_repeat_once_and_are_not_closed_by_a_trade_dated_in_the_future(spark, inbox, folder):
     ticks, job = inbox(schemas.TRADE_TICKS), LiveBars(spark, folder)
     job.run(ticks.after(tick(1, 86_400, 1), tick(2, 5, 5.5)))
-    job.drain(ticks.after(tick(2, 5, 5.5), tick(3, 4, 5.5), tick(4, 59, 179.9), tick(5, 0, 180)), one_batch=True)
+    job.drain(ticks.after(tick(2, 5, 5.5), tick(3, 4, 5.5), tick(4, 59, 179.9), tick(5, 0, 180)))
     assert values_of(job.bars(), "trades") == [3, 1]
     assert rows_of(job.late_ticks(), "trade_id") == [(5,)]
 
