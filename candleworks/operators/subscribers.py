@@ -72,7 +72,7 @@ def audiences(events: DataFrame) -> DataFrame:
 def _with_steps(events: DataFrame) -> Timeline:
     """Each event once, with the ``step`` of 1, 0 or -1 that it adds to its stream's audience."""
     member = _is_join().cast("int")
-    pairs = Timeline.of(events.distinct(), PAIR, EVENT_ORDER).running(was_member=previous(member))
+    pairs = Timeline.of(checkpoint(events.distinct()), PAIR, EVENT_ORDER).running(was_member=previous(member))
     return pairs.with_columns(step=member - F.coalesce("was_member", F.lit(0)))
 
 

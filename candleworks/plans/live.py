@@ -27,7 +27,7 @@ def result_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "symbol string, interval_code string, open_time timestamp, relative_range double, "
         "taker_share double, buyer_led boolean",
     )
-    job = LiveAnalysis(spark, folder, buying_pressure, sink.append, threshold=BUYER_LED_SHARE)
+    job = LiveAnalysis(spark, folder, buying_pressure, sink.append, {"threshold": BUYER_LED_SHARE})
     job.replay(data_dir, "candle_revisions")
     return sink.read()
 

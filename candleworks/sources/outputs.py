@@ -86,16 +86,17 @@ class BatchFolder:
 class KeyedTable:
     """A table with one row per key that stores only the rows that change.
 
-    Reading keeps each key's newest row. After every ``snapshot_every`` upserts the whole table is written
-    once, so that a read never has to resolve more batches than that.
+    Reading keeps each key's newest row. Every ``fan_in`` upserts are also written as one merged batch, every
+    ``fan_in`` of those again, and so on. A read thus opens few batches, and a row is rewritten only a few times.
+    ``fan_in`` is fixed for the life of the folder.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 64
-    ):
-        self.keys, self.snapshot_every = list(keys), snapshot_every
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 16):
+        if fan_in < 2:
+            raise ValueError(f"at least 2 batches are merged at a time, got {fan_in}")
+        self.keys, self.fan_in = list(keys), fan_in
         self._changes = BatchFolder(spark, f"{path}/changes", f"{schema}, {_VERSION} bigint")
-        self._snapshots = BatchFolder(spark, f"{path}/snapshots", f"{schema}, {_VERSION} bigint")
+        self._merged = BatchFolder(spark, f"{path}/merged", f"{schema}, {_VERSION} bigint")
 
     def is_new(self, before: str | None = None) -> bool:
         """Whether nothing was upserted yet, or nothing before the upsert with this token."""
@@ -105,13 +106,13 @@ class KeyedTable:
         """Insert or replace rows with distinct keys, and return them as stored."""
         version = len(self._changes.batches(token))
         batch = self._changes.append(rows.withColumn(_VERSION, F.lit(version).cast("long")), token)
-        if (version + 1) % self.snapshot_every == 0:
-            self._snapshots.append(self._resolve(version + 1), token=str(version), number=version)
+        if (span := self._span(version)) > 1:
+            self._merged.append(self._resolve(version + 1 - span, version), token=str(version), number=version)
         return self._changes.read([batch]).drop(_VERSION)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows; with a token, the rows as they were before that upsert, for repeating it."""
-        return self._resolve(len(self._changes.batches(before))).drop(_VERSION)
+        return self._resolve(0, len(self._changes.batches(before)) - 1).drop(_VERSION)
 
     def read_around(self, arriving: DataFrame, key: str, before: str | None = None) -> DataFrame:
         """Like :meth:`read`, but only the range of ``key`` that ``arriving`` spans, so the scan skips most files."""
@@ -123,10 +124,20 @@ class KeyedTable:
         bounds = F.from_json(F.lit(as_json), ArrayType(rows.schema[key].dataType), UTC_JSON)
         return rows.where(F.col(key).between(bounds[0], bounds[1]))
 
-    def _resolve(self, versions: int) -> DataFrame:
-        snapshot = [batch for batch in self._snapshots.batches() if batch.number < versions][-1:]
-        first_change = snapshot[0].number + 1 if snapshot else 0
-        parts = snapshot + self._changes.batches()[first_change:versions]
+    def _span(self, version: int) -> int:
+        """How many versions the merged batch that ends with this one covers."""
+        span = 1
+        while (version + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _resolve(self, first: int, last: int) -> DataFrame:
+        """Each key's newest row among these versions, from as few batches as possible."""
+        changes, merged = self._changes.batches(), {batch.number: batch for batch in self._merged.batches()}
+        parts = []
+        while last >= first:
+            parts.append(merged.get(last, changes[last]))
+            last -= self._span(last) if last in merged else 1
         rows = self._changes.read(parts)
         if len(parts) <= 1:
             return rows

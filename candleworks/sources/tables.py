@@ -34,7 +34,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def stream_files(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
     """Parquet files as they land in a folder or below it, oldest first, with any file source ``options``."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    # By default Spark skips files a week older than the newest, which would lose copies that keep their times.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d", **options)
     # As a pattern, the path may name a single file, which the file source otherwise refuses.
     return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", path))
 

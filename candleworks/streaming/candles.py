@@ -1,6 +1,9 @@
 """Jobs on the stream of candle revisions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +15,6 @@ from candleworks.operators.payloads import candle_payload
 from candleworks.operators.revisions import changed_copies, copy_deadline, newest
 from candleworks.operators.timeline import Timeline
 from candleworks.schemas import CANDLE, CANDLE_KEY, CANDLE_REVISIONS, CANDLE_VALUES, SERIES
-from candleworks.sources.outputs import BatchFolder, KeyedTable
 from candleworks.sources.results import ResultSink
 from candleworks.sources.storage import checkpoint, together
 from candleworks.sources.topics import FolderTopics, Outbox, Topics
@@ -47,20 +49,22 @@ class FinalCandles(DeadlineJob):
         return self.read_files("set_aside", f"{CANDLE_REVISIONS}, reason string")
 
 
+@dataclass
 class LiveAnalysis(FinalCandles):
     """Runs a caller's candle-by-candle analysis, unchanged, on the stream of final candles."""
 
     name = "live-analysis"
 
-    def __init__(self, spark: SparkSession, folder: str, analysis: Analysis, sink: ResultSink, **parameters):
-        super().__init__(spark, folder)
-        self.analysis, self.sink, self.parameters = analysis, sink, parameters
+    analysis: Analysis
+    sink: ResultSink
+    parameters: Mapping[str, object] = field(default_factory=dict)
 
     def emit(self, final: DataFrame) -> DataStreamWriter:
         results = final.transform(self.analysis, **self.parameters)
         return self.each_batch(results, lambda batch, token: self.sink(checkpoint(batch), token))
 
 
+@dataclass
 class LiveIndicators(FinalCandles):
     """Appends the moving average and relative strength index of each candle as it becomes final.
 
@@ -70,18 +74,13 @@ class LiveIndicators(FinalCandles):
 
     name = "live-indicators"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        window_size: int = DEFAULT_WINDOW_SIZE,
-        period: int = DEFAULT_PERIOD,
-    ):
-        super().__init__(spark, folder)
-        require_window_size(window_size)
-        self.window_size, self.period = window_size, period
-        self.results = BatchFolder(spark, f"{folder}/results", f"{_CLOSES}, moving_average double, rsi double")
-        self._tails = BatchFolder(spark, f"{folder}/state", f"{_CLOSES}, rsi_state {RSI_STATE}, recency int")
+    window_size: int = DEFAULT_WINDOW_SIZE
+    period: int = DEFAULT_PERIOD
+
+    def __post_init__(self):
+        require_window_size(self.window_size)
+        self.results = self.batch_folder("results", f"{_CLOSES}, moving_average double, rsi double")
+        self._tails = self.batch_folder("state", f"{_CLOSES}, rsi_state {RSI_STATE}, recency int")
 
     def emit(self, final: DataFrame) -> DataStreamWriter:
         return self.each_batch(final.select(*CANDLE_KEY, "close_price"), self._extend)
@@ -109,6 +108,7 @@ class LiveIndicators(FinalCandles):
         )
 
 
+@dataclass
 class CandleChanges(StreamJob):
     """Publishes a copy to ``changes-<stream id>`` only if its candle is new or has really changed.
 
@@ -117,12 +117,12 @@ class CandleChanges(StreamJob):
 
     name = "candle-changes"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, topics: Topics | None = None, prefix: str = DEFAULT_PREFIX
-    ):
-        super().__init__(spark, folder)
-        self.topics, self.prefix = topics or FolderTopics(spark, f"{folder}/topics"), prefix
-        self._greatest = KeyedTable(spark, f"{folder}/state", CANDLE_REVISIONS, CANDLE_KEY)
+    topics: Topics | None = None
+    prefix: str = DEFAULT_PREFIX
+
+    def __post_init__(self):
+        self.topics = self.topics or FolderTopics(self.spark, f"{self.folder}/topics")
+        self._greatest = self.keyed_table("state", CANDLE_REVISIONS, CANDLE_KEY)
 
     def writers(self, copies: DataFrame) -> dict[str, DataStreamWriter]:
         return {"publish": self.each_batch(copies.where(F.isnotnull("open_time")), self._publish)}

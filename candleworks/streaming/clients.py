@@ -5,7 +5,9 @@ which would hand all of that to one task, each batch is put behind the few rows
 through the table operator.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,13 +17,13 @@ from candleworks.operators.revisions import newest
 from candleworks.operators.skew import Lookup, lookup_join
 from candleworks.operators.subscribers import EVENT_ORDER, JOIN, PAIR
 from candleworks.operators.throttle import RateLimit
-from candleworks.sources.outputs import BatchFolder, KeyedTable
 from candleworks.streaming.job import StreamJob
 
 _REQUESTS = "request_id bigint, client_id string, requested_at timestamp"
 _DECISIONS = f"{_REQUESTS}, in_window int, admitted boolean"
 
 
+@dataclass
 class LiveRateLimit(StreamJob):
     """Writes one decision per keyed request of a stream in ``(requested_at, request_id)`` order.
 
@@ -31,11 +33,11 @@ class LiveRateLimit(StreamJob):
 
     name = "live-rate-limit"
 
-    def __init__(self, spark: SparkSession, folder: str, rate: RateLimit = RateLimit()):
-        super().__init__(spark, folder)
-        self.rate = rate
-        self.decisions = BatchFolder(spark, f"{folder}/decisions", _DECISIONS)
-        self._unexpired = BatchFolder(spark, f"{folder}/state", _REQUESTS)
+    rate: RateLimit = RateLimit()
+
+    def __post_init__(self):
+        self.decisions = self.batch_folder("decisions", _DECISIONS)
+        self._unexpired = self.batch_folder("state", _REQUESTS)
 
     def writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
         calls = requests.select("request_id", "client_id", "requested_at")
@@ -59,6 +61,7 @@ class LiveRateLimit(StreamJob):
         self._unexpired.append(admissions.where(micros > now - self.rate.seconds * SECOND), token)
 
 
+@dataclass
 class SubscriberSessions(StreamJob):
     """Keeps a table of sessions up to date from a stream in ``(happened_at, event_id)`` order.
 
@@ -68,11 +71,9 @@ class SubscriberSessions(StreamJob):
 
     name = "subscriber-sessions"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.sessions = KeyedTable(
-            spark,
-            f"{folder}/sessions",
+    def __post_init__(self):
+        self.sessions = self.keyed_table(
+            "sessions",
             "join_event_id bigint, stream_id string, subscriber_id string, joined_at timestamp, "
             "ended_at timestamp, end_kind string, seconds double, end_event_id bigint",
             [*PAIR, "join_event_id"],

@@ -1,8 +1,9 @@
 """From landed exchange responses to candle topics, and on to relative strength topics."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +14,7 @@ from candleworks.operators.payloads import candle_payload, parse_candles
 from candleworks.operators.revisions import newest
 from candleworks.operators.skew import Lookup
 from candleworks.schemas import SERIES
-from candleworks.sources.outputs import BatchFolder, KeyedTable, save
+from candleworks.sources.outputs import save
 from candleworks.sources.results import last_published, topic_sink
 from candleworks.sources.storage import checkpoint, together
 from candleworks.sources.topics import FolderTopics, Outbox, Topics, header
@@ -26,6 +27,7 @@ _RSI_FIELDS = "open_time timestamp, close_price double, rsi double"
 _RSI_NOISE = 1e-10
 
 
+@dataclass
 class CandleIngest(StreamJob):
     """Publishes every sound entry of every poll to its series' topic, and quarantines the rest.
 
@@ -35,19 +37,14 @@ class CandleIngest(StreamJob):
     name = "candle-ingest"
     headers = feed.ENTRY_ORDER
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        topics: Topics | None = None,
-        prefix: str = DEFAULT_PREFIX,
-        labels: Mapping[str, object] | None = None,
-    ):
-        super().__init__(spark, folder)
-        self.topics = topics or FolderTopics(spark, f"{folder}/topics")
-        self.prefix, self.labels = prefix, dict(labels or {})
-        self.quarantine = BatchFolder(spark, f"{folder}/quarantine", feed.REJECTS)
-        self._seen = KeyedTable(spark, f"{folder}/state", "poll_id bigint", ["poll_id"])
+    topics: Topics | None = None
+    prefix: str = DEFAULT_PREFIX
+    labels: Mapping[str, object] = field(default_factory=dict)
+
+    def __post_init__(self):
+        self.topics = self.topics or FolderTopics(self.spark, f"{self.folder}/topics")
+        self.quarantine = self.batch_folder("quarantine", feed.REJECTS)
+        self._seen = self.keyed_table("state", "poll_id bigint", ["poll_id"])
 
     def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
         return {"publish": self._writer(responses, feed.decode)}

@@ -1,10 +1,13 @@
 """What all streaming jobs share: a folder for progress and outputs, and a clock for deadlines."""
 
+import logging
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass, field
 from datetime import datetime
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candleworks.functions.times import SECOND, floor_time
 from candleworks.sources import storage
+from candleworks.sources.outputs import BatchFolder, KeyedTable
 from candleworks.sources.tables import Replay
 
 ARRIVAL = "arrival"
 
+_LOG = logging.getLogger(__name__)
+
 # Later than any deadline, and still far from overflowing a timestamp.
 _END_OF_TIME_MICROS = 2**62
 
@@ -23,18 +29,22 @@ _END_OF_TIME_MICROS = 2**62
 _LONGEST_WAIT_SECONDS = 10**12 - 1
 
 
+@dataclass
 class StreamJob(ABC):
     """One or more streaming queries that keep their progress in ``folder``.
 
     Stopping a job pauses it. Starting it again on the same folder goes on where it stopped.
     """
 
-    name: str
+    name: ClassVar[str]
+
+    spark: SparkSession
+    folder: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        # Spark refuses two running queries of one name, and a session may run this job on several folders.
-        self.query_name = f"{self.name}-{zlib.crc32(folder.encode()):08x}"
+    @property
+    def query_name(self) -> str:
+        """Spark refuses two running queries of one name, and a session may run this job on several folders."""
+        return f"{self.name}-{zlib.crc32(self.folder.encode()):08x}"
 
     @abstractmethod
     def writers(self, *sources: DataFrame) -> dict[str, DataStreamWriter]:
@@ -52,7 +62,7 @@ class StreamJob(ABC):
             on_failure.pop_all()
         return queries
 
-    def run(self, *sources: DataFrame, every: str | None = None) -> None:
+    def run(self, *sources: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Like :meth:`start`, but wait for the end. If one query fails, the others are stopped."""
         queries = self.start(*sources, every=every)
         try:
@@ -61,6 +71,7 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        return queries
 
     def replay(self, data_dir: str, *names: str, tables: Sequence[DataFrame] = ()) -> None:
         """Run on the named archived tables in arrival order, to their end. ``tables`` are further sources."""
@@ -70,8 +81,9 @@ class StreamJob(ABC):
             for replay in replays:
                 replay.land_next()
             if not any(replay.slices for replay in replays):
-                return self._run_last_batch(*sources)
+                break
             self.run(*sources)
+        self._run_last_batch(*sources)
 
     def _run_last_batch(self, *sources: DataFrame) -> None:
         self.run(*sources)
@@ -89,6 +101,14 @@ class StreamJob(ABC):
 
         return stream.writeStream.foreachBatch(handle)
 
+    def batch_folder(self, output: str, schema: str) -> BatchFolder:
+        """An output of this job for :meth:`each_batch` to append to."""
+        return BatchFolder(self.spark, f"{self.folder}/{output}", schema)
+
+    def keyed_table(self, output: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        """An output of this job for :meth:`each_batch` to upsert into."""
+        return KeyedTable(self.spark, f"{self.folder}/{output}", schema, keys)
+
     def to_files(self, stream: DataFrame, output: str) -> DataStreamWriter:
         """Append a stream exactly once to a Parquet folder of this job."""
         return stream.writeStream.format("parquet").option("path", f"{self.folder}/{output}")
@@ -100,6 +120,7 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(path)
 
 
+@dataclass
 class DeadlineJob(StreamJob):
     """A job that holds results back until their deadlines, and whose clock is its input's ``received_at``.
 
@@ -108,9 +129,14 @@ class DeadlineJob(StreamJob):
     arrival order, give or take ``disorder``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = "1 second"):
-        super().__init__(spark, folder)
-        self.disorder = disorder
+    disorder: str = field(default="1 second", kw_only=True)
+
+    def run(self, *sources: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        queries = super().run(*sources, every=every)
+        steps = (step for query in queries for batch in query.recentProgress for step in batch.stateOperators)
+        if any(step.numRowsDroppedByWatermark for step in steps):
+            _LOG.warning("%s ignored rows that came more than %s out of arrival order", self.query_name, self.disorder)
+        return queries
 
     def clocked(self, stream: DataFrame) -> DataFrame:
         """Add the watermarked ``arrival`` second, and the clock's ticks as rows that are otherwise null."""

@@ -1,6 +1,8 @@
 """Jobs on the stream of log entries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,14 +14,14 @@ from candleworks.streaming.job import ARRIVAL, DeadlineJob, StreamJob
 _ALERTS = "service string, window_start timestamp, errors bigint, entries bigint, first_error_at timestamp"
 
 
+@dataclass
 class LogSink(StreamJob):
     """Appends acceptable entries of every level to the log store, and quarantines the others."""
 
     name = "log-sink"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.store = LogStore(spark, f"{folder}/logs")
+    def __post_init__(self):
+        self.store = LogStore(self.spark, f"{self.folder}/logs")
 
     def writers(self, entries: DataFrame) -> dict[str, DataStreamWriter]:
         return {
@@ -31,16 +33,18 @@ class LogSink(StreamJob):
         return self.read_files("quarantine", f"{LOG_ENTRIES}, reason string")
 
 
+@dataclass
 class ErrorAlerts(DeadlineJob):
     """Appends an alert for each service and fixed window with at least ``min_errors`` errors."""
 
     name = "error-alerts"
 
-    def __init__(self, spark: SparkSession, folder: str, min_errors: int = 5, window: str = "5 minutes"):
-        super().__init__(spark, folder)
-        if min_errors < 1:
-            raise ValueError(f"an alert needs at least 1 error, got {min_errors}")
-        self.min_errors, self.window = min_errors, window
+    min_errors: int = 5
+    window: str = "5 minutes"
+
+    def __post_init__(self):
+        if self.min_errors < 1:
+            raise ValueError(f"an alert needs at least 1 error, got {self.min_errors}")
 
     def writers(self, entries: DataFrame) -> dict[str, DataStreamWriter]:
         error_at = F.when(logs.is_error(), F.col("received_at")).alias("error_at")

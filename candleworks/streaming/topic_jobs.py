@@ -1,6 +1,8 @@
 """Jobs that consume topics: the named analyses, the archive, the schemaless tail and the broadcast."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,14 +13,15 @@ from candleworks.operators.payloads import close_copies, parse_values
 from candleworks.operators.registry import active_periods
 from candleworks.operators.subscribers import connected_periods
 from candleworks.schemas import TOPIC_RECORDS
-from candleworks.sources.outputs import BatchFolder
 from candleworks.sources.results import ResultSink
 from candleworks.sources.storage import checkpoint, together
 from candleworks.streaming.job import StreamJob
 
 _APPEND_POSITION = "struct<appended_at: timestamp, partition_no: int, msg_offset: bigint>"
+_VALUES = "topic string, partition_no int, msg_offset bigint, json_kind string, key_count int, value_json string"
 
 
+@dataclass
 class TopicAnalysis(StreamJob):
     """Keeps an analysis of candle topics up to date, running as ``<job_name>-<analysis_type>``.
 
@@ -29,22 +32,20 @@ class TopicAnalysis(StreamJob):
 
     name = "topic-analysis"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        job_name: str,
-        sink: ResultSink,
-        analysis_type: str = SIMPLE,
-        window_size: int = DEFAULT_WINDOW_SIZE,
-    ):
-        super().__init__(spark, folder)
-        analysis_named(analysis_type)
-        self.query_name, self.sink = f"{job_name}-{analysis_type}", sink
-        self._moving = analysis_type == MOVING_AVERAGE
-        self.table = AverageTable(
-            spark, f"{folder}/state", window_size if self._moving else 1, ["topic"], _APPEND_POSITION
-        )
+    job_name: str
+    sink: ResultSink
+    analysis_type: str = SIMPLE
+    window_size: int = DEFAULT_WINDOW_SIZE
+
+    def __post_init__(self):
+        analysis_named(self.analysis_type)
+        self._moving = self.analysis_type == MOVING_AVERAGE
+        window_size = self.window_size if self._moving else 1
+        self.table = AverageTable(self.spark, f"{self.folder}/state", window_size, ["topic"], _APPEND_POSITION)
+
+    @property
+    def query_name(self) -> str:
+        return f"{self.job_name}-{self.analysis_type}"
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         return {"analyse": self.each_batch(close_copies(records), self._update)}
@@ -69,20 +70,15 @@ class TopicArchive(StreamJob):
         return self.read_files("records", TOPIC_RECORDS)
 
 
+@dataclass
 class TopicTail(StreamJob):
     """Emits each record's position and JSON value, and quarantines payloads that are no JSON."""
 
     name = "topic-tail"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.values = BatchFolder(
-            spark,
-            f"{folder}/values",
-            "topic string, partition_no int, msg_offset bigint, json_kind string, key_count int, "
-            "value_json string",
-        )
-        self.quarantine = BatchFolder(spark, f"{folder}/quarantine", TOPIC_RECORDS)
+    def __post_init__(self):
+        self.values = self.batch_folder("values", _VALUES)
+        self.quarantine = self.batch_folder("quarantine", TOPIC_RECORDS)
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = parse_values(records).withColumn("payload", F.when(F.isnull("json_kind"), F.col("payload")))
@@ -97,6 +93,7 @@ class TopicTail(StreamJob):
         )
 
 
+@dataclass
 class LiveBroadcast(StreamJob):
     """Delivers each record of an active stream to everyone connected at the moment it was appended.
 
@@ -106,9 +103,8 @@ class LiveBroadcast(StreamJob):
 
     name = "live-broadcast"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.deliveries = BatchFolder(spark, f"{folder}/deliveries", f"{TOPIC_RECORDS}, subscriber_id string")
+    def __post_init__(self):
+        self.deliveries = self.batch_folder("deliveries", f"{TOPIC_RECORDS}, subscriber_id string")
 
     def writers(
         self, records: DataFrame, commands: DataFrame, events: DataFrame

@@ -1,6 +1,8 @@
 """Jobs on the stream of single trades, which may be delivered twice or late."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,17 +10,19 @@ from candleworks.functions.times import MILLISECOND, MINUTE, floor_time, shifted
 from candleworks.operators.bars import tick_aggregates, usable_tick
 from candleworks.operators.skew import lookup_join
 from candleworks.schemas import CANDLE, TRADE_TICKS
-from candleworks.sources.outputs import BatchFolder
 from candleworks.sources.storage import checkpoint
 from candleworks.streaming.job import DeadlineJob, at_deadline
 
 
+@dataclass
 class TradeJob(DeadlineJob):
     """A job that waits ``wait_minutes`` for late trades."""
 
-    def __init__(self, spark: SparkSession, folder: str, wait_minutes: int = 2):
-        super().__init__(spark, folder)
-        self.wait = wait_minutes * MINUTE
+    wait_minutes: int = 2
+
+    @property
+    def wait(self) -> int:
+        return self.wait_minutes * MINUTE
 
     def each_trade_once(self, ticks: DataFrame) -> DataFrame:
         """The clocked ticks without repeats. A repeat has its original's arrival time, so state soon expires.
@@ -54,14 +58,13 @@ class LiveBars(TradeJob):
         return self.read_files("late", TRADE_TICKS)
 
 
+@dataclass
 class SlidingAverage(TradeJob):
     """Appends each symbol's plain and volume-weighted mean price for windows that start every minute."""
 
     name = "sliding-average"
 
-    def __init__(self, spark: SparkSession, folder: str, wait_minutes: int = 2, window_minutes: int = 5):
-        super().__init__(spark, folder, wait_minutes)
-        self.window_minutes = window_minutes
+    window_minutes: int = 5
 
     def writers(self, ticks: DataFrame) -> dict[str, DataStreamWriter]:
         price, qty = F.col("price"), F.col("qty")
@@ -85,6 +88,7 @@ class SlidingAverage(TradeJob):
         )
 
 
+@dataclass
 class TradeCheck(TradeJob):
     """Places each trade below, inside or above the range of the published one-minute candle that covers it.
 
@@ -96,11 +100,9 @@ class TradeCheck(TradeJob):
 
     name = "trade-check"
 
-    def __init__(self, spark: SparkSession, folder: str, wait_minutes: int = 2):
-        super().__init__(spark, folder, wait_minutes)
-        self.checked = BatchFolder(
-            spark,
-            f"{folder}/checked",
+    def __post_init__(self):
+        self.checked = self.batch_folder(
+            "checked",
             "trade_id bigint, symbol string, open_time timestamp, price double, low_price double, "
             "high_price double, placement string",
         )

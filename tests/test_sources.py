@@ -48,9 +48,9 @@ def test_a_batch_counts_only_once_and_only_when_complete(spark, tmp_path):
     assert rows_of(folder.latest(before="second")) == [(0,)]
 
 
-def test_a_keyed_table_reads_the_same_through_snapshots(spark, tmp_path):
+def test_a_keyed_table_reads_the_same_through_merged_batches(spark, tmp_path):
     schema = "key string, value int"
-    stored = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    stored = KeyedTable(spark, str(tmp_path), schema, ["key"], fan_in=2)
     for token, rows in enumerate([[("a", 1), ("b", 1)], [("a", None)], [("c", 3)], [("b", 4)], [("c", 5)]]):
         stored.upsert(table(spark, schema, rows), str(token))
     assert rows_of(stored.read()) == [("a", None), ("b", 4), ("c", 5)]

@@ -135,6 +135,17 @@ def test_a_candle_is_emitted_at_its_own_deadline_and_never_again(spark, inbox, f
     assert rows_of(job.candles(), "revision") == [(3,), (4,), (7,)]
 
 
+@pytest.mark.parametrize("disorder, revisions", [("1 hour", [(1,), (2,)]), ("1 second", [(1,)])])
+def test_disorder_is_tolerated_up_to_the_allowance_and_reported_beyond(
+    spark, inbox, folder, caplog, disorder, revisions
+):
+    copies, job = inbox(schemas.CANDLE_REVISIONS), FinalCandles(spark, folder, disorder=disorder)
+    job.run(copies.after(copy_of(30, 1.0, 1)))
+    job.drain(copies.after(copy_of(0, 1.0, 2)))
+    assert rows_of(job.candles(), "revision") == revisions
+    assert ("out of arrival order" in caplog.text) == (len(revisions) == 1)
+
+
 def test_live_indicators_go_on_exactly_where_they_stopped(spark, inbox, folder):
     closes = [None, 10.0, 11.0, None, 13.0, 12.0, 14.0, None, 18.0, 17.0, 19.0, 16.0, 15.0]
     history = [copy_of(minute, close, minute) for minute, close in enumerate(closes)]
