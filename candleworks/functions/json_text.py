@@ -6,11 +6,11 @@ second element, the seal, holds the text's own hash. The seal is read back only
 the entire text, and a text cannot bring its own.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from candleworks.functions.columns import mapped, with_value
+
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
@@ -22,15 +22,6 @@ def utf8_text(payload: Column | str) -> Column:
     return F.try_validate_utf8(F.call_function("string", payload))
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters use as it is.
-
-    Catalyst pushes filters beneath a projection by copying its expressions into them, which would parse a
-    text again for every condition. It does not do so for the output of a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def parse_whole(text: Column, schema: str, seal_shape: str) -> Column:
     """``text`` parsed as ``schema``, or null unless it is one whole JSON value of that shape.
 
@@ -43,7 +34,7 @@ def parse_whole(text: Column, schema: str, seal_shape: str) -> Column:
     def unseal(pair: Column) -> Column:
         return F.when((F.array_size(pair) == 2) & F.contains(F.get(pair, 1).cast("string"), seal), F.get(pair, 0))
 
-    return _with_value(F.from_json(sealed, f"array<{schema}>", STRICT), unseal)
+    return with_value(F.from_json(sealed, f"array<{schema}>", STRICT), unseal)
 
 
 def is_object(text: Column) -> Column:
@@ -89,14 +80,8 @@ def top_level_fields(json_object: Column) -> Column:
             F.filter(backwards, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
         )
 
-    return F.transform(_with_value(F.reverse(entries), last_of_each_key), describe)
-
-
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    return F.transform(with_value(F.reverse(entries), last_of_each_key), describe)
 
 
 def _kind_by_start(first: Column, string_start: str) -> Column:
-    kinds = F.create_map(*(F.lit(part) for pair in {**_KIND_BY_START, string_start: "string"}.items() for part in pair))
-    return F.coalesce(F.try_element_at(kinds, first), F.lit("number"))
+    return F.coalesce(mapped(first, {**_KIND_BY_START, string_start: "string"}), F.lit("number"))

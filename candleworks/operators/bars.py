@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions import intervals
+from candleworks.functions.columns import mapped
 from candleworks.functions.times import MILLISECOND, MINUTE, floor_time
 from candleworks.schemas import AMOUNTS, CANDLE_FIELDS, SERIES
 
@@ -56,13 +57,9 @@ def resample(candles: DataFrame, targets_by_source: Mapping[str, Sequence[str]])
             if not intervals.nests(source, target):
                 raise ValueError(f"{source} candles do not nest in {target} candles")
     source = F.col("source_code")
-    target_lists = F.create_map(
-        *(F.lit(part) for code, targets in targets_by_source.items() for part in (code, sorted(set(targets))))
-    )
+    targets = mapped(source, {code: sorted(set(targets)) for code, targets in targets_by_source.items()})
     sources = candles.where(F.col("interval_code").isin(*targets_by_source) & on_grid())
-    paired = sources.withColumnRenamed("interval_code", "source_code").withColumn(
-        "interval_code", F.explode(target_lists[source])
-    )
+    paired = sources.withColumnRenamed("interval_code", "source_code").withColumn("interval_code", F.explode(targets))
     span = F.unix_micros("close_time") + MILLISECOND - F.unix_micros("open_time")
     keys = ("symbol", "source_code", "interval_code")
     return _roll_up(paired, keys).select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from candleworks.functions.times import HOUR, floor_div
 from candleworks.operators.components import connected_components
 from candleworks.operators.skew import Lookup, lookup_join
-from candleworks.operators.timeline import Timeline, position
+from candleworks.settings import shuffle_partitions
 from candleworks.sources.storage import checkpoint
 
 # The task functions travel with the job, so executors need not have this package installed.
@@ -42,75 +42,89 @@ def closest_peers(
     returns: DataFrame, peers: int = 5, min_shared: int = 20, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
     """For each symbol in hourly ``returns``, the peers with the highest correlation, ties by name."""
-    returns = checkpoint(returns)
-    symbols = _numbered_symbols(returns)
-    candidates = _compare_tiles(symbols.join(returns), partial(_best_of_each_row, peers), min_shared, tile_symbols)
-    best_first = Window.partitionBy("a").orderBy(F.rint(F.col("correlation") * 10**_TIE_DECIMALS).desc(), "b")
-    best = candidates.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= peers)
-    named = best.join(symbols.table.toDF("symbol", "a"), "a")
-    return lookup_join(named, symbols.table.toDF("peer", "b"), ["b"]).select(
-        "symbol", "peer", "place", "shared_hours", "correlation"
+    tiles = _Tiles(returns, tile_symbols)
+    candidates = (
+        tiles.compare(partial(_best_of_each_row, peers), min_shared)
+        .join(tiles.symbols.select("symbol", F.col("number").alias("a")), "a")
+        .transform(lookup_join, tiles.symbols.selectExpr("symbol as peer", "number as b"), ["b"])
     )
+    best_first = Window.partitionBy("symbol").orderBy(F.rint(F.col("correlation") * 10**_TIE_DECIMALS).desc(), "peer")
+    ranked = candidates.withColumn("place", F.row_number().over(best_first))
+    return ranked.where(F.col("place") <= peers).select("symbol", "peer", "place", "shared_hours", "correlation")
 
 
 def linked_groups(
     returns: DataFrame, threshold: float = 0.8, min_shared: int = 20, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
     """Each symbol's group of symbols that chains of strong correlations connect, named after its first."""
-    returns = checkpoint(returns)
-    symbols = _numbered_symbols(returns)
-    links = _compare_tiles(symbols.join(returns), partial(_spanning_forest, threshold), min_shared, tile_symbols)
-    members = connected_components(symbols.table, "number", links)
+    tiles = _Tiles(returns, tile_symbols)
+    links = tiles.compare(partial(_spanning_forest, threshold), min_shared)
+    members = connected_components(tiles.symbols.select("symbol", "number"), "number", links)
     groups = members.groupBy("component").agg(F.min("symbol").alias("group_name"), F.count("*").alias("group_size"))
     return lookup_join(members, groups, ["component"]).select("symbol", "group_name", "group_size")
 
 
-def _numbered_symbols(returns: DataFrame) -> Lookup:
-    """Symbols numbered from 0 in code point order, so that numbers break ties as names would."""
-    symbols = returns.select("symbol").distinct().withColumn("market", F.lit(0))
-    numbered = Timeline.of(symbols, ["market"], ["symbol"]).running(number=position()).rows
-    return Lookup(numbered.select("symbol", (F.col("number") - 1).alias("number")), ["symbol"])
+class _Tiles:
+    """Symbols hashed into tiles. Within a tile their slots follow their names, so slots break ties as names do."""
 
-
-def _compare_tiles(returns: DataFrame, choose: _Choice, min_shared: int, tile_symbols: int) -> DataFrame:
-    instant = F.unix_micros("open_time")
-    hour = floor_div(instant, HOUR)
-    cell = F.struct(
-        F.pmod("number", F.lit(tile_symbols)).cast("int").alias("slot"),
-        F.pmod(hour, F.lit(SLAB_HOURS)).cast("int").alias("hour"),
-        "log_return",
-    )
-    # Times off the hour can only meet times that are off by as much, so they get slabs of their own.
-    panels = returns.groupBy(
-        F.pmod(instant, F.lit(HOUR)).alias("phase"),
-        floor_div(hour, SLAB_HOURS).alias("slab"),
-        floor_div(F.col("number"), tile_symbols).alias("tile"),
-    ).agg(F.collect_list(cell).alias("cells"))
-    last_tile = (returns.agg(F.max("number")).first()[0] or 0) // tile_symbols
-    left = panels.toDF("phase", "slab", "tile_a", "left").withColumn(
-        "tile_b", F.explode(F.sequence("tile_a", F.lit(last_tile)))
-    )
-    right = panels.toDF("phase", "slab", "tile_b", "right").withColumn(
-        "tile_a", F.explode(F.sequence(F.lit(0), "tile_b"))
-    )
-
-    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = np.zeros((6, tile_symbols, tile_symbols))
-        for batch in batches:
-            for left_cells, right_cells in zip(batch["left"], batch["right"]):
-                _add_slab(moments, left_cells.values, right_cells.values)
-        numbers, shared, correlation = _correlations(moments, key[0].as_py(), key[1].as_py(), min_shared)
-        rows, columns = choose(correlation)
-        yield pa.record_batch(
-            [numbers[rows], numbers[columns], shared[rows, columns], correlation[rows, columns]],
-            names=["a", "b", "shared_hours", "correlation"],
+    def __init__(self, returns: DataFrame, tile_symbols: int):
+        returns = checkpoint(returns)
+        names = returns.select("symbol").distinct()
+        self.count = names.count() // tile_symbols + 1
+        slotted = (
+            names.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(self.count)))
+            .withColumn("slot", F.row_number().over(Window.partitionBy("tile").orderBy("symbol")) - 1)
+            .withColumn("number", F.col("slot").cast("long") * self.count + F.col("tile"))
+        )
+        slots = Lookup(slotted, ["symbol"])
+        self.symbols, self.returns = slots.table, slots.join(returns)
+
+    def compare(self, choose: _Choice, min_shared: int) -> DataFrame:
+        """The pairs of symbol numbers ``a`` and ``b`` that ``choose`` picks from every two tiles."""
+        tiles, slots = self.count, (self.symbols.agg(F.max("slot")).first()[0] or 0) + 1
+
+        def compare_two(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            moments = np.zeros((6, slots, slots))
+            for batch in batches:
+                for left_cells, right_cells in zip(batch["left"], batch["right"]):
+                    _add_slab(moments, left_cells.values, right_cells.values)
+            members = [np.arange(slots) * tiles + tile for tile in dict.fromkeys(tile.as_py() for tile in key)]
+            shared, correlation = _correlations(moments, len(members) == 1, min_shared)
+            rows, columns = choose(correlation)
+            numbers = np.concatenate(members)
+            yield pa.record_batch(
+                [numbers[rows], numbers[columns], shared[rows, columns], correlation[rows, columns]],
+                names=["a", "b", "shared_hours", "correlation"],
+            )
+
+        schema = "a bigint, b bigint, shared_hours bigint, correlation double"
+        return checkpoint(self._shared_slabs().groupBy("tile_a", "tile_b").applyInArrow(compare_two, schema))
+
+    def _shared_slabs(self) -> DataFrame:
+        """For every two tiles and slab in which both have returns, their ``left`` and ``right`` panel."""
+        return (
+            self._panels()
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))))
+            .withColumns({"tile_a": F.least("tile", "other"), "tile_b": F.greatest("tile", "other")})
+            # Comparing costs far more than the input's size suggests, so the partitions must not be coalesced.
+            .repartition(shuffle_partitions(self.returns.sparkSession), "tile_a", "tile_b")
+            .groupBy("tile_a", "tile_b", "phase", "slab")
+            .agg(
+                F.min_by("cells", "tile").alias("left"),
+                F.max_by("cells", "tile").alias("right"),
+                F.count("*").alias("panels"),
+            )
+            .where((F.col("panels") == 2) | (F.col("tile_a") == F.col("tile_b")))
         )
 
-    return (
-        left.join(right.hint("merge"), ["tile_a", "tile_b", "phase", "slab"])
-        .groupBy("tile_a", "tile_b")
-        .applyInArrow(compare, "a bigint, b bigint, shared_hours bigint, correlation double")
-    )
+    def _panels(self) -> DataFrame:
+        """The returns of each tile and slab in one row. Times off the hour get slabs of their own ``phase``."""
+        instant = F.unix_micros("open_time")
+        hour = floor_div(instant, HOUR)
+        cell = F.struct("slot", F.pmod(hour, F.lit(SLAB_HOURS)).cast("int").alias("hour"), "log_return")
+        return self.returns.groupBy(
+            F.pmod(instant, F.lit(HOUR)).alias("phase"), floor_div(hour, SLAB_HOURS).alias("slab"), "tile"
+        ).agg(F.collect_list(cell).alias("cells"))
 
 
 def _add_slab(moments: np.ndarray, left_cells: pa.StructArray, right_cells: pa.StructArray) -> None:
@@ -159,22 +173,20 @@ def _direct_moments(row: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.stack([(~np.isnan(x)).sum(axis=1), *means[..., 0], *np.nansum([x * x, y * y, x * y], axis=2)])
 
 
-def _correlations(moments: np.ndarray, tile_a: int, tile_b: int, min_shared: int) -> tuple[np.ndarray, ...]:
-    """The symbol numbers of both tiles, with symmetric matrices of their shared hours and correlations."""
+def _correlations(moments: np.ndarray, same_tile: bool, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
+    """Symmetric matrices of shared hours and correlations over the slots of one tile, or of two in a row."""
     count, _, _, spread_x, spread_y, joint = moments
-    size = len(count)
-    numbers = np.unique([np.arange(size) + tile_a * size, np.arange(size) + tile_b * size])
-    offset = len(numbers) - size
+    offset = 0 if same_tile else len(count)
     comparable = (count >= min_shared) & (spread_x > 0) & (spread_y > 0)
-    pairs = np.nonzero(comparable if offset else np.triu(comparable, 1))
+    pairs = np.nonzero(np.triu(comparable, 1) if same_tile else comparable)
     rows, columns = pairs[0], pairs[1] + offset
-    shared = np.zeros((len(numbers),) * 2, dtype=np.int64)
+    shared = np.zeros((len(count) + offset,) * 2, dtype=np.int64)
     correlation = np.full(shared.shape, np.nan)
     shared[rows, columns] = shared[columns, rows] = count[pairs]
     correlation[rows, columns] = correlation[columns, rows] = np.clip(
         joint[pairs] / np.sqrt(spread_x[pairs] * spread_y[pairs]), -1, 1
     )
-    return numbers, shared, correlation
+    return shared, correlation
 
 
 def _best_of_each_row(peers: int, correlation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

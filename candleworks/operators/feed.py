@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.functions.columns import computed_once
 from candleworks.functions.intervals import nominal_length
-from candleworks.functions.json_text import computed_once, parse_whole
+from candleworks.functions.json_text import parse_whole
 from candleworks.functions.names import DEFAULT_PREFIX, stream_id
 from candleworks.functions.times import SECOND, seconds_between, shifted
 from candleworks.operators.revisions import newest

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candleworks.functions.columns import mapped
 from candleworks.functions.json_text import is_object, top_level_fields
 from candleworks.functions.times import SECOND, floor_div, iso_text, utc_day
 from candleworks.operators.timeline import Timeline, previous, total
@@ -25,8 +26,7 @@ ARRIVAL_ORDER = ("received_at", "log_id")
 
 def severity(level: Column | str = "log_level") -> Column:
     """The severity of a level name in any case. Names are not trimmed."""
-    known = F.create_map(*(F.lit(part) for pair in SEVERITIES.items() for part in pair))
-    return F.coalesce(F.try_element_at(known, F.upper(level)), F.lit(SEVERITIES["INFO"]))
+    return F.coalesce(mapped(F.upper(level), SEVERITIES), F.lit(SEVERITIES["INFO"]))
 
 
 def is_error() -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.functions.json_text import STRICT, computed_once, is_object, json_kind, key_count, utf8_text
+from candleworks.functions.columns import computed_once
+from candleworks.functions.json_text import STRICT, is_object, json_kind, key_count, utf8_text
 from candleworks.functions.names import DEFAULT_PREFIX, series_of
 from candleworks.functions.times import UTC_JSON, parse_iso_time
 from candleworks.operators.revisions import newest

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.functions.columns import computed_once
 from candleworks.functions.intervals import bucket_close, bucket_index, bucket_start
 from candleworks.functions.times import floor_div
 from candleworks.operators.bars import on_grid
@@ -49,20 +50,21 @@ def fill_gaps(candles: DataFrame, longest_gap: int = 100) -> DataFrame:
 def broken_rules(candles: DataFrame) -> DataFrame:
     """One row per candle and rule that it breaks. A comparison with a null breaks nothing."""
     names = F.array(*(F.when(broken, name) for name, broken in _rules().items()))
-    listed = candles.select(*CANDLE_KEY, F.explode(names).alias("rule_name"), "revision")
+    placed = computed_once(candles, "bucket", bucket_index("open_time", F.col("interval_code")))
+    listed = placed.select(*CANDLE_KEY, F.explode(names).alias("rule_name"), "revision")
     return listed.where(F.isnotnull("rule_name"))
 
 
 def _rules() -> dict[str, Column]:
-    code = F.col("interval_code")
+    code, bucket = F.col("interval_code"), F.col("bucket")
     return {
         "missing_field": F.greatest(*map(F.isnull, CANDLE_FIELDS)),
         "price_not_positive": F.least(*PRICES) <= 0,
         "price_order": (F.col("low_price") > F.least(*PRICES)) | (F.col("high_price") < F.greatest(*PRICES)),
         "negative_amount": F.least(*AMOUNTS) < 0,
         "taker_above_volume": F.col("taker_buy_base") > F.col("volume"),
-        "off_grid": ~on_grid().eqNullSafe(True),
-        "wrong_close_time": F.col("close_time") != bucket_close(bucket_index("open_time", code), code),
+        "off_grid": ~F.col("open_time").eqNullSafe(bucket_start(bucket, code)),
+        "wrong_close_time": F.col("close_time") != bucket_close(bucket, code),
     }
 
 

@@ -4,9 +4,10 @@ Commands apply in ``(issued_at, command_id)`` order. The first start makes a str
 switch it, and the first stop after that start ends it for good. Every other command does nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.functions.columns import mapped
 from candleworks.functions.intervals import nominal_length
 from candleworks.functions.times import MINUTE, SECOND, seconds_between
 from candleworks.operators.periods import PeriodIndex
@@ -63,7 +64,7 @@ def registry(commands: DataFrame) -> DataFrame:
     last_applied = F.coalesce("stop", F.greatest("start", "switch"))
     return started.table.join(final_stops, "stream_id", "left").select(
         "stream_id",
-        _status_after(last_applied["command"]).alias("status"),
+        mapped(last_applied["command"], STATUS_AFTER).alias("status"),
         "config.*",
         F.col("start")["issued_at"].alias("started_at"),
         last_applied["issued_at"].alias("last_updated"),
@@ -77,7 +78,7 @@ def status_history(commands: DataFrame) -> DataFrame:
     log = Timeline.of(known, ["stream_id"], _ORDER).running(started=highest_before(command == START))
     # Before the first start only a start counts, and after it anything but a start does.
     counted = log.where(F.col("started").eqNullSafe(True) != (command == START))
-    compared = counted.with_columns(status=_status_after(command)).running(
+    compared = counted.with_columns(status=mapped(command, STATUS_AFTER)).running(
         stopped=highest_before(command == STOP), status_before=previous("status")
     )
     changes = compared.where(~F.col("stopped").eqNullSafe(True) & ~F.col("status").eqNullSafe(F.col("status_before")))
@@ -117,8 +118,3 @@ def staleness(commands: DataFrame, records: DataFrame, tolerated_intervals: int
         (silence / SECOND).alias("silent_seconds"),
         F.coalesce(silence > tolerated, F.lit(True)).alias("stale"),
     )
-
-
-def _status_after(command: Column) -> Column:
-    statuses = F.create_map(*(F.lit(word) for pair in STATUS_AFTER.items() for word in pair))
-    return F.try_element_at(statuses, command)

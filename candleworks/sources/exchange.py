@@ -13,12 +13,11 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.operators.feed import RETRY_SECONDS
 from candleworks.operators.revisions import newest
-from candleworks.operators.timeline import Timeline, position
 from candleworks.schemas import SERIES
 from candleworks.sources.storage import checkpoint
 
@@ -107,10 +106,10 @@ class HttpExchange:
     tasks: int = 8
 
     def answers(self, subscriptions: DataFrame) -> DataFrame:
-        queue = Timeline.of(subscriptions.withColumn("queue", F.lit(0)), ["queue"], SERIES)
-        numbered = queue.running(poll_id=position()).rows.drop("queue")
+        lane = F.pmod(F.hash(*SERIES), F.lit(self.tasks))
+        number = F.row_number().over(Window.partitionBy(lane).orderBy(*SERIES)).cast("long") * self.tasks + lane
         # Counting on from the clock gives later polls greater ids without any stored counter.
-        calls = numbered.withColumn("poll_id", F.col("poll_id") + time.time_ns())
+        calls = subscriptions.withColumn("poll_id", number + time.time_ns())
         schema = f"{calls.schema.toNullable().toDDL()}, polled_at bigint, http_status int, body string"
         # Polling is not repeatable, so its outcome is fixed before anything reads it.
         polled = checkpoint(calls.repartition(self.tasks, *SERIES).mapInArrow(self.endpoint.poll_all, schema))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from candleworks.functions.columns import computed_once
 from candleworks.functions.names import DEFAULT_PREFIX, stream_id
 from candleworks.operators.analyses import Analysis
 from candleworks.operators.averages import DEFAULT_WINDOW_SIZE, full_window_mean, require_window_size
@@ -30,7 +31,7 @@ class FinalCandles(DeadlineJob):
 
     def writers(self, copies: DataFrame) -> dict[str, DataStreamWriter]:
         deadline = F.col("deadline")
-        dated = copies.withColumn("deadline", copy_deadline())
+        dated = computed_once(copies, "deadline", copy_deadline())
         values = (F.max_by(name, "revision").alias(name) for name in (*CANDLE_VALUES, "revision"))
         final = at_deadline(self.clocked(dated), CANDLE_KEY, deadline, *values)
         reason = F.when(deadline.isNull(), "not_a_candle").when(F.col("received_at") >= deadline, "late")
