@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks import schemas
-from candleworks.functions.names import DEFAULT_PREFIX
+from candleworks.functions.names import DEFAULT_PREFIX, RESULT_PREFIX
 from candleworks.jobs.candle_table import CandleTable
 from candleworks.jobs.polling import poll_once
 from candleworks.jobs.publishing import publish_messages
@@ -89,7 +89,11 @@ def analyse(spark: SparkSession, arguments: Arguments) -> None:
     """Keep an analysis of candle topics up to date, running as <name>-<type>."""
     sink = _result_sink(spark, arguments.sink, arguments.type)
     job = TopicAnalysis(spark, arguments.job_dir, arguments.name, sink, arguments.type, arguments.window_size)
-    job.run(open_topics(spark, arguments.source).stream(arguments.topics), every=arguments.every)
+    source = open_topics(spark, arguments.source).stream(arguments.topics)
+    if not arguments.topics:
+        # Otherwise a job that publishes beside its input would analyse its own results for ever.
+        source = source.where(~source["topic"].startswith(f"{RESULT_PREFIX}-"))
+    job.run(source, every=arguments.every)
 
 
 def rsi_path(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -150,6 +154,7 @@ def read_logs(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("candleworks", description="Market candle jobs on Apache Spark.")
+    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
     shared = {
         "--job-dir": {"required": True, "help": "shared folder for the job's progress and outputs"},
@@ -229,7 +234,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if arguments.action is list_queries:
         list_queries()
         return
-    result = arguments.action(spark or build_session(f"candleworks-{arguments.command}"), arguments)
+    spark = spark or build_session(f"candleworks-{arguments.command}", dict(arguments.conf))
+    result = arguments.action(spark, arguments)
     if result is not None and arguments.output:
         save(result, arguments.output)
     elif result is not None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candleworks.functions.intervals import CODES
 
 DEFAULT_PREFIX = "venue"
+RESULT_PREFIX = "analysis"
 
 
 def stream_id(
@@ -26,4 +27,4 @@ def series_of(topic: Column | str = "topic", prefix: str = DEFAULT_PREFIX) -> di
 
 def result_topic(analysis_type: str, topic: Column | str = "topic") -> Column:
     """The topic that receives the results of an analysis of ``topic``."""
-    return F.concat(F.lit(f"analysis-{analysis_type}-"), topic)
+    return F.concat(F.lit(f"{RESULT_PREFIX}-{analysis_type}-"), topic)

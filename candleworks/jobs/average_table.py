@@ -13,7 +13,7 @@ from candleworks.operators.skew import lookup_join
 from candleworks.operators.timeline import Timeline
 from candleworks.schemas import SERIES
 from candleworks.sources.outputs import KeyedTable
-from candleworks.sources.storage import checkpoint, together
+from candleworks.storage import checkpoint, together
 
 
 class AverageTable:

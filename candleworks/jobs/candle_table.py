@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candleworks.operators.revisions import current_candles
 from candleworks.schemas import CANDLE, CANDLE_KEY, CANDLE_REVISIONS
 from candleworks.sources.outputs import BatchFolder, KeyedTable
-from candleworks.sources.storage import together
+from candleworks.storage import together
 
 _STORED = (
     f"symbol string, interval_code string, {CANDLE}, revision bigint, inserted_load int, kept_load int, "

@@ -12,7 +12,7 @@ from candleworks.operators.subscriptions import first_per_series
 from candleworks.schemas import FEED_RESPONSES
 from candleworks.sources.exchange import Exchange
 from candleworks.sources.outputs import BatchFolder
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 
 def poll_once(

@@ -7,8 +7,8 @@ from candleworks.functions.json_text import is_object
 from candleworks.functions.names import DEFAULT_PREFIX, stream_id
 from candleworks.operators.payloads import candle_payload
 from candleworks.sources.outputs import save
-from candleworks.sources.storage import checkpoint, together
 from candleworks.sources.topics import Outbox, Topics
+from candleworks.storage import checkpoint, together
 
 
 def publish_candles(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candleworks.operators.skew import lookup_join
 from candleworks.operators.timeline import Timeline, previous
 from candleworks.schemas import CANDLE_KEY, PRICES, SERIES
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 FEATURES = ("price_move", "price_range", "log_volume")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candleworks.operators.logs import is_error
 from candleworks.operators.skew import lookup_join
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 WILDCARD = "<*>"
 

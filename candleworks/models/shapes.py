@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candleworks.operators.timeline import Timeline, previous
 from candleworks.schemas import CANDLE_KEY
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 FEATURES = ("body", "taker_share")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions import intervals
 from candleworks.functions.columns import mapped
-from candleworks.functions.times import MILLISECOND, MINUTE, floor_time
+from candleworks.functions.times import DAY, MILLISECOND, MINUTE, floor_time
 from candleworks.schemas import AMOUNTS, CANDLE_FIELDS, SERIES
 
 
@@ -37,13 +37,19 @@ def tick_aggregates() -> list[Column]:
 def bars_from_ticks(ticks: DataFrame, codes: Sequence[str] = intervals.CODES) -> DataFrame:
     """Candles of every given interval from single trades, each trade counted once.
 
-    Ticks are aggregated only into minutes. Every other interval is rolled up from those.
+    Ticks are aggregated only into minutes. A symbol's day of minutes is then brought together, so that
+    every other interval is all but finished before the last shuffle.
     """
     for code in codes:
         intervals.require_known(code)
     once = ticks.where(usable_tick()).select("trade_id", "symbol", "traded_at", "price", "qty", "taker_buy")
-    minutes = once.distinct().groupBy("symbol", floor_time("traded_at", MINUTE).alias("open_time"))
-    targets = minutes.agg(*tick_aggregates()).withColumn("interval_code", F.explode(F.lit(sorted(set(codes)))))
+    targets = (
+        once.distinct()
+        .groupBy("symbol", floor_time("traded_at", MINUTE).alias("open_time"))
+        .agg(*tick_aggregates())
+        .repartition("symbol", floor_time("open_time", DAY))
+        .withColumn("interval_code", F.explode(F.lit(sorted(set(codes)))))
+    )
     return _roll_up(targets, SERIES).select(*SERIES, *CANDLE_FIELDS)
 
 

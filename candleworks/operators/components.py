@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.operators.skew import Lookup
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:

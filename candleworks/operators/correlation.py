@@ -20,7 +20,7 @@ from candleworks.functions.times import HOUR, floor_div
 from candleworks.operators.components import connected_components
 from candleworks.operators.skew import Lookup, lookup_join
 from candleworks.settings import shuffle_partitions
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,7 @@ from candleworks.operators.revisions import newest
 from candleworks.operators.skew import lookup_join
 from candleworks.operators.timeline import Timeline, latest
 from candleworks.schemas import CANDLE_FIELDS, CANDLE_TYPES, SERIES
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 HTTP_ERROR = "http_error"
 NOT_AN_ARRAY = "not_an_array"

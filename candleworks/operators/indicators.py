@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candleworks.operators.smoothing import POSITION, Smoother, exponential_average, smooth, wilder_average
 from candleworks.operators.timeline import Timeline, position, previous, total
 from candleworks.schemas import CANDLE_KEY, SERIES
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 DEFAULT_PERIOD = 14
 

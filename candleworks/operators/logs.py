@@ -7,7 +7,7 @@ from candleworks.functions.columns import mapped
 from candleworks.functions.json_text import is_object, top_level_fields
 from candleworks.functions.times import SECOND, floor_div, iso_text, utc_day
 from candleworks.operators.timeline import Timeline, previous, total
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 # The level names and severities of Python's logging module. Any other name counts as INFO.
 SEVERITIES = {

@@ -10,7 +10,7 @@ from candleworks.operators.skew import lookup_join
 from candleworks.operators.subscriptions import DEFAULT_LIMIT, MAX_LIMIT
 from candleworks.operators.timeline import Timeline, highest_before, latest, total
 from candleworks.schemas import CANDLE_KEY, PRICES, SERIES
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 
 def newest_candles(candles: DataFrame, limits: DataFrame) -> DataFrame:

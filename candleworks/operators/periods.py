@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.times import floor_div
 from candleworks.operators.skew import Lookup
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 _GRID = ("_origin", "_horizon", "_width")
 _CELL = "_cell"

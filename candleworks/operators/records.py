@@ -9,7 +9,7 @@ from candleworks.operators.payloads import parse_candles
 from candleworks.operators.skew import lookup_join
 from candleworks.operators.timeline import Timeline, position
 from candleworks.schemas import APPEND_ORDER
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 
 def catalog(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:

@@ -13,7 +13,7 @@ from candleworks.functions.times import MINUTE, SECOND, seconds_between
 from candleworks.operators.periods import PeriodIndex
 from candleworks.operators.skew import Lookup, lookup_join
 from candleworks.operators.timeline import Timeline, following, highest_before, position, previous
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 START = "start"
 STOP = "stop"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.intervals import waiting_deadline
-from candleworks.operators.timeline import Timeline, highest_before
+from candleworks.operators.timeline import Timeline, highest_before, previous
 from candleworks.schemas import CANDLE_KEY, CANDLE_VALUES, SERIES
 
 
@@ -62,29 +62,21 @@ def changed_copies(copies: DataFrame) -> DataFrame:
 
 def repetition_by_series(copies: DataFrame) -> DataFrame:
     """Per series, how many copies came, how many candles really changed and how many copies were overtaken."""
-    has_time = F.isnotnull("open_time")
-    variants = copies.groupBy(*CANDLE_KEY, *CANDLE_VALUES).agg(F.count("*").alias("copies"))
-    candles = variants.groupBy(*CANDLE_KEY).agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
-    totals = candles.groupBy(*SERIES).agg(
-        F.sum("copies").alias("copies"),
-        F.sum(F.when(has_time, 0).otherwise(F.col("copies"))).alias("unkeyed"),
-        F.count("open_time").alias("candles"),
-        F.count_if(has_time & (F.col("variants") > 1)).alias("changed"),
-        F.max(F.when(has_time, F.col("copies")).otherwise(0)).alias("most_copies"),
-    )
-
     # Negated, the earliest arrival among the greater revisions is a running maximum.
-    arrivals = copies.where(has_time).select(*CANDLE_KEY, "revision", (-F.unix_micros("received_at")).alias("lead"))
-    overtaken = (
-        Timeline.of(arrivals, CANDLE_KEY, ["revision"])
-        .reversed()
-        .running(lead_of_newer=highest_before("lead"))
-        .rows.where(F.col("lead_of_newer") > F.col("lead"))
-        .groupBy(*SERIES)
-        .agg(F.count("*").alias("overtaken"))
+    earliness, fields = -F.unix_micros("received_at"), F.struct(*CANDLE_VALUES)
+    newest_first = Timeline.of(copies, CANDLE_KEY, ["revision"]).reversed()
+    compared = newest_first.running(earliness_of_newer=highest_before(earliness), newer_fields=previous(fields))
+    candles = compared.rows.groupBy(*CANDLE_KEY).agg(
+        F.count("*").alias("copies"),
+        F.bool_or(fields != F.col("newer_fields")).alias("changed"),
+        F.count_if(F.col("earliness_of_newer") > earliness).alias("overtaken"),
     )
-    return (
-        totals.join(overtaken, list(SERIES), "left")
-        .fillna(0, "overtaken")
-        .select(*SERIES, "copies", "unkeyed", "candles", "changed", "overtaken", "most_copies")
+    keyed = F.isnotnull("open_time")
+    return candles.groupBy(*SERIES).agg(
+        F.sum("copies").alias("copies"),
+        F.sum(F.when(keyed, 0).otherwise(F.col("copies"))).alias("unkeyed"),
+        F.count_if(keyed).alias("candles"),
+        F.count_if(keyed & F.col("changed")).alias("changed"),
+        F.sum(F.when(keyed, F.col("overtaken")).otherwise(0)).alias("overtaken"),
+        F.max(F.when(keyed, F.col("copies")).otherwise(0)).alias("most_copies"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.settings import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 # Sampled rows per task-sized share of a key; sizes estimated from them are off by about a tenth.
 SAMPLES_PER_SHARE = 100

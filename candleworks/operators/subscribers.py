@@ -12,7 +12,7 @@ from candleworks.operators.periods import PeriodIndex
 from candleworks.operators.revisions import newest
 from candleworks.operators.skew import lookup_join
 from candleworks.operators.timeline import Timeline, following, highest_before, previous, total
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 JOIN = "join"
 PAIR = ("stream_id", "subscriber_id")

@@ -16,9 +16,10 @@ from pyspark.sql.types import ArrayType
 from candleworks.functions.times import UTC_JSON
 from candleworks.operators.skew import share_sample, share_size
 from candleworks.schemas import SERIES
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 BLOCK = "_block"
+_BLOCK_ID = "_block_id"
 _BORROWED = "_borrowed"
 
 
@@ -93,7 +94,7 @@ def following(value: Column | str) -> Fold:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows with non-null keys in a total order, and a block number that never falls along that order."""
+    """Rows in a total order within each key, and a block number that never falls along that order."""
 
     blocked: DataFrame
     keys: tuple[str, ...]
@@ -194,8 +195,10 @@ class Timeline:
 
     def _join_per_block(self, rows: DataFrame, per_block: DataFrame, how: str) -> DataFrame:
         """Hot keys have a few blocks per shuffle partition in all, however large the data, so this broadcasts."""
-        joined = rows.join(F.broadcast(checkpoint(per_block)), [*self.keys, BLOCK], how)
-        return joined.select(*dict.fromkeys(rows.columns + per_block.columns))
+        # As one struct, keys match even where they are null.
+        block_id = F.struct(*self.keys, BLOCK)
+        small = checkpoint(per_block.withColumn(_BLOCK_ID, block_id).drop(*self.keys, BLOCK))
+        return rows.withColumn(_BLOCK_ID, block_id).join(F.broadcast(small), _BLOCK_ID, how).drop(_BLOCK_ID)
 
     def _window_in_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*map(self._directed, self.order))

@@ -14,9 +14,9 @@ from candleworks.plans.candles import latest_revision
 from candleworks.schemas import CANDLE_KEY
 from candleworks.sources import results
 from candleworks.sources.outputs import KeyedTable
-from candleworks.sources.storage import checkpoint, new_folder
 from candleworks.sources.tables import read_table, stream_table
 from candleworks.sources.topics import FolderTopics
+from candleworks.storage import checkpoint, new_folder
 from candleworks.streaming.topic_jobs import TopicAnalysis
 
 REFRESH_START = datetime(2024, 2, 15, tzinfo=UTC)

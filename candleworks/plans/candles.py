@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from candleworks.jobs.candle_table import CandleTable
 from candleworks.operators import bars, market, quality, revisions, subscriptions
 from candleworks.schemas import CANDLE_FIELDS, CANDLE_KEY, SERIES
-from candleworks.sources.storage import new_folder
 from candleworks.sources.tables import read_table
+from candleworks.storage import new_folder
 
 RESAMPLING = {"1m": ("5m", "1h"), "1h": ("4h", "1d"), "1d": ("3d", "1w", "1M")}
 

@@ -7,8 +7,8 @@ from candleworks.jobs.screening import screen_requests
 from candleworks.operators import control, registry, subscribers, subscriptions, throttle
 from candleworks.schemas import RECORD_KEY
 from candleworks.sources.outputs import save
-from candleworks.sources.storage import new_folder
 from candleworks.sources.tables import read_table, stream_table
+from candleworks.storage import new_folder
 from candleworks.streaming.clients import LiveRateLimit, SubscriberSessions
 from candleworks.streaming.topic_jobs import LiveBroadcast
 

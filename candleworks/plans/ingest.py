@@ -8,9 +8,9 @@ from candleworks.operators import feed, payloads, subscriptions
 from candleworks.schemas import CANDLE_FIELDS, SERIES
 from candleworks.sources.exchange import Exchange, LandedExchange
 from candleworks.sources.outputs import save
-from candleworks.sources.storage import new_folder
 from candleworks.sources.tables import read_table, stream_table
 from candleworks.sources.topics import header
+from candleworks.storage import new_folder
 from candleworks.streaming.ingest import CandleIngest, SubscribedIngest, feed_to_rsi
 
 

@@ -6,7 +6,7 @@ from candleworks.operators.analyses import buying_pressure
 from candleworks.operators.payloads import read_json_payload
 from candleworks.plans.analysis import BUYER_LED_SHARE
 from candleworks.sources.outputs import BatchFolder
-from candleworks.sources.storage import new_folder
+from candleworks.storage import new_folder
 from candleworks.streaming.candles import CandleChanges, FinalCandles, LiveAnalysis, LiveIndicators
 from candleworks.streaming.trades import LiveBars, SlidingAverage, TradeCheck
 

@@ -6,8 +6,8 @@ from candleworks.models.log_patterns import learn_patterns
 from candleworks.operators import logs
 from candleworks.operators.registry import registered_ids
 from candleworks.sources.log_store import LogStore
-from candleworks.sources.storage import new_folder
 from candleworks.sources.tables import read_table, stream_table
+from candleworks.storage import new_folder
 from candleworks.streaming.logs import ErrorAlerts, LogSink
 
 

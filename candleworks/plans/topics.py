@@ -13,9 +13,9 @@ from candleworks.operators import payloads, records
 from candleworks.operators.revisions import current_candles
 from candleworks.schemas import CANDLE_FIELDS, RECORD_KEY, SERIES
 from candleworks.sources.outputs import save
-from candleworks.sources.storage import checkpoint, new_folder
 from candleworks.sources.tables import read_table, stream_table
 from candleworks.sources.topics import FolderTopics, header, select_records
+from candleworks.storage import checkpoint, new_folder
 from candleworks.streaming.topic_jobs import TopicArchive, TopicTail
 
 TAIL_START = datetime(2024, 2, 15, tzinfo=UTC)

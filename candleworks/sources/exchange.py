@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from candleworks.operators.feed import RETRY_SECONDS
 from candleworks.operators.revisions import newest
 from candleworks.schemas import SERIES
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

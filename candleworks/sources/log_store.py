@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from candleworks import storage
 from candleworks.functions.times import UTC_JSON
 from candleworks.operators.logs import ARRIVAL_ORDER
 from candleworks.operators.timeline import Timeline, position
-from candleworks.sources import storage
 
 _FOLDERS = ("service_folder", "log_date")
 _STORED = (

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from candleworks import storage
 from candleworks.functions.times import UTC_JSON
-from candleworks.sources import storage
 
 _VERSION = "_version"
 

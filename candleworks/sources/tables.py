@@ -6,9 +6,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleworks import storage
 from candleworks.schemas import TABLES
 from candleworks.settings import REPLAY_PARTITION_BYTES, shuffle_partitions
-from candleworks.sources import storage
 from candleworks.sources.outputs import BatchFolder
 
 # The order in which the rows of each table reached the service.

@@ -139,7 +139,10 @@ class ArchivedTopics:
 
 
 class BrokerTopics:
-    """Topics on Kafka, through Spark's ``spark-sql-kafka`` connector. Delivery is at least once."""
+    """Topics on Kafka, through Spark's ``spark-sql-kafka`` connector.
+
+    Delivery is at least once. A broker refuses topic names that are not ASCII or have over 249 characters.
+    """
 
     def __init__(self, spark: SparkSession, servers: str):
         self.spark = spark

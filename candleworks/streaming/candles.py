@@ -17,8 +17,8 @@ from candleworks.operators.revisions import changed_copies, copy_deadline, newes
 from candleworks.operators.timeline import Timeline
 from candleworks.schemas import CANDLE, CANDLE_KEY, CANDLE_REVISIONS, CANDLE_VALUES, SERIES
 from candleworks.sources.results import ResultSink
-from candleworks.sources.storage import checkpoint, together
 from candleworks.sources.topics import FolderTopics, Outbox, Topics
+from candleworks.storage import checkpoint, together
 from candleworks.streaming.job import DeadlineJob, StreamJob, at_deadline
 
 _CLOSES = "symbol string, interval_code string, open_time timestamp, close_price double"
@@ -99,6 +99,7 @@ class LiveIndicators(FinalCandles):
         resumed = averaged.where(is_new | (F.col("recency") == 1))
         results = checkpoint(continue_rsi(resumed, self.period).where(is_new))
 
+        # Spark applies the limit on this rank in every task before it shuffles.
         newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("open_time"))
         known = past.unionByName(results, allowMissingColumns=True)
         tails = known.withColumn("recency", F.row_number().over(newest_first))

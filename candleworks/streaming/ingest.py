@@ -16,8 +16,8 @@ from candleworks.operators.skew import Lookup
 from candleworks.schemas import SERIES
 from candleworks.sources.outputs import save
 from candleworks.sources.results import last_published, topic_sink
-from candleworks.sources.storage import checkpoint, together
 from candleworks.sources.topics import FolderTopics, Outbox, Topics, header
+from candleworks.storage import checkpoint, together
 from candleworks.streaming.job import StreamJob
 
 RSI = "rsi"

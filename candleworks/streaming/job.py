@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from candleworks import storage
 from candleworks.functions.times import SECOND, floor_time
-from candleworks.sources import storage
 from candleworks.sources.outputs import BatchFolder, KeyedTable
 from candleworks.sources.tables import Replay
 

@@ -14,7 +14,7 @@ from candleworks.operators.registry import active_periods
 from candleworks.operators.subscribers import connected_periods
 from candleworks.schemas import TOPIC_RECORDS
 from candleworks.sources.results import ResultSink
-from candleworks.sources.storage import checkpoint, together
+from candleworks.storage import checkpoint, together
 from candleworks.streaming.job import StreamJob
 
 _APPEND_POSITION = "struct<appended_at: timestamp, partition_no: int, msg_offset: bigint>"

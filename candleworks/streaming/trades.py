@@ -10,7 +10,7 @@ from candleworks.functions.times import MILLISECOND, MINUTE, floor_time, shifted
 from candleworks.operators.bars import tick_aggregates, usable_tick
 from candleworks.operators.skew import lookup_join
 from candleworks.schemas import CANDLE, TRADE_TICKS
-from candleworks.sources.storage import checkpoint
+from candleworks.storage import checkpoint
 from candleworks.streaming.job import DeadlineJob, at_deadline
 
 

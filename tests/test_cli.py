@@ -77,9 +77,11 @@ def test_logs_are_written_and_read(run, store, capsys):
 )
 def test_results_are_printed_by_default(run, store, capsys, line):
     store("candle_revisions", [copy_of(0, 12.25)])
-    store("topic_records", [("t", 0, 0, at(), None, b'{"open_time": "2024-01-01T00:00:00", "close": 12.25}')])
+    payload = b'{"open_time": "2024-01-01T00:00:00", "close": 12.25}'
+    store("topic_records", [(topic, 0, 0, at(), None, payload) for topic in ("t", "analysis-simple-t")])
     run(line)
-    assert "12.25" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "12.25" in printed and "analysis-simple-t" not in printed
 
 
 @pytest.mark.parametrize("option, complaint", [("--type median", "invalid choice"), ("--window-size 0", "at least 1")])

@@ -1,6 +1,7 @@
 """Worked cases of subscriptions, the stream life cycle and the request limit."""
 
 import random
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -68,13 +69,16 @@ def test_searching_for_admissions_in_two_packs_equals_deciding_one_by_one(second
     assert [*rate.in_window(first, nothing), *rate.in_window(second, recent)] == one_by_one(seconds, rate)
 
 
-def test_a_client_that_never_pauses_is_decided_exactly_across_blocks_and_packs(spark, split):
-    rate = RateLimit(7, 10)
-    busy, calm = (sorted(random.Random(count).choices(range(200), k=count)) for count in (900, 60))
-    calls = [(second, "busy") for second in busy] + [(second, "calm") for second in calm]
+@pytest.mark.parametrize("pack_requests", [2, 12])
+def test_floods_bursts_and_trickles_are_decided_exactly_across_blocks_and_packs(spark, split, pack_requests):
+    rate = RateLimit(3, 10)
+    pauses = {"flood": [0, 0, 0, 1], "bursts": [0] * 9 + [9, 10], "at the limit": [0, 1, 3, 5, 9], "trickle": [1, 9, 9]}
+    seconds = {client: list(accumulate(random.Random(client).choices(pool, k=600))) for client, pool in pauses.items()}
+    calls = [(second, client) for client, own in seconds.items() for second in own]
     requests = table(spark, API_REQUESTS, [request(number, *call) for number, call in enumerate(calls)])
-    decided = throttle.decide(requests, rate, pack_requests=5)
-    assert values_of(decided, "in_window", "request_id") == one_by_one(busy, rate) + one_by_one(calm, rate)
+    decided = throttle.decide(requests, rate, pack_requests)
+    expected = [count for own in seconds.values() for count in one_by_one(own, rate)]
+    assert values_of(decided, "in_window", "request_id") == expected
 
 
 def test_a_rate_limit_must_admit_something():

@@ -17,10 +17,10 @@ from tests.support import at, configured, plan_of, rows_of, table
 
 @pytest.fixture
 def events(spark):
-    """One key holds most rows, and most of those share one instant."""
-    pick = random.Random(3).choice
+    """Two keys, one of them null, hold most rows, and most of those share one instant."""
+    pick, keys = random.Random(3).choice, ["hot"] * 6 + [None] * 3 + ['é"\\', "cold"]
     rows = [
-        (pick(["hot"] * 8 + ["é\"\\", "cold"]), at(pick([0, 5, 5, 5, 5, 9])), number, pick([None, None, 1, 7, -3]))
+        (pick(keys), at(pick([0, 5, 5, 5, 5, 9])), number, pick([None, None, 1, 7, -3]))
         for number in range(200)
     ]
     return table(spark, "key string, time timestamp, number int, value int", [*rows, ("lone", at(), 0, None)])
@@ -72,11 +72,10 @@ def test_a_key_with_a_third_of_the_rows_on_one_instant_is_cut_into_even_blocks(s
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, events, split, how):
-    facts = events.withColumn("key", F.nullif(F.col("key"), F.lit("lone")))
     labels = table(spark, "key string, label int", [("hot", 1), ("hot", 2), ("cold", 3), ("unused", 4), (None, 5)])
-    joined = lookup_join(facts, labels, ["key"], how)
+    joined = lookup_join(events, labels, ["key"], how)
     assert "_salt" in plan_of(joined)
-    assert rows_of(joined) == rows_of(facts.join(labels, "key", how))
+    assert rows_of(joined) == rows_of(events.join(labels, "key", how))
 
 
 def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark):

@@ -8,6 +8,7 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.sql import functions as F
 
+from candleworks import storage
 from candleworks.jobs.average_table import AverageTable
 from candleworks.jobs.candle_table import CandleTable
 from candleworks.jobs.polling import poll_once
@@ -15,7 +16,7 @@ from candleworks.operators import averages, records
 from candleworks.operators.revisions import current_candles
 from candleworks.schemas import CANDLE_REVISIONS, STREAM_COMMANDS, SUBSCRIPTIONS
 from candleworks.settings import REPLAY_PARTITION_BYTES
-from candleworks.sources import exchange, storage
+from candleworks.sources import exchange
 from candleworks.sources.exchange import Endpoint, HttpExchange
 from candleworks.sources.outputs import BatchFolder, KeyedTable
 from candleworks.sources.tables import Replay, read_table

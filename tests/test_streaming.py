@@ -17,7 +17,7 @@ from candleworks.streaming.candles import CandleChanges, FinalCandles, LiveIndic
 from candleworks.streaming.clients import LiveRateLimit, SubscriberSessions
 from candleworks.streaming.ingest import CandleIngest, feed_to_rsi
 from candleworks.streaming.logs import ErrorAlerts, LogSink
-from candleworks.streaming.topic_jobs import TopicAnalysis
+from candleworks.streaming.topic_jobs import TopicAnalysis, TopicArchive
 from candleworks.streaming.trades import LiveBars, TradeCheck
 from tests.support import arrow_table, assert_same_table, at, configured, copy_of, plan_of, rows_of, table, values_of
 
@@ -98,6 +98,16 @@ def test_ingest_publishes_each_entry_once_through_a_crash_and_a_repeated_poll(sp
     assert rows_of(job.quarantine.read(), "poll_id", "entry_index") == [(2, 1), (3, 1)]
 
 
+def test_a_job_with_a_trigger_keeps_running_and_can_be_paused(spark, inbox, folder):
+    topic, job = inbox(schemas.TOPIC_RECORDS), TopicArchive(spark, folder)
+    (query,) = job.start(topic.after(record(0, 0, 1.0)), every="100 milliseconds")
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    job.run(topic.after(record(1, 0, 2.0)))
+    assert rows_of(job.records(), "msg_offset") == [(0,), (1,)]
+
+
 def test_the_rsi_path_publishes_only_new_and_corrected_results(spark, inbox, folder):
     landed = inbox(schemas.FEED_RESPONSES)
     feed_to_rsi(landed.after(response(1, [10, 11, 13, 12, 99])), folder, period=3)
