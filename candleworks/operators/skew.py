@@ -21,17 +21,15 @@ _SHARES = "_shares"
 _ROW_OVERHEAD_BYTES = 32
 
 
-def most_shares(rows: DataFrame) -> int:
-    """How many shares a table is cut into at most. It depends on the cluster and not on the data."""
-    return SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-
-
 def share_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """How many rows of one key a task should get; None if no key alone overfills a shuffle partition."""
+    """How many rows of one key a task should get; None if no key alone overfills a shuffle partition.
+
+    Shares grow with the table, so their number is bounded by the number of partitions and not by the data.
+    """
     least = HOT_KEY_ROWS.of(rows.sparkSession)
     total, largest = _estimated_counts(rows, keys, least).agg(F.sum("count"), F.max("count")).first()
-    even_share = math.ceil((total or 0) / most_shares(rows))
-    return max(least, even_share) if (largest or 0) > max(least, even_share * SHARES_PER_PARTITION) else None
+    full_partition = max(least, (total or 0) / shuffle_partitions(rows.sparkSession))
+    return math.ceil(full_partition / SHARES_PER_PARTITION) if (largest or 0) > full_partition else None
 
 
 def share_sample(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
@@ -68,7 +66,7 @@ class Lookup:
 
     def _salted_join(self, facts: DataFrame, size: int, how: str) -> DataFrame:
         # Hot keys are known by their hash, so that a null key can be one. Each holds more than one share of the
-        # facts, so there are fewer of them than most_shares().
+        # facts, so there are at most a few per shuffle partition, which is safe to broadcast.
         key_hash = F.xxhash64(*self.keys).alias(_KEY_HASH)
         counts = _estimated_counts(facts, self.keys, size).where(F.col("count") > size)
         hot = F.broadcast(checkpoint(counts.groupBy(key_hash).agg(F.ceil(F.sum("count") / size).alias(_SHARES))))

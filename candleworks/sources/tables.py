@@ -77,11 +77,10 @@ def _batch_bytes(spark: SparkSession) -> int:
 
 
 def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """JSON compresses so well that a table can be long to parse and yet too small to give each core a split."""
+    """JSON compresses so well that a table can be long to parse and yet too small to give most cores a split."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if storage.stored_bytes(rows.sparkSession, _path(data_dir, name)) >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, *ARRIVAL_ORDER[name])
+    splits = storage.stored_bytes(rows.sparkSession, _path(data_dir, name)) / _SMALLEST_SPLIT_BYTES
+    return rows if splits >= cores / 2 else rows.repartition(cores, *ARRIVAL_ORDER[name])
 
 
 def _path(data_dir: str, name: str) -> str:
