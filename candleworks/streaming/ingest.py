@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candleworks.functions.names import DEFAULT_PREFIX, result_topic, stream_id
-from candleworks.operators import feed, indicators, subscriptions
+from candleworks.functions.names import DEFAULT_PREFIX, stream_id
+from candleworks.jobs.rsi_table import RsiTable
+from candleworks.operators import feed, subscriptions
 from candleworks.operators.indicators import DEFAULT_PERIOD
 from candleworks.operators.payloads import candle_payload, parse_candles
-from candleworks.operators.revisions import newest
 from candleworks.operators.skew import Lookup
 from candleworks.schemas import SERIES
 from candleworks.sources.outputs import save
@@ -21,10 +21,6 @@ from candleworks.storage import checkpoint, together
 from candleworks.streaming.job import StreamJob
 
 RSI = "rsi"
-_RSI_FIELDS = "open_time timestamp, close_price double, rsi double"
-
-# A recomputed index that moved less than this is the same result, summed in another order.
-_RSI_NOISE = 1e-10
 
 
 @dataclass
@@ -100,34 +96,20 @@ class SubscribedIngest(CandleIngest):
 def feed_to_rsi(
     responses: DataFrame, folder: str, prefix: str = DEFAULT_PREFIX, period: int = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Ingest what has landed, analyse the candle topics and return the results that consumers now hold.
+    """Ingest what has landed, analyse the new records of the candle topics and return what consumers now hold.
 
     Only new and corrected results are published, so running again repeats nothing.
     """
     spark = responses.sparkSession
-    ingest = CandleIngest(spark, folder, prefix=prefix)
-    ingest.run(responses)
-
-    key = ["topic", "open_time"]
-    copies = parse_candles(ingest.topics.read(), ("close_price",)).select(
-        *key, "close_price", header("poll_id", "bigint"), header("entry_index", "int")
-    )
-    results = indicators.rsi(newest(copies, key, feed.ENTRY_ORDER), period, ["topic"])
-
-    result_topics = FolderTopics(spark, f"{folder}/results")
-    news = _unpublished(results, last_published(result_topics.read(), _RSI_FIELDS, ["open_time"]))
-    topic_sink(result_topics, RSI)(checkpoint(news), None)
-    return last_published(result_topics.read(), _RSI_FIELDS, ["open_time"])
-
-
-def _unpublished(results: DataFrame, published: DataFrame) -> DataFrame:
-    held = published.withColumnsRenamed({"close_price": "held_close", "rsi": "held_rsi"})
-    rsi, held_rsi = F.col("rsi"), F.col("held_rsi")
-    same_rsi = rsi.eqNullSafe(held_rsi) | (F.abs(rsi - held_rsi) < _RSI_NOISE)
-    unchanged = ((F.col("close_price") == F.col("held_close")) & same_rsi).eqNullSafe(True)
-    return (
-        results.withColumn("result_topic", result_topic(RSI))
-        .join(held, ["result_topic", "open_time"], "left")
-        .where(~unchanged)
-        .select(*results.columns)
-    )
+    candle_topics, result_topics = FolderTopics(spark, f"{folder}/topics"), FolderTopics(spark, f"{folder}/results")
+    CandleIngest(spark, folder, candle_topics, prefix).run(responses)
+
+    table = RsiTable(spark, f"{folder}/rsi", period, "struct<poll_id: bigint, entry_index: int>")
+    revision = F.struct(header("poll_id", "bigint"), header("entry_index", "int"))
+    publish = topic_sink(result_topics, RSI)
+    # Each batch of candles gives one batch of results, so their number tells where to go on.
+    for batch in candle_topics.records.batches()[len(result_topics.records.batches()) :]:
+        copies = parse_candles(candle_topics.records.read([batch]), ["close_price"]).withColumn("revision", revision)
+        token = str(batch.number)
+        publish(table.merge(copies, token), token)
+    return last_published(result_topics.read(), "open_time timestamp, close_price double, rsi double", ["open_time"])

@@ -12,8 +12,9 @@ from candleworks import storage
 from candleworks.jobs.average_table import AverageTable
 from candleworks.jobs.candle_table import CandleTable
 from candleworks.jobs.polling import poll_once
-from candleworks.operators import averages, records
-from candleworks.operators.revisions import current_candles
+from candleworks.jobs.rsi_table import RsiTable
+from candleworks.operators import averages, indicators, records
+from candleworks.operators.revisions import current_candles, newest
 from candleworks.schemas import CANDLE_REVISIONS, STREAM_COMMANDS, SUBSCRIPTIONS
 from candleworks.settings import REPLAY_PARTITION_BYTES
 from candleworks.sources import exchange
@@ -115,6 +116,24 @@ def test_stored_averages_equal_a_full_recomputation_after_every_load(spark, tmp_
     assert rewritten == [60, 8, 9]
 
 
+def test_the_stored_index_goes_on_after_appended_repeated_corrected_and_earlier_candles(spark, tmp_path):
+    schema = "topic string, open_time timestamp, revision bigint, close_price double"
+    pick = random.Random(9)
+    history = [("a", at(minute), 1, pick.uniform(5, 9)) for minute in range(0, 40, 2)]
+    loads = [
+        [*history[:15], ("b", at(5), 1, 1.0), ("b", at(6), 1, 2.0), ("c", at(), 1, 1.0)],
+        [*history[12:], ("b", at(7), 1, 4.0), ("b", at(8), 1, 3.0), ("d", at(), 1, 1.0)],
+        [("a", at(2), 0, 99.0), ("a", at(31), 1, 6.0), ("a", at(36), 2, 7.0), ("b", at(), 1, 9.0)],
+    ]
+    stored, delivered, returned = RsiTable(spark, str(tmp_path), period=3), [], []
+    for number, load in enumerate(loads):
+        returned.append(stored.merge(table(spark, schema, load), str(number)).count())
+        delivered += load
+        candles = newest(table(spark, schema, delivered), ["topic", "open_time"], ["revision"])
+        assert_same_table(stored.read(), indicators.rsi(candles, 3, ["topic"]))
+    assert returned == [18, 5 + 2 + 1, 5 + 5]
+
+
 def test_offsets_go_on_across_publishes_and_a_token_is_published_once(spark, tmp_path):
     topics = FolderTopics(spark, str(tmp_path))
     for token, rows in [("x", [("a", 2), ("a", 1), ("A", 3)]), ("y", [("a", 4)]), ("y", [("a", 4)]), ("z", [("A", 5)])]:
