@@ -10,24 +10,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.tasks import text_batches
+from candleworks.llm.tasks import KeyIndex, text_batches
 
 MOST_KEYS = 1 << 16
 
 # A key that holds a noticeable share of the corpus recurs within single portions of it; others are not counted.
 _LEAST_IN_PORTION = 3
 
-_FILTER_SLOTS = 1 << 20
-
 
 class FrequentKeys:
     """At most ``MOST_KEYS`` 64-bit keys with lower bounds on their counts."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        order = np.argsort(keys)
-        self._keys, self._counts = keys[order], counts[order]
-        self._filter = np.zeros(_FILTER_SLOTS, bool)
-        self._filter[_slots(keys)] = True
+        self._index, self._counts = KeyIndex(keys), counts
 
     @classmethod
     def of(cls, texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], at_least: int = 1) -> "FrequentKeys":
@@ -47,11 +42,6 @@ class FrequentKeys:
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key; zero if it is not listed."""
         counts = np.zeros(len(keys), np.int64)
-        maybe = np.flatnonzero(self._filter[_slots(keys)])
-        places = np.searchsorted(self._keys[:-1], keys[maybe])
-        counts[maybe] = self._counts[places] * (self._keys[places] == keys[maybe])
+        listed, places = self._index.find(keys)
+        counts[listed] = self._counts[places]
         return counts
-
-
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return keys.view(np.int64) & (_FILTER_SLOTS - 1)

@@ -48,3 +48,9 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
 def bounded_sample(rows: DataFrame, id_column: str, size: int, seed: int) -> DataFrame:
     """At most ``size`` rows, picked by a hash of their id, so the same ones however the table is partitioned."""
     return rows.orderBy(F.xxhash64(id_column, F.lit(seed)), id_column).limit(size)
+
+
+def sampled_texts(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add ``text`` to the rows of a :func:`bounded_sample` by ``doc_id``, without shuffling the corpus."""
+    found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy(*chosen.columns).agg(F.max("text").alias("text"))

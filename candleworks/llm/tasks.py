@@ -53,7 +53,8 @@ def text_function(spark: SparkSession, apply: Callable[[pa.Array], pa.Array], re
             for portion in portions(texts):
                 yield function(texts[portion])
 
-    return apply_to_texts
+    # Declared non-deterministic so that a filter on the result does not compute it a second time.
+    return apply_to_texts.asNondeterministic()
 
 
 def map_groups(
@@ -113,3 +114,22 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+class KeyIndex:
+    """Finds 64-bit hashes in a list. A table of their low bits turns most absent ones away without a search."""
+
+    _SLOTS = 1 << 20
+
+    def __init__(self, keys: np.ndarray):
+        self._order = np.argsort(keys)
+        self._sorted = keys[self._order]
+        self._taken = np.zeros(self._SLOTS, bool)
+        self._taken[keys.view(np.int64) & (self._SLOTS - 1)] = True
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of those ``keys`` that are listed, and their positions in the list."""
+        maybe = np.flatnonzero(self._taken[keys.view(np.int64) & (self._SLOTS - 1)])
+        places = np.searchsorted(self._sorted[:-1], keys[maybe])
+        listed = self._sorted[places] == keys[maybe]
+        return maybe[listed], self._order[places[listed]]

@@ -1,5 +1,6 @@
 """Splitting many texts into words at once, and hashing words and word shingles."""
 
+import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -18,6 +19,12 @@ def _separated_by(separators: Iterable[int]) -> bytes:
 WHITE_SPACE = _separated_by(b" \t\n\v\f\r")
 PUNCTUATION = _separated_by(byte for byte in range(128) if not chr(byte).isalnum())
 
+# Splits at white space too, but spells every letter as a or A and every digit as 0.
+SHAPES = bytes.maketrans(
+    b"\t\n\v\f\r" + (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode() + bytes(range(128, 256)),
+    b" " * 5 + b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
+)
+
 # 2**64 divided by the golden ratio, and the two multipliers of the SplitMix64 finaliser.
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)

@@ -4,8 +4,11 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from candleworks.llm.tables import TABLES
 from tests.support import table
 
 # Names that the operators use for columns of their own.
@@ -47,3 +50,10 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
         if low != high:
             smallest = {node: low if label == high else label for node, label in smallest.items()}
     return smallest
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.execute(f"create view {name} as from '{data_dir}/{name}.parquet'")
+        return connection.sql(statement).to_arrow_table()
