@@ -1,17 +1,25 @@
 """Each operator applied, with its production parameters, to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.llm import jaccard, repeats
+from candleworks.llm import class_lm, decontamination, embedding_dedup, jaccard, mixing, quality, repeats, toxicity
 from candleworks.llm.tables import read_table
 
+SOURCE_WEIGHTS = (3, 1, 2)
+
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles and its class of near duplicates, at a similarity of 0.75."""
     return jaccard.near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of each document when sources, weighing 3, 1 and 2 in turn, share 150% of the corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    return mixing.plan_mix(documents, mixing.cycling_weights(documents, SOURCE_WEIGHTS))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, in how many spans, and a digest of what is left."""
     spans = repeats.repeated_spans(read_table(spark, data_dir, "documents"))
@@ -23,3 +31,66 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten consecutive words of a benchmark item, and of which items."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(documents, read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the held-out third."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_model(documents, read_table(spark, data_dir, "labels")))
+    return _predictions(scored, _toxicity_fold(), toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by the vote of its labelled neighbours, none of them from the held-out quarter."""
+    documents, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(2, of=4)
+    model = quality.train(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(quality.score(documents, model), held_out, quality.THRESHOLD)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 within its label, its class, and whether it stands for the class."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under a class bigram model that never saw the held-out seventh."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = class_lm.train(documents.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return class_lm.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learn from outside the held-out third. Documents labelled clean only help to estimate the toxic share."""
+    known = labels.where(~_toxicity_fold() & F.col("toxic").isin(0, 1))
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    return toxicity.train(documents.where(~_toxicity_fold()), known.where(F.col("toxic") == 1), prior)
+
+
+def _toxicity_fold() -> Column:
+    return _in_fold(1, of=3)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
