@@ -9,13 +9,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 600
+_STEPS = 300
 _STEP_SIZE = 0.1
+_MOMENTUM = 0.9
 
 
 @dataclass(frozen=True)
 class Examples:
-    """A sparse matrix of zeros and ones: example ``rows[i]`` has feature ``features[i]``."""
+    """A sparse matrix of counts: each ``i`` is one occurrence of feature ``features[i]`` in example ``rows[i]``."""
 
     rows: np.ndarray
     features: np.ndarray
@@ -36,8 +37,8 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit(positives: Examples, unlabelled: Examples, features: int, prior: float, bias: float) -> np.ndarray:
-    """Non-negative weights, by projected gradient descent with normalised steps that shrink to nothing."""
-    weights = np.zeros(features)
+    """Non-negative weights, by projected gradient descent with momentum and normalised steps that shrink to nothing."""
+    weights, velocity = np.zeros((2, features))
     for step in range(_STEPS):
         positive_score, positive_slope = positives.mean_score(weights, bias)
         unlabelled_score, unlabelled_slope = unlabelled.mean_score(weights, bias)
@@ -47,5 +48,6 @@ def fit(positives: Examples, unlabelled: Examples, features: int, prior: float,
         slope = np.where((weights == 0) & (slope > 0), 0.0, slope)
         if not slope.any():
             break
-        weights = np.maximum(weights - _STEP_SIZE * (1 - step / _STEPS) * slope / np.abs(slope).max(), 0)
+        velocity = _MOMENTUM * velocity + slope / np.abs(slope).max()
+        weights = np.maximum(weights - _STEP_SIZE * (1 - step / _STEPS) * velocity, 0)
     return weights

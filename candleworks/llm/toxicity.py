@@ -1,8 +1,8 @@
 """Scoring toxicity from confirmed toxic documents and unlabelled text alone (see ``pu_learning``).
 
-The features are the presence of words and of word stems, so an insult counts as much in a long text as in a short
-one. Spark first screens all features for those that are significantly more common among the confirmed documents;
-only these reach the classifier, which keeps long clean texts from piling up chance evidence.
+The features are counts of words and of word stems, so an insult is not diluted in a long text. Spark first screens
+all features for those that are significantly more common among the confirmed documents; only these reach the
+classifier, which keeps long clean texts from piling up chance evidence.
 """
 
 import math
@@ -24,11 +24,14 @@ THRESHOLD = 0.7
 
 _STEM_BYTES = (4, 5, 6, 7)
 
+# Further occurrences of one feature in a text add no evidence.
+_MOST_OCCURRENCES = 3
+
 # The margin of a text without any evidence: a score of about 0.007.
 _BIAS = -5.0
 
-# The log-likelihood ratio that a feature must reach in the screening.
-_LEAST_EVIDENCE = 6.0
+# Chance evidence grows with a text. Within these numbers of words, the odds are divided by its length over the usual.
+_SHORT_TEXT, _USUAL_TEXT, _LONG_TEXT = 40, 600, 1600
 
 
 @dataclass(frozen=True)
@@ -36,18 +39,21 @@ class ToxicityModel:
     features: KeyIndex
     weights: np.ndarray
 
-    def examples(self, texts: pa.Array) -> Examples:
-        numbers, keys = _features(texts)
+    def examples(self, words: Words) -> Examples:
+        numbers, keys = _features(words)
         listed, places = self.features.find(keys)
-        pairs = np.unique(numbers[listed] << 32 | places)
-        return Examples(pairs >> 32, pairs & 0xFFFFFFFF, len(texts))
+        pairs, counts = np.unique(numbers[listed] << 32 | places, return_counts=True)
+        pairs = np.repeat(pairs, np.minimum(counts, _MOST_OCCURRENCES))
+        return Examples(pairs >> 32, pairs & 0xFFFFFFFF, len(words.counts))
 
     def feature_lists(self, texts: pa.Array) -> pa.ListArray:
-        found = self.examples(texts)
+        found = self.examples(Words.of(texts, PUNCTUATION))
         return list_array(np.searchsorted(found.rows, np.arange(len(texts) + 1)), found.features.astype(np.int32))
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(pu_learning.sigmoid(self.examples(texts).margins(self.weights, _BIAS)))
+        words = Words.of(texts, PUNCTUATION)
+        by_chance = np.log(words.counts.clip(_SHORT_TEXT, _LONG_TEXT) / _USUAL_TEXT)
+        return pa.array(pu_learning.sigmoid(self.examples(words).margins(self.weights, _BIAS) - by_chance))
 
 
 def train(
@@ -100,9 +106,8 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     return text_function(documents.sparkSession, model.scores, "double")("text")
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The number of the text and the hash of each word, and of each stem of the longer words."""
-    words = Words.of(texts, PUNCTUATION)
     numbers, keys = [words.text_numbers], [words.hashes()]
     heads = words.heads(max(_STEM_BYTES))
     for size in _STEM_BYTES:
@@ -117,7 +122,7 @@ def _telling_features(sample: DataFrame, most_features: int) -> np.ndarray:
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            numbers, keys = _features(batch["text"])
+            numbers, keys = _features(Words.of(batch["text"], PUNCTUATION))
             held = pa.table({"key": keys.view(np.int64), "text": numbers}).group_by(["key", "text"]).aggregate([])
             held = held.append_column("confirmed", batch["confirmed"].cast(pa.int64()).take(held["text"]))
             counted = held.group_by("key").aggregate([("confirmed", "sum"), ("confirmed", "count")])
@@ -132,7 +137,7 @@ def _telling_features(sample: DataFrame, most_features: int) -> np.ndarray:
     expected = (F.col("holders") - seen + 1) * (confirmed / (texts - confirmed + 1))
     evidence = F.when(seen > expected, seen * F.log(seen / expected) - seen + expected).alias("evidence")
     # More documents bring more features that pass by chance, so the bar rises with them.
-    telling = totals.select("key", evidence).where(F.col("evidence") >= max(_LEAST_EVIDENCE, 2 * math.log(confirmed)))
+    telling = totals.select("key", evidence).where(F.col("evidence") >= math.log(1 + confirmed / 2))
     return telling.orderBy(F.desc("evidence"), "key").limit(most_features).toArrow()["key"].to_numpy().view(np.uint64)
 
 
