@@ -80,7 +80,7 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     prose: Counter[Element] = Counter()
     for block, container in zip(blocks, containers):
         prose[container] += (len(block.text) - block.link_chars) * _is_unmarked(block)
-    bulk = max(prose, key=prose.get, default=None)
+    bulk, all_prose = max(prose, key=prose.get, default=None), max(prose.total(), 1)
     titles = [place for place, block in enumerate(blocks) if block.element.tag == "h1" and not block.link_chars]
     title = max(titles, key=lambda place: _is_unmarked(blocks[place]), default=None)
     declared = {region for block in blocks if _is_unmarked(block) for region in block.element.regions}
@@ -97,6 +97,7 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
             features.append("furniture")
         else:
             features.append(f"bulk={container is bulk},{bulk in line},{container.parent is bulk.parent}")
+            features.append(f"share={4 * (len(block.text) - block.link_chars) // all_prose}")
             if title is not None:
                 features.append(f"title={place >= title},{containers[title] in line}")
         described.append(features)
@@ -105,11 +106,12 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
 
 def _text_features(block: Block) -> list[str]:
     text = block.text
-    features = [f"length={min(len(text).bit_length(), 10)}", f"links={-(-3 * block.link_chars // len(text))}"]
+    links = f"links={-(-3 * block.link_chars // len(text))}"
+    features = [f"length={min(len(text).bit_length(), 10)}", links, f"{links} in {block.element.tag}"]
     if text[-1] in ".!?":
         features.append("sentence")
     if len(text) <= _SHORT_BLOCK and _FURNITURE_PHRASE.search(text.lower()):
-        features.append("phrase")
+        features += ["phrase", f"phrase in {block.element.tag}"]
     return features
 
 

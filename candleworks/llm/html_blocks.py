@@ -121,7 +121,7 @@ class _BlockReader(HTMLParser):
         if tag in _VOID:
             return
         element, shown = self._open[-1].element, self._open[-1].shown and tag not in _UNSHOWN
-        if is_block:
+        if is_block and shown:
             region = _region(tag, attributes)
             outer = tuple(other for other in element.regions if other != region)
             element = Element(tag, element, (*outer, region) if region else outer)

@@ -66,8 +66,8 @@ def test_decoding_and_marginals_agree_with_listing_all_labellings(seed):
 
 
 def test_transitions_are_learned_where_features_say_nothing():
-    sequences, labels = [[[], [], ["start"], [], [], ["stop"], [], []]] * 20, [[0, 0, 1, 1, 1, 0, 0, 0]] * 20
-    assert crf.fit(sequences, labels).decode([[], ["start"], [], ["stop"], []]) == [False, True, True, False, False]
+    sequences, labels = [[["off"], [], ["off"], ["on"], [], ["on"], ["off"]]] * 20, [[0, 0, 0, 1, 1, 1, 0]] * 20
+    assert crf.fit(sequences, labels).decode([["on"], [], ["on"], ["off"], [], ["off"]]) == [True] * 3 + [False] * 3
 
 
 def test_held_out_pages_give_exactly_their_articles(spark, sample_dir):
