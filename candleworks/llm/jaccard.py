@@ -1,6 +1,7 @@
 """Exact classes of near-duplicate documents by the Jaccard similarity of their word shingles.
 
-1. Documents offer blocks of their parity sketches (see ``parity_sketch``); similar ones are sure to share a block.
+1. Documents offer blocks of their parity sketches (see ``parity_sketch``); similar ones are sure to share several.
+   Each can therefore withdraw the few that most others hold, which ends the matches on mere stock phrases.
 2. Each shared block is named after its smallest document, its *pivot*. All blocks of one pivot form one cluster,
    so a text travels once per cluster and not once per block, and no pair ever becomes a row.
 3. Tasks compare the members of a cluster, by sketch and then exactly, and return only a spanning forest.
@@ -72,11 +73,15 @@ def near_duplicate_classes(
     Rows without an id are left out, of rows that share an id the greatest text counts, and other columns are
     ignored. ``chunk_bytes`` bounds what a task compares at a time and does not change the result.
     """
-    shingling = _shingling(shingle_words, threshold)
+    if shingle_words < 1:
+        raise ValueError(f"a shingle needs at least one word, got {shingle_words}")
+    shingling = _Shingling(shingle_words, Similarity.of(threshold))
     texts = texts_by_id(documents)
     set_size = text_function(documents.sparkSession, shingling.set_sizes, "bigint")
-    sized = texts.select("doc_id", set_size("text").alias("n_shingles"))
-    classes = sized.join(_linked_documents(texts, shingling, chunk_bytes), "doc_id", "left")
+    sized = stage(texts.select("doc_id", set_size("text").alias("n_shingles")), "jaccard-sizes")
+    pivots = _pivots(_shared_blocks(texts, shingling), sized, shingling.similarity)
+    candidates = stage(texts.join(pivots, "doc_id"), "jaccard-candidates")
+    classes = sized.join(_linked_documents(candidates, shingling, chunk_bytes), "doc_id", "left")
     return classes.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
@@ -85,20 +90,13 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
 
     Rows without an id stay, and rows that share an id stay or go together.
     """
-    linked = _linked_documents(texts_by_id(documents), _shingling(shingle_words, threshold), CHUNK_BYTES)
-    copies = linked.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    classes = near_duplicate_classes(documents, shingle_words, threshold)
+    copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
 
 
-def _shingling(shingle_words: int, threshold: float) -> _Shingling:
-    if shingle_words < 1:
-        raise ValueError(f"a shingle needs at least one word, got {shingle_words}")
-    return _Shingling(shingle_words, Similarity.of(threshold))
-
-
-def _linked_documents(texts: DataFrame, shingling: _Shingling, chunk_bytes: int) -> DataFrame:
+def _linked_documents(candidates: DataFrame, shingling: _Shingling, chunk_bytes: int) -> DataFrame:
     """``doc_id`` and ``component_id`` of the documents that have a link."""
-    candidates = stage(texts.join(_pivots(texts, shingling), "doc_id"), "jaccard-candidates")
     weight = (F.octet_length("text").cast("long") + _MEMBER_BYTES).alias("weight")
     members = candidates.select(F.explode("pivots").alias("pivot"), "doc_id", "text", weight)
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("weight") / chunk_bytes).alias("chunks"))
@@ -119,8 +117,8 @@ def _linked_documents(texts: DataFrame, shingling: _Shingling, chunk_bytes: int)
     return smallest_reachable(further.unionByName(classes.toDF("a", "b")), "doc_id")
 
 
-def _pivots(texts: DataFrame, shingling: _Shingling) -> DataFrame:
-    """For each document that shares a block with another, the distinct ``pivots`` of its shared blocks."""
+def _shared_blocks(texts: DataFrame, shingling: _Shingling) -> DataFrame:
+    """A row for each ``doc_id`` and offered block that has further ``holders``, the least of them its ``pivot``."""
     frequent = Shared(texts.sparkSession, FrequentKeys.of(texts, shingling.shingles))
 
     def offer_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,14 +134,27 @@ def _pivots(texts: DataFrame, shingling: _Shingling) -> DataFrame:
     blocks = blocks.select("block", "doc_id", F.when(F.col("common"), F.col("doc_id")).alias("apart"))
     holders, common = Window.partitionBy("block", "apart"), F.isnotnull("apart")
     held = blocks.withColumns({"pivot": F.min("doc_id").over(holders), "holders": F.count("*").over(holders)})
-    shared = held.where(common | (F.col("holders") > 1))
-    shared = stage(shared.select("doc_id", "pivot", F.when(common, F.col("block")).alias("block")), "jaccard-blocks")
+    shared = held.where(common | (F.col("holders") > 1)).withColumn("block", F.when(common, F.col("block")))
+    shared = stage(shared.drop("apart"), "jaccard-blocks")
 
-    in_common = shared.where(F.isnotnull("block")).drop("pivot")
+    in_common = shared.where(F.isnotnull("block")).select("block", "doc_id")
     pivots = in_common.groupBy("block").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("holders"))
-    of_common = lookup_join(in_common, pivots.where(F.col("holders") > 1).drop("holders"), ["block"])
-    memberships = shared.where(F.isnull("block")).unionByName(of_common).select("doc_id", "pivot").distinct()
-    return memberships.groupBy("doc_id").agg(F.collect_list("pivot").alias("pivots"))
+    of_common = lookup_join(in_common, pivots.where(F.col("holders") > 1), ["block"])
+    return shared.where(F.isnull("block")).unionByName(of_common).drop("block")
+
+
+def _pivots(shared: DataFrame, sized: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct ``pivots`` of the blocks that a document has left after withdrawing the most widely held.
+
+    It withdraws as many as its smallest possible partner has spare ones. Of the blocks that it shares with any
+    partner, the least widely held one thus stays with both.
+    """
+    part, whole = similarity.least.as_integer_ratio()
+    spare = F.floor(F.col("n_shingles") * part / (whole * parity_sketch.ELEMENTS_PER_SPARE_BLOCK))
+    alike = shared.groupBy("doc_id", "holders", "pivot").agg(F.count("*").alias("blocks")).join(sized, "doc_id")
+    widest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("pivot"))
+    left = alike.withColumn("blocks", F.sum("blocks").over(widest_first)).where(F.col("blocks") > spare)
+    return left.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"))
 
 
 def _chunks(members: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ is at most the size of the sets' symmetric difference, and stays so when a sketc
 
 Two sets are similar exactly if that difference is within an allowance. Cut their sketches into the same blocks:
 each differing element spoils one block, so among any ``allowance + 1`` blocks one is equal (the pigeonhole
-principle). If all sets rank blocks in one common order, each need only offer its first ``allowance + 1``.
+principle). If all sets rank blocks in one common order, each need only offer its first ``allowance + 1``. Every
+*spare* block that both offer beyond these is one more that they are sure to share.
 """
 
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ _BAND_LIMITS = 64 * 4 ** np.arange(14)
 
 _MOST_RANKED_LOAD = 15
 
+ELEMENTS_PER_SPARE_BLOCK = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -58,7 +61,10 @@ class Signatures:
 def signatures(
     elements: np.ndarray, offsets: np.ndarray, frequencies: np.ndarray, similarity: Similarity
 ) -> list[Signatures]:
-    """Signatures per size band, such that any two similar sets share a key. Each set's elements are sorted."""
+    """Signatures per size band, of sets whose elements are sorted.
+
+    Two similar sets share one key, and another for every ``ELEMENTS_PER_SPARE_BLOCK`` of the smaller one.
+    """
     sizes = np.diff(offsets)
     own_band = np.searchsorted(_BAND_LIMITS, sizes)
     lowest_band = np.searchsorted(_BAND_LIMITS, similarity.smallest_partner(sizes))
@@ -80,7 +86,7 @@ def signatures(
 def _first_blocks(
     elements: np.ndarray, offsets: np.ndarray, frequencies: np.ndarray, block_bits: int, needed: np.ndarray
 ) -> Signatures:
-    """Each set's ``needed`` most telling blocks: those with a rare element first, and of these the fullest."""
+    """Each set's ``needed`` and spare blocks: those with a rare element first, and of these the fullest."""
     set_of_element = owners(offsets)
     bounds = run_bounds(set_of_element, elements >> (64 - block_bits))
     starts, set_of_block = bounds[:-1], set_of_element[bounds[:-1]]
@@ -89,16 +95,16 @@ def _first_blocks(
     ranked = np.sort(set_of_block << 42 | commonness << 36 | emptiness << 32 | np.arange(len(starts))) & 0xFFFFFFFF
 
     block_offsets = np.searchsorted(starts, offsets)
-    filled = np.diff(block_offsets)
-    chosen = ranked[ranges(block_offsets[:-1], np.minimum(filled, needed))]
+    filled, spare = np.diff(block_offsets), np.diff(offsets) // ELEMENTS_PER_SPARE_BLOCK
+    chosen = ranked[ranges(block_offsets[:-1], np.minimum(filled, needed + spare))]
     contents = np.bitwise_xor.reduceat(elements * ODD, starts)[chosen]
 
-    # Sets with too few filled blocks may agree in nothing but empty ones, so they all offer the empty block too.
-    sparse = np.flatnonzero(filled < needed)
+    # Sets with too few filled blocks may agree in nothing but empty ones, so they all offer such blocks too.
+    empty = np.where(filled < needed + spare, spare + 1, 0)
     return Signatures(
-        np.concatenate([set_of_block[chosen], sparse]),
-        np.concatenate([contents, np.zeros(len(sparse), np.uint64)]),
-        np.concatenate([commonness[chosen] > 0, np.ones(len(sparse), bool)]),
+        np.concatenate([set_of_block[chosen], owners(offsets_of(empty))]),
+        np.concatenate([contents, ranges(0, empty).astype(np.uint64) * ODD]),
+        np.concatenate([commonness[chosen] > 0, np.ones(empty.sum(), bool)]),
     )
 
 

@@ -10,13 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candleworks.llm import parity_sketch, queries
+from candleworks.llm import parity_sketch, queries, queries_sql
 from candleworks.llm.jaccard import drop_near_duplicates, near_duplicate_classes
-from candleworks.llm.tables import read_table
 from candleworks.llm.tasks import offsets_of
 from candleworks.llm.words import Words, mix
 from tests.llm import corpora
-from tests.support import rows_of, table
+from tests.support import assert_same_table, rows_of, table
 
 
 def by_all_pairs(texts: list[str | None], size: int = 5, threshold: str = "0.75") -> list[tuple[int, int, int]]:
@@ -62,9 +61,8 @@ def test_tiny_chunks_and_salted_joins_change_nothing(spark, split):
     assert rows_of(near_duplicate_classes(corpora.documents(spark, texts), chunk_bytes=9000)) == by_all_pairs(texts)
 
 
-def test_the_query_equals_all_pairs_on_the_sample(spark, sample_dir):
-    texts = [text for _, text in rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")]
-    assert rows_of(queries.jaccard_join(spark, sample_dir)) == by_all_pairs(texts)
+def test_the_query_matches_its_sql(spark, sample_dir):
+    assert_same_table(queries.jaccard_join(spark, sample_dir), corpora.run_sql(queries_sql.JACCARD_JOIN, sample_dir))
 
 
 def test_the_threshold_itself_links_and_the_smallest_id_stays(spark):
@@ -82,7 +80,7 @@ def test_repeated_rows_count_once_and_an_empty_table_gives_none(spark):
 
 @settings(deadline=None, max_examples=200)
 @given(st.integers(1, 400), st.integers(0, 60), st.integers(0, 60), st.integers(0, 2**32), st.integers(0, 58))
-def test_similar_sets_share_a_signature_and_sketches_never_overstate(shared, own, other, seed, crowding):
+def test_similar_sets_share_signatures_and_sketches_never_overstate(shared, own, other, seed, crowding):
     """Shifting the hashes right crowds the elements into few blocks."""
     pool = mix(np.arange(seed, seed + shared + own + other, dtype=np.uint64)) >> crowding
     sets = [np.unique(pool[: shared + own]), np.unique(pool[own:])]
@@ -94,7 +92,8 @@ def test_similar_sets_share_a_signature_and_sketches_never_overstate(shared, own
 
     bands = parity_sketch.signatures(elements, offsets, (elements % 3).astype(np.int64), similarity)
     offered = [{key for band in bands for key in band.keys[band.set_numbers == number]} for number in (0, 1)]
-    assert offered[0] & offered[1] or difference > similarity.allowance(*np.diff(offsets))
+    spare = min(map(len, sets)) // parity_sketch.ELEMENTS_PER_SPARE_BLOCK
+    assert len(offered[0] & offered[1]) > spare or difference > similarity.allowance(*np.diff(offsets))
 
 
 @settings(deadline=None)
