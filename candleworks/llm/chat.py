@@ -138,7 +138,7 @@ def _map_rows(rows: DataFrame, apply: Callable[[Iterator[dict]], Iterator[dict]]
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply_to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(first, _ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
+        slices = (few for batch in batches for few in pa.Table.from_batches([batch]).to_batches(_ROWS_AT_ONCE))
         for results in batched(apply(row for few in slices for row in few.to_pylist()), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
 

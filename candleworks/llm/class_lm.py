@@ -179,7 +179,8 @@ def _unit_pairs(texts: DataFrame, units: Units) -> np.ndarray:
         yield _sparse_rows(rows)
 
     of_tasks = texts.mapInArrow(count_pairs, _PAIRS)
-    fewer = of_tasks.repartition("unit", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)).mapInArrow(merge_rows, _PAIRS)
+    team = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+    fewer = of_tasks.repartition("unit", team).mapInArrow(merge_rows, _PAIRS)
     pairs = np.zeros((size, size))
     for batch in fewer.repartition("unit").mapInArrow(merge_rows, _PAIRS).toArrow().to_batches():
         _add_rows(pairs, batch)

@@ -80,7 +80,8 @@ def find_contamination(
     rows = documents.select(F.struct("*").alias("row"), first("text").alias("found"))
     results = {name: F.col("found")[name] for name in ("n_words", "hit_words", "item_ids")}
     if further:
-        scans = (documents.select(F.sha2("text", 256).alias("digest"), search("text").alias("more")) for search in further)
+        digest = F.sha2("text", 256).alias("digest")
+        scans = (documents.select(digest, search("text").alias("more")) for search in further)
         hits = reduce(DataFrame.union, scans).where(F.size("more.item_ids") > 0)
         lists = ("hit_words", "item_ids")
         merged = hits.groupBy("digest").agg(*(F.flatten(F.collect_set(f"more.{name}")).alias(name) for name in lists))
@@ -105,7 +106,7 @@ def _searches(benchmark: DataFrame, window: int, group_bytes: int) -> Iterator[C
     size = F.octet_length("text").cast("long") + F.octet_length("item_id") + _ITEM_BYTES
     placed = items.withColumns({"whole": F.lit(0), "place": F.xxhash64("item_id", "text")})
     laid_out = Timeline.of(placed, ["whole"], ["place"]).running(end=total(size)).rows
-    grouped = checkpoint(laid_out.select("item_id", "text", F.floor((F.col("end") - size) / group_bytes).alias("group")))
+    grouped = checkpoint(laid_out.withColumn("group", F.floor((F.col("end") - size) / group_bytes)))
     for group in range((grouped.agg(F.max("group")).first()[0] or 0) + 1):
         searcher = _Searcher(grouped.where(F.col("group") == group).toArrow(), window)
         yield text_function(benchmark.sparkSession, searcher.search, _FOUND)

@@ -74,7 +74,7 @@ def main_text(html: str | None, model: Crf) -> str:
 
 
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
-    """For each block: its ancestors' tags and regions, the look of its text, and how it lies to the bulk of the page."""
+    """For each block: its ancestors' tags and regions, the look of its text, and where it lies in the page."""
     lines = [_ancestry(block.element) for block in blocks]
     containers = [next((element for element in line if element.tag not in _TEXT_TAGS), line[-1]) for line in lines]
     prose: Counter[Element] = Counter()
@@ -128,11 +128,11 @@ def _is_unmarked(block: Block) -> bool:
 
 
 def _marked_articles(htmls: pa.Array) -> pa.Array:
-    articles = (
-        "\n".join(block.text for block in leaf_blocks(html) if "article" in block.element.regions and _is_unmarked(block))
-        for html in htmls.to_pylist()
-    )
-    return pa.array([article or None for article in articles], pa.string())
+    def article(html: str | None) -> str | None:
+        marked = (block for block in leaf_blocks(html) if "article" in block.element.regions)
+        return "\n".join(block.text for block in marked if _is_unmarked(block)) or None
+
+    return pa.array([article(html) for html in htmls.to_pylist()], pa.string())
 
 
 def _main_texts(htmls: pa.Array, model: Crf) -> pa.Array:

@@ -17,7 +17,9 @@ _INLINE = _names(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp"
     " small source span strike strong sub sup time tt u var wbr"
 )
-_UNSHOWN = _names("audio button canvas datalist iframe noscript object script select style svg template textarea title video")
+_UNSHOWN = _names(
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video"
+)
 
 # Elements whose end tag may be left out, by the start tags that then end them.
 _ENDS = {

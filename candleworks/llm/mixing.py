@@ -85,7 +85,8 @@ def take_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     copies = rows.join(wanted, "doc_id").withColumn("epoch", F.explode(epochs))
     taken = F.least("size", F.col("taken") - F.col("epoch") * F.col("size"))
     words = F.regexp_extract_all("text", F.lit(rf"\G[{_SPACE}]*+[^{_SPACE}]+"), 0)
-    text = F.when(taken == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(words, 1, taken.cast("int")), ""))
+    beginning = F.array_join(F.slice(words, 1, taken.cast("int")), "")
+    text = F.when(taken == F.col("size"), F.col("text")).otherwise(beginning)
     columns = ((text if name == "text" else F.col("rest")[name]).alias(name) for name in others)
     return copies.select(*columns, "epoch", taken.alias("taken"))
 
@@ -102,10 +103,9 @@ def apportion(parties: DataFrame, house: str, party: str, seats: Column, rivals:
         return F.floor(F.col("share") * F.greatest(size, F.lit(0)) + 0.5)
 
     sure, possible = seats_in_house_of(seats - rivals / 2 - 1), seats_in_house_of(seats + rivals / 2 + 1)
-    standing = parties.where(F.col("share") > 0)
-    claims = standing.select(
-        house, party, "share", seats.alias("house_size"), F.posexplode(F.sequence(sure, possible)).alias("claim", "seat")
-    )
+    # A party's first claim is for all its sure seats, and each further one for one contested seat.
+    claimed = F.posexplode(F.sequence(sure, possible)).alias("claim", "seat")
+    claims = parties.where(F.col("share") > 0).select(house, party, "share", seats.alias("house_size"), claimed)
     contested = F.col("claim") > 0
     inverse_quotient = F.when(contested, (2 * F.col("seat") - 1) / F.col("share")).otherwise(0)
     claims = claims.withColumns({"cost": inverse_quotient, "seats": F.when(contested, 1).otherwise(F.col("seat"))})

@@ -97,7 +97,7 @@ def _term_weights(texts: pa.Array) -> np.ndarray:
         (shape_hashes % _SHAPE_TERMS).view(np.int64) + _WORD_TERMS,
         _gap_classes(hashes, numbers) + _WORD_TERMS + _SHAPE_TERMS,
     )
-    counts = np.bincount(np.concatenate([numbers * _TERMS + terms for terms in families]), minlength=len(texts) * _TERMS)
+    counts = sum(np.bincount(numbers * _TERMS + terms, minlength=len(texts) * _TERMS) for terms in families)
     return np.sqrt(counts.reshape(-1, _TERMS) / np.maximum(words.counts, 1)[:, None], dtype=np.float32)
 
 

@@ -9,9 +9,9 @@ split as (
     from documents
 ),
 shingles as (
-    select distinct doc_id, unnest(
-        list_transform(range(1, greatest(len(words) - 3, 2)), lambda at_word: array_to_string(words[at_word:at_word + 4], ' '))
-    ) as shingle
+    select distinct doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 3, 2)), lambda at_word: array_to_string(words[at_word:at_word + 4], ' ')
+    )) as shingle
     from split where len(words) > 0
 ),
 sizes as (select doc_id, count(shingle) as n_shingles from documents left join shingles using (doc_id) group by doc_id),

@@ -17,7 +17,8 @@ from candleworks.llm.templates import Stretch, Template
 from tests.llm import corpora
 from tests.support import rows_of, table
 
-FRAGMENTS = st.lists(st.sampled_from([*INSTRUCT.control.values(), "\\", "<", "[", "/s>", "INST]", "\n", "é"])).map("".join)
+PIECES = [*INSTRUCT.control.values(), "\\", "<", "[", "/s>", "INST]", "\n", "é"]
+FRAGMENTS = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 @pytest.mark.parametrize(
@@ -58,13 +59,16 @@ def test_bad_templates_are_refused(source):
 
 
 def test_constants_are_folded_and_dead_branches_dropped():
-    template = Template("<{{ tag | upper ~ (1 + 1) }}{% if quiet and x %}?{% else %}>{% endif %}{{ x }}", {"tag": "h", "quiet": 0})
+    source = "<{{ tag | upper ~ (1 + 1) }}{% if quiet and x %}?{% else %}>{% endif %}{{ x }}"
+    template = Template(source, {"tag": "h", "quiet": 0})
     assert template.tree == (Print(Constant("<H2>")), Print(Name("x")))
 
 
 def test_stretches_add_up_to_the_whole():
-    template = Template("({% for m in all %}{{ loop.index }}/{{ loop.length }}{% generation %}{{ m }}{% endgeneration %}{% endfor %})")
-    parts = [template.render(all=Stretch(items, first, 4)) for items, first in ((["a"], 0), (["b", "c"], 1), (["d"], 3))]
+    template = Template(
+        "({% for m in all %}{{ loop.index }}/{{ loop.length }}{% generation %}{{ m }}{% endgeneration %}{% endfor %})"
+    )
+    parts = [template.render(all=Stretch(list(items), first, 4)) for items, first in (("a", 0), ("bc", 1), ("d", 3))]
     assert "".join(part.text for part in parts) == template.render(all=list("abcd")).text == "(1/4a2/4b3/4c4/4d)"
     assert parts[1].generated == [(3, 4), (7, 8)]
     assert template.streams("all") and not Template("{{ all[0] }}{% for m in all %}{% endfor %}").streams("all")
@@ -91,7 +95,8 @@ def test_a_long_conversation_is_rendered_in_parts_and_odd_rows_are_kept(spark, s
     for conv_id in (None, 1, 2):
         said = [(role or "", text or "") for owner, _, role, text in long + odd if owner == conv_id]
         loss = "".join(text for role, text in said if role == "assistant")
-        digests = [hashlib.sha256(text.encode()).hexdigest() for text in ("".join(f"{r}\n{t}\n" for r, t in said), loss)]
+        listed = "".join(f"{role}\n{text}\n" for role, text in said)
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, loss)]
         whole = INSTRUCT.template.render(messages=[{"role": role, "content": text} for role, text in said])
         expected.append((conv_id, len(said), digests[0], len(loss), digests[1], whole.length))
     assert rows_of(chat.audit(parts)) == expected
@@ -99,6 +104,7 @@ def test_a_long_conversation_is_rendered_in_parts_and_odd_rows_are_kept(spark, s
 
 
 def test_a_template_that_looks_at_all_messages_gets_them_in_one_piece(spark):
-    last = ChatFormat("{{ messages | length }}{% generation %}{{ messages[-1].content | escape }}{% endgeneration %}", {"end": "##"})
+    source = "{{ messages | length }}{% generation %}{{ messages[-1].content | escape }}{% endgeneration %}"
     turns = table(spark, TABLES["conversations"], [(1, 0, "user", "q"), (1, 1, "assistant", "###")])
-    assert rows_of(chat.format_conversations(turns, last, part_bytes=1)) == [(1, 0, "2#\\#\\#", [{"start": 1, "end": 6}])]
+    formatted = chat.format_conversations(turns, ChatFormat(source, {"end": "##"}), part_bytes=1)
+    assert rows_of(formatted) == [(1, 0, "2#\\#\\#", [{"start": 1, "end": 6}])]

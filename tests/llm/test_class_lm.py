@@ -29,7 +29,7 @@ def by_counting(training: list[str | None], texts: list[str | None]) -> list[tup
 
 def sentences(rng: random.Random, count: int) -> list[str]:
     """Words of three kinds that always follow one another in turn."""
-    kinds = [[f"{kind}{number}{ending}" for number in range(25)] for kind, ending in (("a", "ish"), ("N", "dom"), ("v", "ing"))]
+    kinds = [[kind.format(number) for number in range(25)] for kind in ("a{}ish", "N{}dom", "v{}ing")]
     return [" ".join(rng.choice(kinds[place % 3]) for place in range(3 * rng.randint(1, 9))) for _ in range(count)]
 
 
@@ -40,7 +40,8 @@ def test_exchange_finds_planted_classes_and_leaves_no_move_that_gains():
     classes = exchange.cluster(pairs, 4)
     assert len(set(zip(planted, classes))) == len(set(classes)) == 4
     moved = (np.where(np.arange(31) == unit, target, classes) for unit in range(1, 31) for target in (1, 2, 3))
-    assert max(exchange.log_likelihood(pairs, other, 4) for other in moved) == exchange.log_likelihood(pairs, classes, 4)
+    best = max(exchange.log_likelihood(pairs, other, 4) for other in moved)
+    assert best == exchange.log_likelihood(pairs, classes, 4)
 
 
 def test_word_order_matters_and_the_size_of_the_head_does_not(spark):
@@ -48,9 +49,9 @@ def test_word_order_matters_and_the_size_of_the_head_does_not(spark):
     training, unseen = [*sentences(rng, 1500), *corpora.ODD_TEXTS], sentences(rng, 20)
     texts = [*unseen, *(" ".join(text.split()[::-1]) for text in unseen), *corpora.ODD_TEXTS, "never seen"]
     documents = corpora.with_clashing_columns(corpora.documents(spark, texts))
-    results = []
+    corpus, results = corpora.documents(spark, training), []
     for head_words in (40, 1000):
-        model = class_lm.train(corpora.documents(spark, training), 6, frequent_words=30, endings=3, head_words=head_words)
+        model = class_lm.train(corpus, classes=6, frequent_words=30, endings=3, head_words=head_words)
         results.append(rows_of(class_lm.score(documents, model), *COLUMNS, "score"))
         assert [row[:4] for row in results[-1]] == by_counting(training, texts)
     bases, scores = np.array(results[0])[:, 3:].T
@@ -61,8 +62,8 @@ def test_word_order_matters_and_the_size_of_the_head_does_not(spark):
 def test_all_texts_together_have_probability_one(spark):
     """There is one known word and the unknown one, so the texts of each length can be listed and the rest summed."""
     model = class_lm.train(corpora.documents(spark, ["a a a", "a", ""]), classes=2)
-    texts = ["", "a", "new", "a a", "a new", "new a", "new new"]
-    chances = [10**score for _, score in rows_of(class_lm.score(corpora.documents(spark, texts), model), "doc_id", "score")]
+    texts = corpora.documents(spark, ["", "a", "new", "a a", "a new", "new a", "new new"])
+    chances = [10**score for _, score in rows_of(class_lm.score(texts, model), "doc_id", "score")]
     one_word, two_words = sum(chances[1:3]), sum(chances[3:])
     assert chances[0] + one_word / (1 - two_words / one_word) == pytest.approx(1)
 
@@ -70,7 +71,8 @@ def test_all_texts_together_have_probability_one(spark):
 def test_a_model_of_no_text_knows_nothing(spark):
     nothing = corpora.documents(spark, [])
     model = class_lm.train(nothing)
-    assert rows_of(class_lm.score(corpora.documents(spark, ["a b", None]), model), *COLUMNS) == [(0, 3, 0, 0), (1, 1, 0, 0)]
+    scored = class_lm.score(corpora.documents(spark, ["a b", None]), model)
+    assert rows_of(scored, *COLUMNS) == [(0, 3, 0, 0), (1, 1, 0, 0)]
     assert class_lm.score(nothing, model).count() == 0
 
 

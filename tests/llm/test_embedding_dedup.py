@@ -52,10 +52,19 @@ def test_links_at_the_very_threshold_are_recalled(spark, dimensions, offset):
     assert (counts[0] <= counts[1]).all() and counts[0].sum() >= 0.98 * counts[1].sum()
 
 
+def test_learning_keeps_the_rotation_orthonormal_and_moves_vectors_towards_the_corners():
+    rng = np.random.default_rng(12)
+    vectors = rng.choice([-1.0, 1.0], (500, 4)) @ np.linalg.qr(rng.standard_normal((4, 4)))[0]
+    start, learned = (learn_rotation(vectors, 4, np.random.default_rng(0), steps) for steps in (0, 20))
+    assert learned.T @ learned == pytest.approx(np.eye(4), abs=1e-9)
+    assert np.abs(vectors @ learned).mean() > np.abs(vectors @ start).mean()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [(None, 0), ([], 0), ([0.0, 0.0], 0), ([1.0, None], 0), ([1.0, np.nan], 0), ([np.inf, 1.0], 0), ([1.0], None)]
     rows = [(number, *row) for number, row in enumerate(odd * 2)]
-    rows += [(20, [1e30, 0.0], 0), (21, [1e-30, 0.0], 0), (21, [1e-30, 0.0], 0), (22, [1.0, 0.0, 0.0], 0), (None, [1.0], 0)]
+    rows += [(20, [1e30, 0.0], 0), (21, [1e-30, 0.0], 0), (21, [1e-30, 0.0], 0)]
+    rows += [(22, [1.0, 0.0, 0.0], 0), (None, [1.0], 0)]
     given = table(spark, TABLES["embeddings"], rows)
     alone = [(number, 0, number, True) for number in range(2 * len(odd))]
     assert rows_of(near_duplicate_vectors(given)) == [*alone, (20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True)]

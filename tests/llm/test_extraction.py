@@ -18,6 +18,8 @@ from candleworks.llm.html_blocks import leaf_blocks
 from candleworks.llm.tables import read_table
 from tests.support import rows_of, table
 
+SCRAPS = '< > </ <! <![ <!-- --> <p> <li> <td> </li> <b> </b> <svg> a p = " &# ; hidden'.split()
+
 
 @pytest.mark.parametrize(
     "page, texts",
@@ -40,7 +42,7 @@ def test_pages_are_cut_into_visible_blocks(page, texts):
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- --> <p> <li> <td> </li> <b> </b> <svg> a p = \" &# ; hidden".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken_to_read(pieces):
     blocks = leaf_blocks("".join(pieces))
     assert len(extraction.block_features(blocks)) == len(blocks)

@@ -27,7 +27,7 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path):
     texts |= {4: f"{texts[4]}.{passage}", 5: f"{texts[5]}!{passage}"}
     folder = write_corpus(
         tmp_path,
-        documents=[(number, text, None, rng.choice(["a", "b", None]), len(text or "")) for number, text in texts.items()],
+        documents=[(key, text, None, rng.choice(["a", "b", None]), len(text or "")) for key, text in texts.items()],
         labels=[(number, None, int(number % 8 == 0)) for number in range(300)],
         benchmark=[(0, question)],
     )
@@ -43,7 +43,8 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
     mix = rows_of(corpus_pipeline.mix_sources(spark, docs, folder), "text", "taken")
     assert all(len(text.split()) == taken for text, taken in mix)
-    assert abs(sum(taken for _, taken in mix) - 1.5 * sum(len((text or "").split()) for text in expected.values())) < 100
+    words_left = sum(len((text or "").split()) for text in expected.values())
+    assert abs(sum(taken for _, taken in mix) - 1.5 * words_left) < 100
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
