@@ -1,8 +1,8 @@
 """Which symbols move together: exact Pearson correlations over the hours that two symbols share.
 
-Every two symbols have to be compared, but they never become rows. Symbols are cut into tiles and time into
-slabs. A task streams the slabs that two tiles share, adds up their moments with matrix products, and emits
-only what can matter: each symbol's best peers, or a spanning forest of the strong links. Its memory and its
+Every two symbols with enough returns have to be compared, but they never become rows. They are cut into tiles and
+time into slabs. A task streams the slabs that two tiles share, adds up their moments with matrix products, and
+emits only what can matter: each symbol's best peers, or a spanning forest of the strong links. Its memory and its
 output depend on the tile size alone.
 """
 
@@ -25,7 +25,7 @@ from candleworks.storage import checkpoint
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TILE_SYMBOLS = 256
+TILE_SYMBOLS = 768
 SLAB_HOURS = 1024
 
 # Correlations that agree to this many decimals tie; beyond them lies only floating-point noise.
@@ -42,24 +42,20 @@ def closest_peers(
     returns: DataFrame, peers: int = 5, min_shared: int = 20, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
     """For each symbol in hourly ``returns``, the peers with the highest correlation, ties by name."""
-    tiles = _Tiles(returns, tile_symbols)
-    candidates = (
-        tiles.compare(partial(_best_of_each_row, peers), min_shared)
-        .join(tiles.symbols.select("symbol", F.col("number").alias("a")), "a")
-        .transform(lookup_join, tiles.symbols.selectExpr("symbol as peer", "number as b"), ["b"])
-    )
-    best_first = Window.partitionBy("symbol").orderBy(F.rint(F.col("correlation") * 10**_TIE_DECIMALS).desc(), "peer")
-    ranked = candidates.withColumn("place", F.row_number().over(best_first))
-    return ranked.where(F.col("place") <= peers).select("symbol", "peer", "place", "shared_hours", "correlation")
+    tiles = _Tiles(returns, tile_symbols, min_shared)
+    best_first = Window.partitionBy("a").orderBy(F.rint(F.col("correlation") * 10**_TIE_DECIMALS).desc(), "b")
+    # Spark applies the limit on this rank in every task before it shuffles.
+    ranked = tiles.compare(partial(_best_of_each_row, peers)).withColumn("place", F.row_number().over(best_first))
+    best = ranked.where(F.col("place") <= peers)
+    return best.selectExpr("a as symbol", "b as peer", "place", "shared_hours", "correlation")
 
 
 def linked_groups(
     returns: DataFrame, threshold: float = 0.8, min_shared: int = 20, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
     """Each symbol's group of symbols that chains of strong correlations connect, named after its first."""
-    tiles = _Tiles(returns, tile_symbols)
-    links = tiles.compare(partial(_spanning_forest, threshold), min_shared)
-    members = connected_components(tiles.symbols.select("symbol", "number"), "number", links)
+    tiles = _Tiles(returns, tile_symbols, min_shared)
+    members = connected_components(tiles.symbols, "symbol", tiles.compare(partial(_spanning_forest, threshold)))
     groups = members.groupBy("component").agg(F.min("symbol").alias("group_name"), F.count("*").alias("group_size"))
     return lookup_join(members, groups, ["component"]).select("symbol", "group_name", "group_size")
 
@@ -67,54 +63,51 @@ def linked_groups(
 class _Tiles:
     """Symbols hashed into tiles. Within a tile their slots follow their names, so slots break ties as names do."""
 
-    def __init__(self, returns: DataFrame, tile_symbols: int):
+    def __init__(self, returns: DataFrame, tile_symbols: int, min_shared: int):
         returns = checkpoint(returns)
-        names = returns.select("symbol").distinct()
-        self.count = names.count() // tile_symbols + 1
-        slotted = (
-            names.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(self.count)))
-            .withColumn("slot", F.row_number().over(Window.partitionBy("tile").orderBy("symbol")) - 1)
-            .withColumn("number", F.col("slot").cast("long") * self.count + F.col("tile"))
-        )
-        slots = Lookup(slotted, ["symbol"])
-        self.symbols, self.returns = slots.table, slots.join(returns)
-
-    def compare(self, choose: _Choice, min_shared: int) -> DataFrame:
-        """The pairs of symbol numbers ``a`` and ``b`` that ``choose`` picks from every two tiles."""
-        tiles, slots = self.count, (self.symbols.agg(F.max("slot")).first()[0] or 0) + 1
+        counted = checkpoint(returns.groupBy("symbol").count())
+        comparable = counted.where(F.col("count") >= min_shared).select("symbol")
+        tiles = comparable.count() // tile_symbols + 1
+        tiled = comparable.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))
+        slot = F.row_number().over(Window.partitionBy("tile").orderBy("symbol")) - 1
+        self._slots, self._min_shared = Lookup(tiled.withColumn("slot", slot), ["symbol"]), min_shared
+        self.symbols, self.returns = counted.select("symbol"), self._slots.join(returns)
+
+    def compare(self, choose: _Choice) -> DataFrame:
+        """The pairs of symbols ``a`` and ``b`` that ``choose`` picks from every two tiles."""
+        min_shared, slots = self._min_shared, (self._slots.table.agg(F.max("slot")).first()[0] or 0) + 1
 
         def compare_two(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             moments = np.zeros((6, slots, slots))
             for batch in batches:
-                for left_cells, right_cells in zip(batch["left"], batch["right"]):
-                    _add_slab(moments, left_cells.values, right_cells.values)
-            members = [np.arange(slots) * tiles + tile for tile in dict.fromkeys(tile.as_py() for tile in key)]
-            shared, correlation = _correlations(moments, len(members) == 1, min_shared)
+                for left, right in zip(batch["left"], batch["right"]):
+                    _add_slab(moments, left["cells"].values, right["cells"].values)
+            shared, correlation = _correlations(moments, key[0] == key[1], min_shared)
             rows, columns = choose(correlation)
-            numbers = np.concatenate(members)
+            gap = pa.nulls(slots - len(left["names"]), left["names"].values.type)
+            names = pa.concat_arrays([left["names"].values, gap, right["names"].values])
             yield pa.record_batch(
-                [numbers[rows], numbers[columns], shared[rows, columns], correlation[rows, columns]],
+                [names.take(rows), names.take(columns), shared[rows, columns], correlation[rows, columns]],
                 names=["a", "b", "shared_hours", "correlation"],
             )
 
-        schema = "a bigint, b bigint, shared_hours bigint, correlation double"
-        return checkpoint(self._shared_slabs().groupBy("tile_a", "tile_b").applyInArrow(compare_two, schema))
+        schema = "a string, b string, shared_hours bigint, correlation double"
+        return self._shared_slabs().groupBy("tile_a", "tile_b").applyInArrow(compare_two, schema)
 
     def _shared_slabs(self) -> DataFrame:
         """For every two tiles and slab in which both have returns, their ``left`` and ``right`` panel."""
+        names = self._slots.table.groupBy("tile").agg(F.sort_array(F.collect_list("symbol")).alias("names"))
+        panels = checkpoint(self._panels().join(names, "tile"))
+        present = panels.groupBy("phase", "slab").agg(F.collect_list("tile").alias("others"))
+        panel = F.struct("names", "cells")
         return (
-            self._panels()
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))))
+            lookup_join(panels, present, ["phase", "slab"])
+            .select("phase", "slab", "tile", panel.alias("panel"), F.explode("others").alias("other"))
             .withColumns({"tile_a": F.least("tile", "other"), "tile_b": F.greatest("tile", "other")})
             # Comparing costs far more than the input's size suggests, so the partitions must not be coalesced.
             .repartition(shuffle_partitions(self.returns.sparkSession), "tile_a", "tile_b")
             .groupBy("tile_a", "tile_b", "phase", "slab")
-            .agg(
-                F.min_by("cells", "tile").alias("left"),
-                F.max_by("cells", "tile").alias("right"),
-                F.count("*").alias("panels"),
-            )
-            .where((F.col("panels") == 2) | (F.col("tile_a") == F.col("tile_b")))
+            .agg(F.min_by("panel", "tile").alias("left"), F.max_by("panel", "tile").alias("right"))
         )
 
     def _panels(self) -> DataFrame:
