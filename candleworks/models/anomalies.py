@@ -2,7 +2,7 @@
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.operators.skew import lookup_join
@@ -23,39 +23,61 @@ _VARIANCE_FLOOR = 1e-12
 def score_anomalies(
     candles: DataFrame, min_candles: int = 20, flag_distance: float = FLAG_DISTANCE
 ) -> DataFrame:
-    """Each traded candle's Mahalanobis distance from its series' norm as ``score``, and ``anomalous``.
+    """Every candle with a ``score``, the ``fault`` that makes it impossible if there is one, and ``anomalous``.
 
-    The features are the log return since the last close, the log of high over low and the log volume. So a
-    wide candle on thin volume stands out even if neither would alone. The norm is fitted twice, the second
-    time without the first fit's outliers, because a few wild prices would otherwise hide all milder faults.
-    Series with fewer than ``min_candles`` candles get no score.
+    The score is the Mahalanobis distance from the series' norm in the log return since the last sound close, the
+    log of high over low and the log volume. So a wide candle on thin volume stands out even if neither would alone.
+    A feature that a candle lacks, such as the volume of an idle one, adds nothing.
+
+    Norms are fitted to the sound candles that traded, twice: the second time without the first fit's outliers,
+    because a few wild prices would otherwise hide all milder faults. A series with fewer than ``min_candles`` of
+    them is held against the pooled norm of its interval.
     """
-    traded = candles.select(*CANDLE_KEY, *PRICES, "volume").dropna().where(F.least(*PRICES, "volume") > 0)
-    paired = Timeline.of_candles(traded).running(close_before=previous("close_price")).rows
+    close, is_sound = F.col("close_price"), F.isnull("fault")
+    judged = candles.select(*CANDLE_KEY, *PRICES, "volume", _fault().alias("fault"))
+    paired = Timeline.of_candles(judged).running(close_before=previous(F.when(is_sound, close))).rows
     points = checkpoint(
         paired.select(
             *CANDLE_KEY,
-            (F.ln("close_price") - F.ln(F.coalesce("close_before", "open_price"))).alias("price_move"),
+            (F.ln(close) - F.ln(F.coalesce("close_before", "open_price"))).alias("price_move"),
             (F.ln("high_price") - F.ln("low_price")).alias("price_range"),
             F.ln("volume").alias("log_volume"),
+            "fault",
         )
     )
-    ordinary = _with_distance(points, points, min_candles).where(F.col("score") <= TRIM_DISTANCE)
-    return _with_distance(points, ordinary, 1).withColumn("anomalous", F.col("score") > flag_distance)
+    traded = points.where(is_sound & F.isnotnull("log_volume"))
+    ordinary = checkpoint(_with_distance(traded, traded, min_candles).where(F.col("score") <= TRIM_DISTANCE))
+    scored = _with_distance(points, ordinary, min_candles)
+    return scored.withColumn("anomalous", ~is_sound | (F.col("score") > flag_distance))
+
+
+def _fault() -> Column:
+    low, high, volume = F.col("low_price"), F.col("high_price"), F.col("volume")
+    ends = "open_price", "close_price"
+    return (
+        F.when(F.least(*PRICES) <= 0, "price_not_positive")
+        .when(volume < 0, "negative_volume")
+        .when(high < low, "high_below_low")
+        .when((F.least(*ends) < low) | (F.greatest(*ends) > high), "outside_range")
+        .when(F.col("taker_buy_base") > volume, "taker_above_volume")
+        .when(F.greatest(*map(F.isnull, (*PRICES, "volume"))), "missing_field")
+    )
 
 
 def _with_distance(points: DataFrame, fitted_on: DataFrame, min_candles: int) -> DataFrame:
-    """Add each point's distance under its series' mean and covariance among ``fitted_on``."""
+    """Add each point's distance under the mean and covariance, among ``fitted_on``, of its series or interval."""
     indexes = range(len(FEATURES))
-    norms = fitted_on.groupBy(*SERIES).agg(
-        F.count("*").alias("candles"),
+    norm = F.struct(
         *(F.avg(FEATURES[i]).alias(f"mean_{i}") for i in indexes),
         *(
             (F.covar_pop(FEATURES[i], FEATURES[j]) + (i == j) * _VARIANCE_FLOOR).alias(f"cov_{i}{j}")
             for i, j in combinations_with_replacement(indexes, 2)
         ),
     )
-    scored = lookup_join(points, norms.where(F.col("candles") >= min_candles), SERIES, "left")
+    own = fitted_on.groupBy(*SERIES).agg(F.when(F.count("*") >= min_candles, norm).alias("own"))
+    pooled = fitted_on.groupBy("interval_code").agg(norm.alias("pooled"))
+    joined = lookup_join(lookup_join(points, own, SERIES, "left"), pooled, ["interval_code"], "left")
+    scored = joined.select(*points.columns, F.inline_outer(F.array(F.coalesce("own", "pooled"))))
 
     # Each feature in turn is regressed out of the later ones, which leaves independent residuals.
     residual = {i: F.col(FEATURES[i]) - F.col(f"mean_{i}") for i in indexes}
@@ -63,6 +85,7 @@ def _with_distance(points: DataFrame, fitted_on: DataFrame, min_candles: int) ->
     squared = F.lit(0.0)
     for i in indexes:
         variance = F.greatest(covariance[i, i], F.lit(_VARIANCE_FLOOR))
+        residual[i] = F.zeroifnull(residual[i])
         squared += residual[i] ** 2 / variance
         for j in indexes[i + 1 :]:
             slope = covariance[i, j] / variance

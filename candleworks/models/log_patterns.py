@@ -13,12 +13,12 @@ WILDCARD = "<*>"
 _OBVIOUS_VALUE = r"""(?<!\S)(?:'[^'\n]*+'|"[^"\n]*+"|[^\s\d]*+\d\S*+)"""
 
 
-def learn_patterns(entries: DataFrame, min_variants: int = 4, passes: int = 2) -> DataFrame:
+def learn_patterns(entries: DataFrame, min_variants: int = 4) -> DataFrame:
     """Per service and ``template``: its entries and errors, when it was first and last seen, and an example.
 
     Obvious values are masked first, which folds most of the log before anything is shuffled. Then a word
     becomes a wildcard if otherwise equal templates have a wildcard, or at least ``min_variants`` different words,
-    in its place. Each further pass can find a word that the previous one's wildcards have exposed.
+    in its place. New wildcards can expose further words, so this is repeated until nothing changes.
     """
     masked = F.regexp_replace("message", _OBVIOUS_VALUE, WILDCARD)
     singles = entries.dropna(subset=["service", "message"]).select(
@@ -30,14 +30,14 @@ def learn_patterns(entries: DataFrame, min_variants: int = 4, passes: int = 2) -
         F.col("received_at").alias("last_seen_at"),
         F.col("message").alias("example"),
     )
-    patterns = _merge_equal(singles)
-    for _ in range(passes):
-        patterns = _merge_equal(_generalise(checkpoint(patterns), min_variants))
+    patterns = checkpoint(_merge_equal(singles))
+    while (opened := _generalise(patterns, min_variants)) is not None:
+        patterns = checkpoint(_merge_equal(opened))
     return patterns
 
 
-def _generalise(patterns: DataFrame, min_variants: int) -> DataFrame:
-    """Open each template's most varied place, unless that holds its last word.
+def _generalise(patterns: DataFrame, min_variants: int) -> DataFrame | None:
+    """Open each template's most varied place, unless that holds its last word. None if no place varies.
 
     A template's fingerprint is the XOR of its words' hashes. Taking one word's hash out again names that
     word's context, so long messages cost no more per word than short ones.
@@ -56,11 +56,13 @@ def _generalise(patterns: DataFrame, min_variants: int) -> DataFrame:
     )
     contexts = places.groupBy("context").agg(F.count("*").alias("variants"), F.bool_or("is_open").alias("any_open"))
     varying = contexts.where(F.col("variants") >= F.when(F.col("any_open"), 2).otherwise(min_variants))
-    open_places = (
+    open_places = checkpoint(
         lookup_join(places.where(~F.col("is_open") & (F.col("fixed_words") > 1)), varying, ["context"])
         .groupBy("fingerprint")
         .agg(F.max_by("place", F.struct("variants", "place")).alias("place"))
     )
+    if open_places.isEmpty():
+        return None
     opened = F.transform(words, lambda word, index: F.when(index == F.col("place"), WILDCARD).otherwise(word))
     return printed.join(open_places, "fingerprint", "left").withColumn("template", F.array_join(opened, " "))
 

@@ -1,5 +1,6 @@
 """Models of a candle's shape: how much of its range its body covers, and what share buyers initiated."""
 
+import logging
 from datetime import datetime
 
 import numpy as np
@@ -14,6 +15,9 @@ from candleworks.storage import checkpoint
 
 FEATURES = ("body", "taker_share")
 
+_LOG = logging.getLogger(__name__)
+
+_CLUSTERING_STEPS = 300
 _NEWTON_STEPS = 40
 _STEP_TOLERANCE = 1e-6
 _SINGULAR_CONDITION = 1e13
@@ -39,7 +43,10 @@ def label_regimes(candles: DataFrame, regimes: int = 4, seed: int = 7) -> DataFr
         return shapes.withColumn("regime", F.lit(0))
     scaled = F.array(*(F.col(name) / (spread or 1.0) for name, spread in zip(FEATURES, spreads)))
     points = shapes.withColumn("features", array_to_vector(scaled))
-    model = KMeans(k=regimes, predictionCol="regime", seed=seed, initSteps=regimes, maxIter=50, tol=0.01).fit(points)
+    clustering = KMeans(k=regimes, seed=seed, initSteps=regimes, maxIter=_CLUSTERING_STEPS, tol=0.01)
+    model = clustering.setPredictionCol("regime").fit(points)
+    if model.summary.numIter >= _CLUSTERING_STEPS:
+        _LOG.warning("the regimes were still moving after %d steps", _CLUSTERING_STEPS)
     return model.transform(points).drop("features")
 
 
@@ -87,4 +94,5 @@ def fit_log_odds(examples: DataFrame, features: tuple[str, ...], label: str) ->
         weights += step
         if np.abs(step).max() < _STEP_TOLERANCE:
             return log_odds(weights)
+    _LOG.warning("the weights were still growing after %d steps, as they do for separable labels", _NEWTON_STEPS)
     return None

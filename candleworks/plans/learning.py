@@ -26,5 +26,5 @@ def volume_forecast(spark: SparkSession, data_dir: str, cut: datetime = TRAINING
 
 
 def candle_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each candle lies from its series' usual joint behaviour of price, range and volume."""
+    """How far each candle lies from its series' usual price, range and volume, and why it is impossible if it is."""
     return anomalies.score_anomalies(latest_revision(spark, data_dir))

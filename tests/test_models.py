@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -131,8 +132,35 @@ def test_a_wild_price_hides_neither_a_milder_fault_nor_one_that_is_only_odd_join
 
     scored = anomalies.score_anomalies(table(spark, CANDLE_REVISIONS, candles))
 
-    assert rows_of(scored.where("anomalous"), "open_time") == [(at(100),), (at(101),), (at(200),), (at(300),)]
-    assert set(rows_of(scored.where("symbol <> 'AAA'"), "symbol", "score")) == {("FLAT", 0.0), ("SHORT", None)}
+    flagged = scored.where("anomalous and symbol = 'AAA'")
+    assert rows_of(flagged, "open_time") == [(at(100),), (at(101),), (at(200),), (at(300),)]
+    assert set(rows_of(scored.where("symbol = 'FLAT'"), "score")) == {(0.0,)}
+    assert rows_of(scored.where("symbol = 'SHORT' and score > 0"), "fault") == [(None,), ("price_not_positive",)]
+
+
+def test_every_candle_is_scored_and_impossible_ones_are_flagged_with_their_fault(spark):
+    sound = {"open_price": 2.0, "low_price": 1.0, "high_price": 3.0, "volume": 5.0, "taker_buy_base": 0.0}
+    planted = [
+        ({"low_price": 0.0}, "price_not_positive"),
+        ({"volume": -5.0}, "negative_volume"),
+        ({"low_price": 3.0, "high_price": 1.0}, "high_below_low"),
+        ({"open_price": 3.5}, "outside_range"),
+        ({"taker_buy_base": 6.0}, "taker_above_volume"),
+        ({"high_price": None}, "missing_field"),
+        ({"volume": 0.0}, None),
+        *[({}, None)] * 30,
+    ]
+    candles = [copy_of(minute, 2.0, **sound | change) for minute, (change, _) in enumerate(planted)]
+    scored = anomalies.score_anomalies(table(spark, CANDLE_REVISIONS, candles)).where("score is not null")
+    expected = [(at(minute), fault, fault is not None) for minute, (_, fault) in enumerate(planted)]
+    assert rows_of(scored, "open_time", "fault", "anomalous") == expected
+
+
+def test_any_number_of_varying_words_gives_one_pattern(spark):
+    values = product(["amber", "brisk", "cedar", "drift", "ember"], repeat=4)
+    entries = [{"service": "api", "message": "User {} moved {} from {} to {}".format(*four)} for four in values]
+    patterns = learn_patterns(table(spark, LOG_ENTRIES, entries))
+    assert rows_of(patterns, "template", "entries") == [("User <*> moved <*> from <*> to <*>", 625)]
 
 
 def test_log_patterns_open_the_words_that_vary_and_keep_the_rest(spark):
