@@ -81,6 +81,17 @@ def test_floods_bursts_and_trickles_are_decided_exactly_across_blocks_and_packs(
     assert values_of(decided, "in_window", "request_id") == expected
 
 
+@pytest.mark.parametrize("calls_a_minute", [60, 99])
+def test_a_steady_client_below_the_limit_is_relayed_in_as_many_legs_as_packs(spark, calls_a_minute):
+    seconds = [60 * number // calls_a_minute for number in range(3000)]
+    seconds += [seconds[-1]] * 150
+    requests = table(spark, API_REQUESTS, [request(*call) for call in enumerate(seconds)])
+    packs = throttle._packs(requests, 300).where("continued")
+    assert throttle._legs(packs, RateLimit()).select("leg").distinct().count() == packs.count() == 10
+    decided = throttle.decide(requests, pack_requests=300)
+    assert values_of(decided, "in_window", "request_id") == one_by_one(seconds, RateLimit())
+
+
 def test_a_rate_limit_must_admit_something():
     with pytest.raises(ValueError):
         RateLimit(0)
