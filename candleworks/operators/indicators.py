@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from candleworks.operators.smoothing import POSITION, Smoother, exponential_average, smooth, wilder_average
 from candleworks.operators.timeline import Timeline, position, previous, total
 from candleworks.schemas import CANDLE_KEY, SERIES
-from candleworks.storage import checkpoint
 
 DEFAULT_PERIOD = 14
 
@@ -75,7 +74,7 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
         (F.col("slow_lag") - F.col("fast_lag")).alias("macd"),
     )
     signal_line = exponential_average(F.col("macd"), signal)
-    return smooth(checkpoint(lines), SERIES, {"signal_line": signal_line}).drop(POSITION)
+    return smooth(lines, SERIES, {"signal_line": signal_line}).drop(POSITION)
 
 
 def average_true_range(candles: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame:

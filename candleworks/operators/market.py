@@ -128,15 +128,13 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
 
 def log_returns(candles: DataFrame, code: str) -> DataFrame:
     """The ``log_return`` of each candle that has one exactly one interval before it, both closes positive."""
-    closes = _of_code(candles, code).where(F.col("close_price") > 0).select("symbol", "open_time", "close_price")
-    before = closes.select(
-        "symbol",
-        shifted("open_time", _fixed_length(code)).alias("open_time"),
-        F.col("close_price").alias("close_before"),
-    )
-    return closes.join(before, ["symbol", "open_time"]).select(
-        "symbol", "open_time", F.ln(F.col("close_price") / F.col("close_before")).alias("log_return")
-    )
+    close, is_own = F.col("close_price"), F.col("role") == 0
+    # Each close is filed under its own candle and under the next, so that one pass brings the two together.
+    times = F.array("open_time", shifted("open_time", _fixed_length(code)))
+    closes = _of_code(candles, code).where(close > 0).select("symbol", close, F.posexplode(times).alias("role", "time"))
+    move = F.ln(F.max(F.when(is_own, close)) / F.max(F.when(~is_own, close)))
+    returns = closes.groupBy("symbol", F.col("time").alias("open_time")).agg(move.alias("log_return"))
+    return returns.where(F.isnotnull("log_return"))
 
 
 def daily_volatility(candles: DataFrame, code: str = "1m") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import floor_div
+from candleworks.storage import checkpoint
 
 POSITION = "position"
 
@@ -61,9 +62,9 @@ def smooth(rows: DataFrame, keys: Sequence[str], smoothers: Mapping[str, Smoothe
     length = min(_LONGEST_CHUNK, int(_CHUNK_DECADES / -math.log10(min(decays.values()))))
     step = F.pmod(F.col(POSITION), F.lit(length)) + 1
     weights = {name: F.pow(F.lit(decay), length - step) for name, decay in decays.items()}
-    chunked = rows.withColumns(
-        {"_chunk": floor_div(F.col(POSITION), length), **impulses}
-    ).withColumns({name: F.col(name) * weight for name, weight in weights.items()})
+    weighted = {name: impulses[name] * weight for name, weight in weights.items()}
+    # The rows feed both the chunks' totals and the running sums, and are computed only once.
+    chunked = checkpoint(rows.withColumns({"_chunk": floor_div(F.col(POSITION), length), **impulses, **weighted}))
 
     starts = (
         chunked.groupBy(*keys, "_chunk")

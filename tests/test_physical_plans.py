@@ -64,3 +64,9 @@ def test_smoothing_scans_once_stays_in_the_jvm_and_uses_only_equi_joins(plan, ch
     steps = "".join([plan(query), *checkpointed])
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", steps)
     assert len(columns_read(steps)) == 1
+    assert steps.count("AS close_before") == 1
+
+
+def test_returns_take_one_pass_over_the_candles(plan):
+    found = plan(market.daily_volatility)
+    assert len(columns_read(found)) == 1 and "Join" not in found
