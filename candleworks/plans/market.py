@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.operators import correlation, market
+from candleworks.operators import backtest, correlation, market
 from candleworks.plans.candles import latest_revision
 
 
@@ -52,3 +52,8 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols linked, directly or through others, by hourly correlations of at least 0.8."""
     return correlation.linked_groups(market.log_returns(latest_revision(spark, data_dir), "1h"))
+
+
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of a rule that buys 20-candle highs and sells 10-candle lows, with the capital left after fees."""
+    return backtest.breakout_trades(latest_revision(spark, data_dir))

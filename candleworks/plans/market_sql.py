@@ -87,3 +87,25 @@ reached(symbol, other) as (
     union
     select r.symbol, peer from reached r join pairs p on p.symbol = other and correlation >= 0.8)
 select symbol, min(other) as group_name, count(*) as group_size from reached group by symbol"""
+
+STRATEGY_BACKTEST = f"""
+with recursive {CURRENT_CANDLES},
+closes as materialized (
+    select symbol, interval_code, row_number() over series as n, lead(open_time) over series as next_time,
+        lead(open_price) over series as next_open,
+        close_price > max(close_price) over ({BY_SERIES} rows between 20 preceding and 1 preceding) as above,
+        close_price < min(close_price) over ({BY_SERIES} rows between 10 preceding and 1 preceding) as below
+    from candles where open_price > 0 and close_price > 0 window series as ({BY_SERIES})),
+fills(symbol, interval_code, fill_no, n, fill_time, price) as (
+    select distinct symbol, interval_code, 0, 20::bigint, null::timestamptz, null::double from closes
+    union all
+    select symbol, interval_code, fill_no + 1, min(c.n), arg_min(next_time, c.n), arg_min(next_open, c.n)
+    from fills f join closes c using (symbol, interval_code)
+    where c.n > f.n and next_time is not null and if(fill_no % 2 = 0, above, below) group by all)
+select buy.symbol, buy.interval_code, ((buy.fill_no + 1) // 2)::bigint as trade_no, buy.fill_time as entry_time,
+    buy.price as entry_price, sale.fill_time as exit_time, sale.price as exit_price,
+    if(sale.price is null, null, product(sale.price / buy.price * 0.999 * 0.999) over (
+        partition by buy.symbol, buy.interval_code order by buy.fill_no)) as capital
+from fills buy left join fills sale
+    on (sale.symbol, sale.interval_code, sale.fill_no) = (buy.symbol, buy.interval_code, buy.fill_no + 1)
+where buy.fill_no % 2 = 1"""
