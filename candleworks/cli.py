@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -12,27 +13,31 @@ from candleworks.functions.names import DEFAULT_PREFIX, RESULT_PREFIX
 from candleworks.jobs.candle_table import CandleTable
 from candleworks.jobs.polling import poll_once
 from candleworks.jobs.publishing import publish_messages
+from candleworks.jobs.screening import screen_subscriptions
 from candleworks.operators import records
-from candleworks.operators.analyses import ANALYSES, SIMPLE
+from candleworks.operators.analyses import ANALYSES, SIMPLE, Analysis
 from candleworks.operators.averages import DEFAULT_WINDOW_SIZE
 from candleworks.plans.catalog import all_queries
 from candleworks.session import build_session
 from candleworks.sources import results
 from candleworks.sources.exchange import CANDLE_ENDPOINT, Endpoint, HttpExchange
 from candleworks.sources.outputs import save
-from candleworks.sources.tables import read_table, stream_files, stream_table
+from candleworks.sources.tables import read_table, stream_files, stream_landings
 from candleworks.sources.topics import BROKER_SCHEME, open_topics
 from candleworks.streaming.candles import CandleChanges, FinalCandles, LiveIndicators
 from candleworks.streaming.clients import LiveRateLimit, SubscriberSessions
+from candleworks.streaming.deadlines import DeadlineJob
 from candleworks.streaming.ingest import CandleIngest, SubscribedIngest, feed_to_rsi
 from candleworks.streaming.logs import ErrorAlerts, LogSink
-from candleworks.streaming.topic_jobs import LiveBroadcast, TopicAnalysis, TopicTail
+from candleworks.streaming.service import ControlledFeed, TailConsumers
+from candleworks.streaming.topic_jobs import CustomTopicAnalysis, LiveBroadcast, TopicAnalysis, TopicTail
 from candleworks.streaming.trades import LiveBars, SlidingAverage, TradeCheck
 
 Arguments = argparse.Namespace
 
 _TOPICS_HELP = "kafka://host:port, a topic folder, or an archive *.parquet to read"
 _TOPIC_SINK_SCHEME = "topics:"
+_SINK_HELP = "where all results go: a Parquet folder, kafka://host:port, topics:<folder> or console"
 
 # Each live job with the tables that it reads as streams, and those that it reads whole.
 LIVE_JOBS = {
@@ -75,6 +80,21 @@ def poll(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return landed.groupBy("http_status").count()
 
 
+def probe(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Start the subscriptions that the exchange has answered for, and count the others by their reason."""
+    requested = spark.read.schema(schemas.SUBSCRIPTIONS).parquet(arguments.subscriptions)
+    responses = spark.read.schema(schemas.FEED_RESPONSES).parquet(arguments.source, recursiveFileLookup=True)
+    _, refused = screen_subscriptions(requested, responses, arguments.job_dir, arguments.prefix)
+    return refused.groupBy("outcome").count()
+
+
+def feed(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish and deliver landed responses while commands and subscriber events keep arriving."""
+    names = ("feed_responses", "stream_commands", "subscriber_events")
+    job = ControlledFeed(spark, arguments.job_dir, open_topics(spark, arguments.destination), arguments.prefix)
+    job.run(*(stream_landings(spark, arguments.data_dir, name) for name in names), every=arguments.every)
+
+
 def ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Publish the candles of landed responses to one topic per series."""
     sources = [stream_files(spark, arguments.source, schemas.FEED_RESPONSES)]
@@ -86,9 +106,12 @@ def ingest(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def analyse(spark: SparkSession, arguments: Arguments) -> None:
-    """Keep an analysis of candle topics up to date, running as <name>-<type>."""
-    sink = _result_sink(spark, arguments.sink, arguments.type)
-    job = TopicAnalysis(spark, arguments.job_dir, arguments.name, sink, arguments.type, arguments.window_size)
+    """Keep a built-in analysis of candle topics up to date, running as <name>-<type>, or your own, as <name>."""
+    sink = _result_sink(spark, arguments.sink, arguments.name if arguments.function else arguments.type)
+    if arguments.function:
+        job = CustomTopicAnalysis(spark, arguments.job_dir, arguments.name, arguments.function, sink)
+    else:
+        job = TopicAnalysis(spark, arguments.job_dir, arguments.name, sink, arguments.type, arguments.window_size)
     source = open_topics(spark, arguments.source).stream(arguments.topics)
     if not arguments.topics:
         # Otherwise a job that publishes beside its input would analyse its own results for ever.
@@ -109,11 +132,15 @@ def publish(spark: SparkSession, arguments: Arguments) -> None:
     publish_messages(messages, topics, f"{arguments.job_dir}/quarantine", arguments.token)
 
 
-def tail(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Follow topics and emit each record's JSON value."""
-    job = TopicTail(spark, arguments.job_dir)
-    job.run(open_topics(spark, arguments.source).stream(arguments.topics, arguments.since), every=arguments.every)
-    return job.values.read()
+def tail(spark: SparkSession, arguments: Arguments) -> None:
+    """Follow topics and emit each record's JSON value as it comes, or a frame for each attached consumer."""
+    sink = results.folder_sink(arguments.output) if arguments.output else results.console_sink
+    source = open_topics(spark, arguments.source).stream(arguments.topics, arguments.since)
+    if arguments.consumers:
+        events = stream_files(spark, arguments.consumers, schemas.SUBSCRIBER_EVENTS)
+        TailConsumers(spark, arguments.job_dir, sink).run(source, events, every=arguments.every)
+    else:
+        TopicTail(spark, arguments.job_dir, sink).run(source, every=arguments.every)
 
 
 def replay(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -130,9 +157,10 @@ def compact(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def live(spark: SparkSession, arguments: Arguments) -> None:
     """Run a live job on the tables of a folder as files land in them."""
     job_type, streams, tables = LIVE_JOBS[arguments.job]
-    sources = [stream_table(spark, arguments.data_dir, name) for name in streams]
+    sources = [stream_landings(spark, arguments.data_dir, name) for name in streams]
     sources += [read_table(spark, arguments.data_dir, name) for name in tables]
-    job_type(spark, arguments.job_dir).run(*sources, every=arguments.every)
+    options = {"patience_seconds": arguments.patience} if issubclass(job_type, DeadlineJob) else {}
+    job_type(spark, arguments.job_dir, **options).run(*sources, every=arguments.every)
 
 
 def merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -198,10 +226,16 @@ def build_parser() -> argparse.ArgumentParser:
     )
     option("--subscriptions", help="table of subscriptions; only their series are published")
 
-    option = command("analyse", analyse, "--job-dir", "--topics", "--every", name="job name", source=_TOPICS_HELP)
+    command("probe", probe, "--job-dir", "--prefix", "--output", subscriptions="their table", source="landed responses")
+
+    command("feed", feed, "--job-dir", "--prefix", "--every", data_dir="folder of the tables", destination=_TOPICS_HELP)
+
+    option = command(
+        "analyse", analyse, "--job-dir", "--topics", "--every", name="job name", source=_TOPICS_HELP, sink=_SINK_HELP
+    )
     option("--type", choices=ANALYSES, default=SIMPLE)
     option("--window-size", type=_positive, default=DEFAULT_WINDOW_SIZE, help="candles per moving average")
-    option("--sink", default="console", help="console, kafka://host:port, topics:<folder> or a Parquet folder")
+    option("--function", type=_analysis, help="your own analysis, as package.module:function, instead of a type")
 
     command("feed-to-rsi", rsi_path, "--job-dir", "--prefix", "--output", source="landed responses")
 
@@ -210,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("tail", tail, "--job-dir", "--topics", "--every", "--output", source=_TOPICS_HELP)
     option("--since", type=_instant, help="'now' or an ISO time, UTC unless it has a zone (default: the beginning)")
+    option("--consumers", help="incoming subscriber events, which attach and detach consumers")
 
     option = command("replay", replay, "--topics", "--output", source=_TOPICS_HELP)
     option("--first", type=_positive, help="only this many records of each topic")
@@ -218,6 +253,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("live", live, "--job-dir", "--every", data_dir="folder of the input tables")
     option("job", choices=LIVE_JOBS)
+    option(
+        "--patience",
+        type=float,
+        default=DeadlineJob.patience_seconds,
+        help="seconds that a job with deadlines waits beyond them for rows that land out of order",
+    )
 
     option = command("merge", merge, "--output", source="table of candle copies", table="folder of the candle table")
     option("--load-no", type=_positive, required=True, help="the number of this load")
@@ -239,7 +280,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if result is not None and arguments.output:
         save(result, arguments.output)
     elif result is not None:
-        results.console_sink(result)
+        result.show(truncate=False)
 
 
 def _result_sink(spark: SparkSession, address: str, analysis_type: str) -> results.ResultSink:
@@ -250,6 +291,13 @@ def _result_sink(spark: SparkSession, address: str, analysis_type: str) -> resul
     return results.folder_sink(address)
 
 
+def _analysis(name: str) -> Analysis:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"cannot load {name}: {error}") from error
+
+
 def _positive(text: str) -> int:
     if int(text) < 1:
         raise argparse.ArgumentTypeError(f"must be at least 1, got {text}")

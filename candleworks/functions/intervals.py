@@ -1,7 +1,7 @@
 """The 15 interval codes and the half-open UTC buckets into which each one cuts time.
 
 Buckets are counted from 1970-01-01, except that weeks start on Monday and ``1M`` is the calendar month.
-Codes are case-sensitive, and every function gives null for an unknown one.
+Codes are case-sensitive, and an unknown one has no length and no buckets.
 """
 
 from pyspark.sql import Column
@@ -35,6 +35,8 @@ CODES = tuple(LENGTHS)
 _LENGTH_MAP = "map({})".format(", ".join(f"'{code}', {length}L" for code, length in LENGTHS.items()))
 _FIRST_MONDAY = 4 * DAY
 
+PARTITION_CANDLES = 4096
+
 
 def nominal_length(code: Column) -> Column:
     """The length of a bucket in microseconds, taking a month as 31 days."""
@@ -70,6 +72,16 @@ def waiting_deadline(open_time: Column | str, code: Column, wait: int = 2) -> Co
     return bucket_start(bucket_index(open_time, code) + (wait + 1), code)
 
 
+def stretch_index(time: Column | str, name: Column | str, candles: int) -> Column:
+    """Numbers stretches of so many candles. ``name`` is a code or ends in ``-<code>``, or else a minute is assumed."""
+    return floor_div(F.unix_micros(time), _length_or_minute(name) * candles)
+
+
+def storage_partition(time: Column | str, name: Column | str) -> Column:
+    """One number per interval and stretch of ``PARTITION_CANDLES``. Within an interval it rises with time."""
+    return floor_div(_length_or_minute(name), MINUTE) * 10**9 + stretch_index(time, name, PARTITION_CANDLES)
+
+
 def require_known(code: str) -> None:
     if code not in LENGTHS:
         raise ValueError(f"unknown interval code {code!r}; choose from {', '.join(CODES)}")
@@ -86,5 +98,9 @@ def nests(source: str, target: str) -> bool:
     return (DAY if target in (WEEK, MONTH) else LENGTHS[target]) % LENGTHS[source] == 0
 
 
+def _length_or_minute(name: Column | str) -> Column:
+    return F.coalesce(nominal_length(F.substring_index(name, "-", -1)), F.lit(MINUTE))
+
+
 def _origin(code: Column) -> Column:
     return F.when(code == WEEK, _FIRST_MONDAY).otherwise(0)

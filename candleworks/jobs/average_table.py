@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candleworks.functions.intervals import nominal_length
-from candleworks.functions.times import MINUTE, floor_div
+from candleworks.functions.intervals import storage_partition, stretch_index
 from candleworks.operators.averages import DEFAULT_WINDOW_SIZE, full_window_mean, require_window_size
 from candleworks.operators.revisions import newest
 from candleworks.operators.skew import lookup_join
@@ -21,7 +20,7 @@ class AverageTable:
 
     The summaries tell which few blocks a load can affect, and they add up to each series' plain mean. They
     are computed afresh for a block that changes, so no floating-point error builds up. ``window_size`` and
-    ``block_candles`` are fixed for the life of the folder.
+    ``block_candles`` are fixed for the life of the folder. The last key is the interval code or ends in it.
     """
 
     def __init__(
@@ -36,7 +35,7 @@ class AverageTable:
         require_window_size(window_size)
         self.spark, self.window_size, self.keys = spark, window_size, list(keys)
         self._candle_key, self._block_key = [*keys, "open_time"], [*keys, "block"]
-        self._block = _block_number(keys, block_candles).alias("block")
+        self._block = stretch_index("open_time", keys[-1], block_candles).alias("block")
         self._revision_type = revision_type
         key_types = ", ".join(f"{key} string" for key in keys)
         self._candles = KeyedTable(
@@ -45,6 +44,7 @@ class AverageTable:
             f"{key_types}, open_time timestamp, revision {revision_type}, close_price double, "
             "moving_average double, change_kind string, old_average double",
             self._candle_key,
+            partition=storage_partition("open_time", keys[-1]),
         )
         self._blocks = KeyedTable(
             spark,
@@ -91,18 +91,18 @@ class AverageTable:
     def moving_averages(self) -> DataFrame:
         return self._candles.read().select(*self._candle_key, "close_price", "moving_average")
 
-    def plain_averages(self) -> DataFrame:
-        """Per series: its candles, how many of them have a close, and the mean of those closes."""
-        return (
-            self._blocks.read()
-            .groupBy(*self.keys)
-            .agg(
-                F.sum("candles").alias("candles"),
-                F.sum("priced").alias("priced"),
-                F.try_divide(F.sum("summed"), F.sum("priced")).alias("average"),
-            )
+    def plain_averages(self, of: DataFrame | None = None) -> DataFrame:
+        """Per series, or only those ``of`` some rows: its candles, how many have a close, and the mean of those."""
+        blocks = self._blocks.read() if of is None else self._of_series(self._blocks.read(), of)
+        return blocks.groupBy(*self.keys).agg(
+            F.sum("candles").alias("candles"),
+            F.sum("priced").alias("priced"),
+            F.try_divide(F.sum("summed"), F.sum("priced")).alias("average"),
         )
 
+    def _of_series(self, blocks: DataFrame, rows: DataFrame) -> DataFrame:
+        return lookup_join(blocks, rows.select(*self.keys).distinct(), self.keys, "left_semi")
+
     def _with_stored_neighbours(self, copies: DataFrame, token: str) -> DataFrame:
         """The load's candles merged with the stored ones around them, which keep their old values."""
         keyed = copies.where(F.isnotnull("open_time")).select(*self._candle_key, "revision", "close_price")
@@ -113,8 +113,8 @@ class AverageTable:
             return arriving
         arriving = checkpoint(arriving)
         blocks = checkpoint(self._blocks_in_reach(arriving, token))
-        span = blocks.select(F.explode("span").alias("open_time"))
-        candidates = self._candles.read_around(span, "open_time", before=token).select("*", self._block)
+        span = blocks.select(*self._block_key, F.explode("span").alias("open_time"))
+        candidates = self._candles.read_around(span, token, spanning=self._block_key).select("*", self._block)
         near = lookup_join(candidates, blocks.select(*self._block_key), self._block_key, "left_semi")
         stored = near.withColumns({"old_revision": F.col("revision"), "old_average": F.col("moving_average")})
         return (
@@ -131,7 +131,8 @@ class AverageTable:
     def _blocks_in_reach(self, arriving: DataFrame, token: str) -> DataFrame:
         """The blocks that get a candle, and those with a candle less than a window away from such a block."""
         touched = arriving.select(*self.keys, self._block, F.lit(True).alias("touched")).distinct()
-        blocks = self._blocks.read(token).join(touched, self._block_key, "full").fillna({"candles": 0})
+        stored = self._of_series(self._blocks.read(token), arriving)
+        blocks = stored.join(touched, self._block_key, "full").fillna({"candles": 0})
         needed = F.col("touched")
         for side, order in (("after", F.asc("block")), ("before", F.desc("block"))):
             so_far = Window.partitionBy(*self.keys).orderBy(order)
@@ -141,9 +142,3 @@ class AverageTable:
             blocks = blocks.withColumn(f"near_{side}", between < self.window_size - 1)
             needed |= F.col(f"near_{side}")
         return blocks.where(needed)
-
-
-def _block_number(keys: Sequence[str], block_candles: int) -> Column:
-    """Numbers stretches of ``block_candles`` intervals. The last key ends in the code, or else a minute is assumed."""
-    length = F.coalesce(nominal_length(F.substring_index(keys[-1], "-", -1)), F.lit(MINUTE))
-    return floor_div(F.unix_micros("open_time"), length * block_candles)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleworks.functions.intervals import storage_partition
 from candleworks.operators.revisions import current_candles
 from candleworks.schemas import CANDLE, CANDLE_KEY, CANDLE_REVISIONS
 from candleworks.sources.outputs import BatchFolder, KeyedTable
@@ -19,7 +20,8 @@ class CandleTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._candles = KeyedTable(spark, f"{path}/candles", _STORED, CANDLE_KEY)
+        partition = storage_partition("open_time", "interval_code")
+        self._candles = KeyedTable(spark, f"{path}/candles", _STORED, CANDLE_KEY, partition=partition)
         self.quarantine = BatchFolder(spark, f"{path}/quarantine", CANDLE_REVISIONS)
 
     def merge(self, copies: DataFrame, load_no: int) -> DataFrame:
@@ -38,7 +40,7 @@ class CandleTable:
         return self._candles.read().drop("replaced_revision")
 
     def _changes(self, copies: DataFrame, load_no: int) -> DataFrame:
-        stored = self._candles.read_around(copies, "open_time")
+        stored = self._candles.read_around(copies)
         held = stored.select(*CANDLE_KEY, "inserted_load", F.col("revision").alias("replaced_revision"))
         load = F.lit(load_no)
         return (

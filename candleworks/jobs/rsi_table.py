@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleworks.functions.intervals import storage_partition
 from candleworks.operators.indicators import DEFAULT_PERIOD, RSI_STATE, continue_rsi
 from candleworks.operators.revisions import newest
 from candleworks.operators.skew import Lookup
@@ -24,6 +25,7 @@ class RsiTable:
             f"topic string, open_time timestamp, revision {revision_type}, close_price double, rsi double, "
             f"rsi_state {RSI_STATE}, time_before timestamp, affected boolean",
             _KEY,
+            partition=storage_partition("open_time", "topic"),
         )
         self._ends = KeyedTable(spark, f"{path}/ends", "topic string, last_time timestamp", ["topic"])
 
@@ -76,6 +78,6 @@ class RsiTable:
     def _from(self, starts: DataFrame, token: str) -> DataFrame:
         """The stored candles from each topic's ``start`` to its ``last_time``."""
         topics = Lookup(starts, ["topic"])
-        span = topics.table.select(F.explode(F.array("start", "last_time")).alias("open_time"))
-        stored = self._candles.read_around(span, "open_time", before=token)
+        span = topics.table.select("topic", F.explode(F.array("start", "last_time")).alias("open_time"))
+        stored = self._candles.read_around(span, before=token, spanning=["topic"])
         return topics.join(stored).where(F.col("open_time") >= F.col("start"))

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.functions.times import utc_day
 from candleworks.operators.averages import DEFAULT_WINDOW_SIZE, moving_average, simple_average
 from candleworks.operators.revisions import current_candles
 from candleworks.operators.skew import lookup_join
-from candleworks.operators.timeline import Timeline, position, total
+from candleworks.operators.timeline import Timeline, position, previous, total
 from candleworks.schemas import CANDLE_KEY
 
 Analysis = Callable[..., DataFrame]
@@ -43,6 +44,19 @@ def buying_pressure(candles: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def daily_summary(candles: DataFrame) -> DataFrame:
+    """Another, ordered and aggregating: each topic's range and volume per UTC day, and how often its close rose."""
+    close = F.struct("close_price")
+    paired = Timeline.of_candles(candles, ["topic"]).running(before=previous(close)).rows
+    return paired.groupBy("topic", utc_day("open_time").alias("trade_day")).agg(
+        F.count("*").alias("candles"),
+        F.max("high_price").alias("day_high"),
+        F.min("low_price").alias("day_low"),
+        F.sum("volume").alias("day_volume"),
+        F.count_if(F.col("close_price") > F.col("before.close_price")).alias("rises"),
+    )
+
+
 def check_jobs(jobs: DataFrame) -> DataFrame:
     """Fill the defaults of submitted jobs and add ``refusal``, which is null for a job that can run."""
     kind = F.col("analysis_type")

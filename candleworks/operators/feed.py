@@ -7,7 +7,7 @@ from candleworks.functions.columns import computed_once
 from candleworks.functions.intervals import nominal_length
 from candleworks.functions.json_text import parse_whole
 from candleworks.functions.names import DEFAULT_PREFIX, stream_id
-from candleworks.functions.times import SECOND, seconds_between, shifted
+from candleworks.functions.times import DAY, SECOND, floor_div, seconds_between, shifted
 from candleworks.operators.revisions import newest
 from candleworks.operators.skew import lookup_join
 from candleworks.operators.timeline import Timeline, latest
@@ -40,6 +40,16 @@ def each_poll_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["poll_id"])
 
 
+def poll_week() -> Column:
+    """The partition in which a poll is remembered. A response that lands again brings the same time."""
+    return floor_div(F.unix_micros("polled_at"), 7 * DAY)
+
+
+def is_refusal() -> Column:
+    """Whether the exchange turned the call down for good, as it does for a series that it does not list."""
+    return (F.col("http_status").between(400, 499) & (F.col("http_status") != 429)).eqNullSafe(True)
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``failure``, the reason why a whole response is unusable, or else its ``entries`` as text."""
     succeeded = F.col("http_status").between(200, 299).eqNullSafe(True)
@@ -113,14 +123,19 @@ def fetched_entries(answers: DataFrame) -> DataFrame:
 def poll_schedule(subscribed: DataFrame, responses: DataFrame, retry_seconds: int = RETRY_SECONDS) -> DataFrame:
     """Add to each subscribed series when its next poll is due.
 
-    That is one interval after a good poll, ``retry_seconds`` after a failed one, and never before the request.
+    That is one interval after a good poll, ``retry_seconds`` after a failed one, and never before the request. A
+    series that the exchange refused is not due again, unless it has been requested since.
     """
     last_polls = parse_responses(newest(responses, SERIES, ["poll_id"])).select(
-        *SERIES, F.col("polled_at").alias("last_polled_at"), F.isnotnull("failure").alias("last_failed")
+        *SERIES,
+        F.col("polled_at").alias("last_polled_at"),
+        F.isnotnull("failure").alias("last_failed"),
+        is_refusal().alias("refused"),
     )
     wait = F.when(F.col("last_failed"), retry_seconds * SECOND).otherwise(nominal_length(F.col("interval_code")))
-    due_at = F.greatest("requested_at", shifted("last_polled_at", wait))
-    return subscribed.join(last_polls, list(SERIES), "left").withColumn("due_at", due_at)
+    given_up = F.col("refused") & (F.col("last_polled_at") >= F.col("requested_at"))
+    due_at = F.when(given_up, None).otherwise(F.greatest("requested_at", shifted("last_polled_at", wait)))
+    return subscribed.join(last_polls, list(SERIES), "left").withColumn("due_at", due_at).drop("refused")
 
 
 def outages(responses: DataFrame) -> DataFrame:

@@ -48,10 +48,6 @@ def accepted(entries: DataFrame) -> DataFrame:
     return entries.where(refusal().isNull())
 
 
-def refused(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("reason", refusal()).where(F.isnotnull("reason"))
-
-
 def complete(entries: DataFrame) -> DataFrame:
     """Entries as they are stored: filed under their arrival day, with a time and metadata in any case."""
     day = utc_day("received_at")

@@ -15,6 +15,8 @@ from candleworks.schemas import APPEND_ORDER, CANDLE_FIELDS, CANDLE_TYPES, CANDL
 # In a payload the four prices are called open, high, low and close; the other fields keep their names.
 PAYLOAD_KEYS = {name: name.removesuffix("_price") for name in CANDLE_FIELDS}
 
+COPY_ORDER = "struct<poll_id: bigint, appended_at: timestamp, partition_no: int, msg_offset: bigint>"
+
 # Producers write all fields, in order and plainly. One pattern recognises and cuts up such a payload several
 # times faster than the JSON parser, which is left with the rest.
 _USUAL_VALUES = {
@@ -68,10 +70,29 @@ def series_candles(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
     return parse_candles(named)
 
 
+def copy_order(records: DataFrame) -> Column:
+    """Orders the records that are copies of one candle, as a ``COPY_ORDER``.
+
+    Polls are published side by side, so where records name their poll in a header, the later poll wins. Otherwise,
+    and within a poll, the record appended last does.
+    """
+    poll_id = F.try_element_at("headers", F.lit("poll_id")) if "headers" in records.columns else F.lit(None)
+    return F.struct(poll_id.try_cast("bigint").alias("poll_id"), *APPEND_ORDER)
+
+
+def candle_copies(records: DataFrame, values: Sequence[str] = CANDLE_VALUES) -> DataFrame:
+    """Each record that names an open time, as a copy of that candle with its :func:`copy_order` as ``revision``."""
+    parsed = parse_candles(records, values).where(F.isnotnull("open_time"))
+    return parsed.select("topic", "open_time", copy_order(records).alias("revision"), *values)
+
+
 def close_copies(records: DataFrame) -> DataFrame:
-    """Each record that names an open time, as a copy of that candle whose ``revision`` is its append order."""
-    parsed = parse_candles(records, ("close_price",)).where(F.isnotnull("open_time"))
-    return parsed.select("topic", "open_time", F.struct(*APPEND_ORDER).alias("revision"), "close_price")
+    return candle_copies(records, ("close_price",))
+
+
+def topic_candles(records: DataFrame) -> DataFrame:
+    """Per topic and open time, the eleven fields of the last copy; null where that copy's are unreadable."""
+    return newest(candle_copies(records), ["topic", "open_time"], ["revision"]).drop("revision")
 
 
 def current_closes(records: DataFrame) -> DataFrame:
@@ -104,6 +125,12 @@ def parse_values(records: DataFrame) -> DataFrame:
     )
 
 
+def json_frame() -> Column:
+    """What a consumer is sent for a row of :func:`parse_values`: its position and value; null without a value."""
+    position = F.struct("topic", F.col("partition_no").alias("partition"), F.col("msg_offset").alias("offset"))
+    return F.concat(F.rtrim(F.to_json(position), F.lit("}")), F.lit(',"value":'), "value_json", F.lit("}"))
+
+
 def _usual_field_texts(names: Sequence[str]) -> Column:
     """The text of the named fields if the payload has the usual layout, and otherwise empty texts."""
     groups = ",".join(f"${CANDLE_FIELDS.index(name) + 1}" for name in names)

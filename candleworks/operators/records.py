@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.json_text import is_object, top_level_fields
 from candleworks.functions.names import DEFAULT_PREFIX, series_of
-from candleworks.operators.payloads import parse_candles
+from candleworks.operators.payloads import copy_order, parse_candles
 from candleworks.operators.skew import lookup_join
 from candleworks.operators.timeline import Timeline, position
 from candleworks.schemas import APPEND_ORDER
@@ -40,7 +40,7 @@ def compact(records: DataFrame) -> DataFrame:
         parse_candles(records, ())
         .groupBy("topic", "open_time", own_group)
         .agg(
-            F.max_by(F.struct(*others), F.struct(*APPEND_ORDER)).alias("last"),
+            F.max_by(F.struct(*others), copy_order(records)).alias("last"),
             (F.count("*") - 1).alias("superseded"),
         )
     )

@@ -23,7 +23,13 @@ ACTIVE = "active"
 STATUS_AFTER = {START: ACTIVE, "pause": "paused", "resume": ACTIVE, STOP: "stopped"}
 FOLLOW_UP_COMMANDS = tuple(command for command in STATUS_AFTER if command != START)
 
+REGISTRY = (
+    "stream_id string, status string, symbol string, interval_code string, candle_limit int, started_at timestamp, "
+    "last_updated timestamp"
+)
+
 _ORDER = ("issued_at", "command_id")
+_LEAST_ID = -(2**63)
 
 
 def registered_ids(commands: DataFrame) -> DataFrame:
@@ -71,6 +77,15 @@ def registry(commands: DataFrame) -> DataFrame:
     )
 
 
+def as_commands(streams: DataFrame) -> DataFrame:
+    """Two commands per stream of a :func:`registry` that lead to it again, and precede all others of their instants."""
+    last = mapped(F.col("status"), {status: command for command, status in STATUS_AFTER.items() if command != START})
+    config = F.struct("symbol", "interval_code", "candle_limit")
+    starts = streams.select(F.lit(_LEAST_ID), "started_at", "stream_id", F.lit(START), config)
+    lasts = streams.select(F.lit(_LEAST_ID + 1), "last_updated", "stream_id", last, config)
+    return starts.union(lasts).toDF("command_id", "issued_at", "stream_id", "command", "config")
+
+
 def status_history(commands: DataFrame) -> DataFrame:
     """Each stream's history as numbered periods of unchanged status; the last one has no end."""
     command = F.col("command")
@@ -98,6 +113,12 @@ def active_periods(commands: DataFrame) -> PeriodIndex:
     return PeriodIndex(active.select(F.col("stream_id").alias("topic"), "valid_from", "valid_to"), "topic")
 
 
+def status_periods(commands: DataFrame) -> PeriodIndex:
+    """The ``status`` of each topic's stream at any moment since its start."""
+    history = status_history(commands).withColumnRenamed("stream_id", "topic")
+    return PeriodIndex(history.select("topic", "status", "valid_from", "valid_to"), "topic")
+
+
 def while_active(records: DataFrame, commands: DataFrame) -> DataFrame:
     """The records whose stream was active at the moment they were appended."""
     return active_periods(commands).match(records, "appended_at")

@@ -48,8 +48,13 @@ def fan_out(records: DataFrame, events: DataFrame) -> DataFrame:
 
 def connected_periods(events: DataFrame) -> PeriodIndex:
     """When each subscriber was connected to each topic."""
-    periods = sessions(events).select("stream_id", "subscriber_id", "joined_at", "ended_at")
-    return PeriodIndex(periods.toDF("topic", "subscriber_id", "valid_from", "valid_to"), "topic")
+    return session_periods(sessions(events))
+
+
+def session_periods(found: DataFrame) -> PeriodIndex:
+    """The same for some :func:`sessions`. A match gains their ``subscriber_id`` and ``join_event_id``."""
+    periods = found.select("stream_id", "subscriber_id", "join_event_id", "joined_at", "ended_at")
+    return PeriodIndex(periods.toDF("topic", "subscriber_id", "join_event_id", "valid_from", "valid_to"), "topic")
 
 
 def audiences(events: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. Queries that write take an
 optional ``out_dir`` and otherwise use a new folder under ``spark.checkpoint.dir``. They take the tables to be
-complete: running one again on its ``out_dir`` finishes an interrupted run. For input that keeps growing, use the
+complete: running one again on its ``out_dir`` finishes an interrupted run. If the tables have grown meanwhile, it
+takes the new rows in, sets them aside or refuses to run, but never skips them. For input that keeps growing, use the
 jobs in ``candleworks.streaming`` and ``candleworks.jobs``.
 
 The ``*_sql`` module beside each group states the same results in plain DuckDB SQL, and the tests compare the two.

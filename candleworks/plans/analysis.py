@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleworks.jobs.analysis_table import standing_rows
 from candleworks.jobs.average_table import AverageTable
 from candleworks.jobs.screening import run_analysis_jobs
 from candleworks.operators import analyses, averages, indicators
@@ -13,11 +14,11 @@ from candleworks.operators.payloads import current_closes
 from candleworks.plans.candles import latest_revision
 from candleworks.schemas import CANDLE_KEY
 from candleworks.sources import results
-from candleworks.sources.outputs import KeyedTable
-from candleworks.sources.tables import read_table, stream_table
+from candleworks.sources.outputs import BatchFolder, KeyedTable
+from candleworks.sources.tables import claim_output, read_table, stream_table
 from candleworks.sources.topics import FolderTopics
 from candleworks.storage import checkpoint, new_folder
-from candleworks.streaming.topic_jobs import TopicAnalysis
+from candleworks.streaming.topic_jobs import CustomTopicAnalysis, TopicAnalysis
 
 REFRESH_START = datetime(2024, 2, 15, tzinfo=UTC)
 BUYER_LED_SHARE = 0.6
@@ -77,12 +78,27 @@ def topic_moving_average(
     return results.last_published(topics.read(), fields, ["open_time"])
 
 
+def topic_custom_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the topics through a caller's own analysis, shown with a summary of each topic's days."""
+    folder = out_dir or new_folder(spark, CustomTopicAnalysis.name)
+    changes = BatchFolder(
+        spark,
+        f"{folder}/changes",
+        "topic string, trade_day date, candles bigint, day_high double, day_low double, day_volume double, "
+        "rises bigint, retracted boolean",
+    )
+    job = CustomTopicAnalysis(spark, folder, "daily-summary", analyses.daily_summary, changes.append)
+    job.run(stream_table(spark, data_dir, "topic_records", spread=True))
+    return standing_rows(changes.read())
+
+
 def result_topic_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each topic's mean close to its ``analysis-simple-`` topic and return the results, read back."""
-    topics = FolderTopics(spark, out_dir or new_folder(spark, "result-topics"))
+    folder = out_dir or new_folder(spark, "result-topics")
+    topics, token = FolderTopics(spark, folder), claim_output(spark, data_dir, "topic_records", folder)
     closes = current_closes(read_table(spark, data_dir, "topic_records", spread=True))
     means = averages.simple_average(closes, ["topic"])
-    results.topic_sink(topics, analyses.SIMPLE)(checkpoint(means), data_dir)
+    results.topic_sink(topics, analyses.SIMPLE)(checkpoint(means), token)
     return results.last_published(topics.read(), "average double")
 
 
@@ -90,8 +106,9 @@ def moving_average_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = REFRESH_START
 ) -> DataFrame:
     """Store the averages as of ``since``, merge in what came from then on and return the rewritten rows."""
-    table = AverageTable(spark, out_dir or new_folder(spark, "average-refresh"))
-    copies = _copies(spark, data_dir)
+    folder = out_dir or new_folder(spark, "average-refresh")
+    claim_output(spark, data_dir, "candle_revisions", folder)
+    table, copies = AverageTable(spark, folder), _copies(spark, data_dir)
     table.merge(copies.where(F.col("received_at") < since), token=f"before {since}")
     changes = table.merge(copies.where(F.col("received_at") >= since), token=f"since {since}")
     return changes.selectExpr(*CANDLE_KEY, "change_kind", "old_average", "moving_average as new_average")

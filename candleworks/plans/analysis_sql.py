@@ -7,6 +7,7 @@ from candleworks.plans.shared_sql import (
     mean_of_last,
     newest_copies,
     strengths,
+    utc,
 )
 
 BUYING_PRESSURE = """
@@ -129,3 +130,10 @@ select symbol, interval_code, open_time, volume, median(volume) over earlier as
     volume / usual_volume as ratio
 from candles where volume >= 0 window earlier as ({BY_SERIES} rows between 20 preceding and 1 preceding)
 qualify count(*) over earlier = 20 and usual_volume > 0 and ratio > 4"""
+
+TOPIC_CUSTOM_ANALYSIS = f"""
+with {PARSED_RECORDS}
+select topic, {utc("open_time")}::date as trade_day, count(*) as candles, max(high_price) as day_high,
+    min(low_price) as day_low, sum(volume) as day_volume, count(*) filter (close_price > close_before) as rises
+from (select *, lag(close_price) over (partition by topic order by open_time) as close_before from topic_candles)
+group by all"""

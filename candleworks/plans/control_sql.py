@@ -1,26 +1,18 @@
 """What the control queries return, stated in DuckDB SQL."""
 
-from candleworks.plans.shared_sql import CODES, STREAM_ID, VALID_SUBSCRIPTIONS, minute, seconds, step
+from candleworks.plans.shared_sql import (
+    APPLIED_COMMANDS,
+    AUDIENCE_STEPS,
+    CODES,
+    STREAM_ID,
+    VALID_SUBSCRIPTIONS,
+    minute,
+    seconds,
+    step,
+)
 
 _REGISTERED = "(select stream_id from stream_commands where command = 'start')"
 
-_APPLIED_COMMANDS = """
-numbered as (
-    select *, row_number() over (partition by stream_id order by issued_at, command_id) as n
-    from stream_commands),
-since_start as (
-    select *, min(n) filter (command = 'start') over (partition by stream_id) as start_n from numbered
-    qualify n = start_n or (n > start_n and command in ('pause', 'resume', 'stop'))),
-applied as (
-    select *, case command when 'pause' then 'paused' when 'stop' then 'stopped' else 'active' end as status
-    from since_start qualify coalesce(n <= min(n) filter (command = 'stop') over (partition by stream_id), true))"""
-
-_STEPS = """
-steps as (
-    select *, (kind = 'join')::int - lag((kind = 'join')::int, 1, 0) over (
-        partition by stream_id, subscriber_id order by happened_at, event_id) as step
-    from (select distinct * from subscriber_events))"""
-
 SUBSCRIPTION_VALIDATE = rf"""
 with filled as (
     select subscription_id, coalesce(regexp_full_match(symbol, '[\pL\pN]+'), false) as good_symbol,
@@ -50,20 +42,20 @@ where kind = 'join' and not exists (
     from stream_commands c where c.stream_id = e.stream_id and command = 'start' and issued_at <= happened_at)"""
 
 STREAM_REGISTRY = f"""
-with {_APPLIED_COMMANDS}
+with {APPLIED_COMMANDS}
 select stream_id, last(status order by n) as status, unnest(first(config order by n)),
     min(issued_at) as started_at, max(issued_at) as last_updated
 from applied group by stream_id"""
 
 STREAM_STATUS_HISTORY = f"""
-with {_APPLIED_COMMANDS},
+with {APPLIED_COMMANDS},
 changes as (from applied qualify status is distinct from lag(status) over (partition by stream_id order by n))
 select stream_id, row_number() over stream as period_no, status, issued_at as valid_from,
     lead(issued_at) over stream as valid_to, {seconds("valid_from", "valid_to")} as seconds
 from changes window stream as (partition by stream_id order by n)"""
 
 ACTIVE_GATE = f"""
-with {_APPLIED_COMMANDS},
+with {APPLIED_COMMANDS},
 instants as (select stream_id, issued_at, last(status order by n) as status from applied group by all)
 select topic, partition_no, msg_offset, appended_at
 from topic_records asof join instants on topic = stream_id and appended_at >= issued_at
@@ -78,7 +70,7 @@ from ({STREAM_REGISTRY}) left join topic_records on topic = stream_id
 where status = 'active' group by stream_id, interval_code"""
 
 SUBSCRIBER_SESSIONS_STREAM = f"""
-with {_STEPS}
+with {AUDIENCE_STEPS}
 select event_id as join_event_id, stream_id, subscriber_id, happened_at as joined_at,
     lead(happened_at) over pair as ended_at, lead(kind) over pair as end_kind,
     {seconds("joined_at", "ended_at")} as seconds
@@ -99,7 +91,7 @@ select topic, partition_no, msg_offset, subscriber_id, octet_length(payload)::in
 from topic_records join ({LIVE_SUBSCRIBERS}) on topic = stream_id"""
 
 PEAK_SUBSCRIBERS = f"""
-with {_STEPS},
+with {AUDIENCE_STEPS},
 measured as (select *, sum(step) over (partition by stream_id order by happened_at) as audience from steps)
 select stream_id, count(distinct subscriber_id) filter (kind = 'join') as subscribers,
     max(audience)::bigint as peak, first(happened_at order by audience desc, happened_at) as peak_at,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.jobs.screening import screen_responses
+from candleworks.jobs.screening import screen_responses, screen_subscriptions
 from candleworks.operators import feed, payloads, subscriptions
 from candleworks.schemas import CANDLE_FIELDS, SERIES
 from candleworks.sources.exchange import Exchange, LandedExchange
@@ -12,6 +12,7 @@ from candleworks.sources.tables import read_table, stream_table
 from candleworks.sources.topics import header
 from candleworks.storage import new_folder
 from candleworks.streaming.ingest import CandleIngest, SubscribedIngest, feed_to_rsi
+from candleworks.streaming.service import ControlledFeed
 
 
 def response_explode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def feed_scan(
 def candle_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the responses to one topic per series and return the published candles, read back."""
     job = CandleIngest(spark, out_dir or new_folder(spark, CandleIngest.name))
-    job.replay(data_dir, "feed_responses")
+    job.run(stream_table(spark, data_dir, "feed_responses"))
     return payloads.parse_candles(job.topics.read()).select(
         header("poll_id", "bigint"), header("entry_index", "int"), "topic", *CANDLE_FIELDS
     )
@@ -69,7 +70,7 @@ def candle_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def subscribed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start a stream for each subscribed series and return the candles that the streams published."""
     job = SubscribedIngest(spark, out_dir or new_folder(spark, SubscribedIngest.name))
-    job.replay(data_dir, "feed_responses", tables=[read_table(spark, data_dir, "subscriptions")])
+    job.run(stream_table(spark, data_dir, "feed_responses"), read_table(spark, data_dir, "subscriptions"))
     return payloads.parse_candles(job.topics.read(), ("close_price",)).select(
         header("poll_id", "bigint"),
         header("entry_index", "int"),
@@ -80,6 +81,26 @@ def subscribed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def subscription_probe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Start only the series for which the exchange answered a probe, and return each request's outcome."""
+    started, refused = screen_subscriptions(
+        read_table(spark, data_dir, "subscriptions"),
+        read_table(spark, data_dir, "feed_responses", spread=True),
+        out_dir or new_folder(spark, "subscription-probe"),
+    )
+    return started.unionByName(refused).select("subscription_id", "outcome", "poll_id")
+
+
+def controlled_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the feed service on responses, commands and connections, and return what it wrote for each poll."""
+    job = ControlledFeed(spark, out_dir or new_folder(spark, ControlledFeed.name))
+    job.replay(data_dir, "feed_responses", "stream_commands", "subscriber_events")
+    records = job.topics.read().groupBy(header("poll_id", "bigint")).agg(F.count("*").alias("records"))
+    deliveries = job.deliveries.read().groupBy("poll_id").agg(F.count("*").alias("deliveries"))
+    polls = job.polls.read().drop("polled_at").join(records, "poll_id", "left").join(deliveries, "poll_id", "left")
+    return polls.fillna(0, ["records", "deliveries"])
+
+
 def feed_to_rsi_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole path from responses over candle topics to relative strength topics, read back."""
     return feed_to_rsi(stream_table(spark, data_dir, "feed_responses"), out_dir or new_folder(spark, "feed-to-rsi"))

@@ -1,9 +1,11 @@
 """What the ingest queries return, stated in DuckDB SQL."""
 
 from candleworks.plans.shared_sql import (
+    APPLIED_COMMANDS,
     FEED_ENTRIES,
     FIELDS,
     PARSED_RECORDS,
+    STREAM_ID,
     VALID_SUBSCRIPTIONS,
     seconds,
     step,
@@ -69,8 +71,10 @@ POLL_SCHEDULE = f"""
 with {FEED_ENTRIES}, {VALID_SUBSCRIPTIONS}, {LAST_POLLS}
 select symbol, interval_code, polled_at as last_polled_at,
     if(poll_id is null, null, failure is not null) as last_failed,
-    greatest(requested_at, polled_at + to_seconds(
-        case when last_failed then 5 when interval_code = '1M' then 31 * 86400 else epoch({step()}) end)) as due_at
+    case when http_status // 100 = 4 and http_status <> 429 and polled_at >= requested_at then null
+        else greatest(requested_at, polled_at + to_seconds(
+            case when last_failed then 5 when interval_code = '1M' then 31 * 86400 else epoch({step()}) end))
+    end as due_at
 from started left join answers using (symbol, interval_code)"""
 
 POLL_OUTAGES = f"""
@@ -82,3 +86,39 @@ select first(poll_id order by polled_at, poll_id) as first_poll_id, symbol, inte
     min(polled_at) as began_at, count(*) as failed_polls,
     last(next_at order by polled_at, poll_id) as recovered_at, {seconds("began_at", "recovered_at")} as seconds
 from ordered where failure is not null group by symbol, interval_code, run"""
+
+SUBSCRIPTION_PROBE = f"""
+with {VALID_SUBSCRIPTIONS},
+probed as (
+    select v.*, poll_id, case
+        when (v.symbol, v.interval_code) not in (select (symbol, interval_code) from feed_responses)
+            or (http_status // 100 = 4 and http_status <> 429) then 'unlisted'
+        when http_status // 100 = 2 and json_valid(body) then 'started' else 'probe_failed' end as verdict
+    from valid v left join feed_responses r
+        on (v.symbol, v.interval_code) = (r.symbol, r.interval_code) and polled_at >= requested_at
+    qualify row_number() over (partition by subscription_id order by polled_at, poll_id) = 1),
+judged as (
+    select *, bool_or(verdict = 'started') over (
+        partition by symbol, interval_code order by requested_at, subscription_id
+        rows between unbounded preceding and 1 preceding) as known
+    from probed)
+select subscription_id, if(known, 'exists', coalesce(verdict, 'invalid')) as outcome,
+    if(known, null, poll_id) as poll_id
+from subscriptions left join judged using (subscription_id)"""
+
+CONTROLLED_FEED = f"""
+with {FEED_ENTRIES}, {APPLIED_COMMANDS},
+moments as (select poll_id, {STREAM_ID} as topic, polled_at from polls),
+statuses as (
+    select poll_id, topic, coalesce(arg_max(status, n), 'unknown') as status
+    from moments left join applied on stream_id = topic and issued_at <= polled_at group by poll_id, topic),
+connected as (
+    select poll_id, subscriber_id
+    from moments join applied a on a.stream_id = topic and command = 'start'
+        join subscriber_events e on e.stream_id = topic and happened_at between issued_at and polled_at
+    group by all having arg_max(kind, (happened_at, event_id)) = 'join'),
+counted as (
+    select *, (select count(*) from connected where poll_id = s.poll_id) as subscribers,
+        (select count(*) from sound where poll_id = s.poll_id and status = 'active') as records
+    from statuses s)
+select *, subscribers * records as deliveries from counted"""

@@ -15,7 +15,7 @@ def final_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Each candle exactly once, as it stood two intervals after its end."""
     job = FinalCandles(spark, out_dir or new_folder(spark, FinalCandles.name))
     job.replay(data_dir, "candle_revisions")
-    return job.candles()
+    return job.candles.read()
 
 
 def result_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,7 +27,8 @@ def result_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "symbol string, interval_code string, open_time timestamp, relative_range double, "
         "taker_share double, buyer_led boolean",
     )
-    job = LiveAnalysis(spark, folder, buying_pressure, sink.append, {"threshold": BUYER_LED_SHARE})
+    parameters = {"threshold": BUYER_LED_SHARE}
+    job = LiveAnalysis(spark, folder, buying_pressure, sink.append, parameters, candle_by_candle=True)
     job.replay(data_dir, "candle_revisions")
     return sink.read()
 
@@ -55,18 +56,18 @@ def streaming_bars(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """One-minute candles built live from the trades that came within two minutes of the minute's end."""
     job = LiveBars(spark, out_dir or new_folder(spark, LiveBars.name))
     job.replay(data_dir, "trade_ticks")
-    return job.bars()
+    return job.bars.read()
 
 
 def sliding_average_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each symbol's five-minute average trade price, advancing every minute."""
     job = SlidingAverage(spark, out_dir or new_folder(spark, SlidingAverage.name))
     job.replay(data_dir, "trade_ticks")
-    return job.windows()
+    return job.windows.read()
 
 
 def tick_candle_stream_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each live trade placed against the range of the published one-minute candle that covers it."""
     job = TradeCheck(spark, out_dir or new_folder(spark, TradeCheck.name))
     job.replay(data_dir, "trade_ticks", "candle_revisions")
-    return job.checked.read()
+    return job.checked()

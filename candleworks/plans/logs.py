@@ -64,7 +64,7 @@ def log_error_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The live alerts for five or more errors of one service within a five-minute window."""
     job = ErrorAlerts(spark, out_dir or new_folder(spark, ErrorAlerts.name))
     job.replay(data_dir, "log_entries")
-    return job.alerts()
+    return job.alerts.read()
 
 
 def _fill_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> LogStore:

@@ -83,6 +83,23 @@ TICK_TOTALS = """
     coalesce(sum(qty) filter (taker_buy), 0) as taker_buy_base,
     coalesce(sum(price * qty) filter (taker_buy), 0) as taker_buy_quote"""
 
+APPLIED_COMMANDS = """
+numbered as (
+    select *, row_number() over (partition by stream_id order by issued_at, command_id) as n
+    from stream_commands),
+since_start as (
+    select *, min(n) filter (command = 'start') over (partition by stream_id) as start_n from numbered
+    qualify n = start_n or (n > start_n and command in ('pause', 'resume', 'stop'))),
+applied as (
+    select *, case command when 'pause' then 'paused' when 'stop' then 'stopped' else 'active' end as status
+    from since_start qualify coalesce(n <= min(n) filter (command = 'stop') over (partition by stream_id), true))"""
+
+AUDIENCE_STEPS = """
+steps as (
+    select *, (kind = 'join')::int - lag((kind = 'join')::int, 1, 0) over (
+        partition by stream_id, subscriber_id order by happened_at, event_id) as step
+    from (select distinct * from subscriber_events))"""
+
 VALID_SUBSCRIPTIONS = rf"""
 valid as (
     select subscription_id, requested_at, upper(symbol) as symbol,

@@ -12,10 +12,11 @@ from candleworks.jobs.screening import screen_records
 from candleworks.operators import payloads, records
 from candleworks.operators.revisions import current_candles
 from candleworks.schemas import CANDLE_FIELDS, RECORD_KEY, SERIES
-from candleworks.sources.outputs import save
-from candleworks.sources.tables import read_table, stream_table
+from candleworks.sources.outputs import BatchFolder, save
+from candleworks.sources.tables import claim_output, read_table, stream_table
 from candleworks.sources.topics import FolderTopics, header, select_records
 from candleworks.storage import checkpoint, new_folder
+from candleworks.streaming.service import FRAMES, TailConsumers
 from candleworks.streaming.topic_jobs import TopicArchive, TopicTail
 
 TAIL_START = datetime(2024, 2, 15, tzinfo=UTC)
@@ -41,8 +42,9 @@ def candle_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every typed copy of a candle as JSON and return the records, parsed again."""
-    topics = FolderTopics(spark, out_dir or new_folder(spark, "candle-encode"))
-    publish_candles(read_table(spark, data_dir, "candle_revisions"), topics, token=data_dir)
+    folder = out_dir or new_folder(spark, "candle-encode")
+    topics, token = FolderTopics(spark, folder), claim_output(spark, data_dir, "candle_revisions", folder)
+    publish_candles(read_table(spark, data_dir, "candle_revisions"), topics, token)
     return payloads.parse_candles(topics.read()).select(
         header("revision", "bigint"), "topic", "msg_offset", F.col("payload").cast("string"), *CANDLE_FIELDS
     )
@@ -50,18 +52,19 @@ def candle_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def topic_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Seed fresh topics with only the current copy of each candle; return each topic's offset range."""
-    topics = FolderTopics(spark, out_dir or new_folder(spark, "topic-sink"))
+    folder = out_dir or new_folder(spark, "topic-sink")
+    topics, token = FolderTopics(spark, folder), claim_output(spark, data_dir, "candle_revisions", folder)
     candles = checkpoint(current_candles(read_table(spark, data_dir, "candle_revisions")))
-    publish_candles(candles, topics, token=data_dir)
+    publish_candles(candles, topics, token)
     return records.catalog(topics.read()).select("topic", "records", "first_offset", "next_offset")
 
 
 def message_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the messages that are JSON objects, in the order sent, and return the records."""
     folder = out_dir or new_folder(spark, "message-publish")
-    topics = FolderTopics(spark, f"{folder}/topics")
+    topics, token = FolderTopics(spark, f"{folder}/topics"), claim_output(spark, data_dir, "outbound_messages", folder)
     messages = read_table(spark, data_dir, "outbound_messages", spread=True)
-    publish_messages(messages, topics, f"{folder}/quarantine", token=data_dir)
+    publish_messages(messages, topics, f"{folder}/quarantine", token)
     text = F.col("payload").cast("string")
     return topics.read().select(
         header("message_id", "bigint"), "topic", "msg_offset", text, key_count(text).alias("key_count")
@@ -84,6 +87,22 @@ def topic_tail(
     return job.values.read()
 
 
+def tail_consumers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Send every consumer the records appended while it was attached, and count them by partition."""
+    folder = out_dir or new_folder(spark, TailConsumers.name)
+    frames = BatchFolder(spark, f"{folder}/frames", FRAMES)
+    job = TailConsumers(spark, folder, frames.append)
+    job.replay(data_dir, "topic_records", "subscriber_events")
+    sent = F.when(F.isnotnull("frame"), F.col("msg_offset"))
+    reached = frames.read().unionByName(job.quarantine.read(), allowMissingColumns=True)
+    return reached.groupBy("join_event_id", "partition_no", "topic", "subscriber_id").agg(
+        F.count(sent).alias("frames"),
+        F.count_if(F.isnull("frame")).alias("skipped"),
+        F.min(sent).alias("first_offset"),
+        F.max(sent).alias("last_offset"),
+    )
+
+
 def topic_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the complete candles and the failing records of stream topics apart; return why each fails."""
     stored = _records(spark, data_dir, spread=True)

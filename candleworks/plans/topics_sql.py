@@ -1,6 +1,14 @@
 """What the topic queries return, stated in DuckDB SQL."""
 
-from candleworks.plans.shared_sql import CODES, CURRENT_CANDLES, FIELDS, PARSED_RECORDS, STREAM_ID, json_kind
+from candleworks.plans.shared_sql import (
+    AUDIENCE_STEPS,
+    CODES,
+    CURRENT_CANDLES,
+    FIELDS,
+    PARSED_RECORDS,
+    STREAM_ID,
+    json_kind,
+)
 from candleworks.schemas import CANDLE_FIELDS
 
 _IS_STREAM = f"regexp_full_match(topic, 'venue-[^-]+-[^-]+') and split_part(topic, '-', 3) in ({CODES})"
@@ -83,3 +91,14 @@ fields as (
 select topic, field_name, json_kind, count(*) as messages, count(*) / total as share,
     min(sent_at) as first_sent_at, max(sent_at) as last_sent_at
 from fields group by topic, field_name, json_kind, total"""
+
+TAIL_CONSUMERS = f"""
+with {PARSED_RECORDS}, {AUDIENCE_STEPS},
+consumers as (
+    select *, lead(happened_at) over (partition by stream_id, subscriber_id order by happened_at, event_id) as ended_at
+    from steps where step <> 0 qualify step = 1)
+select event_id as join_event_id, partition_no, topic, subscriber_id, count(parsed) as frames,
+    count(*) - count(parsed) as skipped, min(msg_offset) filter (parsed is not null) as first_offset,
+    max(msg_offset) filter (parsed is not null) as last_offset
+from consumers join texts on topic = stream_id
+where appended_at >= happened_at and (ended_at is null or appended_at < ended_at) group by all"""

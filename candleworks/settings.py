@@ -23,7 +23,7 @@ HOT_KEY_ROWS = Size("spark.candleworks.hotKeyRows", 50_000)
 # Largest measured size of a lookup table that is broadcast.
 BROADCAST_BYTES = Size("spark.candleworks.broadcastBytes", 64 << 20)
 
-# Stored bytes per shuffle partition and micro-batch when an archived table is read as a stream.
+# Stored bytes per shuffle partition and micro-batch when a job to which order does not matter streams a table.
 REPLAY_PARTITION_BYTES = Size("spark.candleworks.replayPartitionBytes", 128 << 20)
 
 

@@ -1,20 +1,25 @@
-"""The central log: JSON lines in one folder per service and arrival day."""
+"""The central log: JSON lines in one folder per service and arrival day.
 
+Below that, each write has folders of its own, which count once its marker is in ``_committed``. A day can thus be
+read, without the remains of failed writes, by listing nothing but its own folder.
+"""
+
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from candleworks import storage
 from candleworks.functions.times import UTC_JSON
 from candleworks.operators.logs import ARRIVAL_ORDER
 from candleworks.operators.timeline import Timeline, position
+from candleworks.sources.outputs import digest_of
 
 _FOLDERS = ("service_folder", "log_date")
 _STORED = (
     "log_id bigint, received_at timestamp, service string, log_level string, message string, "
-    "logged_time string, metadata_json string, service_folder string, log_date string"
+    "logged_time string, metadata_json string, service_folder string, log_date string, write string"
 )
 
 
@@ -32,30 +37,37 @@ class LogStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def writer(self, completed: DataFrame) -> DataStreamWriter:
-        """Appends a stream of completed entries exactly once.
-
-        Ranges keep the files few, and still spread a busy day of a busy service over many tasks.
-        """
-        filed = completed.withColumn("service_folder", service_folder(F.col("service")))
-        spread = filed.repartitionByRange(*_FOLDERS, *ARRIVAL_ORDER)
-        return spread.writeStream.format("json").options(**UTC_JSON, path=self.path).partitionBy(*_FOLDERS)
+    def append(self, completed: DataFrame, token: str) -> None:
+        """Store completed entries, once per ``token``."""
+        if storage.glob(self.spark, self._marker(f"{digest_of(token)}/*")):
+            return
+        attempt = uuid.uuid4().hex[:8]
+        filed = completed.withColumns(
+            {"service_folder": service_folder(F.col("service")), "write": F.lit(f"{digest_of(token)}-{attempt}")}
+        )
+        # Rebalancing keeps the files few, and still spreads a busy day of a busy service over many tasks.
+        writer = filed.hint("rebalance", *map(F.col, _FOLDERS)).write.mode("append").options(**UTC_JSON)
+        writer.partitionBy(*_FOLDERS, "write").json(self.path)
+        storage.leave_marker(self.spark, self._marker(f"{digest_of(token)}/{attempt}"))
 
     def read(self) -> DataFrame:
         """All entries; none if there is no store yet."""
-        return self._lines().drop("service_folder")
+        return self._lines("*", "*")
 
     def scan(self, service: str, log_date: str | None = None) -> DataFrame:
         """One service's entries of one day (yyyyMMdd, by default today), with their ``line_no``."""
-        lines = self._lines().where(
-            (F.col("service_folder") == service_folder(F.lit(service)))
-            & (F.col("log_date") == (log_date or datetime.now(UTC).strftime("%Y%m%d")))
-            & (F.col("service") == service)
-        )
-        in_order = Timeline.of(lines.drop("service_folder"), ["service"], ARRIVAL_ORDER)
-        return in_order.running(line_no=position()).rows
+        day = log_date or datetime.now(UTC).strftime("%Y%m%d")
+        folder = self.spark.sql("select 1").select(service_folder(F.lit(service))).first()[0]
+        lines = self._lines(folder, day if day.isdecimal() else "none").where(F.col("service") == service)
+        return Timeline.of(lines, ["service"], ARRIVAL_ORDER).running(line_no=position()).rows
+
+    def _lines(self, folder: str, day: str) -> DataFrame:
+        writes = storage.glob(self.spark, f"{self.path}/service_folder={folder}/log_date={day}/write=*")
+        markers = {path: self._marker(path.rpartition("=")[2].replace("-", "/")) for path in writes}
+        present = {marker for marker in set(markers.values()) if storage.exists(self.spark, marker)}
+        paths = [path for path, marker in markers.items() if marker in present]
+        reader = self.spark.read.schema(_STORED).options(**UTC_JSON, basePath=self.path)
+        return (reader.json(paths) if paths else storage.no_rows(self.spark, _STORED)).drop("service_folder", "write")
 
-    def _lines(self) -> DataFrame:
-        if not storage.exists(self.spark, self.path):
-            return storage.no_rows(self.spark, _STORED)
-        return self.spark.read.schema(_STORED).options(**UTC_JSON).json(self.path)
+    def _marker(self, name: str) -> str:
+        return f"{self.path}/_committed/{name}"

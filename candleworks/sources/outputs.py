@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from candleworks import storage
-from candleworks.functions.times import UTC_JSON
 
 _VERSION = "_version"
+_PART = "part"
 
 
 class Batch(NamedTuple):
@@ -39,11 +39,11 @@ class BatchFolder:
         # After the first listing only the next number is looked for, so a long-running job does not slow down.
         while found := self._list(f"{max(self._known) + 1:010d}" if self._known else "*"):
             self._remember(found)
-        stop_at = None if before is None else _digest(before)
+        stop_at = None if before is None else digest_of(before)
         return list(takewhile(lambda batch: batch.token_digest != stop_at, sorted(self._known.values())))
 
     def find(self, token: str | None) -> Batch | None:
-        wanted = None if token is None else _digest(token)
+        wanted = None if token is None else digest_of(token)
         return next((batch for batch in self.batches() if batch.token_digest == wanted), None)
 
     def append(self, rows: DataFrame, token: str | None = None, number: int | None = None) -> Batch:
@@ -52,7 +52,7 @@ class BatchFolder:
             return written
         attempt = uuid.uuid4().hex
         number = len(self._known) if number is None else number
-        token_digest = _digest(attempt if token is None else token)
+        token_digest = digest_of(attempt if token is None else token)
         batch = Batch(number, token_digest, f"{self.path}/batch-{number:010d}-{token_digest}-{attempt[:8]}")
         writer = rows.select(*StructType.fromDDL(self.schema).names).write.partitionBy(self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(batch.path)
@@ -88,15 +88,27 @@ class KeyedTable:
 
     Reading keeps each key's newest row. Every ``fan_in`` upserts are also written as one merged batch, every
     ``fan_in`` of those again, and so on. A read thus opens few batches, and a row is rewritten only a few times.
-    ``fan_in`` is fixed for the life of the folder.
+
+    With ``partition``, an integer that all rows of a key agree in, each batch is laid out in Parquet partitions, and
+    :meth:`read_around` opens only those it needs. ``fan_in`` and ``partition`` are fixed for the life of the folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        fan_in: int = 16,
+        partition: Column | None = None,
+    ):
         if fan_in < 2:
             raise ValueError(f"at least 2 batches are merged at a time, got {fan_in}")
-        self.keys, self.fan_in = list(keys), fan_in
-        self._changes = BatchFolder(spark, f"{path}/changes", f"{schema}, {_VERSION} bigint")
-        self._merged = BatchFolder(spark, f"{path}/merged", f"{schema}, {_VERSION} bigint")
+        self.spark, self.keys, self.fan_in = spark, list(keys), fan_in
+        self._is_partitioned, self._schema = partition is not None, f"{schema}, {_VERSION} bigint"
+        self._partition = (partition if self._is_partitioned else F.lit(0)).cast("long")
+        self._changes = BatchFolder(spark, f"{path}/changes", f"{self._schema}, {_PART} bigint", [_PART])
+        self._merged = BatchFolder(spark, f"{path}/merged", f"{self._schema}, {_PART} bigint", [_PART])
 
     def is_new(self, before: str | None = None) -> bool:
         """Whether nothing was upserted yet, or nothing before the upsert with this token."""
@@ -105,24 +117,37 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Insert or replace rows with distinct keys, and return them as stored."""
         version = len(self._changes.batches(token))
-        batch = self._changes.append(rows.withColumn(_VERSION, F.lit(version).cast("long")), token)
+        batch = self._changes.append(self._laid_out(rows.withColumn(_VERSION, F.lit(version).cast("long"))), token)
         if (span := self._span(version)) > 1:
-            self._merged.append(self._resolve(version + 1 - span, version), token=str(version), number=version)
-        return self._changes.read([batch]).drop(_VERSION)
+            merged = self._resolve(self._batches(version + 1 - span, version))
+            self._merged.append(self._laid_out(merged), token=str(version), number=version)
+        return self._resolve([batch]).drop(_VERSION)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows; with a token, the rows as they were before that upsert, for repeating it."""
-        return self._resolve(0, len(self._changes.batches(before)) - 1).drop(_VERSION)
-
-    def read_around(self, arriving: DataFrame, key: str, before: str | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the range of ``key`` that ``arriving`` spans, so the scan skips most files."""
-        rows = self.read(before)
-        if self.is_new(before):
-            return rows
-        # JSON carries any instant to Python and back, whatever its year and the time zone.
-        as_json = arriving.agg(F.to_json(F.array(F.min(key), F.max(key)), UTC_JSON)).first()[0]
-        bounds = F.from_json(F.lit(as_json), ArrayType(rows.schema[key].dataType), UTC_JSON)
-        return rows.where(F.col(key).between(bounds[0], bounds[1]))
+        return self._resolve(self._batches_before(before)).drop(_VERSION)
+
+    def read_around(self, rows: DataFrame, before: str | None = None, spanning: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`read`, but only the partitions in which ``rows`` would lie.
+
+        If columns are named as ``spanning``, also all partitions between two rows that agree in them.
+        """
+        batches = self._batches_before(before)
+        folders = [path for batch in batches for path in storage.glob(self.spark, f"{batch.path}/{_PART}=*")]
+        if not folders:
+            return self.read(before)
+        ranges = rows.groupBy(*(spanning or [self._partition])).agg(
+            F.min(self._partition).alias("first"), F.max(self._partition).alias("last")
+        )
+        stored = F.split(F.lit(",".join({_part_of(path) for path in folders})), ",")
+        within = F.filter(stored, lambda part: part.cast("long").between(F.col("first"), F.col("last")))
+        wanted = set(ranges.select(F.explode(within).alias(_PART)).agg(F.collect_set(_PART)).first()[0])
+        return self._resolve(batches, [path for path in folders if _part_of(path) in wanted]).drop(_VERSION)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file, and still spreads a large one over many tasks."""
+        placed = rows.withColumn(_PART, self._partition)
+        return placed.hint("rebalance", F.col(_PART)) if self._is_partitioned else placed
 
     def _span(self, version: int) -> int:
         """How many versions the merged batch that ends with this one covers."""
@@ -131,15 +156,25 @@ class KeyedTable:
             span *= self.fan_in
         return span
 
-    def _resolve(self, first: int, last: int) -> DataFrame:
-        """Each key's newest row among these versions, from as few batches as possible."""
+    def _batches_before(self, token: str | None) -> list[Batch]:
+        return self._batches(0, len(self._changes.batches(token)) - 1)
+
+    def _batches(self, first: int, last: int) -> list[Batch]:
+        """As few batches as cover these versions."""
         changes, merged = self._changes.batches(), {batch.number: batch for batch in self._merged.batches()}
-        parts = []
+        covering = []
         while last >= first:
-            parts.append(merged.get(last, changes[last]))
+            covering.append(merged.get(last, changes[last]))
             last -= self._span(last) if last in merged else 1
-        rows = self._changes.read(parts)
-        if len(parts) <= 1:
+        return covering
+
+    def _resolve(self, batches: Sequence[Batch], folders: Sequence[str] | None = None) -> DataFrame:
+        """Each key's newest row in these batches, or in some of their ``folders``."""
+        paths = [batch.path for batch in batches] if folders is None else folders
+        if not paths:
+            return storage.no_rows(self.spark, self._schema)
+        rows = self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        if len(batches) == 1:
             return rows
         newest = (F.max_by(name, _VERSION).alias(name) for name in rows.columns if name not in self.keys)
         return rows.groupBy(*self.keys).agg(*newest).select(*rows.columns)
@@ -151,5 +186,10 @@ def save(rows: DataFrame, path: str, token: str | None = None) -> DataFrame:
     return folder.read([folder.append(rows, token)])
 
 
-def _digest(token: str) -> str:
+def digest_of(token: str) -> str:
+    """A token as part of a file name."""
     return hashlib.sha256(token.encode()).hexdigest()[:20]
+
+
+def _part_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -14,8 +14,9 @@ ResultSink = Callable[[DataFrame, str | None], object]
 
 
 def console_sink(results: DataFrame, token: str | None = None) -> None:
-    """Prints a preview of each batch."""
-    results.show(truncate=False)
+    """Prints every row as a line of JSON, one partition at a time."""
+    for (line,) in results.select(json_payload("*").cast("string")).toLocalIterator():
+        print(line, flush=True)
 
 
 def folder_sink(path: str) -> ResultSink:

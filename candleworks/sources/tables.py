@@ -1,15 +1,13 @@
-"""The input tables, ``<data_dir>/<name>.parquet``, read as tables or replayed as streams."""
+"""The input tables, ``<data_dir>/<name>.parquet``, read as tables or as streams."""
 
-import math
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candleworks import storage
 from candleworks.schemas import TABLES
 from candleworks.settings import REPLAY_PARTITION_BYTES, shuffle_partitions
-from candleworks.sources.outputs import BatchFolder
 
 # The order in which the rows of each table reached the service.
 ARRIVAL_ORDER = {
@@ -17,6 +15,7 @@ ARRIVAL_ORDER = {
     "topic_records": ("appended_at", "topic", "partition_no", "msg_offset"),
     "trade_ticks": ("received_at", "trade_id"),
     "feed_responses": ("poll_id",),
+    "stream_commands": ("issued_at", "command_id"),
     "subscriber_events": ("happened_at", "event_id"),
     "api_requests": ("requested_at", "request_id"),
     "outbound_messages": ("sent_at", "message_id"),
@@ -46,30 +45,26 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     return _spread(rows, data_dir, name) if spread else rows
 
 
-class Replay:
-    """An archived table as a ``stream`` that receives it in ``slices`` which follow one another in arrival order.
+def stream_landings(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream of which each micro-batch is all that has landed since the last, for jobs that need order.
 
-    The table's files may be in any order. If it is too large for one micro-batch, a sorted copy is therefore
-    made in ``staging_dir`` and landed from there slice by slice, which bounds the state of the job that reads
-    it. A replay with the same ``staging_dir`` goes on with the slices that are left.
+    Files may hold their rows in any order, so cutting between files would let later rows overtake earlier ones.
+    Uncut, a batch is put in order by the job's own table operators, which take the same path at every size.
     """
+    return stream_files(spark, _path(data_dir, name), TABLES[name])
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, staging_dir: str):
-        self.spark, self._landed = spark, _path(data_dir, name)
-        self.slices: list[str] = []
-        count = math.ceil(storage.stored_bytes(spark, self._landed) / _batch_bytes(spark))
-        if count > 1:
-            self._landed = f"{staging_dir}/replay/{name}/landed"
-            files = shuffle_partitions(spark)
-            in_order = read_table(spark, data_dir, name).repartitionByRange(count * files, *ARRIVAL_ORDER[name])
-            sliced = in_order.withColumn("slice", F.format_string("%010d", F.floor(F.spark_partition_id() / files)))
-            copies = BatchFolder(spark, f"{staging_dir}/replay/{name}", f"{TABLES[name]}, slice string", ["slice"])
-            self.slices = storage.glob(spark, f"{copies.append(sliced, token=data_dir).path}/slice=*")
-        self.stream = stream_files(spark, f"{self._landed}/*" if count > 1 else self._landed, TABLES[name])
-
-    def land_next(self) -> None:
-        if self.slices:
-            storage.move_into(self.spark, self.slices.pop(0), self._landed)
+
+def claim_output(spark: SparkSession, data_dir: str, name: str, out_dir: str) -> str:
+    """Tie ``out_dir`` to a table as it is now, and return a token that names this state of it.
+
+    For jobs that write a whole table once. Run again on other files, they could only skip rows or repeat them.
+    """
+    files = sorted(read_table(spark, data_dir, name).inputFiles())
+    token = hashlib.sha256(repr((files, storage.stored_bytes(spark, _path(data_dir, name)))).encode()).hexdigest()
+    if any(not claim.endswith(token) for claim in storage.glob(spark, f"{out_dir}/_input/*")):
+        raise ValueError(f"{out_dir} was written from other files than {name} has now; use a new folder")
+    storage.leave_marker(spark, f"{out_dir}/_input/{token}")
+    return token
 
 
 def _batch_bytes(spark: SparkSession) -> int:

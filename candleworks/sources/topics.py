@@ -34,12 +34,14 @@ class Outbox:
     """Rows to append to their ``topic`` in ``order``, with the named columns as ``headers``.
 
     The payload is an expression, so that it is built after the rows have been shuffled in their smaller form.
+    Rows that differ in the columns named as ``lanes`` may overtake one another on their way to a broker.
     """
 
     rows: DataFrame
     payload: Column
     order: Sequence[str]
     headers: Sequence[str] = ()
+    lanes: Sequence[str] = ()
 
     def header_map(self) -> Column:
         pairs = (part for name in self.headers for part in (F.lit(name), F.col(name).cast("string")))
@@ -170,9 +172,9 @@ class BrokerTopics:
 
 
 def to_kafka(outbox: Outbox) -> DataFrame:
-    """Rows in the connector's layout. A broker keeps only one producer's order, so one task sends a topic."""
+    """Rows in the connector's layout. A broker keeps only one producer's order, so one task sends each lane."""
     entries = F.map_entries(outbox.header_map()).cast("array<struct<key: string, value: binary>>")
-    in_order = outbox.rows.repartition("topic").sortWithinPartitions("topic", *outbox.order)
+    in_order = outbox.rows.repartition("topic", *outbox.lanes).sortWithinPartitions("topic", *outbox.order)
     return in_order.select("topic", outbox.payload.alias("value"), entries.alias("headers"))
 
 

@@ -64,11 +64,10 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    file_system, source = _resolve(spark, path)
-    _, target = _resolve(spark, f"{folder}/{source.getName()}")
-    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
-        raise OSError(f"could not move {path} into {folder}")
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
 
 
 def _resolve(spark: SparkSession, path: str):

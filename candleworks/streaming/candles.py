@@ -2,24 +2,29 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candleworks.functions.columns import computed_once
+from candleworks.functions.intervals import storage_partition
 from candleworks.functions.names import DEFAULT_PREFIX, stream_id
+from candleworks.jobs.analysis_table import RETRACTED, AnalysisTable
 from candleworks.operators.analyses import Analysis
 from candleworks.operators.averages import DEFAULT_WINDOW_SIZE, full_window_mean, require_window_size
 from candleworks.operators.indicators import DEFAULT_PERIOD, RSI_STATE, continue_rsi
 from candleworks.operators.payloads import candle_payload
 from candleworks.operators.revisions import changed_copies, copy_deadline, newest
 from candleworks.operators.timeline import Timeline
-from candleworks.schemas import CANDLE, CANDLE_KEY, CANDLE_REVISIONS, CANDLE_VALUES, SERIES
+from candleworks.schemas import CANDLE, CANDLE_KEY, CANDLE_REVISIONS, SERIES
+from candleworks.sources.outputs import BatchFolder
 from candleworks.sources.results import ResultSink
 from candleworks.sources.topics import FolderTopics, Outbox, Topics
 from candleworks.storage import checkpoint, together
-from candleworks.streaming.job import DeadlineJob, StreamJob, at_deadline
+from candleworks.streaming.deadlines import DeadlineJob, IsDue
+from candleworks.streaming.job import StreamJob
 
 _CLOSES = "symbol string, interval_code string, open_time timestamp, close_price double"
 
@@ -28,41 +33,52 @@ class FinalCandles(DeadlineJob):
     """Emits each candle once, as its newest copy two intervals after its end, and sets later copies aside."""
 
     name = "final-candles"
+    input_schema = CANDLE_REVISIONS
+    held_schema = f"symbol string, interval_code string, {CANDLE}, revision bigint"
 
-    def writers(self, copies: DataFrame) -> dict[str, DataStreamWriter]:
-        deadline = F.col("deadline")
+    @cached_property
+    def candles(self) -> BatchFolder:
+        return self.batch_folder("candles", self.held_schema)
+
+    def dated(self, copies: DataFrame) -> DataFrame:
         dated = computed_once(copies, "deadline", copy_deadline())
-        values = (F.max_by(name, "revision").alias(name) for name in (*CANDLE_VALUES, "revision"))
-        final = at_deadline(self.clocked(dated), CANDLE_KEY, deadline, *values)
-        reason = F.when(deadline.isNull(), "not_a_candle").when(F.col("received_at") >= deadline, "late")
-        aside = dated.withColumn("reason", reason).where(F.isnotnull("reason")).drop("deadline")
-        return {"emit": self.emit(final), "set-aside": self.to_files(aside, "set_aside")}
+        return dated.withColumn("reason", F.when(F.isnull("deadline"), "not_a_candle"))
 
-    def emit(self, final: DataFrame) -> DataStreamWriter:
-        """Where the stream of final candles goes."""
-        return self.to_files(final, "candles")
+    def hold(self, waiting: DataFrame, arriving: DataFrame) -> DataFrame:
+        return newest(waiting.unionByName(arriving.select(*waiting.columns)), CANDLE_KEY, ["revision"])
 
-    def candles(self) -> DataFrame:
-        return self.read_files("candles", f"symbol string, interval_code string, {CANDLE}, revision bigint")
+    def emit(self, held: DataFrame, is_due: IsDue, token: str) -> None:
+        self.deliver(held.where(is_due("deadline")).drop("deadline"), token)
 
-    def set_aside(self) -> DataFrame:
-        """The copies that came too late or are no candle, ready to be merged by a backfill."""
-        return self.read_files("set_aside", f"{CANDLE_REVISIONS}, reason string")
+    def deliver(self, final: DataFrame, token: str) -> None:
+        """Where a batch of final candles goes."""
+        self.candles.append(final, token)
 
 
 @dataclass
 class LiveAnalysis(FinalCandles):
-    """Runs a caller's candle-by-candle analysis, unchanged, on the stream of final candles."""
+    """Runs a caller's analysis of each series, unchanged, on the stream of final candles.
+
+    The sink gets the changes that :meth:`AnalysisTable.merge` describes. An analysis that works
+    ``candle_by_candle`` needs no history, so nothing is stored for it and nothing is ever retracted.
+    """
 
     name = "live-analysis"
 
     analysis: Analysis
     sink: ResultSink
     parameters: Mapping[str, object] = field(default_factory=dict)
+    candle_by_candle: bool = False
 
-    def emit(self, final: DataFrame) -> DataStreamWriter:
-        results = final.transform(self.analysis, **self.parameters)
-        return self.each_batch(results, lambda batch, token: self.sink(checkpoint(batch), token))
+    def __post_init__(self):
+        self._analyse = partial(self.analysis, **self.parameters)
+        self._table = AnalysisTable(self.spark, f"{self.folder}/state", self._analyse, SERIES)
+
+    def deliver(self, final: DataFrame, token: str) -> None:
+        if self.candle_by_candle:
+            self.sink(self._analyse(final).withColumn(RETRACTED, F.lit(False)), token)
+        else:
+            self.sink(self._table.merge(final, token), token)
 
 
 @dataclass
@@ -83,11 +99,8 @@ class LiveIndicators(FinalCandles):
         self.results = self.batch_folder("results", f"{_CLOSES}, moving_average double, rsi double")
         self._tails = self.batch_folder("state", f"{_CLOSES}, rsi_state {RSI_STATE}, recency int")
 
-    def emit(self, final: DataFrame) -> DataStreamWriter:
-        return self.each_batch(final.select(*CANDLE_KEY, "close_price"), self._extend)
-
-    def _extend(self, batch: DataFrame, token: str) -> None:
-        candles = checkpoint(batch)
+    def deliver(self, final: DataFrame, token: str) -> None:
+        candles = final.select(*CANDLE_KEY, "close_price")
         if candles.isEmpty():
             return
         is_new = F.isnull("recency")
@@ -124,13 +137,14 @@ class CandleChanges(StreamJob):
 
     def __post_init__(self):
         self.topics = self.topics or FolderTopics(self.spark, f"{self.folder}/topics")
-        self._greatest = self.keyed_table("state", CANDLE_REVISIONS, CANDLE_KEY)
+        partition = storage_partition("open_time", "interval_code")
+        self._greatest = self.keyed_table("state", CANDLE_REVISIONS, CANDLE_KEY, partition)
 
-    def writers(self, copies: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"publish": self.each_batch(copies.where(F.isnotnull("open_time")), self._publish)}
+    def writer(self, copies: DataFrame) -> DataStreamWriter:
+        return self.each_batch(copies.where(F.isnotnull("open_time")), self._publish)
 
     def _publish(self, copies: DataFrame, token: str) -> None:
-        stored = self._greatest.read_around(copies, "open_time", before=token)
+        stored = self._greatest.read_around(copies, before=token)
         seen = checkpoint(stored.join(copies.select(*CANDLE_KEY).distinct(), list(CANDLE_KEY), "left_semi"))
         both = copies.withColumn("arriving", F.lit(True)).unionByName(seen, allowMissingColumns=True)
 

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from candleworks.functions.times import MINUTE, SECOND, floor_time
-from candleworks.operators import subscribers, throttle
-from candleworks.operators.revisions import newest
-from candleworks.operators.skew import Lookup, lookup_join
-from candleworks.operators.subscribers import EVENT_ORDER, JOIN, PAIR
+from candleworks.operators import throttle
+from candleworks.operators.subscribers import PAIR
 from candleworks.operators.throttle import RateLimit
 from candleworks.streaming.job import StreamJob
+from candleworks.streaming.order import Bookmark, Connections
 
 _REQUESTS = "request_id bigint, client_id string, requested_at timestamp"
 _DECISIONS = f"{_REQUESTS}, in_window int, admitted boolean"
@@ -25,7 +24,7 @@ _DECISIONS = f"{_REQUESTS}, in_window int, admitted boolean"
 
 @dataclass
 class LiveRateLimit(StreamJob):
-    """Writes one decision per keyed request of a stream in ``(requested_at, request_id)`` order.
+    """Writes one decision per keyed request, in ``(requested_at, request_id)`` order.
 
     The past is the admissions that have not yet expired. Decided again, they are all admitted again, and so
     use up exactly the allowance that they did before.
@@ -38,10 +37,10 @@ class LiveRateLimit(StreamJob):
     def __post_init__(self):
         self.decisions = self.batch_folder("decisions", _DECISIONS)
         self._unexpired = self.batch_folder("state", _REQUESTS)
+        self._bookmark = Bookmark(self, "api_requests")
 
-    def writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
-        calls = requests.select("request_id", "client_id", "requested_at")
-        return {"decide": self.each_batch(calls, self._decide)}
+    def writer(self, requests: DataFrame) -> DataStreamWriter:
+        return self.each_batch(requests, self._decide)
 
     def by_minute(self) -> DataFrame:
         """The admitted and rejected calls per client and UTC minute."""
@@ -51,9 +50,14 @@ class LiveRateLimit(StreamJob):
             .agg(F.count_if("admitted").alias("admitted"), F.count_if(~F.col("admitted")).alias("rejected"))
         )
 
+    def set_aside(self) -> DataFrame:
+        """The requests that landed after they, or later ones, had been decided."""
+        return self._bookmark.set_aside.read()
+
     def _decide(self, requests: DataFrame, token: str) -> None:
         past = self._unexpired.latest(token)
-        decided = throttle.decide(past.unionByName(requests), self.rate).join(past, "request_id", "left_anti")
+        undecided = self._bookmark.advance(requests, token).select(*past.columns)
+        decided = throttle.decide(past.unionByName(undecided), self.rate).join(past, "request_id", "left_anti")
         written = self.decisions.read([self.decisions.append(decided, token)])
         admissions = past.unionByName(written.where("admitted").select(*past.columns))
         micros = F.unix_micros("requested_at")
@@ -63,15 +67,12 @@ class LiveRateLimit(StreamJob):
 
 @dataclass
 class SubscriberSessions(StreamJob):
-    """Keeps a table of sessions up to date from a stream in ``(happened_at, event_id)`` order.
-
-    The past is each subscriber's last session on a stream. Events up to its last change have had their
-    effect, so they are ignored if they are delivered again.
-    """
+    """Keeps a table of sessions up to date, applying events in ``(happened_at, event_id)`` order."""
 
     name = "subscriber-sessions"
 
     def __post_init__(self):
+        self._connections = Connections(self)
         self.sessions = self.keyed_table(
             "sessions",
             "join_event_id bigint, stream_id string, subscriber_id string, joined_at timestamp, "
@@ -79,25 +80,12 @@ class SubscriberSessions(StreamJob):
             [*PAIR, "join_event_id"],
         )
 
-    def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"update": self.each_batch(events, self._update)}
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        return self.each_batch(events, self._update)
+
+    def set_aside(self) -> DataFrame:
+        """The events that landed after they, or later ones, had been applied."""
+        return self._connections.bookmark.set_aside.read()
 
     def _update(self, events: DataFrame, token: str) -> None:
-        if not self.sessions.is_new(token):
-            events = self._behind_their_past(events, token)
-        self.sessions.upsert(subscribers.sessions(events), token)
-
-    def _behind_their_past(self, events: DataFrame, token: str) -> DataFrame:
-        stored = lookup_join(self.sessions.read(token), events.select(*PAIR).distinct(), PAIR, "left_semi")
-        last_changes = stored.select(
-            *PAIR,
-            F.struct(
-                F.coalesce("ended_at", "joined_at").alias("happened_at"),
-                F.coalesce("end_event_id", "join_event_id").alias("event_id"),
-            ).alias("change"),
-            F.isnull("ended_at").alias("is_open"),
-        )
-        past = Lookup(newest(last_changes, PAIR, ["change"]), PAIR)
-        unseen = F.isnull("change") | (F.struct(*EVENT_ORDER) > F.col("change"))
-        reopened = past.table.where("is_open").select(*PAIR, "change.*", F.lit(JOIN).alias("kind"))
-        return reopened.unionByName(past.join(events.distinct(), "left").where(unseen).select(*reopened.columns))
+        self.sessions.upsert(self._connections.advance(events, token).where("changed"), token)

@@ -27,7 +27,7 @@ RSI = "rsi"
 class CandleIngest(StreamJob):
     """Publishes every sound entry of every poll to its series' topic, and quarantines the rest.
 
-    Records keep poll and body order, and carry ``poll_id``, ``entry_index`` and any ``labels`` as headers.
+    A poll's records keep their order, and carry ``poll_id``, ``entry_index`` and any ``labels`` as headers.
     """
 
     name = "candle-ingest"
@@ -40,31 +40,30 @@ class CandleIngest(StreamJob):
     def __post_init__(self):
         self.topics = self.topics or FolderTopics(self.spark, f"{self.folder}/topics")
         self.quarantine = self.batch_folder("quarantine", feed.REJECTS)
-        self._seen = self.keyed_table("state", "poll_id bigint", ["poll_id"])
+        self._seen = self.keyed_table("state", "poll_id bigint, polled_at timestamp", ["poll_id"], feed.poll_week())
 
-    def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"publish": self._writer(responses, feed.decode)}
+    def writer(self, responses: DataFrame) -> DataStreamWriter:
+        return self._writer(responses, feed.decode)
 
     def _writer(self, responses: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
         labels = {name: F.lit(value) for name, value in self.labels.items()}
 
         def publish(batch: DataFrame, token: str) -> None:
-            polls = self._new_polls(batch, token)
-            decoded = checkpoint(decode(polls))
+            decoded = checkpoint(decode(self._new_polls(batch, token)))
             addressed = feed.sound(decoded).withColumns({"topic": stream_id(prefix=self.prefix), **labels})
-            outbox = Outbox(addressed, candle_payload(), feed.ENTRY_ORDER, headers=[*self.headers, *labels])
+            outbox = Outbox(addressed, candle_payload(), feed.ENTRY_ORDER, [*self.headers, *labels], lanes=["poll_id"])
             together(
                 self.spark,
                 lambda: self.topics.publish(outbox, token),
                 lambda: self.quarantine.append(feed.rejects(decoded), token),
-                lambda: self._seen.upsert(polls, token),
+                lambda: self._seen.upsert(decoded.select("poll_id", "polled_at").distinct(), token),
             )
 
         return self.each_batch(responses, publish)
 
     def _new_polls(self, responses: DataFrame, token: str) -> DataFrame:
         """A response can land again at any later time, so the ids seen are kept in a table and never expire."""
-        seen = self._seen.read_around(responses, "poll_id", before=token)
+        seen = self._seen.read_around(responses, before=token)
         return feed.each_poll_once(responses).join(seen, "poll_id", "left_anti")
 
 
@@ -78,7 +77,7 @@ class SubscribedIngest(CandleIngest):
     name = "subscribed-ingest"
     headers = (*feed.ENTRY_ORDER, "subscription_id")
 
-    def writers(self, responses: DataFrame, requested: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, responses: DataFrame, requested: DataFrame) -> DataStreamWriter:
         started = Lookup(subscriptions.first_per_series(requested, self.prefix), SERIES)
         together(
             self.spark,
@@ -90,7 +89,7 @@ class SubscribedIngest(CandleIngest):
             subscribed = started.join(batch).where(F.col("polled_at") >= F.col("requested_at"))
             return feed.decode(subscribed, keep_last=F.col("candle_limit"))
 
-        return {"publish": self._writer(responses, decode)}
+        return self._writer(responses, decode)
 
 
 def feed_to_rsi(

@@ -1,37 +1,23 @@
-"""What all streaming jobs share: a folder for progress and outputs, and a clock for deadlines."""
+"""What all streaming jobs share: a folder for progress and outputs, and batches that can be repeated."""
 
-import logging
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candleworks import storage
-from candleworks.functions.times import SECOND, floor_time
 from candleworks.sources.outputs import BatchFolder, KeyedTable
-from candleworks.sources.tables import Replay
-
-ARRIVAL = "arrival"
-
-_LOG = logging.getLogger(__name__)
-
-# Later than any deadline, and still far from overflowing a timestamp.
-_END_OF_TIME_MICROS = 2**62
-
-# The most that an interval can hold, some 30,000 years.
-_LONGEST_WAIT_SECONDS = 10**12 - 1
+from candleworks.sources.tables import stream_landings
 
 
 @dataclass
 class StreamJob(ABC):
-    """One or more streaming queries that keep their progress in ``folder``.
+    """A streaming query that keeps its progress in ``folder``.
 
     Stopping a job pauses it. Starting it again on the same folder goes on where it stopped.
     """
@@ -47,53 +33,29 @@ class StreamJob(ABC):
         return f"{self.name}-{zlib.crc32(self.folder.encode()):08x}"
 
     @abstractmethod
-    def writers(self, *sources: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by step name. The first is the main one and runs as ``query_name``."""
+    def writer(self, *sources: DataFrame) -> DataStreamWriter:
+        """The job's query, ready to be started."""
 
-    def start(self, *sources: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start with a batch ``every`` so often, such as ``"1 minute"``; by default stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        queries = []
-        with ExitStack() as on_failure:
-            for step, writer in self.writers(*sources).items():
-                writer.queryName(f"{self.query_name}-{step}" if queries else self.query_name).trigger(**trigger)
-                queries.append(writer.start(checkpointLocation=f"{self.folder}/progress/{step}"))
-                on_failure.callback(queries[-1].stop)
-            on_failure.pop_all()
-        return queries
-
-    def run(self, *sources: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Like :meth:`start`, but wait for the end. If one query fails, the others are stopped."""
-        queries = self.start(*sources, every=every)
+        writer = self.writer(*sources).queryName(self.query_name).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.folder}/progress")
+
+    def run(self, *sources: DataFrame, every: str | None = None) -> None:
+        """Like :meth:`start`, but wait for the end."""
+        query = self.start(*sources, every=every)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-        return queries
-
-    def replay(self, data_dir: str, *names: str, tables: Sequence[DataFrame] = ()) -> None:
-        """Run on the named archived tables in arrival order, to their end. ``tables`` are further sources."""
-        replays = [Replay(self.spark, data_dir, name, self.folder) for name in names]
-        sources = [*(replay.stream for replay in replays), *tables]
-        while True:
-            for replay in replays:
-                replay.land_next()
-            if not any(replay.slices for replay in replays):
-                break
-            self.run(*sources)
-        self._run_last_batch(*sources)
-
-    def _run_last_batch(self, *sources: DataFrame) -> None:
-        self.run(*sources)
+            query.stop()
 
-    def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-        """Call ``write(batch, token)`` per micro-batch. A batch that is run again gets the same token.
+    def replay(self, data_dir: str, *names: str) -> None:
+        """Run on all that has landed in the named tables, in whatever order their files hold it."""
+        self.run(*(stream_landings(self.spark, data_dir, name) for name in names))
 
-        After a stateful operator, ``write`` must read the whole batch even if its outputs are already written,
-        or Spark cannot commit the state. Checkpointing the batch first does that, and only once.
-        """
+    def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+        """Call ``write(batch, token)`` per micro-batch. A batch that is run again gets the same token."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.folder
@@ -101,72 +63,21 @@ class StreamJob(ABC):
 
         return stream.writeStream.foreachBatch(handle)
 
+    def each_batch_of(self, streams: Sequence[DataFrame], write: Callable[..., object]) -> DataStreamWriter:
+        """Read several streams in one query, and call ``write(*their_batches, token=token)`` per micro-batch."""
+        names = [f"source_{number}" for number in range(len(streams))]
+        wrapped = (stream.select(F.struct("*").alias(name)) for name, stream in zip(names, streams))
+        merged = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), wrapped)
+
+        def write_apart(batch: DataFrame, token: str) -> None:
+            write(*(batch.where(F.isnotnull(name)).select(f"{name}.*") for name in names), token=token)
+
+        return self.each_batch(merged, write_apart)
+
     def batch_folder(self, output: str, schema: str) -> BatchFolder:
         """An output of this job for :meth:`each_batch` to append to."""
         return BatchFolder(self.spark, f"{self.folder}/{output}", schema)
 
-    def keyed_table(self, output: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, output: str, schema: str, keys: Sequence[str], partition: Column | None = None) -> KeyedTable:
         """An output of this job for :meth:`each_batch` to upsert into."""
-        return KeyedTable(self.spark, f"{self.folder}/{output}", schema, keys)
-
-    def to_files(self, stream: DataFrame, output: str) -> DataStreamWriter:
-        """Append a stream exactly once to a Parquet folder of this job."""
-        return stream.writeStream.format("parquet").option("path", f"{self.folder}/{output}")
-
-    def read_files(self, output: str, schema: str) -> DataFrame:
-        path = f"{self.folder}/{output}"
-        if not storage.exists(self.spark, path):
-            return storage.no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-
-@dataclass
-class DeadlineJob(StreamJob):
-    """A job that holds results back until their deadlines, and whose clock is its input's ``received_at``.
-
-    Arrival time rather than market time moves the watermark. One query can therefore serve minute and
-    monthly candles alike, and a row dated in the future cannot make the others late. Input must come in
-    arrival order, give or take ``disorder``.
-    """
-
-    disorder: str = field(default="1 second", kw_only=True)
-
-    def run(self, *sources: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        queries = super().run(*sources, every=every)
-        steps = (step for query in queries for batch in query.recentProgress for step in batch.stateOperators)
-        if any(step.numRowsDroppedByWatermark for step in steps):
-            _LOG.warning("%s ignored rows that came more than %s out of arrival order", self.query_name, self.disorder)
-        return queries
-
-    def clocked(self, stream: DataFrame) -> DataFrame:
-        """Add the watermarked ``arrival`` second, and the clock's ticks as rows that are otherwise null."""
-        ticks = self.spark.readStream.schema(f"{ARRIVAL} timestamp").parquet(f"{self.folder}/clock/*.parquet")
-        arrivals = stream.withColumn(ARRIVAL, floor_time("received_at", SECOND))
-        return arrivals.unionByName(ticks, allowMissingColumns=True).withWatermark(ARRIVAL, self.disorder)
-
-    def advance_clock(self, to: datetime | Column) -> None:
-        """Declare that all received before ``to`` has been read, so that a quiet input holds nothing back."""
-        tick = self.spark.range(1, numPartitions=1).select(F.lit(to).alias(ARRIVAL))
-        tick.write.mode("append").parquet(f"{self.folder}/clock")
-
-    def drain(self, *sources: DataFrame) -> None:
-        """Read an input that has ended and emit everything still waiting. The job cannot go on afterwards."""
-        self.run(*sources)
-        self._run_last_batch(*sources)
-
-    def _run_last_batch(self, *sources: DataFrame) -> None:
-        """The watermark moves only after a batch, so time can end together with the last rows."""
-        self.advance_clock(F.timestamp_micros(F.lit(_END_OF_TIME_MICROS)))
-        self.run(*sources)
-
-
-def at_deadline(clocked: DataFrame, keys: Sequence[str], deadline: Column, *aggregates: Column) -> DataFrame:
-    """Aggregate each key's rows that arrive before its ``deadline``, a whole second, and emit the key then.
-
-    Each row opens a session that lasts until the deadline, so a key's timely rows merge into one session,
-    which Spark emits and forgets when the watermark passes its end. Rows with no time left, and the clock's
-    ticks, open none. Rows of one key and second are combined before the shuffle.
-    """
-    seconds_left = F.greatest(F.unix_seconds(deadline) - F.unix_seconds(ARRIVAL), F.lit(0))
-    wait = F.make_interval(secs=F.least(seconds_left, F.lit(_LONGEST_WAIT_SECONDS)))
-    return clocked.groupBy(*keys, F.session_window(ARRIVAL, wait)).agg(*aggregates).drop("session_window")
+        return KeyedTable(self.spark, f"{self.folder}/{output}", schema, keys, partition=partition)

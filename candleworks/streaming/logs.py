@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from candleworks.functions.times import MINUTE, floor_time, shifted
 from candleworks.operators import logs
 from candleworks.schemas import LOG_ENTRIES
 from candleworks.sources.log_store import LogStore
-from candleworks.streaming.job import ARRIVAL, DeadlineJob, StreamJob
+from candleworks.storage import checkpoint, together
+from candleworks.streaming.deadlines import DeadlineJob, IsDue
+from candleworks.streaming.job import StreamJob
 
-_ALERTS = "service string, window_start timestamp, errors bigint, entries bigint, first_error_at timestamp"
+_COUNTS = "errors bigint, entries bigint, first_error_at timestamp"
 
 
 @dataclass
@@ -22,15 +25,18 @@ class LogSink(StreamJob):
 
     def __post_init__(self):
         self.store = LogStore(self.spark, f"{self.folder}/logs")
+        self.quarantine = self.batch_folder("quarantine", f"{LOG_ENTRIES}, reason string")
 
-    def writers(self, entries: DataFrame) -> dict[str, DataStreamWriter]:
-        return {
-            "store": self.store.writer(logs.complete(logs.accepted(entries))),
-            "quarantine": self.to_files(logs.refused(entries), "quarantine"),
-        }
+    def writer(self, entries: DataFrame) -> DataStreamWriter:
+        return self.each_batch(entries.withColumn("reason", logs.refusal()), self._file)
 
-    def quarantine(self) -> DataFrame:
-        return self.read_files("quarantine", f"{LOG_ENTRIES}, reason string")
+    def _file(self, batch: DataFrame, token: str) -> None:
+        judged = checkpoint(batch)
+        together(
+            self.spark,
+            lambda: self.store.append(logs.complete(judged.where(F.isnull("reason"))), token),
+            lambda: self.quarantine.append(judged.where(F.isnotnull("reason")), token),
+        )
 
 
 @dataclass
@@ -38,29 +44,34 @@ class ErrorAlerts(DeadlineJob):
     """Appends an alert for each service and fixed window with at least ``min_errors`` errors."""
 
     name = "error-alerts"
+    input_schema = LOG_ENTRIES
+    held_schema = f"service string, {_COUNTS}"
 
     min_errors: int = 5
-    window: str = "5 minutes"
+    window_minutes: int = 5
 
     def __post_init__(self):
-        if self.min_errors < 1:
-            raise ValueError(f"an alert needs at least 1 error, got {self.min_errors}")
-
-    def writers(self, entries: DataFrame) -> dict[str, DataStreamWriter]:
-        error_at = F.when(logs.is_error(), F.col("received_at")).alias("error_at")
-        attributed = entries.where(F.isnotnull("service")).select("service", "received_at", error_at)
-        alerts = (
-            self.clocked(attributed)
-            .groupBy("service", F.window(ARRIVAL, self.window))
-            .agg(
-                F.count("error_at").alias("errors"),
-                F.count("*").alias("entries"),
-                F.min("error_at").alias("first_error_at"),
-            )
-            .where(F.col("errors") >= self.min_errors)
-            .withColumn("window_start", F.col("window.start"))
+        if min(self.min_errors, self.window_minutes) < 1:
+            raise ValueError("an alert needs at least 1 error and a window of at least 1 minute")
+        self.alerts = self.batch_folder("alerts", f"service string, window_start timestamp, {_COUNTS}")
+        self._window = self.window_minutes * MINUTE
+
+    def dated(self, entries: DataFrame) -> DataFrame:
+        window_end = shifted(floor_time("received_at", self._window), self._window)
+        return entries.withColumns({"deadline": window_end, "reason": F.when(F.isnull("service"), "no_service")})
+
+    def hold(self, waiting: DataFrame, arriving: DataFrame) -> DataFrame:
+        singles = arriving.select(
+            "service",
+            "deadline",
+            logs.is_error().cast("long").alias("errors"),
+            F.lit(1).alias("entries"),
+            F.when(logs.is_error(), F.col("received_at")).alias("first_error_at"),
         )
-        return {"emit": self.to_files(alerts.drop("window"), "alerts")}
+        sums = (F.sum(name).alias(name) for name in ("errors", "entries"))
+        windows = waiting.unionByName(singles).groupBy("service", "deadline")
+        return windows.agg(*sums, F.min("first_error_at").alias("first_error_at"))
 
-    def alerts(self) -> DataFrame:
-        return self.read_files("alerts", _ALERTS)
+    def emit(self, held: DataFrame, is_due: IsDue, token: str) -> None:
+        raised = held.where(is_due("deadline") & (F.col("errors") >= self.min_errors))
+        self.alerts.append(raised.withColumn("window_start", shifted("deadline", -self._window)), token)

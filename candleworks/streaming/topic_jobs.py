@@ -1,23 +1,25 @@
-"""Jobs that consume topics: the named analyses, the archive, the schemaless tail and the broadcast."""
+"""Jobs that consume topics: named and custom analyses, the archive, the schemaless tail and the broadcast."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from candleworks import storage
+from candleworks.jobs.analysis_table import AnalysisTable
 from candleworks.jobs.average_table import AverageTable
-from candleworks.operators.analyses import MOVING_AVERAGE, SIMPLE, analysis_named
+from candleworks.operators.analyses import MOVING_AVERAGE, SIMPLE, Analysis, analysis_named
 from candleworks.operators.averages import DEFAULT_WINDOW_SIZE
-from candleworks.operators.payloads import close_copies, parse_values
+from candleworks.operators.payloads import COPY_ORDER, candle_copies, close_copies, parse_values
 from candleworks.operators.registry import active_periods
 from candleworks.operators.subscribers import connected_periods
-from candleworks.schemas import TOPIC_RECORDS
+from candleworks.schemas import RECORD_KEY, TOPIC_RECORDS
 from candleworks.sources.results import ResultSink
 from candleworks.storage import checkpoint, together
 from candleworks.streaming.job import StreamJob
 
-_APPEND_POSITION = "struct<appended_at: timestamp, partition_no: int, msg_offset: bigint>"
 _VALUES = "topic string, partition_no int, msg_offset bigint, json_kind string, key_count int, value_json string"
 
 
@@ -41,21 +43,53 @@ class TopicAnalysis(StreamJob):
         analysis_named(self.analysis_type)
         self._moving = self.analysis_type == MOVING_AVERAGE
         window_size = self.window_size if self._moving else 1
-        self.table = AverageTable(self.spark, f"{self.folder}/state", window_size, ["topic"], _APPEND_POSITION)
+        self.table = AverageTable(self.spark, f"{self.folder}/state", window_size, ["topic"], COPY_ORDER)
 
     @property
     def query_name(self) -> str:
         return f"{self.job_name}-{self.analysis_type}"
 
-    def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"analyse": self.each_batch(close_copies(records), self._update)}
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        return self.each_batch(close_copies(records), self._update)
 
     def _update(self, copies: DataFrame, token: str) -> None:
         changed = self.table.merge(copies, token)
         if self._moving:
             self.sink(changed.select("topic", "open_time", "close_price", "moving_average"), token)
         else:
-            self.sink(self.table.plain_averages().join(changed.select("topic").distinct(), "topic"), token)
+            self.sink(self.table.plain_averages(of=changed), token)
+
+
+@dataclass
+class CustomTopicAnalysis(StreamJob):
+    """Keeps a caller's analysis of each topic's candles up to date, running as ``job_name``.
+
+    The analysis gets ``topic`` and the eleven candle fields as an ordinary table. After each batch the sink gets the
+    changes that :meth:`AnalysisTable.merge` describes.
+    """
+
+    name = "custom-topic-analysis"
+
+    job_name: str
+    analysis: Analysis
+    sink: ResultSink
+    parameters: Mapping[str, object] = field(default_factory=dict)
+
+    def __post_init__(self):
+        self._table = AnalysisTable(self.spark, f"{self.folder}/state", self._analyse, ["topic"], COPY_ORDER)
+
+    @property
+    def query_name(self) -> str:
+        return self.job_name
+
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        return self.each_batch(candle_copies(records), self._update)
+
+    def _update(self, copies: DataFrame, token: str) -> None:
+        self.sink(self._table.merge(copies, token), token)
+
+    def _analyse(self, candles: DataFrame) -> DataFrame:
+        return self.analysis(candles.drop("revision"), **self.parameters)
 
 
 class TopicArchive(StreamJob):
@@ -63,32 +97,40 @@ class TopicArchive(StreamJob):
 
     name = "topic-archive"
 
-    def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"copy": self.to_files(records, "records")}
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        return records.writeStream.format("parquet").option("path", f"{self.folder}/records")
 
     def records(self) -> DataFrame:
-        return self.read_files("records", TOPIC_RECORDS)
+        if not storage.exists(self.spark, f"{self.folder}/records"):
+            return storage.no_rows(self.spark, TOPIC_RECORDS)
+        return self.spark.read.schema(TOPIC_RECORDS).parquet(f"{self.folder}/records")
 
 
 @dataclass
 class TopicTail(StreamJob):
-    """Emits each record's position and JSON value, and quarantines payloads that are no JSON."""
+    """Emits each record's position and JSON value, and quarantines payloads that are no JSON.
+
+    The values of each batch go to the ``sink``, or without one to the folder ``values``.
+    """
 
     name = "topic-tail"
 
+    sink: ResultSink | None = None
+
     def __post_init__(self):
         self.values = self.batch_folder("values", _VALUES)
         self.quarantine = self.batch_folder("quarantine", TOPIC_RECORDS)
 
-    def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, records: DataFrame) -> DataStreamWriter:
         parsed = parse_values(records).withColumn("payload", F.when(F.isnull("json_kind"), F.col("payload")))
-        return {"tail": self.each_batch(parsed, self._split)}
+        return self.each_batch(parsed, self._split)
 
     def _split(self, batch: DataFrame, token: str) -> None:
         parsed = checkpoint(batch)
+        values = parsed.where(F.isnotnull("json_kind")).select(*RECORD_KEY, "json_kind", "key_count", "value_json")
         together(
             self.spark,
-            lambda: self.values.append(parsed.where(F.isnotnull("json_kind")), token),
+            lambda: (self.sink or self.values.append)(values, token),
             lambda: self.quarantine.append(parsed.where(F.isnull("json_kind")), token),
         )
 
@@ -98,7 +140,8 @@ class LiveBroadcast(StreamJob):
     """Delivers each record of an active stream to everyone connected at the moment it was appended.
 
     Its sources are the stream of records and the tables of commands and of subscriber events. The tables
-    are indexed once per start, and must cover the times of the records that the run will read.
+    are indexed once per start, and must cover the times of the records that the run will read. For control
+    input that keeps arriving, see :class:`~candleworks.streaming.service.ControlledFeed`.
     """
 
     name = "live-broadcast"
@@ -106,9 +149,7 @@ class LiveBroadcast(StreamJob):
     def __post_init__(self):
         self.deliveries = self.batch_folder("deliveries", f"{TOPIC_RECORDS}, subscriber_id string")
 
-    def writers(
-        self, records: DataFrame, commands: DataFrame, events: DataFrame
-    ) -> dict[str, DataStreamWriter]:
+    def writer(self, records: DataFrame, commands: DataFrame, events: DataFrame) -> DataStreamWriter:
         active, connected = together(
             self.spark, lambda: active_periods(commands), lambda: connected_periods(events)
         )
@@ -116,4 +157,4 @@ class LiveBroadcast(StreamJob):
         def deliver(batch: DataFrame, token: str) -> None:
             self.deliveries.append(connected.match(active.match(batch, "appended_at"), "appended_at"), token)
 
-        return {"deliver": self.each_batch(records, deliver)}
+        return self.each_batch(records, deliver)

@@ -4,19 +4,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from candleworks.functions.times import MILLISECOND, MINUTE, floor_time, shifted
 from candleworks.operators.bars import tick_aggregates, usable_tick
 from candleworks.operators.skew import lookup_join
 from candleworks.schemas import CANDLE, TRADE_TICKS
-from candleworks.storage import checkpoint
-from candleworks.streaming.job import DeadlineJob, at_deadline
+from candleworks.streaming.deadlines import DeadlineJob, IsDue
+
+_UNUSABLE = "unusable"
 
 
 @dataclass
 class TradeJob(DeadlineJob):
-    """A job that waits ``wait_minutes`` for late trades."""
+    """A job that waits ``wait_minutes`` for late trades, and counts a repeated one once."""
+
+    input_schema = held_schema = TRADE_TICKS
 
     wait_minutes: int = 2
 
@@ -24,68 +26,71 @@ class TradeJob(DeadlineJob):
     def wait(self) -> int:
         return self.wait_minutes * MINUTE
 
-    def each_trade_once(self, ticks: DataFrame) -> DataFrame:
-        """The clocked ticks without repeats. A repeat has its original's arrival time, so state soon expires.
-
-        Unlike ``dropDuplicates`` on a stream, an aggregation combines repeats before the shuffle.
-        """
-        clocked = self.clocked(ticks)
-        return clocked.groupBy(*clocked.columns).count().drop("count")
+    def hold(self, waiting: DataFrame, arriving: DataFrame) -> DataFrame:
+        return waiting.unionByName(arriving).distinct()
 
-    def minute_deadline(self) -> Column:
-        """When the waiting ends for the minute that starts at ``open_time``."""
-        return shifted("open_time", MINUTE + self.wait)
+    def minute_deadline(self, time: str) -> Column:
+        """When the waiting ends for the minute that holds ``time``."""
+        return shifted(floor_time(time, MINUTE), MINUTE + self.wait)
 
 
+@dataclass
 class LiveBars(TradeJob):
-    """Appends each symbol's one-minute candles, and sets aside the ticks that miss their candle."""
+    """Appends each symbol's one-minute candles. Ticks without a price or quantity are set aside as ``unusable``."""
 
     name = "live-bars"
 
-    def writers(self, ticks: DataFrame) -> dict[str, DataStreamWriter]:
-        placed = ticks.where(usable_tick()).withColumn("open_time", floor_time("traded_at", MINUTE))
-        deadline = self.minute_deadline()
-        once = self.each_trade_once(placed)
-        bars = at_deadline(once, ["symbol", "open_time"], deadline, *tick_aggregates())
-        closed = bars.withColumn("close_time", shifted("open_time", MINUTE - MILLISECOND))
-        late = placed.where(F.col("received_at") >= deadline).drop("open_time")
-        return {"emit": self.to_files(closed, "bars"), "set-aside": self.to_files(late, "late")}
+    def __post_init__(self):
+        self.bars = self.batch_folder("bars", f"symbol string, {CANDLE}")
 
-    def bars(self) -> DataFrame:
-        return self.read_files("bars", f"symbol string, {CANDLE}")
+    def dated(self, ticks: DataFrame) -> DataFrame:
+        reason = F.when(~usable_tick(), _UNUSABLE)
+        return ticks.withColumns({"deadline": self.minute_deadline("traded_at"), "reason": reason})
 
-    def late_ticks(self) -> DataFrame:
-        return self.read_files("late", TRADE_TICKS)
+    def emit(self, held: DataFrame, is_due: IsDue, token: str) -> None:
+        minutes = held.where(is_due("deadline")).groupBy("symbol", floor_time("traded_at", MINUTE).alias("open_time"))
+        close_time = shifted("open_time", MINUTE - MILLISECOND)
+        self.bars.append(minutes.agg(*tick_aggregates()).withColumn("close_time", close_time), token)
 
 
 @dataclass
 class SlidingAverage(TradeJob):
-    """Appends each symbol's plain and volume-weighted mean price for windows that start every minute."""
+    """Appends each symbol's plain and volume-weighted mean price for windows that start every minute.
+
+    A tick counts in all its windows or in none. Without a positive price and quantity it is ``unusable``.
+    """
 
     name = "sliding-average"
 
     window_minutes: int = 5
 
-    def writers(self, ticks: DataFrame) -> dict[str, DataStreamWriter]:
-        price, qty = F.col("price"), F.col("qty")
-        timely = F.col("received_at") <= shifted("traded_at", self.wait)
-        minute = floor_time("traded_at", MINUTE)
-        starts = F.array(*(shifted(minute, -back * MINUTE) for back in range(self.window_minutes)))
-        counted = self.each_trade_once(ticks.where((price > 0) & (qty > 0) & timely))
-        averages = at_deadline(
-            counted.withColumn("window_start", F.explode(starts)),
-            ["symbol", "window_start"],
-            shifted("window_start", self.window_minutes * MINUTE + self.wait),
-            F.count("*").alias("ticks"),
-            F.avg(price).alias("average"),
-            (F.sum(price * qty) / F.sum(qty)).alias("vwap"),
+    def __post_init__(self):
+        self.windows = self.batch_folder(
+            "windows", "symbol string, window_start timestamp, ticks bigint, average double, vwap double"
         )
-        return {"emit": self.to_files(averages, "windows")}
 
-    def windows(self) -> DataFrame:
-        return self.read_files(
-            "windows", "symbol string, window_start timestamp, ticks bigint, average double, vwap double"
+    def dated(self, ticks: DataFrame) -> DataFrame:
+        usable = ((F.col("price") > 0) & (F.col("qty") > 0)).eqNullSafe(True)
+        reason = F.when(~usable, _UNUSABLE).when(F.col("received_at") > shifted("traded_at", self.wait), "late")
+        return ticks.withColumns({"deadline": self.minute_deadline("traded_at"), "reason": reason})
+
+    def held_until(self) -> Column:
+        return shifted("deadline", (self.window_minutes - 1) * MINUTE)
+
+    def emit(self, held: DataFrame, is_due: IsDue, token: str) -> None:
+        sums = {"ticks": F.lit(1), "prices": F.col("price"), "money": F.expr("price * qty"), "qty": F.col("qty")}
+        minutes = held.groupBy("symbol", floor_time("traded_at", MINUTE).alias("minute")).agg(
+            *(F.sum(value).alias(name) for name, value in sums.items())
+        )
+        starts = F.array(*(shifted("minute", -back * MINUTE) for back in range(self.window_minutes)))
+        windows = (
+            minutes.withColumn("window_start", F.explode(starts))
+            .where(is_due(shifted("window_start", self.window_minutes * MINUTE + self.wait)))
+            .groupBy("symbol", "window_start")
+            .agg(*(F.sum(name).alias(name) for name in sums))
         )
+        means = {"average": F.col("prices") / F.col("ticks"), "vwap": F.col("money") / F.col("qty")}
+        self.windows.append(windows.withColumns(means), token)
 
 
 @dataclass
@@ -94,43 +99,56 @@ class TradeCheck(TradeJob):
 
     Its sources are the streams of ticks and of candle revisions. A plain stream join would answer with every
     copy of a candle. Here a minute's ticks and its newest finished copy all wait until both streams have
-    passed their common deadline, so they are released in one batch and joined there. After a restart, each
-    stream has to bring a new row, or the clock a tick, before time moves on.
+    passed their common deadline, so they are released in one batch and joined there. Ticks whose minute has no
+    candle with a range are kept as ``unchecked``.
     """
 
     name = "trade-check"
+    held_schema = (
+        "symbol string, open_time timestamp, trade_id bigint, price double, revision bigint, low_price double, "
+        "high_price double"
+    )
+    input_schema = f"{held_schema}, received_at timestamp"
 
     def __post_init__(self):
-        self.checked = self.batch_folder(
-            "checked",
+        self._placed = self.batch_folder(
+            "placed",
             "trade_id bigint, symbol string, open_time timestamp, price double, low_price double, "
             "high_price double, placement string",
         )
 
-    def writers(self, ticks: DataFrame, copies: DataFrame) -> dict[str, DataStreamWriter]:
-        priced = ticks.where(F.isnotnull("price")).select(
-            "symbol", floor_time("traded_at", MINUTE).alias("open_time"), "received_at", "trade_id", "price"
+    def checked(self) -> DataFrame:
+        return self._placed.read().where(F.isnotnull("placement"))
+
+    def unchecked(self) -> DataFrame:
+        return self._placed.read().where(F.isnull("placement")).select("trade_id", "symbol", "open_time", "price")
+
+    def dated(self, ticks: DataFrame, copies: DataFrame) -> DataFrame:
+        minute, reason = floor_time("traded_at", MINUTE), F.when(F.isnull("price"), _UNUSABLE)
+        trades = ticks.select(
+            "symbol", minute.alias("open_time"), "received_at", "trade_id", "price", reason.alias("reason")
         )
         finished = copies.where(
             (F.col("interval_code") == "1m") & (F.col("received_at") >= shifted("open_time", MINUTE))
         ).select("symbol", "open_time", "received_at", "revision", "low_price", "high_price")
-        released = at_deadline(
-            self.clocked(priced).unionByName(self.clocked(finished), allowMissingColumns=True),
-            ["symbol", "open_time", "trade_id"],
-            self.minute_deadline(),
+        both = trades.unionByName(finished, allowMissingColumns=True)
+        return both.withColumn("deadline", self.minute_deadline("open_time"))
+
+    def hold(self, waiting: DataFrame, arriving: DataFrame) -> DataFrame:
+        both = waiting.unionByName(arriving.drop("received_at"))
+        return both.groupBy("symbol", "open_time", "trade_id", "deadline").agg(
             F.max("price").alias("price"),
-            F.max_by("low_price", "revision").alias("low_price"),
-            F.max_by("high_price", "revision").alias("high_price"),
+            *(F.max_by(name, "revision").alias(name) for name in ("revision", "low_price", "high_price")),
         )
-        return {"check": self.each_batch(released, self._check)}
 
-    def _check(self, batch: DataFrame, token: str) -> None:
-        released = checkpoint(batch)
-        if released.isEmpty():
-            return
+    def emit(self, held: DataFrame, is_due: IsDue, token: str) -> None:
+        released, price = held.where(is_due("deadline")), F.col("price")
         trades = released.where(F.isnotnull("trade_id")).drop("low_price", "high_price")
-        ranges = released.drop("trade_id", "price").dropna()
-        price = F.col("price")
-        placement = F.when(price < F.col("low_price"), "below").when(price > F.col("high_price"), "above")
-        joined = lookup_join(trades, ranges, ["symbol", "open_time"])
-        self.checked.append(joined.withColumn("placement", placement.otherwise("inside")), token)
+        ranges = released.select("symbol", "open_time", "low_price", "high_price").dropna()
+        placement = (
+            F.when(price < F.col("low_price"), "below")
+            .when(price > F.col("high_price"), "above")
+            .when(F.isnotnull("low_price"), "inside")
+        )
+        joined = lookup_join(trades, ranges, ["symbol", "open_time"], "left")
+        self._placed.append(joined.withColumn("placement", placement), token)

@@ -48,14 +48,14 @@ def test_published_messages_can_be_tailed(run, store, capsys):
     store("outbound_messages", [(1, at(), "notes", '{"kept": 1}'), (2, at(), "notes", "[2]"), (3, at(), "other", "{}")])
     run("publish --source ~/outbound_messages.parquet --destination ~/topics --job-dir ~/a")
     run("tail --source ~/topics --topics notes --since 2024-01-01 --job-dir ~/b")
-    printed = capsys.readouterr().out
-    assert '{"kept": 1}' in printed and "[2]" not in printed and "other" not in printed
+    printed = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [(row["topic"], row["value_json"]) for row in printed] == [("notes", '{"kept": 1}')]
 
 
 def test_a_live_job_emits_what_is_due_and_keeps_the_rest(spark, tmp_path, run, store):
     store("candle_revisions", [copy_of(0, 1.0, 1), copy_of(9, 2.0, 2)])
     run("live final-candles --data-dir ~ --job-dir ~/job")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/job/candles"), "revision") == [(1,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/job/candles/*"), "revision") == [(1,)]
 
 
 def test_logs_are_written_and_read(run, store, capsys):
@@ -72,10 +72,10 @@ def test_logs_are_written_and_read(run, store, capsys):
     [
         "query simple_average --data-dir ~",
         "merge --source ~/candle_revisions.parquet --table ~/table --load-no 1",
-        "analyse --name x --source ~/topic_records.parquet --job-dir ~/job",
+        "analyse --name x --source ~/topic_records.parquet --job-dir ~/job --sink console",
     ],
 )
-def test_results_are_printed_by_default(run, store, capsys, line):
+def test_results_are_printed(run, store, capsys, line):
     store("candle_revisions", [copy_of(0, 12.25)])
     payload = b'{"open_time": "2024-01-01T00:00:00", "close": 12.25}'
     store("topic_records", [(topic, 0, 0, at(), None, payload) for topic in ("t", "analysis-simple-t")])
@@ -87,10 +87,20 @@ def test_results_are_printed_by_default(run, store, capsys, line):
 @pytest.mark.parametrize("option, complaint", [("--type median", "invalid choice"), ("--window-size 0", "at least 1")])
 def test_a_bad_analysis_is_refused_before_anything_runs(capsys, option, complaint):
     with pytest.raises(SystemExit):
-        cli.main(f"analyse --name x --source topics --job-dir job {option}".split())
+        cli.main(f"analyse --name x --source topics --job-dir job --sink out {option}".split())
     assert complaint in capsys.readouterr().err
 
 
+def test_the_console_gets_every_row_of_a_callers_own_analysis(run, store, capsys):
+    payload = b'{"open_time": "2024-01-01T00:00:00", "high": 2}'
+    store("topic_records", [(f"topic-{number}", 0, 0, at(), None, payload) for number in range(88)])
+    run(
+        "analyse --name x --source ~/topic_records.parquet --job-dir ~/job --sink console "
+        "--function candleworks.operators.analyses:daily_summary"
+    )
+    assert [json.loads(line)["day_high"] for line in capsys.readouterr().out.splitlines()] == [2.0] * 88
+
+
 def test_queries_are_listed_without_a_session(capsys):
     cli.main(["list"])
     assert "moving_average " in capsys.readouterr().out

@@ -1,9 +1,18 @@
-"""Running a query again on its own output folder repeats nothing."""
+"""Running a query again on its own output folder repeats nothing and skips nothing."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
-from candleworks.plans import analysis, candles, ingest, live, topics
-from tests.support import assert_same_table
+from candleworks.plans import analysis, candles, control, ingest, live, logs, topics
+from candleworks.plans.catalog import sql_of
+from candleworks.settings import REPLAY_PARTITION_BYTES
+from candleworks.sources.tables import ARRIVAL_ORDER, stream_landings
+from candleworks.streaming.clients import LiveRateLimit, SubscriberSessions
+from candleworks.streaming.logs import ErrorAlerts
+from candleworks.streaming.trades import LiveBars
+from tests.support import assert_same_table, configured, run_sql
 
 
 @pytest.mark.parametrize(
@@ -24,3 +33,36 @@ def test_a_second_run_gives_the_same_result(spark, awkward_dir, tmp_path, query)
 def test_a_second_backfill_changes_nothing(spark, awkward_dir, tmp_path):
     assert candles.late_candle_backfill(spark, awkward_dir, str(tmp_path)).count() > 0
     assert candles.late_candle_backfill(spark, awkward_dir, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "query, job, name",
+    [
+        (control.rate_limit_stream, LiveRateLimit, "api_requests"),
+        (control.subscriber_sessions_stream, SubscriberSessions, "subscriber_events"),
+        (live.streaming_bars, LiveBars, "trade_ticks"),
+        (logs.log_error_alerts, ErrorAlerts, "log_entries"),
+    ],
+)
+def test_a_stop_midway_other_sizes_and_interleaved_files_change_nothing(spark, awkward_dir, tmp_path, query, job, name):
+    rows = pq.read_table(f"{awkward_dir}/{name}.parquet").sort_by([(key, "ascending") for key in ARRIVAL_ORDER[name]])
+    (tmp_path / f"{name}.parquet").mkdir()
+
+    def land(half, label):
+        for part in range(4):
+            pq.write_table(half[part::4], tmp_path / f"{name}.parquet/{label}-{part}.parquet")
+
+    land(rows[: len(rows) // 2], "first")
+    with configured(spark, {"spark.sql.shuffle.partitions": 2, REPLAY_PARTITION_BYTES.key: 100}):
+        job(spark, f"{tmp_path}/job").run(stream_landings(spark, str(tmp_path), name))
+    land(rows[len(rows) // 2 :], "second")
+    with configured(spark, {"spark.sql.shuffle.partitions": 5}):
+        assert_same_table(query(spark, str(tmp_path), f"{tmp_path}/job"), run_sql(sql_of(query), awkward_dir))
+
+
+def test_a_table_that_has_grown_is_refused_and_not_skipped(spark, awkward_dir, tmp_path):
+    messages = shutil.copytree(f"{awkward_dir}/outbound_messages.parquet", tmp_path / "outbound_messages.parquet")
+    topics.message_publish(spark, str(tmp_path), f"{tmp_path}/job")
+    shutil.copy(messages / "0.parquet", messages / "more.parquet")
+    with pytest.raises(ValueError, match="use a new folder"):
+        topics.message_publish(spark, str(tmp_path), f"{tmp_path}/job")

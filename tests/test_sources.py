@@ -9,20 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from candleworks import storage
+from candleworks.functions.intervals import storage_partition
 from candleworks.jobs.average_table import AverageTable
 from candleworks.jobs.candle_table import CandleTable
 from candleworks.jobs.polling import poll_once
 from candleworks.jobs.rsi_table import RsiTable
 from candleworks.operators import averages, indicators, records
+from candleworks.operators.payloads import current_closes
 from candleworks.operators.revisions import current_candles, newest
 from candleworks.schemas import CANDLE_REVISIONS, STREAM_COMMANDS, SUBSCRIPTIONS
-from candleworks.settings import REPLAY_PARTITION_BYTES
 from candleworks.sources import exchange
 from candleworks.sources.exchange import Endpoint, HttpExchange
 from candleworks.sources.outputs import BatchFolder, KeyedTable
-from candleworks.sources.tables import Replay, read_table
-from candleworks.sources.topics import FolderTopics, Outbox, from_kafka, header, open_topics, to_kafka
-from tests.support import assert_same_table, at, configured, copy_of, plan_of, rows_of, table, values_of
+from candleworks.sources.tables import read_table
+from candleworks.sources.topics import RECORDS, FolderTopics, Outbox, from_kafka, header, open_topics, to_kafka
+from tests.support import assert_same_table, at, configured, copy_of, rows_of, table, values_of
 
 
 def failing(rows, column):
@@ -60,26 +61,18 @@ def test_a_keyed_table_reads_the_same_through_merged_batches(spark, tmp_path):
     assert len({path.rsplit("/", 1)[0] for path in stored.read().inputFiles()}) == 2
 
 
-def test_a_range_read_is_pushed_into_the_scan(spark, tmp_path):
-    schema = "time timestamp, value int"
-    stored = KeyedTable(spark, str(tmp_path), schema, ["time"])
-    for value in (1, 2):
-        stored.upsert(table(spark, schema, [(at(minute), value) for minute in range(5)]))
-    near = stored.read_around(table(spark, schema, [(at(1, 1e-6), 0), (at(3), 0)]), "time")
-    assert rows_of(near) == [(at(2), 2), (at(3), 2)]
-    assert "GreaterThanOrEqual(time" in plan_of(near)
-
-
-def test_a_replay_lands_every_row_once_and_in_order_across_a_restart(spark, awkward_dir, tmp_path):
-    order = ("requested_at", "request_id")
-    expected, sizes = rows_of(read_table(spark, awkward_dir, "api_requests"), *order), [0]
-    with configured(spark, {REPLAY_PARTITION_BYTES.key: 400}):
-        while (replay := Replay(spark, awkward_dir, "api_requests", str(tmp_path))).slices:
-            replay.land_next()
-            landed = rows_of(spark.read.parquet(f"{tmp_path}/replay/api_requests/landed"), *order)
-            assert landed == expected[: len(landed)]
-            sizes.append(len(landed))
-    assert len(set(sizes)) > 2 and sizes[-1] == len(expected)
+def test_after_twenty_loads_a_load_reads_only_the_partitions_that_it_touches(spark, tmp_path):
+    schema = "code string, time timestamp, value int"
+    stored = KeyedTable(spark, str(tmp_path), schema, ["code", "time"], partition=storage_partition("time", "code"))
+    in_2019 = at(days=-1700)
+    for load in range(20):
+        rows = [("1m", at(days=3 * load), load), ("1h", at(days=3 * load), load), ("1m", in_2019, load)]
+        stored.upsert(table(spark, schema, rows[: 3 if load < 18 else 2]))
+    near = stored.read_around(table(spark, schema, [("1m", at(1, days=57), 0), ("1m", in_2019, 0)]))
+    assert rows_of(near) == [("1m", in_2019, 17), ("1m", at(days=57), 19)]
+    assert len({path.split("/")[-2] for path in near.inputFiles()}) == 2
+    between = stored.read_around(table(spark, schema, [("1m", at(days=days), 0) for days in (3, 9)]), spanning=["code"])
+    assert rows_of(between, "value") == [(1,), (2,), (3,)]
 
 
 def test_the_candle_table_survives_a_failed_merge_and_ignores_a_repeated_load(spark, tmp_path):
@@ -153,6 +146,24 @@ def test_records_survive_the_kafka_connectors_layout(spark):
     assert set(rows_of(received, "topic", "partition_no", "appended_at", "payload")) == {("a", 3, at(), b"\xff")}
 
 
+def test_one_topics_polls_are_sent_side_by_side_each_in_its_order(spark):
+    entries = spark.range(600).selectExpr("'hot' as topic", "id % 20 as poll_id", "-id as entry_index")
+    outbox = Outbox(entries, F.struct("poll_id", "entry_index"), ["poll_id", "entry_index"], lanes=["poll_id"])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        sent = to_kafka(outbox).select(F.spark_partition_id().alias("task"), "value.*").collect()
+    assert len({row.task for row in sent}) > 4
+    for poll_id in range(20):
+        of_poll = [row for row in sent if row.poll_id == poll_id]
+        assert len({row.task for row in of_poll}) == 1 and of_poll == sorted(of_poll)
+
+
+def test_a_later_poll_wins_although_an_earlier_one_overtook_it(spark):
+    payload = '{{"open_time": "2024-01-01T00:00:00", "close": {}}}'
+    rows = [("t", 0, -poll, at(), None, payload.format(poll).encode(), {"poll_id": str(poll)}) for poll in (9, 10)]
+    assert rows_of(current_closes(table(spark, RECORDS, rows)), "close_price") == [(10.0,)]
+    assert rows_of(records.compact(table(spark, RECORDS, rows)), "msg_offset") == [(-10,)]
+
+
 def test_a_broker_address_gives_consumer_options(spark):
     options = open_topics(spark, "kafka://broker.invalid:9092").consumer_options(["a", "b"], since=at())
     assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
@@ -202,3 +213,11 @@ def test_polls_land_failures_too_skip_paused_streams_and_get_rising_ids(spark, t
     assert rows_of(first, "symbol", "http_status", "body") == [("A", 200, "[[1]]"), ("B", None, None)]
     assert values_of(first.union(second), "symbol", "poll_id") == ["A", "B", "A"]
     assert rows_of(poll_once(requested, live, f"{tmp_path}/landed", commands, only_due=True)) == []
+
+
+def test_a_poll_lands_the_answer_of_a_retry(spark, tmp_path):
+    replies = iter([(None, None), (503, "busy"), (200, "[[1]]")])
+    endpoint = Endpoint(exchange.CANDLE_ENDPOINT, pause_seconds=0, transport=lambda url, timeout: next(replies))
+    requested = table(spark, SUBSCRIPTIONS, [(1, at(), "a", None, None)])
+    landed = poll_once(requested, HttpExchange(endpoint, tasks=1), str(tmp_path))
+    assert rows_of(landed, "http_status", "body") == [(200, "[[1]]")]

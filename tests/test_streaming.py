@@ -6,20 +6,25 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from candleworks import schemas
-from candleworks.operators import averages, indicators
+from candleworks import schemas, storage
+from candleworks.jobs.analysis_table import standing_rows
+from candleworks.operators import analyses, averages, indicators
+from candleworks.operators.payloads import topic_candles
 from candleworks.operators.throttle import RateLimit
 from candleworks.sources.log_store import LogStore
+from candleworks.sources.results import folder_sink
 from candleworks.sources.tables import stream_files
 from candleworks.sources.topics import FolderTopics, header
-from candleworks.streaming.candles import CandleChanges, FinalCandles, LiveIndicators
+from candleworks.streaming.candles import CandleChanges, FinalCandles, LiveAnalysis, LiveIndicators
 from candleworks.streaming.clients import LiveRateLimit, SubscriberSessions
 from candleworks.streaming.ingest import CandleIngest, feed_to_rsi
 from candleworks.streaming.logs import ErrorAlerts, LogSink
-from candleworks.streaming.topic_jobs import TopicAnalysis, TopicArchive
-from candleworks.streaming.trades import LiveBars, TradeCheck
-from tests.support import arrow_table, assert_same_table, at, configured, copy_of, plan_of, rows_of, table, values_of
+from candleworks.streaming.service import ControlledFeed, TailConsumers
+from candleworks.streaming.topic_jobs import CustomTopicAnalysis, LiveBroadcast, TopicAnalysis, TopicArchive, TopicTail
+from candleworks.streaming.trades import LiveBars, SlidingAverage, TradeCheck
+from tests.support import arrow_table, assert_same_table, at, configured, copy_of, rows_of, table, values_of
 
 
 class Inbox:
@@ -52,7 +57,7 @@ def folder(tmp_path):
     return str(tmp_path / "job")
 
 
-def crash_and_restart(job, source):
+def crash_and_restart(job, *sources):
     """Die after a batch's outputs are written but before Spark has recorded that, then run again."""
     each_batch = job.each_batch
 
@@ -65,8 +70,8 @@ def crash_and_restart(job, source):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(job, "each_batch", crashing)
-        job.run(source)
-    job.run(source)
+        job.run(*sources)
+    job.run(*sources)
 
 
 def response(poll_id, closes, first_minute=0):
@@ -100,7 +105,7 @@ def test_ingest_publishes_each_entry_once_through_a_crash_and_a_repeated_poll(sp
 
 def test_a_job_with_a_trigger_keeps_running_and_can_be_paused(spark, inbox, folder):
     topic, job = inbox(schemas.TOPIC_RECORDS), TopicArchive(spark, folder)
-    (query,) = job.start(topic.after(record(0, 0, 1.0)), every="100 milliseconds")
+    query = job.start(topic.after(record(0, 0, 1.0)), every="100 milliseconds")
     query.processAllAvailable()
     assert query.isActive
     query.stop()
@@ -131,29 +136,83 @@ def test_a_late_copy_replaces_its_share_of_the_running_average(spark, inbox, fol
 def test_a_candle_is_emitted_at_its_own_deadline_and_never_again(spark, inbox, folder):
     copies, job = inbox(schemas.CANDLE_REVISIONS), FinalCandles(spark, folder)
     job.run(copies.after(copy_of(0, 1.0, 1), copy_of(0, 5.0, 2, interval_code="1h"), copy_of(1, 7.0, 3)))
-    assert rows_of(job.candles()) == []
+    assert rows_of(job.candles.read()) == []
 
     in_time, too_late = copy_of(0, 2.0, 4, received_at=at(3, -1e-6)), copy_of(0, 3.0, 5, received_at=at(3))
     job.run(copies.after(in_time, too_late, copy_of(0, 4.0, 6, interval_code="2m", received_at=at(3, 1))))
-    assert rows_of(job.candles(), "revision") == [(4,)]
+    assert rows_of(job.candles.read(), "revision") == [(4,)]
     assert rows_of(job.set_aside(), "revision", "reason") == [(5, "late"), (6, "not_a_candle")]
 
     job.advance_clock(at(10))
     job.run(copies.after())
-    assert rows_of(job.candles(), "revision") == [(3,), (4,)]
+    assert rows_of(job.candles.read(), "revision") == [(3,), (4,)]
     job.drain(copies.after(copy_of(0, 6.0, 7, interval_code="1h", received_at=at(179))))
-    assert rows_of(job.candles(), "revision") == [(3,), (4,), (7,)]
+    assert rows_of(job.candles.read(), "revision") == [(3,), (4,), (7,)]
 
 
-@pytest.mark.parametrize("disorder, revisions", [("1 hour", [(1,), (2,)]), ("1 second", [(1,)])])
-def test_disorder_is_tolerated_up_to_the_allowance_and_reported_beyond(
-    spark, inbox, folder, caplog, disorder, revisions
-):
-    copies, job = inbox(schemas.CANDLE_REVISIONS), FinalCandles(spark, folder, disorder=disorder)
+@pytest.mark.parametrize("patience, missed", [(3600, []), (1, [2])])
+def test_a_copy_that_lands_out_of_order_counts_while_its_deadline_is_open(spark, inbox, folder, patience, missed):
+    copies, job = inbox(schemas.CANDLE_REVISIONS), FinalCandles(spark, folder, patience_seconds=patience)
     job.run(copies.after(copy_of(30, 1.0, 1)))
-    job.drain(copies.after(copy_of(0, 1.0, 2)))
-    assert rows_of(job.candles(), "revision") == revisions
-    assert ("out of arrival order" in caplog.text) == (len(revisions) == 1)
+    stragglers = copy_of(0, 1.0, 2), copy_of(0, 1.0, 3, interval_code="1h"), copy_of(29, 1.0, 4)
+    crash_and_restart(job, copies.after(*stragglers))
+    job.drain(copies.after())
+    assert rows_of(job.candles.read(), "revision") == [(number,) for number in (1, 2, 3, 4) if number not in missed]
+    assert rows_of(job.set_aside(), "revision", "reason") == [(revision, "missed") for revision in missed]
+
+
+@pytest.mark.parametrize("start", [0, -60 * 365 * 86_400], ids=["in 2024", "before 1970"])
+def test_every_tick_is_in_a_bar_or_set_aside(spark, inbox, folder, start):
+    def ticks_at(*seconds):
+        return [tick(second, start + second, start + second) for second in seconds]
+
+    ticks, job = inbox(schemas.TRADE_TICKS), LiveBars(spark, folder)
+    job.run(ticks.after(*ticks_at(20, 170)))
+    job.run(ticks.after(*ticks_at(15, 400), tick(0, start, start, price=None)))
+    job.drain(ticks.after(*ticks_at(16, 250)))
+    assert values_of(job.bars.read(), "trades") == [2, 1, 1, 1]
+    assert rows_of(job.set_aside(), "trade_id", "reason") == [(0, "unusable"), (16, "missed")]
+
+
+def test_a_tick_stays_for_all_its_sliding_windows(spark, inbox, folder):
+    ticks, job = inbox(schemas.TRADE_TICKS), SlidingAverage(spark, folder, window_minutes=3)
+    job.run(ticks.after(tick(1, 0, 120, price=2.0), tick(2, 1, 121.000001), tick(3, 100, 190, price=4.0)))
+    assert rows_of(job.windows.read(), "window_start", "average") == [(at(-2), 2.0)]
+    job.drain(ticks.after(tick(4, 179.9, 200, price=9.0)))
+    assert values_of(job.windows.read(), "average", "window_start") == [2.0, 3.0, 5.0, 6.5, 9.0]
+    assert rows_of(job.set_aside(), "trade_id", "reason") == [(2, "late")]
+
+
+def few_candles(candles):
+    """A caller's own aggregate, whose row for a series disappears again."""
+    return candles.groupBy(*schemas.SERIES).agg(F.sum("close_price").alias("closes")).where("closes < 10")
+
+
+@pytest.mark.parametrize("analysis", [averages.simple_average, averages.moving_average, few_candles])
+def test_any_analysis_gives_the_same_rows_on_a_table_and_on_a_stream(spark, inbox, folder, tmp_path, analysis):
+    history = [copy_of(0, 1.0, 99, symbol="B"), *(copy_of(minute, float(minute), minute) for minute in range(12))]
+    copies = inbox(schemas.CANDLE_REVISIONS)
+    job = LiveAnalysis(spark, folder, analysis, folder_sink(f"{tmp_path}/sink"))
+    job.run(copies.after(*history[:7]))
+    crash_and_restart(job, copies.after(*history[7:]))
+    job.drain(copies.after())
+    whole = analyses.analyse(table(spark, schemas.CANDLE_REVISIONS, history), analysis)
+    assert_same_table(standing_rows(spark.read.parquet(f"{tmp_path}/sink/*")), whole)
+
+
+def test_an_ordered_analysis_of_topics_follows_late_and_replaced_candles(spark, inbox, folder, tmp_path):
+    loads = [[record(5, 1439, 1.0), record(6, 1441, 2.0)], [record(7, 1440, 3.0)]]
+    loads.append([record(8, 1440, None), record(0, 1441, 9.0)])
+    topic = inbox(schemas.TOPIC_RECORDS)
+    job = CustomTopicAnalysis(spark, folder, "desk", analyses.daily_summary, folder_sink(f"{tmp_path}/sink"))
+    days = []
+    for load in loads:
+        job.run(topic.after(*load))
+        standing = standing_rows(spark.read.parquet(f"{tmp_path}/sink/*"))
+        days.append(rows_of(standing, "candles", "rises"))
+    assert days == [[(1, 0), (1, 1)], [(1, 0), (2, 1)], [(1, 0), (2, 0)]]
+    candles = topic_candles(table(spark, schemas.TOPIC_RECORDS, sum(loads, [])))
+    assert_same_table(standing, analyses.daily_summary(candles))
 
 
 def test_live_indicators_go_on_exactly_where_they_stopped(spark, inbox, folder):
@@ -183,8 +242,8 @@ def test_bars_count_a_repeat_once_and_are_not_closed_by_a_trade_dated_in_the_fut
     ticks, job = inbox(schemas.TRADE_TICKS), LiveBars(spark, folder)
     job.run(ticks.after(tick(1, 86_400, 1), tick(2, 5, 5.5)))
     job.drain(ticks.after(tick(2, 5, 5.5), tick(3, 4, 5.5), tick(4, 59, 179.9), tick(5, 0, 180)))
-    assert values_of(job.bars(), "trades") == [3, 1]
-    assert rows_of(job.late_ticks(), "trade_id") == [(5,)]
+    assert values_of(job.bars.read(), "trades") == [3, 1]
+    assert rows_of(job.set_aside(), "trade_id", "reason") == [(5, "late")]
 
 
 def test_ticks_wait_for_a_candle_stream_that_lags_behind(spark, inbox, folder):
@@ -194,12 +253,12 @@ def test_ticks_wait_for_a_candle_stream_that_lags_behind(spark, inbox, folder):
         ticks.after(tick(1, 5, 5, price=3.0), tick(2, 9000, 9000)),
         copies.after(copy_of(0, 1.0, 1, low_price=1.0, high_price=2.0)),
     )
-    assert rows_of(job.checked.read()) == []
+    assert rows_of(job.checked()) == []
     job.run(
         ticks.after(tick(3, 9001, 9001)),
         copies.after(copy_of(0, 1.0, 2, low_price=1.0, high_price=3.0), copy_of(5, 1.0, 3)),
     )
-    assert rows_of(job.checked.read(), "trade_id", "placement") == [(1, "inside")]
+    assert rows_of(job.checked(), "trade_id", "placement") == [(1, "inside")]
 
 
 def test_a_restart_resets_nobodys_allowance(spark, inbox, folder):
@@ -209,7 +268,8 @@ def test_a_restart_resets_nobodys_allowance(spark, inbox, folder):
     requests, job = inbox(schemas.API_REQUESTS), LiveRateLimit(spark, folder, RateLimit(2, 60))
     job.run(requests.after(*calls(0, 10)))
     job.run(requests.after(*calls(20)))
-    crash_and_restart(job, requests.after(*calls(59, 60, 61, 70)))
+    crash_and_restart(job, requests.after(*calls(15, 20, 59, 60, 61, 70)))
+    assert rows_of(job.set_aside(), "request_id") == [(15,), (20,)]
     assert values_of(job.decisions.read(), "admitted", "request_id") == [True, True, False, False, True, False, True]
 
 
@@ -227,18 +287,99 @@ def test_the_log_store_keeps_odd_services_inside_and_reads_only_the_asked_folder
     job.run(entries.after(log_entry(2, 0), log_entry(3, 0, "../../up"), log_entry(4, 0, metadata="[]")))
     job.run(entries.after(log_entry(1, 5), log_entry(5, 1440), log_entry(6, 0, "API")))
 
-    assert {path.parents[2] for path in tmp_path.rglob("*.json")} == {Path(job.store.path)}
-    assert rows_of(job.quarantine(), "log_id", "reason") == [(4, "bad_metadata")]
+    assert {path.parents[3] for path in tmp_path.rglob("*.json")} == {Path(job.store.path)}
+    assert rows_of(job.quarantine.read(), "log_id", "reason") == [(4, "bad_metadata")]
     assert rows_of(job.store.scan("../../up", "20240101"), "log_id") == [(3,)]
-    lines = job.store.scan("api", "20240101")
+    listed, glob = [], storage.glob
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "glob", lambda spark, pattern: listed.append(pattern) or glob(spark, pattern))
+        lines = job.store.scan("api", "20240101")
     assert rows_of(lines, "line_no", "log_id") == [(1, 2), (2, 1)]
-    assert "PartitionFilters: [isnotnull(service_folder" in plan_of(lines)
+    assert all("/service_folder=api/log_date=20240101/" in path for path in [*listed, *lines.inputFiles()])
     assert rows_of(job.store.scan("api")) == rows_of(LogStore(spark, f"{tmp_path}/missing").scan("api")) == []
 
 
 def test_an_alert_counts_errors_of_several_runs_and_waits_for_its_window(spark, inbox, folder):
     entries, job = inbox(schemas.LOG_ENTRIES), ErrorAlerts(spark, folder, min_errors=2)
     job.run(entries.after(log_entry(1, 0, level="info"), log_entry(2, 1), log_entry(3, 2)))
-    assert rows_of(job.alerts()) == []
+    assert rows_of(job.alerts.read()) == []
     job.run(entries.after(log_entry(4, 2), log_entry(5, 5), log_entry(6, 6)))
-    assert rows_of(job.alerts()) == [("api", at(), 3, 4, at(1))]
+    assert rows_of(job.alerts.read()) == [("api", at(), 3, 4, at(1))]
+
+
+def test_the_lines_of_a_write_that_was_never_committed_are_not_read(spark, inbox, folder):
+    entries, job = inbox(schemas.LOG_ENTRIES), LogSink(spark, folder)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(storage, "leave_marker")
+        job.run(entries.after(log_entry(1, 0)))
+    assert rows_of(job.store.read()) == []
+    crash_and_restart(job, entries.after())
+    assert rows_of(job.store.read(), "log_id") == rows_of(job.store.scan("api", "20240101"), "log_id") == [(1,)]
+
+
+def test_a_tail_goes_on_after_a_crash_without_loss_or_repeat(spark, inbox, folder):
+    topic, job = inbox(schemas.TOPIC_RECORDS), TopicTail(spark, folder)
+    job.run(topic.after(record(0, 0, 1.0)))
+    no_candles = ("t", 0, 2, at(2), None, b"{"), ("t", 0, 3, at(3), None, b"7")
+    crash_and_restart(job, topic.after(record(1, 0, 1.0), *no_candles))
+    assert rows_of(job.values.read(), "msg_offset", "json_kind") == [(0, "object"), (1, "object"), (3, "number")]
+    assert rows_of(job.quarantine.read(), "msg_offset") == [(2,)]
+
+
+def test_a_broadcast_honours_events_of_a_records_own_instant_and_survives_a_crash(spark, inbox, folder):
+    words, kinds = {1: "start", 3: "pause", 4: "resume"}, [(0, "a", "join"), (2, "b", "join"), (4, "a", "fail")]
+    commands = table(spark, schemas.STREAM_COMMANDS, [(key, at(key), "t", word, None) for key, word in words.items()])
+    events = table(spark, schemas.SUBSCRIBER_EVENTS, [(key, at(key), "t", *event) for key, *event in kinds])
+    topic, job = inbox(schemas.TOPIC_RECORDS), LiveBroadcast(spark, folder)
+    job.run(topic.after(record(0, 0, 1.0), record(1, 0, 1.0)), commands, events)
+    crash_and_restart(job, topic.after(*(record(offset, 0, 1.0) for offset in (2, 3, 4))), commands, events)
+    assert rows_of(job.deliveries.read(), "msg_offset", "subscriber_id") == [(1, "a"), (2, "a"), (2, "b"), (4, "b")]
+
+
+def test_commands_and_connections_reach_a_running_feed_and_survive_a_crash(spark, inbox, folder):
+    inboxes = [inbox(schemas.TABLES[name], name) for name in ("feed_responses", "stream_commands", "subscriber_events")]
+
+    def land(polls, commands, events):
+        """Everything happens in the minute of its id."""
+        return (
+            inboxes[0].after(*((key, "AAA", "1m", at(key), *response(key, [1, 2, "oops"])[4:]) for key in polls)),
+            inboxes[1].after(*((key, at(key), "venue-aaa-1m", word, None) for key, word in commands.items())),
+            inboxes[2].after(*((key, at(key), "venue-aaa-1m", *event.split()) for key, event in events.items())),
+        )
+
+    job = ControlledFeed(spark, folder)
+    query = job.start(*land([0, 1], {1: "start"}, {0: "early join", 1: "a join"}), every="100 milliseconds")
+    for landing in (([], {2: "pause"}, {}), ([1, 2], {}, {}), ([], {}, {})):
+        query.processAllAvailable()
+        land(*landing)
+    query.stop()
+    crash_and_restart(job, *land([3, 5], {3: "resume", 4: "stop", 5: "resume"}, {3: "b join", 5: "a leave"}))
+
+    served = [(0, "unknown", 0), (1, "active", 1), (2, "paused", 1), (3, "active", 2), (5, "stopped", 1)]
+    assert rows_of(job.polls.read(), "poll_id", "status", "subscribers") == served
+    assert rows_of(job.topics.read().select(header("poll_id", "int"))) == [(1,), (1,), (3,), (3,)]
+    assert rows_of(job.deliveries.read().groupBy("subscriber_id").count()) == [("a", 4), ("b", 2)]
+    assert rows_of(job.quarantine.read(), "poll_id", "entry_index") == [(1, 2), (3, 2)]
+    assert rows_of(job.registry.read(), "status", "started_at", "last_updated") == [("stopped", at(1), at(4))]
+
+
+def test_consumers_get_frames_for_what_is_appended_while_they_are_attached(spark, inbox, folder):
+    received = {}
+
+    def sink(frames, token):
+        received[token] = [(key, json.loads(frame)) for key, frame in rows_of(frames, "join_event_id", "frame")]
+
+    def appended(*payloads):
+        return [("t}", 0, minute, at(minute), None, payload) for minute, payload in payloads]
+
+    topic, events = inbox(schemas.TOPIC_RECORDS), inbox(schemas.SUBSCRIBER_EVENTS, "events")
+    job = TailConsumers(spark, folder, sink)
+    job.run(topic.after(*appended((0, b"0"), (1, b" [1]"))), events.after((1, at(1), "t}", "a", "join")))
+    later = [(minute, at(minute), "t}", "a", kind) for minute, kind in ((2, "join"), (4, "leave"), (5, "join"))]
+    crash_and_restart(job, topic.after(*appended((2, b"{"), (3, b"null"), (4, b"4"), (5, b"{}"))), events.after(*later))
+
+    def frame(offset, value):
+        return {"topic": "t}", "partition": 0, "offset": offset, "value": value}
+
+    assert list(received.values()) == [[(1, frame(1, [1]))], [(1, frame(3, None)), (5, frame(5, {}))]]
+    assert rows_of(job.quarantine.read(), "join_event_id", "payload") == [(1, b"{")]
