@@ -6,6 +6,7 @@ table. Large clusters are cut into tiles. A pair counts only under the pivot of
 agrees, which makes the counts of links exact although no pair ever becomes a row.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -19,13 +20,15 @@ from candleworks.llm.groups import chunk_of, smallest_reachable, tile
 from candleworks.llm.quantisation import Quantiser, scaled_components
 from candleworks.llm.tables import bounded_sample, one_per_id, stage
 from candleworks.llm.tasks import Shared, map_groups, run_bounds
-from candleworks.operators.skew import lookup_join
+from candleworks.operators.skew import SHARES_PER_PARTITION, Lookup, lookup_join
+from candleworks.settings import shuffle_partitions
 
 # A table has at least this many times as many keys as there are vectors, so few strangers share a bucket.
 _KEYS_PER_VECTOR = 8
 _FEWEST_KEY_BITS = 12
 
 _ENCODED_AT_ONCE = 1024
+_SMALLEST_CHUNK = 32
 
 
 def near_duplicate_vectors(
@@ -73,7 +76,7 @@ def near_duplicate_vectors(
 def _with_originals(rows: DataFrame, distinct: DataFrame) -> DataFrame:
     """Each ``vec_id`` with the ``original`` that stands in for it and their number of ``copies``."""
     content = F.struct(F.xxhash64("label", "embedding"), F.xxhash64(F.size("embedding"), "embedding", "label"))
-    repeated = distinct.where(F.col("copies") > 1).select(content.alias("content"), F.expr("vec_id as original"), "copies")
+    repeated = distinct.where("copies > 1").select(content.alias("content"), F.expr("vec_id as original"), "copies")
     joined = lookup_join(rows.select("vec_id", content.alias("content")), repeated, ["content"], "left")
     return joined.selectExpr("vec_id", "coalesce(original, vec_id) as original", "coalesce(copies, 1) as copies")
 
@@ -89,24 +92,29 @@ def _with_pivots(distinct: DataFrame, quantiser: Quantiser) -> DataFrame:
             for first in range(0, len(vectors), _ENCODED_AT_ONCE):
                 yield learned.table_keys(vectors.slice(first, _ENCODED_AT_ONCE))
 
-    encoded = distinct.select("vec_id", "label", F.size("embedding").alias("length"), table_keys("embedding").alias("keys"))
-    entries = stage(encoded, "vector-codes").select("vec_id", "label", "length", F.posexplode("keys").alias("table", "key"))
+    encoded = distinct.withColumns({"length": F.size("embedding"), "keys": table_keys("embedding")})
+    encoded = stage(encoded.drop("embedding", "copies"), "vector-codes")
+    entries = encoded.select("vec_id", "label", "length", F.posexplode("keys").alias("table", "key"))
     bucket = ["label", "length", "table", "key"]
     buckets = entries.groupBy(*bucket).agg(F.min("vec_id").alias("pivot"), F.count("*").alias("members"))
     placed = lookup_join(entries, buckets.where(F.col("members") > 1).drop("members"), bucket)
-    by_table = placed.groupBy("vec_id").agg(F.map_from_entries(F.collect_list(F.struct("table", "pivot"))).alias("pivots"))
+    in_shared = placed.groupBy("vec_id").agg(F.collect_list(F.struct("table", "pivot")).alias("pivots"))
     tables = F.sequence(F.lit(0), F.lit(quantiser.tables - 1))
     pivots = F.transform(tables, lambda table: F.coalesce(F.try_element_at("pivots", table), "vec_id"))
+    by_table = in_shared.withColumn("pivots", F.map_from_entries("pivots"))
     return stage(distinct.drop("label").join(by_table.withColumn("pivots", pivots), "vec_id"), "vector-candidates")
 
 
 def _tiles(candidates: DataFrame, chunk_vectors: int) -> DataFrame:
     """Each member of a cluster once per ``tile``, in which its ``chunk`` meets a ``partner`` chunk."""
     members = candidates.withColumn("pivot", F.explode(F.array_distinct("pivots")))
-    sizes = members.groupBy("pivot").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    chunks = F.ceil(F.col("members") / chunk_vectors)
+    sizes = Lookup(members.groupBy("pivot").agg(F.count("*").alias("members")).where("members > 1"), ["pivot"])
+    # No tile gets more than a share of all pairs, so even a single crowd is spread over the whole cluster.
+    pairs = sizes.table.agg(F.sum(F.pow("members", 2))).first()[0] or 0
+    share = pairs / (SHARES_PER_PARTITION * shuffle_partitions(candidates.sparkSession))
+    chunks = F.ceil(F.col("members") / min(chunk_vectors, max(math.sqrt(share), _SMALLEST_CHUNK)))
     partners = F.explode(F.sequence(F.lit(0), chunks - 1)).alias("partner")
-    copied = lookup_join(members, sizes, ["pivot"]).select("*", chunk_of("vec_id", chunks).alias("chunk"), partners)
+    copied = sizes.join(members).select("*", chunk_of("vec_id", chunks).alias("chunk"), partners)
     return copied.withColumn("tile", tile("pivot", "chunk", "partner")).drop("members")
 
 
