@@ -91,9 +91,14 @@ class AverageTable:
     def moving_averages(self) -> DataFrame:
         return self._candles.read().select(*self._candle_key, "close_price", "moving_average")
 
-    def plain_averages(self, of: DataFrame | None = None) -> DataFrame:
-        """Per series, or only those ``of`` some rows: its candles, how many have a close, and the mean of those."""
-        blocks = self._blocks.read() if of is None else self._of_series(self._blocks.read(), of)
+    def plain_averages(self, changed_by: str | None = None) -> DataFrame:
+        """Per series: its candles, how many of them have a close, and the mean of those closes.
+
+        With the token of a merge, only the series that it changed are summed.
+        """
+        blocks = self._blocks.read()
+        if changed_by is not None and not self._blocks.is_new(changed_by):
+            blocks = self._of_series(blocks, self._blocks.written_by(changed_by))
         return blocks.groupBy(*self.keys).agg(
             F.sum("candles").alias("candles"),
             F.sum("priced").alias("priced"),

@@ -10,11 +10,6 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these timestamps have statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming state lives off the heap and only its changes are uploaded.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Long-running streams checkpoint small intermediate results in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation takes longer than planning the query.

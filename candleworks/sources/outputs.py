@@ -117,11 +117,15 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Insert or replace rows with distinct keys, and return them as stored."""
         version = len(self._changes.batches(token))
-        batch = self._changes.append(self._laid_out(rows.withColumn(_VERSION, F.lit(version).cast("long"))), token)
+        self._changes.append(self._laid_out(rows.withColumn(_VERSION, F.lit(version).cast("long"))), token)
         if (span := self._span(version)) > 1:
             merged = self._resolve(self._batches(version + 1 - span, version))
             self._merged.append(self._laid_out(merged), token=str(version), number=version)
-        return self._resolve([batch]).drop(_VERSION)
+        return self.written_by(token)
+
+    def written_by(self, token: str | None = None) -> DataFrame:
+        """The rows of one upsert, by default of the last."""
+        return self._resolve([self._changes.find(token) or self._changes.batches()[-1]]).drop(_VERSION)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows; with a token, the rows as they were before that upsert, for repeating it."""

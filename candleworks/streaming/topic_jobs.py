@@ -57,7 +57,7 @@ class TopicAnalysis(StreamJob):
         if self._moving:
             self.sink(changed.select("topic", "open_time", "close_price", "moving_average"), token)
         else:
-            self.sink(self.table.plain_averages(of=changed), token)
+            self.sink(self.table.plain_averages(changed_by=token), token)
 
 
 @dataclass
