@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.llm import exchange
-from candleworks.llm.tables import stage, texts_by_id
+from candleworks.llm.tables import least_count_of_top, stage, texts_by_id
 from candleworks.llm.tasks import Shared, list_array, offsets_of, text_batches
 from candleworks.llm.words import Words
 from candleworks.operators.skew import lookup_join
@@ -94,19 +94,24 @@ def train(
     counted = texts.mapInArrow(_count_words, "word binary, ending bigint, count bigint")
     vocabulary = stage(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")), "vocabulary")
     short = vocabulary.where(F.length("word") <= _LONGEST_HEAD_WORD)
-    head = short.orderBy(F.desc("count"), "word").limit(head_words).toArrow()
+    frequent, in_head = (
+        (F.length("word") <= _LONGEST_HEAD_WORD) & (F.col("count") >= least_count_of_top(short, most_words))
+        for most_words in (frequent_words, head_words)
+    )
+    head = vocabulary.where(in_head).select("word", "count", frequent.alias("frequent")).toArrow()
+    head = head.sort_by([("count", "descending"), ("word", "ascending")])
 
-    by_ending = _beyond(vocabulary, head[:frequent_words]).groupBy("ending")
+    by_ending = vocabulary.where(~frequent).groupBy("ending")
     tied = by_ending.agg(F.sum("count").alias("tokens"), F.count("*").alias("words"))
     common = tied.orderBy(F.desc("tokens"), "ending").limit(endings).toArrow()
-    units = Units(head["word"].combine_chunks(), min(frequent_words, len(head)), common["ending"].combine_chunks())
+    units = Units(head["word"].combine_chunks(), len(head.filter(head["frequent"])), common["ending"].combine_chunks())
     distinct_words = vocabulary.count()
     words_per_unit = np.concatenate([[0], np.ones(units.frequent_words), common["words"].to_numpy(), [0]])
     words_per_unit[-1] = distinct_words - words_per_unit.sum()
 
     pairs = _unit_pairs(texts, units)
     probabilities = _estimate(units, head["count"].to_numpy(), pairs, words_per_unit, classes)
-    tail = _beyond(vocabulary, head).select("word", "count")
+    tail = vocabulary.where(~in_head).select("word", "count")
     return ClassModel(probabilities, tail, int(pairs.sum()), distinct_words + bool(pairs.any()))
 
 
@@ -140,15 +145,6 @@ def score(documents: DataFrame, model: ClassModel) -> DataFrame:
     return totals.withColumns({"perplexity": perplexity, "base_score": base}).drop("log_counts")
 
 
-def _beyond(vocabulary: DataFrame, leaders: pa.Table) -> DataFrame:
-    """The words that are not among ``leaders``, a beginning of the head."""
-    if not len(leaders):
-        return vocabulary
-    word, count = leaders["word"][-1].as_py(), leaders["count"][-1].as_py()
-    ranks_later = (F.col("count") < count) | ((F.col("count") == count) & (F.col("word") > F.lit(word)))
-    return vocabulary.where(ranks_later | (F.length("word") > _LONGEST_HEAD_WORD))
-
-
 def _endings(words: Words) -> pa.Array:
     return pa.array(words.tails(_ENDING_BYTES).view(np.int64))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import floor_div
-from candleworks.llm.tables import one_per_id, stage
+from candleworks.llm.tables import one_per_id, stage, with_rest
 from candleworks.operators.skew import lookup_join
 from candleworks.operators.timeline import Timeline, position, total
 from candleworks.storage import checkpoint
@@ -78,11 +78,9 @@ def take_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     The text of a partial copy is cut after its last word taken. Columns named like the two new ones are replaced.
     """
     others = [name for name in documents.columns if name.lower() not in ("epoch", "taken")]
-    rest = F.struct(*(documents[name] for name in others if name != "text")).alias("rest")
-    rows = one_per_id(documents.select("doc_id", "text", "source", rest), "doc_id")
     wanted = plan.where(F.col("taken") > 0).select("doc_id", "size", "taken")
     epochs = F.sequence(F.lit(0), floor_div(F.col("taken") - 1, F.col("size")))
-    copies = rows.join(wanted, "doc_id").withColumn("epoch", F.explode(epochs))
+    copies = with_rest(documents, "source").join(wanted, "doc_id").withColumn("epoch", F.explode(epochs))
     taken = F.least("size", F.col("taken") - F.col("epoch") * F.col("size"))
     words = F.regexp_extract_all("text", F.lit(rf"\G[{_SPACE}]*+[^{_SPACE}]+"), 0)
     beginning = F.array_join(F.slice(words, 1, taken.cast("int")), "")

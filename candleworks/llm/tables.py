@@ -14,6 +14,8 @@ TABLES = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``TABLES`` with the types and any further columns that its files have."""
@@ -23,10 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder. Unlike a checkpoint, it is compact and can be read by column."""
-    path = storage.new_folder(rows.sparkSession, name)
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into the shared folder. Unlike a checkpoint, it is compact and can be read by column.
+
+    The shuffle files behind it are released at once, and not whenever the JVM next collects its garbage.
+    """
+    spark = rows.sparkSession
+    path, before = storage.new_folder(spark, name), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        rows.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def one_per_id(rows: DataFrame, id_column: str) -> DataFrame:
@@ -37,7 +47,18 @@ def one_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     named = rows.where(F.isnotnull(id_column))
     if named.groupBy(id_column).agg(F.count("*").alias("rows")).where(F.col("rows") > 1).isEmpty():
         return named
-    return named.groupBy(id_column).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+    # Maps have no order, so they are compared as text.
+    order = F.struct(*(F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes))
+    return named.groupBy(id_column).agg(F.max_by(F.struct(*rows.columns), order).alias("row")).select("row.*")
+
+
+def with_rest(documents: DataFrame, *columns: str) -> DataFrame:
+    """``doc_id``, ``text`` and the named columns, one row per id, and all but the text once more as the struct ``rest``.
+
+    In there the caller's columns pass through an operator whatever their names.
+    """
+    rows = documents.select("doc_id", "text", *columns, F.struct("*").alias("rest"))
+    return one_per_id(rows.withColumn("rest", F.col("rest").dropFields("text")), "doc_id")
 
 
 def texts_by_id(documents: DataFrame) -> DataFrame:
@@ -46,8 +67,24 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, id_column: str, size: int, seed: int) -> DataFrame:
-    """At most ``size`` rows, picked by a hash of their id, so the same ones however the table is partitioned."""
-    return rows.orderBy(F.xxhash64(id_column, F.lit(seed)), id_column).limit(size)
+    """At most ``size`` rows, picked by a hash of their id, so the same ones however the table is partitioned.
+
+    About twice as many pass a first filter. Otherwise every partition would send its own ``size`` to one task.
+    """
+    draw = F.xxhash64(id_column, F.lit(seed))
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, id_column).limit(size)
+
+
+def least_count_of_top(counted: DataFrame, most_rows: int) -> int:
+    """A ``count`` that at most ``most_rows`` rows reach, and within a tenth of the least such. No rows are sorted."""
+    steps = counted.groupBy(F.floor(F.log(1.1, "count"))).agg(F.max("count"), F.count("*"))
+    rows = 0
+    for _, highest, in_step in sorted(steps.collect(), reverse=True):
+        rows += in_step
+        if rows > most_rows:
+            return highest + 1
+    return 1
 
 
 def sampled_texts(documents: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from candleworks.llm.tables import TABLES
 from tests.support import table
 
-# Names that the operators use for columns of their own.
-CLASHING_COLUMNS = ("component_id", "score", "size", "weight", "pivots", "cut", "edges", "rest", "row", "shard")
+# Names that the operators use for columns of their own, and one that needs quoting.
+CLASHING_COLUMNS = ("component_id", "score", "size", "weight", "pivots", "cut", "edges", "rest", "row", "shard", "a.b")
 
 ODD_TEXTS = (None, "", " \t\n", "one", "One\vTWO", "one two", "É é   😀", "\0 \0\0", "x" * 5000)
 
@@ -36,7 +36,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"'mine' as {name}" for name in CLASHING_COLUMNS))
+    return rows.selectExpr("*", *(f"'mine' as `{name}`" for name in CLASHING_COLUMNS))
 
 
 def split_words(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:
