@@ -27,6 +27,9 @@ _STEM_BYTES = (4, 5, 6, 7)
 # Further occurrences of one feature in a text add no evidence.
 _MOST_OCCURRENCES = 3
 
+# A feature is passed over if, by estimate, a smaller share of the texts that have it is toxic.
+_LEAST_TOXIC_SHARE = 1 / 3
+
 # The margin of a text without any evidence: a score of about 0.007.
 _BIAS = -5.0
 
@@ -80,7 +83,7 @@ def train(
     texts = sampled_texts(documents, positive.union(unlabelled)).select("confirmed", "text")
     sample = stage(texts.distinct(), "toxicity-sample")
 
-    keys = _telling_features(sample, most_features)
+    keys = _telling_features(sample, prior, most_features)
     model = ToxicityModel(KeyIndex(keys), np.zeros(len(keys)))
     if not len(keys):
         return model
@@ -117,7 +120,7 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(numbers), np.concatenate(keys)
 
 
-def _telling_features(sample: DataFrame, most_features: int) -> np.ndarray:
+def _telling_features(sample: DataFrame, prior: float, most_features: int) -> np.ndarray:
     """The features that most confirmed documents have beyond what the unlabelled ones lead one to expect."""
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +138,8 @@ def _telling_features(sample: DataFrame, most_features: int) -> np.ndarray:
     totals = counted.groupBy("key").agg(F.sum("confirmed").alias("confirmed"), F.sum("holders").alias("holders"))
     seen = F.col("confirmed")
     expected = (F.col("holders") - seen + 1) * (confirmed / (texts - confirmed + 1))
-    evidence = F.when(seen > expected, seen * F.log(seen / expected) - seen + expected).alias("evidence")
+    is_specific = (seen > expected) & (prior * seen / expected >= _LEAST_TOXIC_SHARE)
+    evidence = F.when(is_specific, seen * F.log(seen / expected) - seen + expected).alias("evidence")
     # More documents bring more features that pass by chance, so the bar rises with them.
     telling = totals.select("key", evidence).where(F.col("evidence") >= math.log(1 + confirmed / 2))
     return telling.orderBy(F.desc("evidence"), "key").limit(most_features).toArrow()["key"].to_numpy().view(np.uint64)
