@@ -5,11 +5,14 @@ All but the last return the columns of ``docs``. Null and empty texts pass every
 what becomes of null and repeated ids is stated by each stage's operator.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.llm import decontamination, jaccard, mixing, queries, repeats, toxicity
 from candleworks.llm.tables import read_table, stage
+from candleworks.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.corpus).write.parquet(arguments.output)
