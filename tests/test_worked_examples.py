@@ -134,6 +134,44 @@ def test_repeats_are_told_from_changes_and_from_overtaken_copies(run):
     assert found == [(5, 1, 2, 1, 1)]
 
 
+def test_a_null_breaks_no_rule_but_its_own(run):
+    copies = [copy_of(0.5, 0.0, 1, low_price=1.0, taker_buy_base=5.0, close_time=at(1, -0.001))]
+    found = run(candles.candle_quality_audit, "rule_name", candle_revisions=copies)
+    assert found == [("missing_field",), ("off_grid",), ("price_not_positive",), ("price_order",)]
+
+
+def test_a_snapshots_day_leaves_out_the_candle_of_exactly_a_day_before(run):
+    closes = {0: 1.0, 1: 2.0, 1440: 6.0, 1441: None}
+    copies = [copy_of(minute, close, minute, open_price=close, volume=1.0) for minute, close in closes.items()]
+    found = run(market.market_snapshot, "last_price candles day_high day_volume day_change", candle_revisions=copies)
+    assert found == [(6.0, 2, None, 2.0, 2.0)]
+
+
+def test_a_minute_sees_an_hour_only_once_it_has_ended(run):
+    hours = [copy_of(0, 7.0, 1, interval_code="1h"), copy_of(60, None, 2, interval_code="1h")]
+    minutes = [copy_of(minute, None, minute) for minute in (59, 60, 500)]
+    found = run(market.multi_interval_asof, "open_time hour_close", candle_revisions=hours + minutes)
+    assert found == [(at(59), None), (at(60), 7.0), (at(500), 7.0)]
+
+
+def test_submitted_jobs_are_refused_or_answered_from_the_last_copies(run):
+    closes = (0, 9), (0, 1), (1, 2), (2, 6)
+    payloads = [{"open_time": at(minute).isoformat(), "close": close} for minute, close in closes]
+    records = [("t", 0, key, at(), None, json.dumps(payload).encode()) for key, payload in enumerate(payloads)]
+    asked = [("t", None, 0), ("x", None, None), (None, None, None), ("t", "Simple", None)]
+    asked += [("t", "moving_average", size) for size in (0, 2, 4)]
+    jobs = [(key, at(), "job", *job) for key, job in enumerate(asked)]
+    assert run(analysis.named_analysis, "job_id status candles result", analysis_jobs=jobs, topic_records=records) == [
+        (0, "done", 3, 3.0),
+        (1, "done", 0, None),
+        (2, "invalid", None, None),
+        (3, "unsupported", None, None),
+        (4, "bad_window", None, None),
+        (5, "done", 3, 4.0),
+        (6, "done", 3, None),
+    ]
+
+
 @pytest.mark.parametrize("query", [analysis.custom_analysis, live.result_sink])
 def test_buyers_lead_only_above_the_threshold(run, query):
     fields = [(2.0, 5.0, 3.0), (0.0, 5.0, 3.5), (2.0, 0.0, 1.0)]
