@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candleworks.llm.templates import Stretch, Template
+from candleworks.operators.skew import lookup_join
 from candleworks.operators.timeline import Timeline, position, total
 
 PART_BYTES = 1 << 20
@@ -80,7 +81,8 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT, part_byt
     template, in_parts = chat.template, chat.template.streams("messages")
 
     def render(row: dict) -> dict:
-        messages = Stretch(row["messages"], row["first"], row["length"]) if in_parts else row["messages"]
+        is_whole = not in_parts or row["length"] is None
+        messages = row["messages"] if is_whole else Stretch(row["messages"], row["first"], row["length"])
         rendering = template.render(messages=messages)
         return {**row, "text": rendering.text, "loss_spans": rendering.generated}
 
@@ -94,8 +96,10 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCT, part_byt
     parts = numbered.groupBy("conv_id", part.alias("part")).agg(
         (F.min("number") - 1).alias("first"), in_order["message"].alias("messages")
     )
-    lengths = rows.groupBy(F.col("conv_id").alias("counted")).agg(F.count("*").alias("length"))
-    measured = parts.join(lengths, F.col("conv_id").eqNullSafe(F.col("counted")))
+    # Only a conversation in several parts has to be told its length. As a struct, a null id joins too.
+    key = F.struct("conv_id").alias("key")
+    lengths = rows.groupBy(key).agg(F.count("*").alias("length"), F.sum(size).alias("bytes"))
+    measured = lookup_join(parts.select("*", key), lengths.where(F.col("bytes") > part_bytes), ["key"], "left")
     return _map_rows(measured, lambda found: map(render, found), _PARTS)
 
 
