@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.llm.tables import least_count_of_top, stage
 from candleworks.llm.tasks import KeyIndex, text_batches
 
 MOST_KEYS = 1 << 16
@@ -24,24 +25,25 @@ class FrequentKeys:
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
         self._index, self._counts = KeyIndex(keys), counts
 
-    @classmethod
-    def of(cls, texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], at_least: int = 1) -> "FrequentKeys":
-        """Count the keys that ``keys_of`` finds in the ``text`` column, in one pass over all rows."""
-
-        def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches):
-                keys, counts = np.unique(keys_of(batch["text"]), return_counts=True)
-                often = counts >= _LEAST_IN_PORTION
-                yield pa.record_batch({"key": keys[often].view(np.int64), "count": counts[often]})
-
-        counted = texts.select("text").mapInArrow(recurring, "key bigint, count bigint")
-        totals = counted.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= at_least)
-        top = totals.orderBy(F.desc("count"), "key").limit(MOST_KEYS).toArrow()
-        return cls(top["key"].to_numpy().view(np.uint64), top["count"].to_numpy())
-
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key; zero if it is not listed."""
         counts = np.zeros(len(keys), np.int64)
         listed, places = self._index.find(keys)
         counts[listed] = self._counts[places]
         return counts
+
+
+def frequent_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], at_least: int = 1) -> FrequentKeys:
+    """Count the keys that ``keys_of`` finds in the ``text`` column, in one pass over all rows."""
+
+    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            keys, counts = np.unique(keys_of(batch["text"]), return_counts=True)
+            often = counts >= _LEAST_IN_PORTION
+            yield pa.record_batch({"key": keys[often].view(np.int64), "count": counts[often]})
+
+    counted = texts.select("text").mapInArrow(recurring, "key bigint, count bigint")
+    totals = counted.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= at_least)
+    totals = stage(totals, "recurring-keys")
+    top = totals.where(F.col("count") >= least_count_of_top(totals, MOST_KEYS)).toArrow()
+    return FrequentKeys(top["key"].to_numpy().view(np.uint64), top["count"].to_numpy())

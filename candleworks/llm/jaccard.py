@@ -6,7 +6,8 @@
    so a text travels once per cluster and not once per block, and no pair ever becomes a row.
 3. Tasks compare the members of a cluster, by sketch and then exactly, and return only a spanning forest.
 4. A cluster too large for a task is dealt into chunks twice over, which already connects any crowd of copies.
-   Then whatever is outside the cluster's largest class meets all other members, tile by tile.
+   Then whatever is outside the cluster's largest class meets all other members, tile by tile. Pages of one
+   template are spared that if the shingles which each has to itself already rule their links out.
 """
 
 from collections.abc import Iterator
@@ -19,11 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.llm import parity_sketch
-from candleworks.llm.frequent import FrequentKeys
+from candleworks.llm.frequent import frequent_keys
 from candleworks.llm.groups import chunk_of, smallest_reachable, tile
 from candleworks.llm.parity_sketch import Similarity
 from candleworks.llm.tables import stage, texts_by_id
-from candleworks.llm.tasks import Shared, map_groups, run_bounds, text_batches, text_function
+from candleworks.llm.tasks import Shared, map_groups, owners, run_bounds, text_batches, text_function
 from candleworks.llm.words import Words
 from candleworks.operators.skew import Lookup, lookup_join
 
@@ -98,7 +99,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
 def _linked_documents(candidates: DataFrame, shingling: _Shingling, chunk_bytes: int) -> DataFrame:
     """``doc_id`` and ``component_id`` of the documents that have a link."""
     weight = (F.octet_length("text").cast("long") + _MEMBER_BYTES).alias("weight")
-    members = candidates.select(F.explode("pivots").alias("pivot"), "doc_id", "text", weight)
+    members = candidates.select(F.explode("pivots").alias("pivot"), "doc_id", "text", "n_shingles", weight)
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("weight") / chunk_bytes).alias("chunks"))
     large = Lookup(sizes.where(F.col("chunks") > 1), ["pivot"])
 
@@ -111,7 +112,7 @@ def _linked_documents(candidates: DataFrame, shingling: _Shingling, chunk_bytes:
         return classes
     crowds = large.join(members, "left_semi").join(classes, "doc_id", "left")
     crowds = stage(crowds.withColumn("component_id", F.coalesce("component_id", "doc_id")), "jaccard-crowds")
-    further = links(_open_tiles(crowds, chunk_bytes * _TILE_FACTOR))
+    further = links(_open_tiles(_in_teams(crowds, shingling), chunk_bytes * _TILE_FACTOR))
     if further.isEmpty():
         return classes
     return smallest_reachable(further.unionByName(classes.toDF("a", "b")), "doc_id")
@@ -119,7 +120,7 @@ def _linked_documents(candidates: DataFrame, shingling: _Shingling, chunk_bytes:
 
 def _shared_blocks(texts: DataFrame, shingling: _Shingling) -> DataFrame:
     """A row for each ``doc_id`` and offered block that has further ``holders``, the least of them its ``pivot``."""
-    frequent = Shared(texts.sparkSession, FrequentKeys.of(texts, shingling.shingles))
+    frequent = Shared(texts.sparkSession, frequent_keys(texts, shingling.shingles))
 
     def offer_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.load()
@@ -154,7 +155,7 @@ def _pivots(shared: DataFrame, sized: DataFrame, similarity: Similarity) -> Data
     alike = shared.groupBy("doc_id", "holders", "pivot").agg(F.count("*").alias("blocks")).join(sized, "doc_id")
     widest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("pivot"))
     left = alike.withColumn("blocks", F.sum("blocks").over(widest_first)).where(F.col("blocks") > spare)
-    return left.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"))
+    return left.groupBy("doc_id", "n_shingles").agg(F.collect_set("pivot").alias("pivots"))
 
 
 def _chunks(members: DataFrame) -> DataFrame:
@@ -164,15 +165,40 @@ def _chunks(members: DataFrame) -> DataFrame:
     return dealt.withColumns({"cell": cell, "component_id": F.col("doc_id")})
 
 
+def _in_teams(members: DataFrame, shingling: _Shingling) -> DataFrame:
+    """The members that can still gain a link, each with a ``team`` whose members need not meet.
+
+    A shingle that only one member has is in all its differences. With too many of them it links with nothing, and
+    two members that each spend over half the allowance on them do not link with each other. These form the null
+    team, and every other team is a class.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            shingles, offsets = shingling.sets(batch["text"])
+            distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+            doc_ids = batch["doc_id"].take(owners(offsets)[first])
+            yield pa.record_batch({"shingle": distinct.view(np.int64), "doc_id": doc_ids, "holders": holders})
+
+    texts = members.select("doc_id", "text").distinct()
+    held = texts.mapInArrow(list_shingles, "shingle bigint, doc_id bigint, holders bigint").groupBy("shingle")
+    sole = held.agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders")).where("holders = 1")
+    counted = members.join(sole.groupBy("doc_id").agg(F.count("*").alias("own")), "doc_id", "left")
+    part, whole = shingling.similarity.least.as_integer_ratio()
+    own, spendable = F.zeroifnull("own"), F.col("n_shingles") * (whole - part)
+    team = F.when(own * (whole + part) <= spendable, F.col("component_id"))
+    return stage(counted.where(own * whole <= spendable).withColumn("team", team), "jaccard-teams")
+
+
 def _open_tiles(members: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Cells in which every two members of a cluster meet, unless both are in its largest class already."""
-    class_sizes = members.groupBy("pivot", "component_id").agg(F.sum("weight").alias("weight"))
-    layouts = class_sizes.groupBy("pivot").agg(
-        F.max_by("component_id", F.struct("weight", "component_id")).alias("largest"),
+    """Cells in which every two members of a cluster meet, unless both are in its largest team."""
+    team_sizes = members.groupBy("pivot", "team").agg(F.sum("weight").alias("weight"))
+    layouts = team_sizes.groupBy("pivot").agg(
+        F.max_by("team", F.struct("weight", "team")).alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / chunk_bytes).alias("outer_chunks"),
         F.ceil(F.max("weight") / chunk_bytes).alias("inner_chunks"),
     )
-    outer, inner, inside = F.col("outer_chunks"), F.col("inner_chunks"), F.col("component_id") == F.col("largest")
+    outer, inner, inside = F.col("outer_chunks"), F.col("inner_chunks"), F.col("team").eqNullSafe(F.col("largest"))
     chunk = F.when(inside, outer + chunk_of("doc_id", inner)).otherwise(chunk_of("doc_id", outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     placed = lookup_join(members, layouts.where(outer > 0), ["pivot"])

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.llm import cores
-from candleworks.llm.frequent import FrequentKeys
+from candleworks.llm.frequent import frequent_keys
 from candleworks.llm.suffix_array import permuted_common_prefixes, suffix_array
 from candleworks.llm.tables import one_per_id, stage
 from candleworks.llm.tasks import Shared, list_array, map_groups, offsets_of, run_bounds, text_batches
@@ -87,7 +87,7 @@ def _cut_repeats(rows: DataFrame, window: int, most_holders: int, whole_characte
 
 def _routed_runs(texts: DataFrame, window: int, most_holders: int) -> DataFrame:
     """The runs of windows that may repeat, each with a ``route`` that depends on its key alone."""
-    frequent = FrequentKeys.of(texts, lambda batch: cores.keyed_runs(batch, window).keys, at_least=most_holders + 1)
+    frequent = frequent_keys(texts, lambda batch: cores.keyed_runs(batch, window).keys, at_least=most_holders + 1)
     shared = Shared(texts.sparkSession, frequent)
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

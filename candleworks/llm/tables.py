@@ -53,7 +53,7 @@ def one_per_id(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def with_rest(documents: DataFrame, *columns: str) -> DataFrame:
-    """``doc_id``, ``text`` and the named columns, one row per id, and all but the text once more as the struct ``rest``.
+    """``doc_id``, ``text`` and the named columns, one row per id, and all but the text again as the struct ``rest``.
 
     In there the caller's columns pass through an operator whatever their names.
     """

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candleworks.llm import parity_sketch, queries, queries_sql
+from candleworks.llm import jaccard, parity_sketch, queries, queries_sql
 from candleworks.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from candleworks.llm.tasks import offsets_of
 from candleworks.llm.words import Words, mix
@@ -61,6 +61,16 @@ def test_tiny_chunks_and_salted_joins_change_nothing(spark, split):
     assert rows_of(near_duplicate_classes(corpora.documents(spark, texts), chunk_bytes=9000)) == by_all_pairs(texts)
 
 
+def test_pages_of_one_template_meet_only_those_that_they_could_link_with(spark, monkeypatch):
+    rng = random.Random(13)
+    template = corpora.words(rng, 84)
+    texts = [" ".join(template + corpora.words(rng, own, 10**6)) for own in [20, 32] * 150 + [6]]
+    tiled, open_tiles = [], jaccard._open_tiles
+    monkeypatch.setattr(jaccard, "_open_tiles", lambda *given: tiled.append(open_tiles(*given)) or tiled[0])
+    assert rows_of(near_duplicate_classes(corpora.documents(spark, texts), chunk_bytes=40_000)) == by_all_pairs(texts)
+    assert tiled[0].where("doc_id < 300").groupBy("pivot", "doc_id").count().where("count > 1").isEmpty()
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     assert_same_table(queries.jaccard_join(spark, sample_dir), corpora.run_sql(queries_sql.JACCARD_JOIN, sample_dir))
 
