@@ -1,27 +1,27 @@
 """Keeping the results of any analysis up to date while its candles keep arriving."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.operators.revisions import newest
 from candleworks.operators.skew import Lookup
-from candleworks.schemas import CANDLE
+from candleworks.schemas import CANDLE, RETRACTED
 from candleworks.sources.outputs import KeyedTable
-from candleworks.storage import checkpoint
-
-RETRACTED = "retracted"
+from candleworks.storage import checkpoint, no_rows
 
 _COPIES = "_copies"
 
 
 class AnalysisTable:
-    """The current candles of every series, and what a caller's ``analysis`` makes of them.
+    """The current candles of every series, known by ``keys``, and what a caller's ``analysis`` makes of them.
 
-    The analysis is any function of a table of candles that treats each series, known by ``keys``, on its own and
-    keeps these columns. It may aggregate, filter or depend on order, because it always gets an ordinary table: the
-    whole history of the series that a load touches. To find those, series are hashed into ``partitions`` folders.
+    The analysis may aggregate, filter or depend on order, because it always gets an ordinary table. Those ``keys``
+    that its result keeps are its *scope*: a row must depend only on the candles that agree with it in them. A load
+    recomputes the whole history of the scopes that it touches, which is everything for an analysis that keeps no
+    key. To find them, scopes are hashed into ``partitions`` folders.
     """
 
     def __init__(
@@ -33,10 +33,13 @@ class AnalysisTable:
         revision_type: str = "bigint",
         partitions: int = 16,
     ):
-        self.spark, self.path, self.analysis, self.keys = spark, path, analysis, list(keys)
-        self._partition = F.pmod(F.xxhash64(*keys), F.lit(partitions))
         schema = ", ".join([*(f"{key} string" for key in keys), CANDLE, f"revision {revision_type}"])
-        self._candles = KeyedTable(spark, f"{path}/candles", schema, [*keys, "open_time"], partition=self._partition)
+        results = analysis(no_rows(spark, schema)).schema.toNullable()
+        self._analysis, self._scope = analysis, [key for key in keys if key in results.names]
+        table = partial(KeyedTable, spark, partition=F.pmod(F.xxhash64(F.lit(0), *self._scope), F.lit(partitions)))
+        self._candles = table(f"{path}/candles", schema, [*keys, "open_time"])
+        # Results need have no key, so each distinct row is stored with its number of copies.
+        self._results = table(f"{path}/results", f"{results.toDDL()}, {_COPIES} bigint", results.names)
 
     def merge(self, copies: DataFrame, token: str) -> DataFrame:
         """Merge in a load of copies, and return how the results change.
@@ -44,27 +47,27 @@ class AnalysisTable:
         These are the rows that are new, and with ``retracted`` set, the earlier rows that no longer hold. A merge
         that failed must be repeated, with the same ``token``, before the next one.
         """
-        candle_key = self._candles.keys
-        arriving = checkpoint(newest(copies, candle_key, ["revision"]))
-        touched = Lookup(arriving.select(*self.keys).distinct(), self.keys)
-        stored = touched.join(self._candles.read_around(touched.table, token), "left_semi")
+        arriving = checkpoint(newest(copies, self._candles.keys, ["revision"]))
+        stored, earlier = self._in_touched_scopes(arriving, token)
         both = arriving.withColumn("arriving", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-        current = checkpoint(newest(both, candle_key, ["revision"]))
+        current = checkpoint(newest(both, self._candles.keys, ["revision"]))
         self._candles.upsert(current.where("arriving"), token)
-        return self._replace_results(self.analysis(current.select(*stored.columns)), touched, token)
+        return self._replace(earlier, self._analysis(current.select(*stored.columns)), token)
+
+    def _in_touched_scopes(self, arriving: DataFrame, token: str) -> list[DataFrame]:
+        """The stored candles and results that a load can affect."""
+        tables = self._candles, self._results
+        if not self._scope or self._candles.is_new(token):
+            return [table.read(token) for table in tables]
+        touched = Lookup(arriving.select(*self._scope).distinct(), self._scope)
+        return [touched.join(table.read_around(touched.table, token), "left_semi") for table in tables]
 
-    def _replace_results(self, results: DataFrame, touched: Lookup, token: str) -> DataFrame:
-        """Results need have no key, so each distinct row is stored with its number of copies."""
-        if missing := [key for key in self.keys if key not in results.columns]:
-            raise ValueError(f"on a stream, an analysis must keep the columns {missing}")
-        schema = f"{results.schema.toNullable().toDDL()}, {_COPIES} bigint"
-        table = KeyedTable(self.spark, f"{self.path}/results", schema, results.columns, partition=self._partition)
-        earlier = touched.join(table.read_around(touched.table, token), "left_semi")
+    def _replace(self, earlier: DataFrame, results: DataFrame, token: str) -> DataFrame:
         copies, stored_copies = F.count_if(F.isnull(_COPIES)), F.zeroifnull(F.sum(_COPIES))
         compared = results.unionByName(earlier, allowMissingColumns=True).groupBy(*results.columns)
         changed = compared.agg(copies.alias(_COPIES), (copies - stored_copies).alias("_gain")).where("_gain != 0")
         changed = checkpoint(changed)
-        table.upsert(changed, token)
+        self._results.upsert(changed, token)
         once_each = F.array_repeat(F.col("_gain") < 0, F.abs("_gain").cast("int"))
         return changed.select(*results.columns, F.explode(once_each).alias(RETRACTED))
 

@@ -25,6 +25,9 @@ AMOUNTS = ("volume", "quote_volume", "trades", "taker_buy_base", "taker_buy_quot
 RECORD_KEY = ("topic", "partition_no", "msg_offset")
 APPEND_ORDER = ("appended_at", "partition_no", "msg_offset")
 
+# Marks a row that a sink gets as an earlier result which no longer holds.
+RETRACTED = "retracted"
+
 CANDLE = ", ".join(f"{name} {kind}" for name, kind in CANDLE_TYPES.items())
 CONFIG = "struct<symbol: string, interval_code: string, candle_limit: int>"
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from candleworks import storage
 
 _VERSION = "_version"
-_PART = "part"
+_PART = "table_part"
 
 
 class Batch(NamedTuple):

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candleworks.functions.names import result_topic
 from candleworks.operators.payloads import json_payload, read_json_payload
 from candleworks.operators.revisions import newest
+from candleworks.schemas import RETRACTED
 from candleworks.sources.outputs import save
 from candleworks.sources.topics import Outbox, Topics
 
@@ -25,12 +27,17 @@ def folder_sink(path: str) -> ResultSink:
 
 
 def topic_sink(topics: Topics, analysis_type: str) -> ResultSink:
-    """Publishes each row as JSON to ``analysis-<type>-<its topic>``, by ``open_time`` if it has one."""
+    """Publishes each row as JSON to ``analysis-<type>-<its topic>``, by ``open_time`` if it has one.
+
+    A retraction goes before the row that replaces it, so the last record is always the one that holds.
+    """
 
     def publish(results: DataFrame, token: str | None) -> None:
         fields = [name for name in results.columns if name != "topic"]
         order = ["open_time"] if "open_time" in fields else fields
         addressed = results.withColumn("topic", result_topic(analysis_type))
+        if RETRACTED in fields:
+            addressed, order = addressed.withColumn("_holds", ~F.col(RETRACTED)), ["_holds", *order]
         topics.publish(Outbox(addressed, json_payload(*fields), order), token)
 
     return publish

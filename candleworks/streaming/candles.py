@@ -11,14 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from candleworks.functions.columns import computed_once
 from candleworks.functions.intervals import storage_partition
 from candleworks.functions.names import DEFAULT_PREFIX, stream_id
-from candleworks.jobs.analysis_table import RETRACTED, AnalysisTable
+from candleworks.jobs.analysis_table import AnalysisTable
 from candleworks.operators.analyses import Analysis
 from candleworks.operators.averages import DEFAULT_WINDOW_SIZE, full_window_mean, require_window_size
 from candleworks.operators.indicators import DEFAULT_PERIOD, RSI_STATE, continue_rsi
 from candleworks.operators.payloads import candle_payload
 from candleworks.operators.revisions import changed_copies, copy_deadline, newest
 from candleworks.operators.timeline import Timeline
-from candleworks.schemas import CANDLE, CANDLE_KEY, CANDLE_REVISIONS, SERIES
+from candleworks.schemas import CANDLE, CANDLE_KEY, CANDLE_REVISIONS, RETRACTED, SERIES
 from candleworks.sources.outputs import BatchFolder
 from candleworks.sources.results import ResultSink
 from candleworks.sources.topics import FolderTopics, Outbox, Topics
@@ -57,7 +57,7 @@ class FinalCandles(DeadlineJob):
 
 @dataclass
 class LiveAnalysis(FinalCandles):
-    """Runs a caller's analysis of each series, unchanged, on the stream of final candles.
+    """Runs a caller's analysis, unchanged, on the stream of final candles.
 
     The sink gets the changes that :meth:`AnalysisTable.merge` describes. An analysis that works
     ``candle_by_candle`` needs no history, so nothing is stored for it and nothing is ever retracted.

@@ -44,6 +44,20 @@ def test_from_polling_to_a_result_topic(spark, tmp_path, run, store):
     assert rows_of(spark.read.parquet(f"{tmp_path}/replayed/*"), "replay_no") == [(1,), (2,)]
 
 
+def test_from_a_probe_through_the_controlled_feed_to_a_consumers_tail(spark, tmp_path, run, store, capsys):
+    store("subscriptions", [(1, at(), "abc", None, None), (2, at(), "unheard", None, None)])
+    store("feed_responses", [(1, "ABC", "1m", at(1), 200, json.dumps([[0, 1, 1, 1, 7, 1, 0, 1, 1, 1, 1]]))])
+    store("stream_commands", [(1, at(), "venue-abc-1m", "start", None)])
+    store("subscriber_events", [(1, at(), "venue-abc-1m", "desk", "join")])
+
+    run("probe --subscriptions ~/subscriptions.parquet --source ~/feed_responses.parquet --job-dir ~/a --output ~/why")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/a/started/*"), "stream_id") == [("venue-abc-1m",)]
+    run("feed --data-dir ~ --destination ~/topics --job-dir ~/b")
+    run("tail --source ~/topics --consumers ~/subscriber_events.parquet --job-dir ~/c")
+    sent = json.loads(capsys.readouterr().out)
+    assert (sent["subscriber_id"], json.loads(sent["frame"])["value"]["close"]) == ("desk", 7)
+
+
 def test_published_messages_can_be_tailed(run, store, capsys):
     store("outbound_messages", [(1, at(), "notes", '{"kept": 1}'), (2, at(), "notes", "[2]"), (3, at(), "other", "{}")])
     run("publish --source ~/outbound_messages.parquet --destination ~/topics --job-dir ~/a")

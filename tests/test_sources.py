@@ -21,6 +21,7 @@ from candleworks.schemas import CANDLE_REVISIONS, STREAM_COMMANDS, SUBSCRIPTIONS
 from candleworks.sources import exchange
 from candleworks.sources.exchange import Endpoint, HttpExchange
 from candleworks.sources.outputs import BatchFolder, KeyedTable
+from candleworks.sources.results import last_published, topic_sink
 from candleworks.sources.tables import read_table
 from candleworks.sources.topics import RECORDS, FolderTopics, Outbox, from_kafka, header, open_topics, to_kafka
 from tests.support import assert_same_table, at, configured, copy_of, rows_of, table, values_of
@@ -137,6 +138,12 @@ def test_offsets_go_on_across_publishes_and_a_token_is_published_once(spark, tmp
     assert topics.read(["A"]).count() == 2
 
 
+def test_a_result_topic_ends_with_the_row_that_holds(spark, tmp_path):
+    topics, rows = FolderTopics(spark, str(tmp_path)), [("t", 1, False), ("t", 2, True)]
+    topic_sink(topics, "own")(table(spark, "topic string, value int, retracted boolean", rows), None)
+    assert rows_of(last_published(topics.read(), "value int")) == [("analysis-own-t", 1)]
+
+
 def test_records_survive_the_kafka_connectors_layout(spark):
     rows = table(spark, "topic string, number int", [("a", 2), ("a", 1)])
     sent = to_kafka(Outbox(rows, F.lit(b"\xff"), order=["number"], headers=["number"]))

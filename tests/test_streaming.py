@@ -184,11 +184,15 @@ def test_a_tick_stays_for_all_its_sliding_windows(spark, inbox, folder):
 
 
 def few_candles(candles):
-    """A caller's own aggregate, whose row for a series disappears again."""
-    return candles.groupBy(*schemas.SERIES).agg(F.sum("close_price").alias("closes")).where("closes < 10")
+    """A caller's own aggregate, whose row for a symbol disappears again."""
+    return candles.groupBy("symbol").agg(F.sum("close_price").alias("closes")).where("closes < 10")
 
 
-@pytest.mark.parametrize("analysis", [averages.simple_average, averages.moving_average, few_candles])
+def whole_market(candles):
+    return candles.agg(F.sum("close_price"))
+
+
+@pytest.mark.parametrize("analysis", [averages.simple_average, averages.moving_average, few_candles, whole_market])
 def test_any_analysis_gives_the_same_rows_on_a_table_and_on_a_stream(spark, inbox, folder, tmp_path, analysis):
     history = [copy_of(0, 1.0, 99, symbol="B"), *(copy_of(minute, float(minute), minute) for minute in range(12))]
     copies = inbox(schemas.CANDLE_REVISIONS)
