@@ -30,13 +30,16 @@ class Runs(NamedTuple):
     windows: np.ndarray
 
 
-def keyed_runs(texts: pa.Array, window: int) -> Runs:
-    """Runs that together hold every window of every text exactly once. A key with a repeat has two runs or more."""
+def keyed_runs(texts: pa.Array, window: int, stride: int | None = None) -> Runs:
+    """Runs that together hold every window of every text exactly once. A key with a repeat has two runs or more.
+
+    A core lacks ``stride - 1`` bytes of its window. A smaller stride gives more keys, each of them rarer.
+    """
     encoded = utf8(texts)
     offsets, data = offsets_of([len(text) for text in encoded]), b"".join(encoded)
     if len(data) < window:
         return Runs(np.empty(0, np.uint64), *np.empty((3, 0), np.int64))
-    starts, keys = map(np.concatenate, zip(*_cores(data, window)))
+    starts, keys = map(np.concatenate, zip(*_cores(data, window, stride or (window - 6) // 2)))
     cuts = np.insert(starts, np.searchsorted(starts, offsets[:-1]), offsets[:-1])
     text_numbers = np.searchsorted(offsets[:-1], cuts, side="right") - 1
     windows = np.minimum(np.append(cuts[1:], len(data)), offsets[text_numbers + 1] - window + 1) - cuts
@@ -53,10 +56,9 @@ def _join_periods(runs: Runs) -> Runs:
     return Runs(runs.keys[kept], runs.text_numbers[kept], runs.starts[kept], np.add.reduceat(runs.windows, kept))
 
 
-def _cores(data: bytes, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _cores(data: bytes, window: int, stride: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Stretch by stretch: the windows at which the core moves, and the hash of each new core."""
     grams_in_window = window - 7
-    stride = (grams_in_window + 1) // 2
     core = window - stride + 1
     gram_places = np.append(np.arange(0, core - 8, 8), core - 8)
     weights = mix(np.arange(1, len(gram_places) + 1, dtype=np.uint64)) | 1
@@ -64,7 +66,7 @@ def _cores(data: bytes, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         grams = all_grams[first : first + _WINDOWS_AT_ONCE + grams_in_window - 1] * ODD
         least = _sliding_argmin(grams, grams_in_window)
-        places = least - stride * (least - np.arange(len(least), dtype=np.int32) >= stride).astype(np.int32)
+        places = least - (least - np.arange(len(least), dtype=np.int32)) // stride * stride
         moves = run_bounds(places)[:-1]
         parts = grams.take(places[moves, None] + gram_places)
         yield first + moves, mix((parts ^ (parts >> 32)) @ weights)

@@ -6,13 +6,14 @@ A suffix array finds repeats only within its shard, so shards are made such that
 2. All holders of a key are routed to where the key first occurs. The neighbouring keys of a copied passage first
    occur in one place too, so the passage travels whole.
 3. A key with too many holders is a route of its own, on which only the earliest of identical passages travels.
-   If even the distinct passages are too many, they are cut into single windows, which travel by their content.
+   If even the distinct passages are too many, they are cut again by longer cores, at last into single windows.
 4. Each shard's suffix array and common prefixes tell which windows are the first of their kind. Every other
    window that was routed is a repeat.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,33 +23,40 @@ from pyspark.sql import functions as F
 from candleworks.llm import cores
 from candleworks.llm.frequent import frequent_keys
 from candleworks.llm.suffix_array import permuted_common_prefixes, suffix_array
-from candleworks.llm.tables import one_per_id, stage
-from candleworks.llm.tasks import Shared, list_array, map_groups, offsets_of, run_bounds, text_batches
+from candleworks.llm.tables import stage, texts_by_id, with_rest
+from candleworks.llm.tasks import PORTION_BYTES, Shared, list_array, map_groups, offsets_of, run_bounds, text_batches
 from candleworks.llm.words import utf8
+from candleworks.operators.skew import Lookup
 
-# With these, a route holds at most a few megabytes whatever the data.
-MOST_HOLDERS = 128
-_ROUTE_BYTES = 1024
-_DISTINCT_PASSAGES_PER_HOLDER = 32
-
+_ROUTE_BYTES = 4096
+_FINER_STRIDES = (8, 1)
 _LONGEST_PASSAGE = 4096
-_SHARD_BYTES = 1 << 20
 
 _RANGE = "doc_id bigint, start int, windows int"
 _CUT = "kept binary, removed array<struct<start: bigint, end: bigint>>"
 
 
-def repeated_spans(documents: DataFrame, window: int = 100, most_holders: int = MOST_HOLDERS) -> DataFrame:
+@dataclass(frozen=True)
+class RouteLimits:
+    """Above how many ``holders`` a key is crowded, and above how many distinct ``passages`` it is cut finer.
+
+    With these a route holds a few megabytes at most, whatever the data. They do not change the result.
+    """
+
+    holders: int = 16
+    passages: int = 4096
+
+
+def repeated_spans(documents: DataFrame, window: int = 100, limits: RouteLimits = RouteLimits()) -> DataFrame:
     """``doc_id``, the maximal ``removed`` byte ranges of its UTF-8 text, and the ``kept`` bytes.
 
     A byte is removed if it lies in ``window`` bytes that also start earlier: in a document with a smaller id, or
     further up in the same one. Overlaps count, matches never cross documents, and all is judged on the input.
 
     A null text is empty. Rows without an id are left out, of rows that share an id the greatest text counts, and
-    other columns are ignored. ``most_holders`` bounds the work of a task and does not change the result.
+    other columns are ignored.
     """
-    rows = one_per_id(documents.select("doc_id", "text"), "doc_id")
-    return _cut_repeats(rows, window, most_holders).select("doc_id", "cut.removed", "cut.kept")
+    return _cut_repeats(texts_by_id(documents), window, limits).select("doc_id", "cut.removed", "cut.kept")
 
 
 def remove_repeats(documents: DataFrame, window: int = 100) -> DataFrame:
@@ -57,24 +65,23 @@ def remove_repeats(documents: DataFrame, window: int = 100) -> DataFrame:
     What is left of a character that a cut divides goes too, and a document of which nothing is left is dropped.
     Null and empty texts stay as they are, as do the other columns.
     """
-    rest = F.struct(*(documents[name] for name in documents.columns if name != "text"))
-    rows = one_per_id(documents.select("doc_id", "text", rest.alias("rest")), "doc_id")
-    cut = _cut_repeats(rows, window, MOST_HOLDERS, whole_characters=True)
+    cut = _cut_repeats(with_rest(documents), window, RouteLimits(), whole_characters=True)
     text = F.when(F.isnotnull("text"), F.col("cut.kept").cast("string"))
     left = cut.where((F.octet_length("cut.kept") > 0) | (F.size("cut.removed") == 0))
     return left.select(*((text if name == "text" else F.col("rest")[name]).alias(name) for name in documents.columns))
 
 
-def _cut_repeats(rows: DataFrame, window: int, most_holders: int, whole_characters: bool = False) -> DataFrame:
+def _cut_repeats(rows: DataFrame, window: int, limits: RouteLimits, whole_characters: bool = False) -> DataFrame:
     """Add the struct ``cut`` to rows with distinct ids."""
     if window < cores.SHORTEST_WINDOW:
         raise ValueError(f"a window needs at least {cores.SHORTEST_WINDOW} bytes, got {window}")
     rows = rows.withColumn("doc_id", F.col("doc_id").cast("long"))
-    routed = stage(_join_neighbours(_routed_runs(rows.select("doc_id", "text"), window, most_holders)), "repeat-routes")
+    runs = _routed_runs(rows.select("doc_id", "text"), window, limits.holders)
+    routed = stage(_join_neighbours(runs), "repeat-routes")
     passages = stage(_passages(rows, routed, window), "repeat-passages")
-    thinned = _thin_out(passages.where("crowded"), window, most_holders * _DISTINCT_PASSAGES_PER_HOLDER)
-    shards = passages.where(~F.col("crowded")).drop("crowded").unionByName(thinned)
-    firsts = map_groups(shards, "route", partial(_first_windows, window=window), _RANGE, _SHARD_BYTES)
+    thinned = _thin_out(passages.where("crowded"), window, limits.passages)
+    shards = reduce(DataFrame.unionByName, thinned, passages.where(~F.col("crowded")).drop("crowded"))
+    firsts = map_groups(shards, "route", partial(_first_windows, window=window), _RANGE)
 
     @F.arrow_udf(_CUT)
     def cut_out(texts: pa.Array, edges: pa.Array) -> pa.Array:
@@ -145,26 +152,49 @@ def _passages(texts: DataFrame, routed: DataFrame, window: int) -> DataFrame:
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            encoded, runs = utf8(batch["text"]), pa.RecordBatch.from_struct_array(batch["runs"].flatten())
-            numbers = batch["runs"].value_parent_indices()
-            places = zip(*(column.to_numpy().tolist() for column in (numbers, runs["start"], runs["windows"])))
-            passages = [encoded[number][start : start + windows + window - 1] for number, start, windows in places]
+            runs = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
+            numbers, lengths = batch["runs"].value_parent_indices().to_numpy(), runs["windows"].to_numpy() + window - 1
+            passages = _covered_bytes(batch["text"], numbers, runs["start"].to_numpy(), lengths)
             runs = runs.drop_columns("windows").append_column("doc_id", batch["doc_id"].take(numbers))
-            yield runs.append_column("passage", pa.array(passages, pa.binary()))
+            yield runs.append_column("passage", passages)
 
     holders = texts.select("doc_id", "text").join(per_document, "doc_id")
     return holders.mapInArrow(cut_passages, "start int, route bigint, crowded boolean, doc_id bigint, passage binary")
 
 
-def _thin_out(passages: DataFrame, window: int, most_passages: int) -> DataFrame:
+def _thin_out(passages: DataFrame, window: int, most_passages: int) -> Iterator[DataFrame]:
     """Passages that hold the same first occurrences as the given ones, at most ``most_passages`` per route."""
-    distinct = stage(_earliest_copies(passages), "repeat-distinct")
-    overfull = distinct.groupBy("route").agg(F.count("*").alias("passages")).where(F.col("passages") > most_passages)
-    shifts = F.explode(F.sequence(F.lit(0), F.length("passage") - window)).alias("shift")
-    single = F.col("passage").substr(F.col("shift") + 1, F.lit(window))
-    singles = distinct.join(overfull, "route", "left_semi").select("*", shifts)
-    singles = singles.withColumns({"route": F.xxhash64(single), "start": F.expr("start + shift"), "passage": single})
-    return distinct.join(overfull, "route", "left_anti").unionByName(_earliest_copies(singles))
+    for stride in _FINER_STRIDES:
+        distinct = stage(_earliest_copies(passages), "repeat-distinct")
+        overfull = Lookup(distinct.groupBy("route").count().where(F.col("count") > most_passages), ["route"])
+        if overfull.table.isEmpty():
+            yield distinct
+            return
+        yield overfull.join(distinct, "left_anti")
+        passages = _cut_finer(overfull.join(distinct, "left_semi"), window, stride)
+    yield _earliest_copies(passages)
+
+
+def _cut_finer(passages: DataFrame, window: int, stride: int) -> DataFrame:
+    def cut_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, PORTION_BYTES * stride // window):
+            runs = cores.keyed_runs(batch["text"], window, stride)
+            yield pa.record_batch(
+                {
+                    "route": runs.keys.view(np.int64),
+                    "passage": _covered_bytes(batch["text"], runs.text_numbers, runs.starts, runs.windows + window - 1),
+                    "doc_id": batch["doc_id"].take(runs.text_numbers),
+                    "start": batch["start"].to_numpy()[runs.text_numbers] + runs.starts.astype(np.int32),
+                }
+            )
+
+    texts = passages.withColumnRenamed("passage", "text")
+    return texts.mapInArrow(cut_again, "route bigint, passage binary, doc_id bigint, start int")
+
+
+def _covered_bytes(texts: pa.Array, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    encoded, places = utf8(texts), zip(numbers.tolist(), starts.tolist(), lengths.tolist())
+    return pa.array([encoded[number][start : start + length] for number, start, length in places], pa.binary())
 
 
 def _earliest_copies(passages: DataFrame) -> DataFrame:

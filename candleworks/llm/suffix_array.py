@@ -3,12 +3,14 @@ Manzini and Puglisi, 2009), with each scan done a stretch at a time so that NumP
 
 import numpy as np
 
-from candleworks.llm.tasks import offsets_of, ranges
+from candleworks.llm.tasks import offsets_of, ranges, run_bounds
 from candleworks.llm.words import eight_bytes
 
 # A slot that an earlier part of the scan has yet to fill. Slots to be skipped hold suffix 0, which induces nothing.
 _PENDING = -1
 
+_LEAST_REACH = 1024
+_EDGE = np.ones(1, bool)
 _WORDS_COMPARED_AT_ONCE = 1 << 16
 
 
@@ -43,10 +45,11 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     if counts.max() == 1:
         return np.argsort(symbols).astype(np.int32)
     symbols = symbols.astype(np.min_scalar_type(len(counts) - 1))
-    smaller = _classify(symbols)
+    runs = run_bounds(symbols)
+    smaller = _classify(symbols, runs)
     is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
     leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
-    induction = _Induction(symbols, smaller, counts)
+    induction = _Induction(symbols, smaller, counts, runs)
 
     roughly = induction.sort_from(leftmost[np.argsort(symbols[leftmost], kind="stable")])
     by_substring = (np.cumsum(is_leftmost, dtype=np.int32) - 1).take(roughly[is_leftmost.take(roughly)])
@@ -54,11 +57,10 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     return induction.sort_from(leftmost.take(_sort_suffixes(names)))
 
 
-def _classify(symbols: np.ndarray) -> np.ndarray:
+def _classify(symbols: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one. A run of equal symbols takes the type of its end."""
-    run_ends = np.flatnonzero(np.append(symbols[:-1] != symbols[1:], True))
     rises = np.append(symbols[:-1] < symbols[1:], True)
-    return np.repeat(rises[run_ends], np.diff(run_ends, prepend=-1))
+    return np.repeat(rises[runs[1:] - 1], np.diff(runs))
 
 
 def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -81,51 +83,63 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarra
 class _Induction:
     """Sorts all suffixes from the leftmost-smaller ones: larger types in a forward scan, smaller ones backwards."""
 
-    def __init__(self, symbols: np.ndarray, smaller: np.ndarray, counts: np.ndarray):
+    def __init__(self, symbols: np.ndarray, smaller: np.ndarray, counts: np.ndarray, runs: np.ndarray):
         self.symbols, self.bucket_ends, self.counts = symbols, np.cumsum(counts), counts
+        self.run_starts = runs[:-1].astype(np.int32).repeat(np.diff(runs))
         smaller_counts = np.bincount(symbols[smaller], minlength=len(counts))
         slot_counts = np.column_stack([counts - smaller_counts, smaller_counts]).ravel()
         self.larger_slots = np.repeat(np.tile(np.array([_PENDING, 0], np.int32), len(counts)), slot_counts)
-        # The bucket into which each suffix puts its left neighbour in either scan, or zero for none.
+        # The other bucket into which each suffix puts its left neighbour in either scan, or zero for none.
+        neighbours = symbols[:-1] * (symbols[:-1] != symbols[1:])
         self.forward, self.backward = np.zeros_like(symbols), np.zeros_like(symbols)
-        self.forward[1:] = symbols[:-1] * ~smaller[:-1]
-        self.backward[1:] = symbols[:-1] * smaller[:-1]
+        self.forward[1:], self.backward[1:] = neighbours * ~smaller[:-1], neighbours * smaller[:-1]
 
     def sort_from(self, seeds: np.ndarray) -> np.ndarray:
         """``seeds`` are sorted at least by their first symbol."""
         order, firsts = self.larger_slots.copy(), self.symbols.take(seeds)
         seed_ends = np.cumsum(np.bincount(firsts, minlength=len(self.counts)))
         order[(self.bucket_ends - seed_ends).take(firsts) + np.arange(len(seeds))] = seeds
-        _scan(order, self.forward, self.bucket_ends - self.counts)
+        self._scan(order, self.forward, self.bucket_ends - self.counts)
         order = np.where(self.larger_slots == _PENDING, order, _PENDING)[::-1].copy()
         order[-1] = len(order) - 1
-        _scan(order, self.backward, len(order) - self.bucket_ends)
+        self._scan(order, self.backward, len(order) - self.bucket_ends)
         return order[::-1].copy()
 
-
-def _scan(order: np.ndarray, bucket_of_neighbour: np.ndarray, heads: np.ndarray) -> None:
-    """Read ``order`` from the left and append each suffix's left neighbour to its bucket, further right.
-
-    All suffixes up to the next pending slot are final, so they are handled together.
-    """
-    done, reach = 0, 64
-    while done < len(order):
-        stretch = order[done : done + reach]
-        stop = stretch.argmin()
-        if stretch[stop] == _PENDING:
-            stretch = stretch[:stop]
-        done, reach = done + len(stretch), 2 * len(stretch) + 1024
-        buckets = bucket_of_neighbour.take(stretch)
-        inducing = buckets.astype(bool).nonzero()[0]
-        if not len(inducing):
-            continue
-        inducing = inducing.take(buckets.take(inducing).argsort(kind="stable"))
-        buckets = buckets.take(inducing)
-        bounds = np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]).nonzero()[0]
-        filled, sizes = buckets.take(bounds[:-1]).astype(np.intp), bounds[1:] - bounds[:-1]
-        firsts = heads.take(filled)
-        order[(firsts - bounds[:-1]).repeat(sizes) + np.arange(len(inducing))] = stretch.take(inducing) - 1
-        heads[filled] = firsts + sizes
+    def _scan(self, order: np.ndarray, bucket_of_neighbour: np.ndarray, bucket_starts: np.ndarray) -> None:
+        """Read ``order`` from the left and append each suffix's left neighbour to its bucket, further right.
+
+        All suffixes up to the next pending slot are final, so they are handled together.
+        """
+        heads, done, reach = bucket_starts.copy(), 0, 0
+        while done < len(order):
+            if order[done] == _PENDING:
+                self._unroll_runs(order, bucket_starts[self.symbols[order[done - 1]]], done)
+            stretch = order[done : done + reach + _LEAST_REACH]
+            stop = stretch.argmin()
+            if stretch[stop] == _PENDING:
+                stretch = stretch[:stop]
+            done, reach = done + len(stretch), 2 * len(stretch)
+            buckets = bucket_of_neighbour.take(stretch)
+            inducing = buckets.astype(bool).nonzero()[0]
+            if not len(inducing):
+                continue
+            inducing = inducing.take(buckets.take(inducing).argsort(kind="stable"))
+            buckets = buckets.take(inducing)
+            bounds = np.concatenate([_EDGE, buckets[1:] != buckets[:-1], _EDGE]).nonzero()[0]
+            filled, sizes = buckets.take(bounds[:-1]).astype(np.intp), bounds[1:] - bounds[:-1]
+            firsts = heads.take(filled)
+            order[(firsts - bounds[:-1]).repeat(sizes) + np.arange(len(inducing))] = stretch.take(inducing) - 1
+            heads[filled] = firsts + sizes
+
+    def _unroll_runs(self, order: np.ndarray, first: int, pending: int) -> None:
+        """Fill the rest of a bucket that so far holds the ends of its runs, going back through all runs in step.
+
+        Induced one by one, periodic text would take a step of the scan for every period.
+        """
+        ends = order[first:pending]
+        lengths = ends - self.run_starts.take(ends)
+        back = ranges(1, lengths)
+        order[pending : pending + len(back)] = (ends.repeat(lengths) - back)[back.argsort(kind="stable")]
 
 
 def _match_lengths(data: bytes, one: np.ndarray, other: np.ndarray) -> np.ndarray:

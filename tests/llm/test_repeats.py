@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candleworks.llm import cores, queries
-from candleworks.llm.repeats import remove_repeats, repeated_spans
+from candleworks.llm.repeats import RouteLimits, remove_repeats, repeated_spans
 from candleworks.llm.suffix_array import permuted_common_prefixes, suffix_array
 from candleworks.llm.tables import read_table
 from tests.llm import corpora
@@ -41,6 +41,7 @@ def varied_texts() -> list[str | None]:
     found += [corpora.words(rng, rng.randrange(9), 3) + passage + corpora.words(rng, 9, 3) for _ in range(120)]
     found += [corpora.words(rng, 12) * 9, ["ab"] * 3000, ["once"] * 23, corpora.words(rng, 12_000), *[passage] * 40]
     texts = [*map(" ".join, found), *corpora.ODD_TEXTS, *corpora.ODD_TEXTS, "y" * 99, "y" * 100, "y" * 101]
+    texts += [f"{number:03d}{seam[130:270]}{number:03d}" for number in range(100)]
     rng.shuffle(texts)
     return [*texts, seam[:60], seam[60:120], seam]
 
@@ -56,11 +57,12 @@ def test_suffixes_are_sorted_and_common_prefixes_exact(unit, times):
     assert permuted_common_prefixes(data, suffixes)[suffixes].tolist() == expected
 
 
-def test_every_window_is_in_one_run_and_equal_windows_share_their_key():
+@pytest.mark.parametrize("stride", [None, 8, 1])
+def test_every_window_is_in_one_run_and_equal_windows_share_their_key(stride):
     texts = varied_texts()
     encoded = [(text or "").encode() for text in texts]
     keys, places = defaultdict(set), []
-    for key, number, first, count in zip(*cores.keyed_runs(pa.array(texts), 100)):
+    for key, number, first, count in zip(*cores.keyed_runs(pa.array(texts), 100, stride)):
         for start in range(first, first + count):
             keys[encoded[number][start : start + 100]].add(key)
             places.append((number, start))
@@ -68,11 +70,11 @@ def test_every_window_is_in_one_run_and_equal_windows_share_their_key():
     assert {len(of_window) for of_window in keys.values()} == {1}
 
 
-@pytest.mark.parametrize("window, most_holders", [(100, 128), (100, 1), (17, 4)])
-def test_spans_are_those_of_remembering_every_window(spark, window, most_holders):
+@pytest.mark.parametrize("window, limits", [(100, RouteLimits()), (100, RouteLimits(1, 32)), (17, RouteLimits(4, 8))])
+def test_spans_are_those_of_remembering_every_window(spark, window, limits):
     texts = varied_texts()
     rows = corpora.with_clashing_columns(corpora.documents(spark, texts))
-    assert rows_of(repeated_spans(rows, window, most_holders)) == by_remembering(texts, window)
+    assert rows_of(repeated_spans(rows, window, limits)) == by_remembering(texts, window)
 
 
 def test_the_query_digests_what_is_left_of_the_sample(spark, sample_dir):
