@@ -1,14 +1,14 @@
 """A class-based bigram language model: P(word | last word) = P(class | last class) * P(word | class).
 
-All counts cover the whole training corpus. The exchange algorithm moves *units* between classes: each frequent word
-is a unit, and the other words, unknown ones included, are tied into units by their last bytes. Their table of pairs
-thus has a fixed size. The vocabulary has no bound: it stays a table, of which only the head is broadcast, and every
-word keeps its own exact count for its emission probability.
+All counts cover the whole training corpus, and the exchange algorithm places every word by its own contexts (see
+``word_classes``). It starts from a clustering of *units*: each frequent word is one, and the other words are tied
+by their last bytes. An unknown word takes the class in which most words of its unit end up. The vocabulary has no
+bound: it stays a table, of which only the head is broadcast, and every word keeps its own class and exact count.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm import exchange
+from candleworks.llm import exchange, word_classes
 from candleworks.llm.tables import least_count_of_top, stage, texts_by_id
-from candleworks.llm.tasks import Shared, list_array, offsets_of, text_batches
+from candleworks.llm.tasks import Shared, list_array, offsets_of, portions, text_batches
 from candleworks.llm.words import Words
 from candleworks.operators.skew import lookup_join
 
@@ -34,10 +34,11 @@ _PORTION_BYTES = 4 << 20
 _TASKS_PER_MERGE = 1024
 
 _PAIRS = "unit int, followers array<int>, counts array<bigint>"
-_PARTIAL_SCORES = (
-    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double,"
-    " others array<struct<word: binary, as_unknown: double>>"
+_HEAD_SUMS = (
+    "doc_id bigint, n_known bigint, log_counts double, emissions double, classes binary,"
+    " others array<struct<word: binary, place: int>>"
 )
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double"
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,10 @@ class Probabilities:
 
     units: Units
     head_counts: np.ndarray
+    head_classes: np.ndarray
     texts: int
-    classes: np.ndarray
+    # The class of an unknown word, by its unit.
+    unit_classes: np.ndarray
     transitions: np.ndarray
     # An emission is a word's discounted count, or the class's ``unknown`` count, over the class's ``tokens``.
     unknown: np.ndarray
@@ -77,7 +80,7 @@ class Probabilities:
 @dataclass(frozen=True)
 class ClassModel:
     probabilities: Probabilities
-    # The ``word`` and ``count`` of every word beyond the head.
+    # The ``word``, ``count`` and ``word_class`` of every word beyond the head.
     tail: DataFrame
     train_tokens: int
     distinct_tokens: int
@@ -87,7 +90,8 @@ def train(
     documents: DataFrame, classes: int = 48, frequent_words: int = 1024, endings: int = 1024, head_words: int = 1 << 18
 ) -> ClassModel:
     """Learn from the ``text`` of every row. Words are split at ASCII white space with A-Z lower-cased, and each
-    text, also a null or empty one, closes with an end token. ``head_words`` bounds the broadcast, not the model."""
+    text, also a null or empty one, closes with an end token. ``head_words`` bounds the broadcast, not the model,
+    and ``frequent_words`` and ``endings`` shape only the first classes and those of unknown words."""
     if classes < 2 or head_words < frequent_words:
         raise ValueError("a model needs two classes or more, and a head that holds the frequent words")
     texts = documents.select("text")
@@ -98,21 +102,23 @@ def train(
         (F.length("word") <= _LONGEST_HEAD_WORD) & (F.col("count") >= least_count_of_top(short, most_words))
         for most_words in (frequent_words, head_words)
     )
-    head = vocabulary.where(in_head).select("word", "count", frequent.alias("frequent")).toArrow()
-    head = head.sort_by([("count", "descending"), ("word", "ascending")])
+    top = _by_count(vocabulary.where(frequent))
 
     by_ending = vocabulary.where(~frequent).groupBy("ending")
     tied = by_ending.agg(F.sum("count").alias("tokens"), F.count("*").alias("words"))
     common = tied.orderBy(F.desc("tokens"), "ending").limit(endings).toArrow()
-    units = Units(head["word"].combine_chunks(), len(head.filter(head["frequent"])), common["ending"].combine_chunks())
-    distinct_words = vocabulary.count()
-    words_per_unit = np.concatenate([[0], np.ones(units.frequent_words), common["words"].to_numpy(), [0]])
-    words_per_unit[-1] = distinct_words - words_per_unit.sum()
+    units = Units(top["word"].combine_chunks(), len(top), common["ending"].combine_chunks())
 
-    pairs = _unit_pairs(texts, units)
-    probabilities = _estimate(units, head["count"].to_numpy(), pairs, words_per_unit, classes)
-    tail = vocabulary.where(~in_head).select("word", "count")
-    return ClassModel(probabilities, tail, int(pairs.sum()), distinct_words + bool(pairs.any()))
+    start = stage(_dealt_out(vocabulary, units, exchange.cluster(_unit_pairs(texts, units), classes)), "first-classes")
+    found, between = word_classes.cluster(texts, start, classes)
+    placed = stage(start.drop("word_class").join(found.hint("merge"), "key").drop("key"), "classed-vocabulary")
+    members = np.zeros((len(units), classes))
+    for unit, word_class, words in placed.groupBy("unit", "word_class").count().collect():
+        members[unit, word_class] = words
+
+    probabilities = _estimate(units, _by_count(placed.where(in_head)), between, members)
+    tail = placed.where(~in_head).select("word", "count", "word_class")
+    return ClassModel(probabilities, tail, int(between.sum()), int(members.sum()) + bool(between.any()))
 
 
 def score(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -124,27 +130,43 @@ def score(documents: DataFrame, model: ClassModel) -> DataFrame:
     """
     shared = Shared(documents.sparkSession, model.probabilities)
 
-    def score_with_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probabilities = shared.load()
         for batch in text_batches(batches, _PORTION_BYTES):
-            yield _partial_scores(batch, probabilities)
+            yield _head_sums(batch, probabilities)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probabilities = shared.load()
+        for batch in batches:
+            for portion in portions(batch["classes"]):
+                yield _scores(batch[portion], probabilities)
 
-    partial = stage(texts_by_id(documents).mapInArrow(score_with_head, _PARTIAL_SCORES), "partial-scores")
+    partial = stage(texts_by_id(documents).mapInArrow(look_up_head, _HEAD_SUMS), "partial-scores")
     known = lookup_join(partial.select("doc_id", F.inline("others")), model.tail, ["word"])
-    corrections = known.select(
-        "doc_id",
-        F.lit(0).alias("n_tokens"),
-        F.lit(1).alias("n_known"),
-        F.log10(F.col("count") + 1).alias("log_counts"),
-        (F.log10(F.col("count") - DISCOUNT) - F.col("as_unknown")).alias("score"),
-    )
-    parts = partial.drop("others").unionByName(corrections)
-    totals = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in corrections.columns[1:]))
+    in_tail = known.groupBy("doc_id").agg(F.collect_list(F.struct("place", "word_class", "count")).alias("in_tail"))
+    totals = partial.drop("others").join(in_tail.hint("merge"), "doc_id", "left").mapInArrow(add_up, _SCORES)
     base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(model.train_tokens + model.distinct_tokens + 1))
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return totals.withColumns({"perplexity": perplexity, "base_score": base}).drop("log_counts")
 
 
+def _by_count(words: DataFrame) -> pa.Table:
+    return words.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+
+
+def _dealt_out(vocabulary: DataFrame, units: Units, unit_classes: np.ndarray) -> DataFrame:
+    """Each word with its hash, its unit and that unit's class."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words.of(batch["word"])
+            unit = units.of(words, units.ranks(batch["word"])).astype(np.int64)
+            added = {"key": words.hashes().view(np.int64), "unit": unit, "word_class": unit_classes[unit]}
+            yield pa.record_batch({"word": batch["word"], "count": batch["count"], **added})
+
+    return vocabulary.mapInArrow(deal, "word binary, count bigint, key bigint, unit bigint, word_class bigint")
+
+
 def _endings(words: Words) -> pa.Array:
     return pa.array(words.tails(_ENDING_BYTES).view(np.int64))
 
@@ -199,47 +221,74 @@ def _add_rows(rows: Mapping[int, np.ndarray] | np.ndarray, batch: pa.RecordBatch
         rows[unit][followers.values.to_numpy()] += counts.values.to_numpy()
 
 
-def _estimate(
-    units: Units, head_counts: np.ndarray, pairs: np.ndarray, words_per_unit: np.ndarray, class_count: int
-) -> Probabilities:
-    classes = exchange.cluster(pairs, class_count)
-    between = exchange.class_pairs(pairs, classes, class_count)
+def _estimate(units: Units, head: pa.Table, between: np.ndarray, members: np.ndarray) -> Probabilities:
+    """``members`` counts the distinct words of each unit in each class."""
+    class_count, kind = len(between), np.min_scalar_type(len(between))
+    # A unit without words follows the vocabulary as a whole.
+    votes = np.where(members.any(axis=1, keepdims=True), members, members.sum(axis=0))
     tokens = between.sum(axis=1)
     drawn = between + _PRIOR_TOKENS * class_count * (tokens + 1) / (tokens + 1).sum()
     # One spare token per class keeps unknown words possible everywhere. The end token has its class to itself.
     emitted = np.append(1, tokens[1:] + 1)
     return Probabilities(
-        units,
-        head_counts,
+        replace(units, head=head["word"].combine_chunks()),
+        head_counts=head["count"].to_numpy(),
+        head_classes=head["word_class"].to_numpy().astype(kind),
         texts=int(tokens[0]),
-        classes=classes,
+        unit_classes=(1 + votes[:, 1:].argmax(axis=1)).astype(kind),
         transitions=np.log10(drawn / drawn.sum(axis=1, keepdims=True)),
-        unknown=np.log10(DISCOUNT * np.bincount(classes, words_per_unit, class_count) + 1),
+        unknown=np.log10(DISCOUNT * members.sum(axis=0) + 1),
         tokens=np.log10(emitted),
     )
 
 
-def _partial_scores(batch: pa.RecordBatch, model: Probabilities) -> pa.RecordBatch:
-    """Scores as if all words beyond the head were unknown, and those ``others`` for a join to correct."""
+def _head_sums(batch: pa.RecordBatch, model: Probabilities) -> pa.RecordBatch:
+    """Each token's class as if all words beyond the head were unknown, and those ``others`` for a join to correct.
+
+    ``emissions`` is what the words of the head add over unknown words of the same classes.
+    """
     words = Words.of(batch["text"])
     spelled, numbers, size = words.spelled(), words.text_numbers, batch.num_rows
     ranks = model.units.ranks(spelled)
-    word_classes, in_head = model.classes[model.units.of(words, ranks)], ranks >= 0
-    counts = model.head_counts[ranks[in_head]]
-    numerators = model.unknown[word_classes]
-    numerators[in_head] = np.log10(counts - DISCOUNT)
+    classes, in_head = model.unit_classes[model.units.of(words, ranks)], ranks >= 0
+    classes[in_head], counts = model.head_classes[ranks[in_head]], model.head_counts[ranks[in_head]]
+    emissions = np.log10(counts - DISCOUNT) - model.unknown[classes[in_head]]
 
-    token_classes = np.insert(word_classes, words.offsets[1:], 0)
-    steps = (model.transitions - model.tokens)[np.roll(token_classes, 1), token_classes]
+    by_text = np.split(np.insert(classes, words.offsets[1:], 0), offsets_of(words.counts + 1)[1:-1])
     beyond = np.flatnonzero(~in_head)
-    others = pa.StructArray.from_arrays([spelled.take(beyond), numerators[beyond]], ["word", "as_unknown"])
+    places = (beyond - words.offsets[numbers[beyond]]).astype(np.int32)
+    others = pa.StructArray.from_arrays([spelled.take(beyond), places], ["word", "place"])
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
-            "n_tokens": words.counts + 1,
             "n_known": np.bincount(numbers[in_head], minlength=size) + (model.texts > 0),
             "log_counts": np.bincount(numbers[in_head], np.log10(counts + 1), size) + np.log10(model.texts + 1),
-            "score": np.add.reduceat(steps, offsets_of(words.counts + 1)[:-1]) + np.bincount(numbers, numerators, size),
+            "emissions": np.bincount(numbers[in_head], emissions, size).astype(float),
+            "classes": pa.array([of_text.tobytes() for of_text in by_text], pa.binary()),
             "others": list_array(np.searchsorted(beyond, words.offsets), others),
         }
     )
+
+
+def _scores(batch: pa.RecordBatch, model: Probabilities) -> pa.RecordBatch:
+    """Put the words ``in_tail`` into their own classes, and add up each text."""
+    kind, size = model.unit_classes.dtype, batch.num_rows
+    classes = np.frombuffer(b"".join(batch["classes"].to_pylist()), kind).copy()
+    offsets = offsets_of(pc.binary_length(batch["classes"]).to_numpy() // kind.itemsize)
+    found = pc.list_value_length(batch["in_tail"]).fill_null(0).to_numpy()
+    places, own_classes, counts = (column.to_numpy() for column in batch["in_tail"].flatten().flatten())
+    places = places + np.repeat(offsets[:-1], found)
+    classes[places] = own_classes
+
+    steps = (model.transitions + model.unknown - model.tokens)[np.roll(classes, 1), classes]
+    steps[places] += np.log10(counts - DISCOUNT) - model.unknown[own_classes]
+    log_counts = np.bincount(places, np.log10(counts + 1), len(classes))
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"],
+            "n_tokens": np.diff(offsets),
+            "n_known": batch["n_known"].to_numpy() + found,
+            "log_counts": batch["log_counts"].to_numpy() + np.add.reduceat(log_counts, offsets[:size]),
+            "score": batch["emissions"].to_numpy() + np.add.reduceat(steps, offsets[:size]),
+        }
+    )

@@ -3,12 +3,16 @@
 import numpy as np
 
 # A sweep that gains less than this many nats per token is the last.
-_LEAST_GAIN = 2e-4
+LEAST_GAIN = 2e-4
 
 
 def log_likelihood(pairs: np.ndarray, classes: np.ndarray, class_count: int) -> float:
     """The part of the training text's log-likelihood that depends on the classes."""
-    between = class_pairs(pairs, classes, class_count)
+    return class_likelihood(class_pairs(pairs, classes, class_count))
+
+
+def class_likelihood(between: np.ndarray) -> float:
+    """The same, from how often each class follows each other one."""
     return _x_log_x(between).sum() - 2 * _x_log_x(between.sum(axis=1)).sum()
 
 
@@ -31,10 +35,52 @@ def cluster(pairs: np.ndarray, class_count: int) -> np.ndarray:
     between = class_pairs(pairs, classes, class_count)
     while True:
         gained = sum(_move(unit, pairs, classes, between) for unit in by_frequency[totals[by_frequency] > 0])
-        if gained <= _LEAST_GAIN * totals.sum():
+        if gained <= LEAST_GAIN * totals.sum():
             return classes
 
 
+def best_moves(contexts: np.ndarray, classes: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best class of each word, and the exact gain if that word alone moves there. Class 0 stays as it is.
+
+    A word's row of ``contexts`` counts by class the other words after it, then those before it, and last its repeats.
+    """
+    size, every, sizes = len(between), np.arange(len(classes)), between.sum(axis=1)
+    after, before, repeats = contexts[:, :size], contexts[:, size:-1], contexts[:, -1]
+    totals, sides, within = after.sum(axis=1) + repeats, np.vstack([between.T, between]), between.diagonal()
+
+    # Most words have the same few small counts, so each distinct term is computed once.
+    distinct, numbers = np.unique(totals, return_inverse=True)
+    gains = (-2 * _growth(sizes, distinct[:, None]))[numbers]
+    filled = contexts > 0
+    words, columns = np.nonzero(filled[:, :-1])
+    counts = contexts[words, columns]
+    distinct, numbers = np.unique(counts.astype(np.int64) * len(sides) + columns, return_inverse=True)
+    terms = _growth(sides[distinct % len(sides)], (distinct // len(sides))[:, None])
+    lengths = np.bincount(words, minlength=len(classes))
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        gains[alike] += terms[numbers[starts[alike] + np.arange(length)[:, None]]].sum(axis=0)
+
+    # Set right the cells that a move changes twice: between the old class and the new, and within the new.
+    follows, leads = filled[:, :size], filled[:, size:-1]
+    for matrix, coming, going, has_going in ((between, after, before, leads), (between.T, before, after, follows)):
+        word, new = np.nonzero(has_going & (coming[every, classes] > 0)[:, None])
+        cell, added = matrix[new, classes[word]], coming[word, classes[word]]
+        gains[word, new] += _growth(cell - going[word, new], added) - _growth(cell, added)
+    word, new = np.nonzero(follows & leads | filled[:, -1:])
+    cell, one, other = within[new], after[word, new], before[word, new]
+    gains[word, new] += _growth(cell, one + other + repeats[word]) - _growth(cell, one) - _growth(cell, other)
+
+    old = classes[words]
+    leaving = _growth(within[classes], -after[every, classes] - before[every, classes] - repeats)
+    leaving += np.bincount(words, _growth(sides[columns, old], -counts) * (columns % size != old), len(classes))
+    gains += (leaving - 2 * _growth(sizes[classes], -totals))[:, None]
+    gains[every, classes] = gains[:, 0] = gains[classes == 0] = 0
+    best = gains.argmax(axis=1)
+    return np.where(best > 0, best, classes), gains[every, best]
+
+
 def _move(unit: int, pairs: np.ndarray, classes: np.ndarray, between: np.ndarray) -> float:
     """Put ``unit`` into its best class, update ``classes`` and ``between``, and return the gain."""
     old, repeats = classes[unit], pairs[unit, unit]
@@ -52,10 +98,16 @@ def _move(unit: int, pairs: np.ndarray, classes: np.ndarray, between: np.ndarray
     changes = _x_log_x(between + after) - now + (_x_log_x(between + before[:, None]) - now).T
     np.fill_diagonal(changes, _x_log_x(within + after + before + repeats) - now.diagonal())
     gains = changes.sum(axis=1) - 2 * (_x_log_x(sizes + after.sum() + repeats) - _x_log_x(sizes))
-    classes[unit] = new = 1 + gains[1:].argmax()
+    best = 1 + gains[1:].argmax()
+    # On a tie a unit stays. Merging for nothing would hide a difference from the words that are placed later.
+    classes[unit] = new = old if np.isclose(gains[best], gains[old], rtol=1e-12) else best
     add_to(new, 1)
     return gains[new] - gains[old]
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -44,6 +44,31 @@ def test_exchange_finds_planted_classes_and_leaves_no_move_that_gains():
     assert best == exchange.log_likelihood(pairs, classes, 4)
 
 
+def test_the_best_move_of_each_word_is_that_found_by_trying_all():
+    rng = np.random.default_rng(3)
+    pairs = np.zeros((40, 40))
+    tokens = rng.zipf(1.3, 600) % 40
+    np.add.at(pairs, (np.roll(tokens, 1), tokens), 1)
+    classes, others = np.append(0, rng.integers(1, 5, 39)), pairs - np.diag(pairs.diagonal())
+    contexts = np.column_stack([others @ np.eye(5)[classes], others.T @ np.eye(5)[classes], pairs.diagonal()])
+    best, gains = exchange.best_moves(contexts, classes, exchange.class_pairs(pairs, classes, 5))
+    assert (best[0], gains[0]) == (0, 0)
+    for word in range(1, 40):
+        tried = [exchange.log_likelihood(pairs, np.where(np.arange(40) == word, new, classes), 5) for new in range(5)]
+        assert tried[best[word]] == pytest.approx(max(tried[1:]))
+        assert gains[word] == pytest.approx(max(tried[1:]) - tried[classes[word]], abs=1e-8)
+
+
+def test_rare_words_with_one_ending_are_told_apart_by_their_contexts(spark):
+    """In this made-up language each of two articles has nouns of its own, and all nouns end alike."""
+    right = [f"{('la', 'el')[number % 2]} n{number}ion" for number in range(60)]
+    wrong = [f"{('el', 'la')[number % 2]} n{number}ion" for number in range(60)]
+    model = class_lm.train(corpora.documents(spark, right * 20), classes=5, frequent_words=2, endings=1, head_words=2)
+    scored = class_lm.score(corpora.documents(spark, right + wrong), model)
+    scores = np.array([score for _, score in rows_of(scored, "doc_id", "score")])
+    assert (scores[:60] > scores[60:] + 1).all()
+
+
 def test_word_order_matters_and_the_size_of_the_head_does_not(spark):
     rng = random.Random(9)
     training, unseen = [*sentences(rng, 1500), *corpora.ODD_TEXTS], sentences(rng, 20)
