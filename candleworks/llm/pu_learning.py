@@ -16,11 +16,15 @@ _MOMENTUM = 0.9
 
 @dataclass(frozen=True)
 class Examples:
-    """A sparse matrix of counts: each ``i`` is one occurrence of feature ``features[i]`` in example ``rows[i]``."""
+    """A sparse matrix of counts: each ``i`` is one occurrence of feature ``features[i]`` in example ``rows[i]``.
+
+    ``shares`` sum to 1 and say how much of all text each example stands for; by default all stand for as much.
+    """
 
     rows: np.ndarray
     features: np.ndarray
     count: int
+    shares: np.ndarray | None = None
 
     def margins(self, weights: np.ndarray, bias: float) -> np.ndarray:
         return bias + np.bincount(self.rows, weights[self.features], self.count)
@@ -28,8 +32,9 @@ class Examples:
     def mean_score(self, weights: np.ndarray, bias: float) -> tuple[float, np.ndarray]:
         """The mean of the examples' scores, which is their sigmoid loss as negatives, and its gradient."""
         scores = sigmoid(self.margins(weights, bias))
-        slopes = scores * (1 - scores) / self.count
-        return scores.mean(), np.bincount(self.features, slopes[self.rows], len(weights))
+        weighted = scores / self.count if self.shares is None else scores * self.shares
+        slopes = weighted * (1 - scores)
+        return weighted.sum(), np.bincount(self.features, slopes[self.rows], len(weights))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -1,13 +1,13 @@
 """Scoring toxicity from confirmed toxic documents and unlabelled text alone (see ``pu_learning``).
 
 The features are counts of words and of word stems, so an insult is not diluted in a long text. Spark first screens
-all features for those that are significantly more common among the confirmed documents; only these reach the
-classifier, which keeps long clean texts from piling up chance evidence.
+all features for those that are significantly more common among the confirmed documents than in the whole corpus;
+only these reach the classifier, which keeps long clean texts from piling up chance evidence.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from candleworks.llm import pu_learning
 from candleworks.llm.pu_learning import Examples
-from candleworks.llm.tables import bounded_sample, sampled_texts, stage
-from candleworks.llm.tasks import KeyIndex, list_array, text_batches, text_function
+from candleworks.llm.tables import bounded_sample, sampled_texts, stage, texts_by_id
+from candleworks.llm.tasks import KeyIndex, Shared, list_array, text_batches, text_function
 from candleworks.llm.words import PUNCTUATION, Words, mix
+from candleworks.operators.skew import Lookup
 
 THRESHOLD = 0.7
 
@@ -36,6 +37,8 @@ _BIAS = -5.0
 # Chance evidence grows with a text. Within these numbers of words, the odds are divided by its length over the usual.
 _SHORT_TEXT, _USUAL_TEXT, _LONG_TEXT = 40, 600, 1600
 
+_HOLDERS = "key bigint, holders bigint"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -60,39 +63,38 @@ class ToxicityModel:
 
 
 def train(
-    documents: DataFrame,
-    confirmed: DataFrame,
-    prior: float,
-    sample_size: int = 8192,
-    most_features: int = 2048,
-    seed: int = 0,
+    documents: DataFrame, confirmed: DataFrame, prior: float, sample_size: int = 8192, seed: int = 0
 ) -> ToxicityModel:
     """Learn from the ``documents`` whose ``doc_id`` is ``confirmed`` toxic; ``prior`` is the toxic share of all.
 
-    At most ``sample_size`` confirmed documents and as many of any kind are used, each with its whole text, and
-    copies of a text count once. Without confirmed documents the model finds nothing toxic.
+    Features come from at most ``sample_size`` confirmed documents and are counted in all documents. Their weights
+    are fitted against as many of the documents that have any, weighted to stand for the whole corpus. Copies of a text
+    count once. Without confirmed documents the model finds nothing toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior is a share between 0 and 1, got {prior}")
-    ids = documents.select("doc_id").where(F.isnotnull("doc_id"))
-    pools = {True: ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), False: ids}
-    positive, unlabelled = (
-        bounded_sample(pool, "doc_id", sample_size, seed).withColumn("confirmed", F.lit(is_confirmed))
-        for is_confirmed, pool in pools.items()
-    )
-    texts = sampled_texts(documents, positive.union(unlabelled)).select("confirmed", "text")
-    sample = stage(texts.distinct(), "toxicity-sample")
-
-    keys = _telling_features(sample, prior, most_features)
+    named = texts_by_id(documents)
+    pool = named.select("doc_id").join(confirmed.select("doc_id"), "doc_id", "left_semi")
+    chosen = sampled_texts(named, bounded_sample(pool, "doc_id", sample_size, seed))
+    positives = stage(chosen.select("text").distinct(), "toxicity-sample")
+    first_copies = named.groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    originals = Lookup(first_copies, ["doc_id"])
+    corpus, corpus_size = originals.join(named, "left_semi"), originals.table.count()
+
+    keys = _telling_features(positives, corpus, corpus_size, prior)
     model = ToxicityModel(KeyIndex(keys), np.zeros(len(keys)))
     if not len(keys):
         return model
     listed = text_function(documents.sparkSession, model.feature_lists, "array<int>")("text")
-    rows = sample.select("confirmed", F.xxhash64("text").alias("order"), listed.alias("features")).toArrow()
-    rows = rows.sort_by("order")
-    is_confirmed = rows["confirmed"].to_numpy()
-    examples = (_examples(rows["features"].filter(wanted).combine_chunks()) for wanted in (is_confirmed, ~is_confirmed))
-    return ToxicityModel(model.features, pu_learning.fit(*examples, len(keys), prior, _BIAS))
+    of_positives, of_corpus = (
+        texts.select(F.xxhash64("text").alias("order"), listed.alias("features")) for texts in (positives, corpus)
+    )
+    holders = stage(of_corpus.where(F.size("features") > 0), "toxicity-holders")
+    drawn, held = _examples(bounded_sample(holders, "order", sample_size, seed)), holders.count() / corpus_size
+    # One more example stands for all texts without a feature.
+    shares = np.append(np.full(drawn.count, held) / drawn.count, 1 - held)
+    unlabelled = replace(drawn, count=drawn.count + 1, shares=shares)
+    return ToxicityModel(model.features, pu_learning.fit(_examples(of_positives), unlabelled, len(keys), prior, _BIAS))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,30 +122,54 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(numbers), np.concatenate(keys)
 
 
-def _telling_features(sample: DataFrame, prior: float, most_features: int) -> np.ndarray:
-    """The features that most confirmed documents have beyond what the unlabelled ones lead one to expect."""
+def _holders(texts: pa.Array) -> pa.Table:
+    """Each feature's ``key``, and the number of texts that have it as ``holders``."""
+    numbers, keys = _features(Words.of(texts, PUNCTUATION))
+    held = pa.table({"key": keys.view(np.int64), "text": numbers}).group_by(["key", "text"]).aggregate([])
+    return held.group_by("key").aggregate([("text", "count")]).rename_columns(["key", "holders"])
 
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            numbers, keys = _features(Words.of(batch["text"], PUNCTUATION))
-            held = pa.table({"key": keys.view(np.int64), "text": numbers}).group_by(["key", "text"]).aggregate([])
-            held = held.append_column("confirmed", batch["confirmed"].cast(pa.int64()).take(held["text"]))
-            counted = held.group_by("key").aggregate([("confirmed", "sum"), ("confirmed", "count")])
-            yield from counted.rename_columns(["key", "confirmed", "holders"]).to_batches()
-
-    confirmed, texts = sample.agg(F.count_if("confirmed"), F.count("*")).first()
-    if confirmed in (0, texts):
+
+def _telling_features(positives: DataFrame, corpus: DataFrame, corpus_size: int, prior: float) -> np.ndarray:
+    """The features that more confirmed documents have than the corpus, which includes them, leads one to expect."""
+    confirmed = positives.count()
+    if not confirmed:
         return np.empty(0, np.uint64)
-    counted = sample.mapInArrow(count_holders, "key bigint, confirmed bigint, holders bigint")
-    totals = counted.groupBy("key").agg(F.sum("confirmed").alias("confirmed"), F.sum("holders").alias("holders"))
-    seen = F.col("confirmed")
-    expected = (F.col("holders") - seen + 1) * (confirmed / (texts - confirmed + 1))
-    is_specific = (seen > expected) & (prior * seen / expected >= _LEAST_TOXIC_SHARE)
-    evidence = F.when(is_specific, seen * F.log(seen / expected) - seen + expected).alias("evidence")
-    # More documents bring more features that pass by chance, so the bar rises with them.
-    telling = totals.select("key", evidence).where(F.col("evidence") >= math.log(1 + confirmed / 2))
-    return telling.orderBy(F.desc("evidence"), "key").limit(most_features).toArrow()["key"].to_numpy().view(np.uint64)
-
-
-def _examples(lists: pa.ListArray) -> Examples:
+
+    def is_telling(holders: str) -> Column:
+        seen, expected = F.col("seen"), (F.col(holders) + 1) * (confirmed / (corpus_size + 1))
+        is_specific = (seen > expected) & (prior * seen / expected >= _LEAST_TOXIC_SHARE)
+        # More documents bring more features that pass by chance, so the bar rises with them.
+        return is_specific & (seen * F.log(seen / expected) - seen + expected >= math.log(1 + confirmed / 2))
+
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            yield from _holders(batch["text"]).to_batches()
+
+    seen = positives.mapInArrow(count_all, _HOLDERS).groupBy("key").agg(F.sum("holders").alias("seen"))
+    # What fails even if no other document has it need not be counted.
+    candidates = stage(seen.where(is_telling("seen")), "toxicity-candidates")
+    keys = _keys(candidates)
+    shared = Shared(corpus.sparkSession, keys)
+
+    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = shared.load()
+        index, totals = KeyIndex(wanted), np.zeros(len(wanted), np.int64)
+        for batch in text_batches(batches):
+            counted = _holders(batch["text"])
+            listed, places = index.find(counted["key"].to_numpy().view(np.uint64))
+            totals[places] += counted["holders"].to_numpy()[listed]
+        yield pa.record_batch({"key": wanted[totals > 0].view(np.int64), "holders": totals[totals > 0]})
+
+    if not len(keys):
+        return keys
+    totals = corpus.select("text").mapInArrow(count_candidates, _HOLDERS).groupBy("key")
+    return _keys(candidates.join(totals.agg(F.sum("holders").alias("holders")), "key").where(is_telling("holders")))
+
+
+def _keys(features: DataFrame) -> np.ndarray:
+    return np.sort(features.select("key").toArrow()["key"].to_numpy().view(np.uint64))
+
+
+def _examples(rows: DataFrame) -> Examples:
+    lists = rows.toArrow().sort_by("order")["features"].combine_chunks()
     return Examples(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), len(lists))

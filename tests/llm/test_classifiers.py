@@ -50,6 +50,22 @@ def test_toxic_documents_that_nobody_confirmed_are_dropped_too(spark):
     assert toxicity.score(documents, model).where(F.col("score").between(0, 1)).count() == len(texts)
 
 
+def test_many_different_insults_are_found_when_one_document_in_a_thousand_is_toxic(spark):
+    """All text is made up. Each of 50 words that stand for insults occurs in 8 of the 200 confirmed documents."""
+    rng = random.Random(6)
+    insults = ["".join(rng.choices("bdgkmnrvzaeiou", k=8)) for _ in range(50)]
+    usual = (F.concat(F.lit("w"), F.pmod(F.xxhash64("id", F.lit(place)), F.lit(300))) for place in range(8))
+    rude = (F.lit(insults)[((F.col("id") / 1000).cast("int") + shift) % 50] for shift in (0, 7))
+    text = F.concat_ws(" ", *usual, F.when(F.col("id") % 1000 == 0, F.concat_ws(" ", *rude)))
+    corpus = spark.range(200_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    model = toxicity.train(corpus, corpus.where(F.col("doc_id") % 1000 == 0), prior=0.001)
+
+    clean = [" ".join(f"w{rng.randrange(300)}" for _ in range(100)) for _ in range(200)]
+    texts = clean + [" ".join([text, *rng.sample(insults, 2)]) for text in clean]
+    kept = toxicity.drop_toxic(corpora.documents(spark, texts), model)
+    assert rows_of(kept, "doc_id") == [(number,) for number in range(200)]
+
+
 def test_the_risk_on_negatives_is_held_at_zero_when_positives_could_be_memorised():
     """Each known positive has a feature of its own, and nothing else tells positives from the rest."""
     positives = Examples(np.arange(40), np.arange(40), 40)
