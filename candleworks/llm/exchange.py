@@ -5,6 +5,9 @@ import numpy as np
 # A sweep that gains less than this many nats per token is the last.
 LEAST_GAIN = 2e-4
 
+# Nats per neighbour by which a bound is widened, more than single precision can lose in summing it.
+_ROUNDING = 1e-3
+
 
 def log_likelihood(pairs: np.ndarray, classes: np.ndarray, class_count: int) -> float:
     """The part of the training text's log-likelihood that depends on the classes."""
@@ -81,6 +84,55 @@ def best_moves(contexts: np.ndarray, classes: np.ndarray, between: np.ndarray) -
     return np.where(best > 0, best, classes), gains[every, best]
 
 
+class MoveScreen:
+    """Rules out the words that :func:`best_moves` would leave where they are, by one matrix product.
+
+    As x log x is convex, it lies below its chords. Their slopes bound a move's gain linearly in the word's contexts.
+    """
+
+    def __init__(self, between: np.ndarray):
+        self.class_count, self._between = len(between), between
+        self._slopes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def may_gain(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """True for every word that has a better class, and for few others if the words are about equally frequent."""
+        joining, leaving = self._slopes_up_to(1 << int(contexts.max(initial=0)).bit_length())
+        lost = np.einsum("ij,ij->i", contexts, leaving.take(classes, axis=0))
+        return _most_elsewhere(contexts @ joining, classes) > lost
+
+    def may_gain_once(self, after: np.ndarray, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The same for words that occur once, from the classes of their two neighbours."""
+        (joining, leaving), before = self._slopes_up_to(1), before + np.int64(self.class_count)
+        won = joining.take(after, axis=0)
+        won += joining.take(before, axis=0)
+        return _most_elsewhere(won, classes) > leaving[classes, after] + leaving[classes, before]
+
+    def _slopes_up_to(self, most: int) -> tuple[np.ndarray, np.ndarray]:
+        if most not in self._slopes:
+            self._slopes[most] = self._chords(most)
+        return self._slopes[most]
+
+    def _chords(self, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """For counts up to ``most``: the most won, by context and new class, and the least lost, by old and context."""
+        between, sizes = self._between, 2 * _growth(self._between.sum(axis=1), 1)
+
+        def by_context(slopes: np.ndarray) -> np.ndarray:
+            return np.column_stack([slopes - sizes[:, None], slopes.T, slopes.diagonal() - sizes]).astype(np.float32)
+
+        # The cell within a class takes a word's followers, leaders and repeats together.
+        added = most * (1 + 2 * np.eye(len(between)))
+        removed = np.clip(between, 1, added)
+        joining, leaving = _growth(between, added) / added, _growth(between, -removed) / -removed
+        return by_context(joining + _ROUNDING).T.copy(), by_context(leaving - _ROUNDING)
+
+
+def _most_elsewhere(won: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The greatest of each row outside its own class and class 0."""
+    every = np.arange(len(classes))
+    won[every, classes] = won[:, 0] = -np.inf
+    return won[every, won.argmax(axis=1)]
+
+
 def _move(unit: int, pairs: np.ndarray, classes: np.ndarray, between: np.ndarray) -> float:
     """Put ``unit`` into its best class, update ``classes`` and ``between``, and return the gain."""
     old, repeats = classes[unit], pairs[unit, unit]

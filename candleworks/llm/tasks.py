@@ -27,6 +27,10 @@ class Shared[T]:
     def load(self) -> T:
         return pickle.loads(self._pickled.value)
 
+    def release(self) -> None:
+        """Free every copy now, and not whenever the JVM next collects its garbage."""
+        self._pickled.destroy()
+
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of at most ``size`` bytes plus one text."""
