@@ -33,7 +33,7 @@ _LONGEST_HEAD_WORD = 64
 _PORTION_BYTES = 4 << 20
 _TASKS_PER_MERGE = 1024
 
-_PAIRS = "unit int, followers array<int>, counts array<bigint>"
+_PAIRS = "unit int, counts binary"
 _HEAD_SUMS = (
     "doc_id bigint, n_known bigint, log_counts double, emissions double, classes binary,"
     " others array<struct<word: binary, place: int>>"
@@ -116,8 +116,8 @@ def train(
     for unit, word_class, words in placed.groupBy("unit", "word_class").count().collect():
         members[unit, word_class] = words
 
-    probabilities = _estimate(units, _by_count(placed.where(in_head)), between, members)
-    tail = placed.where(~in_head).select("word", "count", "word_class")
+    head, tail = (placed.where(part).select("word", "count", "word_class") for part in (in_head, ~in_head))
+    probabilities = _estimate(units, _by_count(head), between, members)
     return ClassModel(probabilities, tail, int(between.sum()), int(members.sum()) + bool(between.any()))
 
 
@@ -159,7 +159,7 @@ def _dealt_out(vocabulary: DataFrame, units: Units, unit_classes: np.ndarray) ->
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Words.of(batch["word"])
+            words = Words.listed(batch["word"])
             unit = units.of(words, units.ranks(batch["word"])).astype(np.int64)
             added = {"key": words.hashes().view(np.int64), "unit": unit, "word_class": unit_classes[unit]}
             yield pa.record_batch({"word": batch["word"], "count": batch["count"], **added})
@@ -174,7 +174,7 @@ def _endings(words: Words) -> pa.Array:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, _PORTION_BYTES):
         words, counts = pc.value_counts(Words.of(batch["text"]).spelled()).flatten()
-        yield pa.record_batch({"word": words, "ending": _endings(Words.of(words)), "count": counts})
+        yield pa.record_batch({"word": words, "ending": _endings(Words.listed(words)), "count": counts})
 
 
 def _unit_pairs(texts: DataFrame, units: Units) -> np.ndarray:
@@ -188,13 +188,13 @@ def _unit_pairs(texts: DataFrame, units: Units) -> np.ndarray:
             ranks = known.ranks(words.spelled(), known.frequent_words)
             tokens = np.insert(known.of(words, ranks).astype(np.int64), words.offsets[1:], 0)
             np.add.at(table, np.roll(tokens, 1) * size + tokens, 1)
-        yield _sparse_rows(dict(enumerate(table.reshape(size, size))))
+        yield _packed_rows(dict(enumerate(table.reshape(size, size))))
 
     def merge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(size, np.int64))
         for batch in batches:
             _add_rows(rows, batch)
-        yield _sparse_rows(rows)
+        yield _packed_rows(rows)
 
     of_tasks = texts.mapInArrow(count_pairs, _PAIRS)
     team = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
@@ -205,20 +205,16 @@ def _unit_pairs(texts: DataFrame, units: Units) -> np.ndarray:
     return pairs
 
 
-def _sparse_rows(rows: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    followers = {unit: np.flatnonzero(row) for unit, row in rows.items() if row.any()}
-    return pa.record_batch(
-        {
-            "unit": pa.array(list(followers), pa.int32()),
-            "followers": pa.array(list(followers.values()), pa.list_(pa.int32())),
-            "counts": pa.array([rows[unit][seen] for unit, seen in followers.items()], pa.list_(pa.int64())),
-        }
-    )
+def _packed_rows(rows: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    """The rows that count anything, each as the narrowest integers that hold it."""
+    seen = [unit for unit, row in rows.items() if row.any()]
+    packed = [rows[unit].astype(np.min_scalar_type(rows[unit].max())).tobytes() for unit in seen]
+    return pa.record_batch({"unit": pa.array(seen, pa.int32()), "counts": pa.array(packed, pa.binary())})
 
 
 def _add_rows(rows: Mapping[int, np.ndarray] | np.ndarray, batch: pa.RecordBatch) -> None:
-    for unit, followers, counts in zip(batch["unit"].to_pylist(), batch["followers"], batch["counts"]):
-        rows[unit][followers.values.to_numpy()] += counts.values.to_numpy()
+    for unit, packed in zip(batch["unit"].to_pylist(), batch["counts"].to_pylist()):
+        rows[unit] += np.frombuffer(packed, f"u{len(packed) // len(rows[unit])}").astype(np.int64)
 
 
 def _estimate(units: Units, head: pa.Table, between: np.ndarray, members: np.ndarray) -> Probabilities:
@@ -250,14 +246,15 @@ def _head_sums(batch: pa.RecordBatch, model: Probabilities) -> pa.RecordBatch:
     words = Words.of(batch["text"])
     spelled, numbers, size = words.spelled(), words.text_numbers, batch.num_rows
     ranks = model.units.ranks(spelled)
-    classes, in_head = model.unit_classes[model.units.of(words, ranks)], ranks >= 0
+    in_head, beyond = ranks >= 0, np.flatnonzero(ranks < 0)
+    classes, rare = np.empty(len(ranks), model.unit_classes.dtype), spelled.take(beyond)
+    classes[beyond] = model.unit_classes[model.units.of(Words.listed(rare), ranks[beyond])]
     classes[in_head], counts = model.head_classes[ranks[in_head]], model.head_counts[ranks[in_head]]
     emissions = np.log10(counts - DISCOUNT) - model.unknown[classes[in_head]]
 
     by_text = np.split(np.insert(classes, words.offsets[1:], 0), offsets_of(words.counts + 1)[1:-1])
-    beyond = np.flatnonzero(~in_head)
     places = (beyond - words.offsets[numbers[beyond]]).astype(np.int32)
-    others = pa.StructArray.from_arrays([spelled.take(beyond), places], ["word", "place"])
+    others = pa.StructArray.from_arrays([rare, places], ["word", "place"])
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from candleworks.llm.tasks import offsets_of, owners, ranges
+from candleworks.llm.tasks import list_array, offsets_of, owners, ranges
 
 
 def _separated_by(separators: Iterable[int]) -> bytes:
@@ -69,6 +70,13 @@ class Words:
         text_starts = offsets_of([len(text) + 1 for text in encoded])
         return cls(data, starts, edges[1::2] - starts, np.searchsorted(starts, text_starts))
 
+    @classmethod
+    def listed(cls, spelled: pa.Array) -> "Words":
+        """Words that are split and lower-cased already, each as a text of its own."""
+        data = pc.binary_join(list_array(np.array([0, len(spelled)]), spelled.cast(pa.binary())), b"")[0].as_py()
+        bounds = offsets_of(pc.binary_length(spelled).to_numpy())
+        return cls(data, bounds[:-1], np.diff(bounds), np.arange(len(bounds)))
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
